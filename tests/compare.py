@@ -1,0 +1,57 @@
+"""Comparing a DataFrame with the SQL statement of its result, or with another DataFrame."""
+
+import os
+from collections import Counter
+from collections.abc import Iterable
+
+import duckdb
+from pyspark.sql import DataFrame
+
+from shoptide.plans.statements import sql_for
+from shoptide.sources.tables import SCHEMAS
+
+_SPARK_TYPES = {"varchar": "string", "integer": "int"}
+
+
+def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB with a view for each input table that the folder has."""
+    connection = duckdb.connect()
+    for name in SCHEMAS:
+        path = f"{data_dir}/{name}.parquet"
+        if os.path.exists(path):
+            files = f"{path}/*.parquet" if os.path.isdir(path) else path
+            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+    return connection
+
+
+def stated_rows(name: str, data_dir: str) -> list[dict]:
+    """What the SQL statement ``name`` returns."""
+    with connect(data_dir) as connection:
+        result = connection.sql(sql_for(name))
+        return [dict(zip(result.columns, row)) for row in result.fetchall()]
+
+
+def bag(rows: Iterable[Iterable]) -> Counter:
+    """Rows as a multiset, with floats compared to twelve digits."""
+    return Counter(
+        tuple(f"{value:.12g}" if isinstance(value, float) else value for value in row)
+        for row in rows
+    )
+
+
+def assert_same_rows(actual: Iterable[Iterable], expected: Iterable[Iterable]) -> None:
+    found, wanted = bag(actual), bag(expected)
+    extra, missing = list((found - wanted).items()), list((wanted - found).items())
+    assert not extra and not missing, (
+        f"{len(extra)} unexpected, such as {extra[:3]}; {len(missing)} missing, such as {missing[:3]}"
+    )
+
+
+def assert_as_stated(actual: DataFrame, name: str, data_dir: str) -> None:
+    """Check the column names, their order and types, and the rows."""
+    with connect(data_dir) as connection:
+        expected = connection.sql(sql_for(name))
+        types = [str(sql_type).lower().replace(" ", "") for sql_type in expected.types]
+        columns = [(n, _SPARK_TYPES.get(t, t)) for n, t in zip(expected.columns, types)]
+        assert actual.dtypes == columns, f"{actual.dtypes} should be {columns}"
+        assert_same_rows(actual.collect(), expected.fetchall())
