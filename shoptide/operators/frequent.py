@@ -27,8 +27,9 @@ def merge_frequent(summary: DataFrame, counts: DataFrame, capacity: int) -> Data
         .orderBy(by_size)
         .limit(capacity + 1)
     )
-    whole = Window.orderBy(by_size).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    overflow = F.coalesce(F.nth_value("count", capacity + 1).over(whole), F.lit(0))
+    # The window has no partitions, but it sees no more than the leading counters.
+    ranking = Window.orderBy(by_size).rowsBetween(-capacity, capacity)
+    overflow = F.coalesce(F.nth_value("count", capacity + 1).over(ranking), F.lit(0))
     return leading.select(
         "item",
         (F.col("count") - overflow).alias("lower_bound"),

@@ -1,21 +1,37 @@
 """Holds: periods of fixed length, each opened by the first event after the previous one ended.
 
 Unlike a session, a hold is not extended by the events inside it, so where one opens depends on
-all holds before it. That chain is followed by pointer doubling rather than key by key.
+all holds before it. A key with few events is simply walked through. For a busy key the chain of
+openings is followed by pointer doubling, which takes a logarithmic number of joins.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptide.operators.ordered import max_before, min_after, scan, sum_before
+from shoptide.operators.skew import salted_join
 from shoptide.storage import materialize
 
+MAX_WALKED_EVENTS = 100
 
-def _openers(instants: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
+
+def _by_walking(events: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
+    def advance(hold: Column, at: Column) -> Column:
+        opened = F.struct((hold["hold_no"] + 1).alias("hold_no"), at.alias("opened_at"))
+        return F.when(at < hold["opened_at"] + length, hold).otherwise(opened)
+
+    so_far = F.collect_list("at").over(Window.partitionBy(*keys).orderBy("at"))
+    no_hold = F.expr("struct(0L AS hold_no, bigint(NULL) AS opened_at)")
+    walked = events.withColumn("_hold", F.aggregate(so_far, no_hold, advance))
+    return walked.select(*events.columns, "_hold.*")
+
+
+def _openings(events: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
     """The ``(keys, at)`` at which a hold opens."""
-    points = instants.selectExpr(
+    # Each event is one point on the time line, and the end of a hold opened by it another.
+    points = events.selectExpr(
         *keys, "at", f"stack(2, at, 1, at + {length}, 0) AS (position, is_event)"
     )
     event = F.when(F.col("is_event") == 1, F.col("at"))
@@ -26,23 +42,21 @@ def _openers(instants: DataFrame, keys: Sequence[str], length: int) -> DataFrame
 
     # After a pause of a whole hold, an event opens one whatever came before. A successor two holds
     # away follows such a pause, so chains only have to be followed through dense stretches.
-    openers = linked.where(f"is_event = 1 AND (previous IS NULL OR at - previous >= {length})")
-    openers = openers.select(*keys, "at")
+    openings = linked.where(f"is_event = 1 AND (previous IS NULL OR at - previous >= {length})")
+    openings = openings.select(*keys, "at")
     jumps = linked.where(f"is_event = 0 AND next - at < {2 * length}").select(*keys, "at", "next")
     while not jumps.isEmpty():
-        reached = openers.join(jumps, [*keys, "at"]).selectExpr(*keys, "next AS at")
-        openers = materialize(openers.unionByName(reached).distinct(), "hold-openers")
+        reached = openings.join(jumps, [*keys, "at"]).selectExpr(*keys, "next AS at")
+        openings = materialize(openings.unionByName(reached).distinct(), "hold-openings")
         onward = jumps.selectExpr(*keys, "at AS next", "next AS further")
         doubled = jumps.join(onward, [*keys, "next"]).selectExpr(*keys, "at", "further AS next")
         jumps = materialize(doubled, "hold-jumps")
-    return openers
+    return openings
 
 
-def with_holds(instants: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
-    """Add ``hold_no``, from 1 per key, and ``opened_at`` to rows with distinct ``(keys, at)``."""
-    instants = materialize(instants, "hold-instants")
-    openings = _openers(instants, keys, length).withColumn("is_event", F.lit(0))
-    points = instants.withColumn("is_event", F.lit(1)).unionByName(openings, True)
+def _by_doubling(events: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
+    openings = _openings(events, keys, length).withColumn("is_event", F.lit(0))
+    points = events.withColumn("is_event", F.lit(1)).unionByName(openings, allowMissingColumns=True)
     is_opening = F.col("is_event") == 0
     numbered = scan(
         points,
@@ -52,3 +66,19 @@ def with_holds(instants: DataFrame, keys: Sequence[str], length: int) -> DataFra
         opened_at=max_before(F.when(is_opening, F.col("at"))),
     )
     return numbered.where(~is_opening).drop("is_event")
+
+
+def with_holds(events: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
+    """Add ``hold_no``, from 1 per key, and ``opened_at`` to rows with distinct ``(keys, at)``.
+
+    Keys must not be null.
+    """
+    events = materialize(events, "hold-events")
+    busy = events.groupBy(*keys).agg(F.count("*").alias("_size"))
+    busy = busy.where(F.col("_size") > MAX_WALKED_EVENTS)
+    if busy.isEmpty():
+        return _by_walking(events, keys, length)
+    sized = materialize(salted_join(events, busy, keys, "left"), "hold-events")
+    walked = _by_walking(sized.where("_size IS NULL"), keys, length)
+    doubled = _by_doubling(sized.where("_size IS NOT NULL"), keys, length)
+    return walked.unionByName(doubled).drop("_size")

@@ -1,16 +1,16 @@
-"""Joins within a time limit, and lookups in dictionaries and dimensions.
-
-No lookup is forced to be broadcast. Spark broadcasts a table whose measured size is under
-``spark.sql.autoBroadcastJoinThreshold`` and otherwise shuffles, splitting skewed partitions.
-"""
+"""Joins within a time limit, and lookups in dictionaries and dimensions."""
 
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptide.storage import stored_bytes
+
 LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
+MAX_BROADCAST_BYTES = 10 * 1024 * 1024
 
 
 def range_join(
@@ -36,8 +36,10 @@ def range_join(
         return F.call_function("div", time, F.lit(2 * limit + 1))
 
     right_keys = {key: f"_right_{key}" for key in keys}
-    reach = right.withColumnsRenamed(right_keys).withColumn(
-        "_bucket", F.explode(F.sequence(bucket(earliest), bucket(latest)))
+    reach = (
+        right.where(right_time.isNotNull())
+        .withColumnsRenamed(right_keys)
+        .withColumn("_bucket", F.explode(F.sequence(bucket(earliest), bucket(latest))))
     )
     conditions = [
         *[F.col(key) == F.col(right_key) for key, right_key in right_keys.items()],
@@ -49,12 +51,21 @@ def range_join(
     return left.join(reach, conditions, how).drop("_bucket", *right_keys.values())
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Ask for a broadcast if the files behind a lookup table are measured to be small.
+
+    Any other table is left to Spark, which shuffles it and splits the skewed partitions.
+    """
+    size = stored_bytes(lookup.sparkSession, map(unquote, lookup.inputFiles()))
+    return F.broadcast(lookup) if size <= MAX_BROADCAST_BYTES else lookup
+
+
 def with_code_name(
     rows: DataFrame, dictionary: DataFrame, code: str, name: str, how: str = "inner"
 ) -> DataFrame:
     """Add the dictionary's ``name`` for the column ``code``; by default unknown codes drop out."""
     names = dictionary.selectExpr("dic_code AS _code", f"dic_name AS {name}")
-    return rows.join(names, F.col(code) == F.col("_code"), how).drop("_code")
+    return rows.join(broadcast_if_small(names), F.col(code) == F.col("_code"), how).drop("_code")
 
 
 def enrich(
@@ -66,13 +77,7 @@ def enrich(
     """
     wanted = [f"{source} AS {target}" for target, source in columns.items()]
     lookup = dimension.selectExpr("id AS _id", *wanted)
-    return rows.join(lookup, F.col(key) == F.col("_id"), "left").drop("_id")
-
-
-def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose ``keys`` also occur in ``others``; here null equals null."""
-    wanted = others.select(F.struct(*keys).alias("_wanted")).distinct()
-    return rows.join(wanted, F.struct(*keys) == F.col("_wanted"), "left_semi")
+    return rows.join(broadcast_if_small(lookup), F.col(key) == F.col("_id"), "left").drop("_id")
 
 
 def stack(*frames: DataFrame) -> DataFrame:

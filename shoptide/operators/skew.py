@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 SAMPLES_PER_SLICE = 20
 MIN_SLICES = 64
 MAX_SLICES = 16_384
+# One task is done with this many rows before their division could be planned.
+MIN_SLICE_ROWS = 10_000
 
 _SALT = "_salt"
 
@@ -33,7 +35,10 @@ def sample_hot_rows(
 
     The sample has about ``SAMPLES_PER_SLICE`` rows per slice, however large the table is.
     """
-    fraction = min(1.0, SAMPLES_PER_SLICE * slice_count(rows) / max(rows.count(), 1))
+    size = rows.count()
+    if size <= MIN_SLICE_ROWS:
+        return []
+    fraction = min(1.0, SAMPLES_PER_SLICE / max(size / slice_count(rows), MIN_SLICE_ROWS))
     sample = rows.select(key_hash(keys), *numbers).sample(fraction, seed=0).collect()
     sizes = Counter(row[0] for row in sample)
     return sorted(tuple(row) for row in sample if sizes[row[0]] > SAMPLES_PER_SLICE)

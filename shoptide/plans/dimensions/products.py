@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from shoptide.operators.joins import enrich
 from shoptide.plans.dimensions.store import current_dimensions
-from shoptide.sources.tables import Lookups
-from shoptide.storage import save_table
+from shoptide.sources.tables import Lookups, text_columns
+from shoptide.streaming.tables import RebuiltTable
 from shoptide.streaming.warehouse import Warehouse, scratch_warehouse
 
 # For each id, in lookup order: the dimension it points to and the columns taken from there.
@@ -27,6 +27,7 @@ LINKS = {
     "category1_id": ("dim_base_category1", {"category1_name": "name"}),
 }
 LEVELS = ("sku", "spu", "trademark", "category1", "category2", "category3")
+WIDE_SKU = [f"{level}_{part}" for level in LEVELS for part in ("id", "name")]
 
 
 def with_hierarchy(rows: DataFrame, dimensions: Lookups) -> DataFrame:
@@ -46,15 +47,19 @@ def wide_skus(dimensions: Lookups) -> DataFrame:
     skus = dimensions("dim_sku_info").selectExpr(
         "id AS sku_id", "sku_name", "spu_id", "tm_id AS trademark_id", "category3_id"
     )
-    columns = [f"{level}_{part}" for level in LEVELS for part in ("id", "name")]
-    return with_hierarchy(skus, dimensions).select(*columns, "is_complete")
+    return with_hierarchy(skus, dimensions).select(*WIDE_SKU, "is_complete")
 
 
-def write_wide_skus(warehouse: Warehouse) -> DataFrame:
+def wide_sku_table(warehouse: Warehouse) -> RebuiltTable:
+    schema = f"{text_columns(*WIDE_SKU)}, is_complete boolean"
+    return warehouse.layer(RebuiltTable, "dim_sku_wide", schema, keys=["sku_id"])
+
+
+def rebuild_wide_skus(warehouse: Warehouse) -> DataFrame:
     """Write the flattened hierarchy, so that readers need one lookup instead of six."""
-    return save_table(wide_skus(current_dimensions(warehouse)), warehouse.layer("dim_sku_wide"))
+    return wide_sku_table(warehouse).rebuild(wide_skus(current_dimensions(warehouse)))
 
 
 def sku_snowflake(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per SKU with the ids and names of everything above it."""
-    return write_wide_skus(scratch_warehouse(spark, data_dir))
+    return rebuild_wide_skus(scratch_warehouse(spark, data_dir))

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptide.operators.joins import with_code_name
 from shoptide.sources.changes import field, fields, inserts
-from shoptide.streaming.tables import JsonLog
+from shoptide.streaming.tables import FileLog
 from shoptide.streaming.warehouse import Warehouse, replay
 
 FAVOURITE = "msg_id bigint, id string, user_id string, sku_id string, create_time string, ts bigint"
@@ -21,8 +21,8 @@ def favourites(changes: DataFrame) -> DataFrame:
     return inserts(changes, "favor_info").select("msg_id", *columns, "ts")
 
 
-def favourite_log(warehouse: Warehouse) -> JsonLog:
-    return JsonLog(warehouse.spark, warehouse.layer("dwd_interaction_favor_add"), FAVOURITE)
+def favourite_log(warehouse: Warehouse) -> FileLog:
+    return warehouse.json_log("dwd_interaction_favor_add", FAVOURITE)
 
 
 def start_favourites(warehouse: Warehouse) -> StreamingQuery:
@@ -46,8 +46,8 @@ def reviews(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
     return with_code_name(rows, dictionary, "appraise_code", "appraise_name")
 
 
-def review_log(warehouse: Warehouse) -> JsonLog:
-    return JsonLog(warehouse.spark, warehouse.layer("dwd_interaction_comment"), REVIEW)
+def review_log(warehouse: Warehouse) -> FileLog:
+    return warehouse.json_log("dwd_interaction_comment", REVIEW)
 
 
 def start_reviews(warehouse: Warehouse) -> StreamingQuery:

@@ -6,11 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptide.functions.clock import day_of_millis, millis_of_text
 from shoptide.functions.values import ratio
-from shoptide.plans.traffic.log_split import read_pages
 from shoptide.plans.traffic.windows import logins
+from shoptide.sources.app_log import read_views
 from shoptide.sources.changes import inserts, read_changes
 from shoptide.streaming.event_time import tumble, with_event_time
-from shoptide.streaming.tables import JsonLog, SummaryTable
+from shoptide.streaming.tables import FileLog, SummaryTable
 from shoptide.streaming.warehouse import Warehouse, replay
 
 RETENTION_DAYS = 7
@@ -21,9 +21,9 @@ def registrations(changes: DataFrame) -> DataFrame:
     return users.selectExpr("msg_id", "data.id AS user_id", "data.create_time", "ts")
 
 
-def registration_log(warehouse: Warehouse) -> JsonLog:
+def registration_log(warehouse: Warehouse) -> FileLog:
     schema = "msg_id bigint, user_id string, create_time string, ts bigint"
-    return JsonLog(warehouse.spark, warehouse.layer("dwd_user_register"), schema)
+    return warehouse.json_log("dwd_user_register", schema)
 
 
 def start_registrations(warehouse: Warehouse) -> StreamingQuery:
@@ -96,5 +96,5 @@ def retention(users: DataFrame, user_logins: DataFrame, days: int = RETENTION_DA
 
 def register_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each day's new users who log in again one to seven days later."""
-    users = registrations(read_changes(spark, data_dir))
-    return retention(users, logins(read_pages(spark, data_dir)))
+    views = read_views(spark, data_dir, "common.uid", "page.last_page_id")
+    return retention(registrations(read_changes(spark, data_dir)), logins(views))

@@ -19,7 +19,9 @@ SHRINKAGE = 10.0
 _CERTAINTY = 1 - 1e-6
 
 
-def split_latest_days(examples: DataFrame, days: int = HELD_OUT_DAYS) -> tuple[DataFrame, DataFrame]:
+def split_latest_days(
+    examples: DataFrame, days: int = HELD_OUT_DAYS
+) -> tuple[DataFrame, DataFrame]:
     """The examples ahead of the latest ``days`` values of ``dt``, and the examples on them."""
     latest = examples.select("dt").distinct().orderBy(F.desc("dt")).limit(days)
     is_held_out = F.col("dt") >= F.lit(latest.agg(F.min("dt")).first()[0])

@@ -8,9 +8,11 @@ from shoptide.functions.values import total
 from shoptide.plans.models.holdout import score, split_latest_days, train
 from shoptide.plans.trade.orders import cancelled_lines, placed_lines, read_order_parts
 from shoptide.plans.traffic.bounces import session_starts
-from shoptide.plans.traffic.log_split import read_repaired_pages
+from shoptide.plans.traffic.new_visitors import read_repaired_views
 from shoptide.storage import materialize, scratch_folder
 
+_FIRST_PAGE = ("common.ch", "common.vc", "common.ar", "common.is_new", "page.page_id")
+
 BOUNCE_FEATURES = ["ch", "vc", "ar", "is_new", "page_id", "hour"]
 CANCEL_FEATURES = ["has_coupon", "has_activity", "amount_band", "line_band"]
 
@@ -19,8 +21,7 @@ def bounce_examples(starts: DataFrame) -> DataFrame:
     """What is known of a session at its first page, and whether it ``bounced``."""
     return starts.select(
         "msg_id",
-        *[f"common.{name}" for name in ("ch", "vc", "ar", "is_new")],
-        "page.page_id",
+        *_FIRST_PAGE,
         hour_of_millis("ts").alias("hour"),
         day_of_millis("ts").alias("dt"),
         "bounced",
@@ -32,7 +33,7 @@ def bounce_propensity_model(
 ) -> DataFrame:
     """Train on earlier days and give each session start of the latest days its chance to bounce."""
     model_path = model_path or scratch_folder(spark, "bounce-model")
-    starts = session_starts(materialize(read_repaired_pages(spark, data_dir), "pages"))
+    starts = session_starts(read_repaired_views(spark, data_dir, *_FIRST_PAGE, "page.last_page_id"))
     training, held_out = split_latest_days(materialize(bounce_examples(starts), "bounce-examples"))
     train(training, BOUNCE_FEATURES, "bounced", model_path)
     return score(held_out, model_path, "p_bounce").select("msg_id", "ch", "bounced", "p_bounce")
@@ -59,7 +60,7 @@ def order_cancel_risk_model(
 ) -> DataFrame:
     """Train on earlier days and give each order of the latest days its chance of cancellation."""
     model_path = model_path or scratch_folder(spark, "cancel-model")
-    parts = read_order_parts(spark, data_dir)
+    parts = read_order_parts(spark, data_dir, with_discounts=True)
     examples = order_examples(placed_lines(parts), cancelled_lines(parts))
     training, held_out = split_latest_days(materialize(examples, "order-examples"))
     train(training, CANCEL_FEATURES, "cancelled", model_path)

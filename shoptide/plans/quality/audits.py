@@ -13,7 +13,15 @@ from shoptide.operators.latest import latest_per_key
 from shoptide.operators.ordered import max_before, min_after, scan
 from shoptide.plans.trade.orders import ORDER_LIMIT_SECONDS
 from shoptide.plans.trade.refunds import PAYOUT_LIMIT_SECONDS, REFUND_LIMIT_SECONDS
-from shoptide.sources.changes import field, inserts, is_change, moves, of_tables, read_changes
+from shoptide.sources.changes import (
+    field,
+    inserts,
+    is_change,
+    moves,
+    of_tables,
+    order_moves_to,
+    read_changes,
+)
 from shoptide.sources.tables import Lookups, stored_lookups
 from shoptide.storage import materialize
 
@@ -42,17 +50,15 @@ class Link(NamedTuple):
 
 
 def _order_links() -> list[Link]:
-    def order_moves(status: str) -> Column:
-        return is_change("order_info", "update") & moves("order_status", status)
-
     is_line, is_order = is_change("order_detail", "insert"), is_change("order_info", "insert")
     is_request = is_change("order_refund_info", "insert")
-    is_payout = is_change("refund_payment", "update") & moves("refund_status", codes.REFUND_PAID_OUT)
+    is_paid_out = moves("refund_status", codes.REFUND_PAID_OUT)
+    is_payout = is_change("refund_payment", "update") & is_paid_out
     return [
         Link("order", ORDER_LIMIT_SECONDS, is_line, is_order),
-        Link("cancel", ORDER_LIMIT_SECONDS, order_moves(codes.ORDER_CANCELLED), is_line),
-        Link("refund", REFUND_LIMIT_SECONDS, is_request, order_moves(codes.ORDER_REFUND_OPEN)),
-        Link("payout", PAYOUT_LIMIT_SECONDS, is_payout, order_moves(codes.ORDER_REFUNDED)),
+        Link("cancel", ORDER_LIMIT_SECONDS, order_moves_to(codes.ORDER_CANCELLED), is_line),
+        Link("refund", REFUND_LIMIT_SECONDS, is_request, order_moves_to(codes.ORDER_REFUND_OPEN)),
+        Link("payout", PAYOUT_LIMIT_SECONDS, is_payout, order_moves_to(codes.ORDER_REFUNDED)),
     ]
 
 

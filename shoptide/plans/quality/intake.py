@@ -1,14 +1,14 @@
-"""Taking in the raw topics: setting bad messages aside, and landing the changes without repeats."""
+"""Taking in the raw topics: setting bad messages aside, and landing each change once."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptide.functions.clock import day_of_seconds
-from shoptide.sources.app_log import parse_log
-from shoptide.sources.changes import is_marker, parse_changes, refusal, valid_changes
+from shoptide.sources.app_log import refused_records
+from shoptide.sources.changes import is_marker, refused_changes, valid_changes
 from shoptide.storage import cached
-from shoptide.streaming.tables import AppendTable
+from shoptide.streaming.tables import AppendTable, FileLog
 from shoptide.streaming.warehouse import Warehouse, replay
 
 REFUSED_MESSAGE = "msg_id bigint, payload string, topic string, reason string"
@@ -20,34 +20,25 @@ LANDED_CHANGE = (
 
 def refused_messages(log_messages: DataFrame, db_messages: DataFrame) -> DataFrame:
     """The messages that no job will use, with the reason and their full text."""
+    from_log = refused_records(log_messages).withColumn("topic", F.lit("topic_log"))
+    from_db = refused_changes(db_messages).withColumn("topic", F.lit("topic_db"))
+    return from_log.unionByName(from_db).fillna({"payload": ""})
 
-    def refused(parsed: DataFrame, topic: str, reason: Column) -> DataFrame:
-        return parsed.select(
-            F.lit(topic).alias("topic"),
-            "msg_id",
-            reason.alias("reason"),
-            F.coalesce("payload", F.lit("")).alias("payload"),
-        ).where("reason IS NOT NULL")
 
-    from_log = refused(parse_log(log_messages), "topic_log", F.col("fault"))
-    return from_log.unionByName(refused(parse_changes(db_messages), "topic_db", refusal()))
+def quarantine_log(warehouse: Warehouse) -> FileLog:
+    return warehouse.layer(FileLog, "quarantine", REFUSED_MESSAGE, partition_by=["topic", "reason"])
 
 
 def start_quarantine(warehouse: Warehouse) -> StreamingQuery:
     """File the refused messages of both topics by topic and reason."""
     refused = refused_messages(warehouse.topic("topic_log"), warehouse.topic("topic_db"))
-    writer = refused.writeStream.format("parquet").partitionBy("topic", "reason")
-    return warehouse.start("quarantine", writer.option("path", warehouse.layer("quarantine")))
-
-
-def quarantined(warehouse: Warehouse) -> DataFrame:
-    rows = warehouse.spark.read.schema(REFUSED_MESSAGE).parquet(warehouse.layer("quarantine"))
-    return rows.select("topic", "msg_id", "reason", "payload")
+    return warehouse.append("quarantine", refused, quarantine_log(warehouse))
 
 
 def dirty_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every refused message with its reason, kept for repair and replay."""
-    return quarantined(replay(spark, data_dir, start_quarantine))
+    refused = quarantine_log(replay(spark, data_dir, start_quarantine)).read()
+    return refused.select("topic", "msg_id", "reason", "payload")
 
 
 def distinct_changes(messages: DataFrame) -> DataFrame:
@@ -69,8 +60,8 @@ def distinct_changes(messages: DataFrame) -> DataFrame:
 
 
 def landing_table(warehouse: Warehouse) -> AppendTable:
-    path = warehouse.layer("ods_change")
-    return AppendTable(warehouse.spark, path, LANDED_CHANGE, partition_by=["source_table", "dt"])
+    folders = ["source_table", "dt"]
+    return warehouse.layer(AppendTable, "ods_change", LANDED_CHANGE, partition_by=folders)
 
 
 def start_change_landing(warehouse: Warehouse) -> StreamingQuery:
@@ -89,6 +80,7 @@ def start_change_landing(warehouse: Warehouse) -> StreamingQuery:
             days = changes.agg(F.collect_set("dt")).first()[0]
             seen = table.read(before=batch_id).where(F.col("dt").isin(days))
             table.append(changes.join(seen, "payload", "left_anti"), batch_id)
+        table.compact(batch_id)
 
     return warehouse.each_batch("change_landing", warehouse.topic("topic_db"), land)
 

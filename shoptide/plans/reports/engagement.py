@@ -14,10 +14,12 @@ from shoptide.plans.trade.buyers import ordering_users, paying_users
 from shoptide.plans.trade.carts import cart_additions, cart_users
 from shoptide.plans.trade.orders import placed_lines, read_order_parts
 from shoptide.plans.trade.payments import paid_lines, successful_payments
-from shoptide.plans.traffic.log_split import read_pages
-from shoptide.sources.app_log import valid_records
+from shoptide.sources.app_log import is_product_view, page_views, read_views, valid_records
 from shoptide.sources.changes import read_changes
-from shoptide.sources.tables import read_table
+from shoptide.sources.envelope import may_hold
+from shoptide.sources.tables import read_table, read_topic
+
+_SHOWN_ITEM = ("page.page_id", "page.item", "page.item_type")
 
 FUNNEL_STAGES = ("home", "detail", "cart", "order", "pay")
 SKU_MEASURES = (
@@ -31,10 +33,6 @@ SKU_MEASURES = (
 )
 
 
-def _is_product_view() -> Column:
-    return F.expr("page.page_id = 'good_detail' AND page.item_type = 'sku_id'")
-
-
 def funnel(pages: DataFrame, additions: DataFrame, placed: DataFrame, paid: DataFrame) -> DataFrame:
     """Distinct users per day at each stage, and those who reached all five that day."""
     page_stage = "CASE page.page_id WHEN 'home' THEN 'home' WHEN 'good_detail' THEN 'detail' END"
@@ -58,7 +56,7 @@ def user_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     changes, dictionary = read_changes(spark, data_dir), read_table(spark, data_dir, "base_dic")
     parts = read_order_parts(spark, data_dir)
     return funnel(
-        read_pages(spark, data_dir),
+        read_views(spark, data_dir, "common.uid", "page.page_id"),
         cart_additions(changes, dictionary),
         placed_lines(parts),
         paid_lines(parts, successful_payments(changes, dictionary)),
@@ -66,9 +64,9 @@ def user_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sku_engagement(
-    records: DataFrame, changes: DataFrame, dictionary: DataFrame, placed: DataFrame
+    pages: DataFrame, changes: DataFrame, dictionary: DataFrame, placed: DataFrame
 ) -> DataFrame:
-    """Everything that happened to each SKU per day. Displays and views take one pass over the log."""
+    """Everything that happened to each SKU per day. The log is read only once."""
 
     def exposure(sku: Column, displays: int, views: int) -> Column:
         counts = F.lit(displays).alias("display_ct"), F.lit(views).alias("view_ct")
@@ -78,10 +76,8 @@ def sku_engagement(
         F.coalesce("displays", F.array()),
         lambda shown: F.when(shown["item_type"] == "sku_id", exposure(shown["item"], 1, 0)),
     )
-    viewed = F.array(F.when(_is_product_view(), exposure(F.col("page.item"), 0, 1)))
-    in_app = records.where("start IS NULL").select(
-        day_of_millis("ts").alias("dt"), F.inline(F.concat(displayed, viewed))
-    )
+    viewed = F.array(F.when(is_product_view(), exposure(F.col("page.item"), 0, 1)))
+    in_app = pages.select(day_of_millis("ts").alias("dt"), F.inline(F.concat(displayed, viewed)))
     is_good = f"int(appraise_code = '{codes.RATING_GOOD}') AS good_comment_ct"
     in_database = stack(
         favourites(changes).selectExpr("ts", "sku_id", "1 AS favor_ct"),
@@ -100,7 +96,7 @@ def sku_engagement(
 def sku_engagement_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per SKU and day: displays, views, favourites, cart units, units sold and reviews."""
     return sku_engagement(
-        valid_records(read_table(spark, data_dir, "topic_log"), "page", "displays"),
+        read_views(spark, data_dir, *_SHOWN_ITEM, "displays.item", "displays.item_type"),
         read_changes(spark, data_dir),
         read_table(spark, data_dir, "base_dic"),
         placed_lines(read_order_parts(spark, data_dir)),
@@ -120,7 +116,7 @@ def words_by_source(
     Texts are counted before they are split, so a best seller's name is split once a day.
     """
     clicks = (
-        pages.where(_is_product_view())
+        pages.where(is_product_view())
         .groupBy(day_of_millis("ts").alias("dt"), F.col("page.item").alias("sku_id"))
         .count()
     )
@@ -144,9 +140,10 @@ def words_by_source(
 
 def keyword_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words per day from searches and from the products clicked, added to carts and ordered."""
+    on_product_pages = read_topic(spark, data_dir, "topic_log").where(may_hold("good_detail"))
     return words_by_source(
         read_searches(spark, data_dir),
-        read_pages(spark, data_dir),
+        page_views(valid_records(on_product_pages, *_SHOWN_ITEM)),
         read_table(spark, data_dir, "dim_sku_info"),
         cart_additions(read_changes(spark, data_dir), read_table(spark, data_dir, "base_dic")),
         placed_lines(read_order_parts(spark, data_dir)),

@@ -1,4 +1,4 @@
-"""Daily sales by province, category, trademark and coupon.
+"""Daily sales by province, category, trademark, coupon and promotional activity.
 
 Reports with several inputs stack them and aggregate once, instead of joining one aggregate per
 input.
@@ -76,7 +76,7 @@ def category_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def trademark_trade(placed: DataFrame, refunds: DataFrame, dimensions: Lookups) -> DataFrame:
     events = stack(
         placed.selectExpr("od_ts AS ts", "sku_id", "order_id", "user_id", "split_total_amount"),
-        refunds.selectExpr("ts", "sku_id", "order_id AS refunded_order", "user_id AS refunded_user"),
+        refunds.selectExpr("ts", "sku_id", "order_id AS refund_order", "user_id AS refund_user"),
     )
     days = (
         enrich(events, dimensions("dim_sku_info"), "sku_id", {"trademark_id": "tm_id"})
@@ -85,8 +85,8 @@ def trademark_trade(placed: DataFrame, refunds: DataFrame, dimensions: Lookups)
             F.count_distinct("order_id").alias("order_ct"),
             F.count_distinct("user_id").alias("buyer_ct"),
             total("split_total_amount").alias("order_amount"),
-            F.count_distinct("refunded_order").alias("refund_order_ct"),
-            F.count_distinct("refunded_user").alias("refund_user_ct"),
+            F.count_distinct("refund_order").alias("refund_order_ct"),
+            F.count_distinct("refund_user").alias("refund_user_ct"),
         )
     )
     name = {"trademark_name": "tm_name"}
@@ -129,6 +129,26 @@ def coupon_usage(changes: DataFrame, placed: DataFrame) -> DataFrame:
 
 
 def coupon_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each coupon was collected, applied and spent, and what share of the price it paid."""
-    placed = placed_lines(read_order_parts(spark, data_dir))
+    """How often each coupon was collected, applied and spent, and its share of the price."""
+    placed = placed_lines(read_order_parts(spark, data_dir, with_discounts=True))
     return coupon_usage(read_changes(spark, data_dir), placed)
+
+
+def activity_subsidies(placed: DataFrame) -> DataFrame:
+    """Per activity and rule, the lines sold under it. A line with several counts for its last."""
+    return (
+        placed.where("activity_id IS NOT NULL")
+        .groupBy("activity_id", "activity_rule_id")
+        .agg(
+            F.count_distinct("order_id").alias("order_ct"),
+            F.count("*").alias("line_ct"),
+            total("split_activity_amount").alias("activity_amount"),
+            total("split_original_amount").alias("original_amount"),
+        )
+        .withColumn("subsidy_rate", ratio("activity_amount", "original_amount"))
+    )
+
+
+def activity_subsidy_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each promotional activity sold, and what share of the price it gave away."""
+    return activity_subsidies(placed_lines(read_order_parts(spark, data_dir, with_discounts=True)))

@@ -8,7 +8,7 @@ from shoptide.functions.clock import millis_of_text
 from shoptide.operators.daily import first_per_day, per_window, with_previous_day
 from shoptide.plans.trade.orders import placed_table, start_placed_lines, start_wide_orders
 from shoptide.plans.trade.payments import PAYMENT_ORDER, paid_table, start_paid_lines
-from shoptide.streaming.daily_counts import start_daily_counts
+from shoptide.streaming.daily_counts import DailyCount, start_daily_counts
 from shoptide.streaming.tables import SIGN, SummaryTable
 from shoptide.streaming.warehouse import Warehouse, replay
 
@@ -59,8 +59,7 @@ def start_order_user_window(warehouse: Warehouse, lateness: int | None = 2) -> S
         warehouse,
         "order_user_window",
         ordering_users(placed_table(warehouse).stream()),
-        ["user_id"],
-        order_user_counts,
+        DailyCount(["user_id"], order_user_counts, looks_back=True),
         order_user_table(warehouse),
         lateness,
     )
@@ -72,8 +71,7 @@ def start_payment_user_window(warehouse: Warehouse, lateness: int | None = 2) ->
         warehouse,
         "payment_user_window",
         paying_users(paid_table(warehouse).stream()),
-        ["user_id"],
-        payment_user_counts,
+        DailyCount(["user_id"], payment_user_counts, looks_back=True),
         payment_user_table(warehouse),
         lateness,
     )

@@ -7,13 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptide.functions.values import epoch, sum_or_zero, whole_number
 from shoptide.operators.daily import first_per_day, per_window
 from shoptide.operators.joins import range_join, with_code_name
-from shoptide.plans.traffic.log_split import list_elements
-from shoptide.sources.app_log import MILLIS_DIGITS, valid_records
+from shoptide.sources.app_log import MILLIS_DIGITS, list_elements, page_views, valid_records
 from shoptide.sources.changes import amount_field, fields, of_tables
 from shoptide.sources.envelope import may_hold
-from shoptide.streaming.daily_counts import start_daily_counts
+from shoptide.streaming.daily_counts import DailyCount, start_daily_counts
+from shoptide.streaming.event_time import PARTNER_WAIT_SECONDS, drop_late, still_needed
 from shoptide.streaming.history import Step, start_with_history
-from shoptide.streaming.tables import JsonLog, RevisedTable, SummaryTable
+from shoptide.streaming.tables import FileLog, RevisedTable, SummaryTable
 from shoptide.streaming.warehouse import Warehouse, replay
 
 CLICK_REACH_MS = 2000
@@ -51,8 +51,8 @@ def cart_additions(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
     return with_code_name(additions, dictionary, "source_type", "dic_name")
 
 
-def cart_add_log(warehouse: Warehouse) -> JsonLog:
-    return JsonLog(warehouse.spark, warehouse.layer("dwd_trade_cart_add"), CART_ADD)
+def cart_add_log(warehouse: Warehouse) -> FileLog:
+    return warehouse.json_log("dwd_trade_cart_add", CART_ADD)
 
 
 def start_cart_additions(warehouse: Warehouse) -> StreamingQuery:
@@ -84,8 +84,7 @@ def start_cart_user_window(warehouse: Warehouse, lateness: int | None = 2) -> St
         warehouse,
         "cart_user_window",
         cart_users(cart_add_log(warehouse).stream()),
-        ["user_id"],
-        cart_user_counts,
+        DailyCount(["user_id"], cart_user_counts),
         cart_user_table(warehouse),
         lateness,
     )
@@ -99,9 +98,9 @@ def cart_user_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clicks_and_additions(log_messages: DataFrame, additions: DataFrame) -> DataFrame:
     """Add-to-cart clicks and cart additions on one time line. Only clicks have a ``pos``."""
-    records = valid_records(log_messages.where(may_hold("cart_add")), "page", "actions")
+    records = valid_records(log_messages.where(may_hold("cart_add")), "common.uid", "actions")
     clicks = (
-        list_elements(records, "actions")
+        list_elements(page_views(records), "actions")
         .where("element.action_id = 'cart_add'")
         .select(
             "msg_id",
@@ -134,23 +133,31 @@ def match_clicks(events: DataFrame, reach_ms: int = CLICK_REACH_MS) -> DataFrame
 
 
 def click_match_table(warehouse: Warehouse) -> RevisedTable:
-    return RevisedTable(warehouse.spark, warehouse.layer("dwd_trade_cart_click_match"), CLICK_MATCH)
+    name = "dwd_trade_cart_click_match"
+    return warehouse.layer(RevisedTable, name, CLICK_MATCH, keys=["msg_id", "pos"])
 
 
-def start_click_match(warehouse: Warehouse, reach_ms: int = CLICK_REACH_MS) -> StreamingQuery:
+def start_click_match(
+    warehouse: Warehouse,
+    reach_ms: int = CLICK_REACH_MS,
+    lateness: int | None = PARTNER_WAIT_SECONDS,
+) -> StreamingQuery:
     """Match the clicks in ``topic_log`` to ``topic_db``; a later addition revises its clicks."""
+    lateness = warehouse.limit(lateness)
     table = click_match_table(warehouse)
 
     def update(step: Step) -> None:
         touched = step.touching("uid", "sku_id")
         nearby = step.around("ts", reach_ms, "click_ts")
-        events = touched(step.around("ts", 2 * reach_ms)(step.history))
+        events = step.recall(step.around("ts", 2 * reach_ms), touched)
         matches = nearby(match_clicks(events, reach_ms))
         table.replace(lambda rows: touched(nearby(rows)), matches, step.batch_id)
 
     additions = cart_additions(warehouse.changes(), warehouse.lookup("base_dic"))
     events = clicks_and_additions(warehouse.topic("topic_log"), additions)
-    return start_with_history(warehouse, "click_match", events, update)
+    on_time = drop_late(events, "ts", lateness, identity=["msg_id", "pos"])
+    retain = still_needed("ts", lateness, 2 * reach_ms)
+    return start_with_history(warehouse, "click_match", on_time, update, retain=retain)
 
 
 def cart_click_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptide import codes
 from shoptide.sources.changes import field, moves, of_tables
-from shoptide.streaming.tables import JsonLog
+from shoptide.streaming.tables import FileLog
 from shoptide.streaming.warehouse import Warehouse, replay
 
 _COUPON = ("data.id", "data.coupon_id", "data.user_id")
@@ -46,20 +46,20 @@ def spent_coupons(changes: DataFrame) -> DataFrame:
     return _coupon_events(changes, is_spent(), "data.order_id", "data.used_time AS payment_time")
 
 
-def _coupon_log(warehouse: Warehouse, name: str, columns: str) -> JsonLog:
+def _coupon_log(warehouse: Warehouse, name: str, columns: str) -> FileLog:
     schema = f"{_COUPON_SCHEMA}, {columns}, ts bigint"
-    return JsonLog(warehouse.spark, warehouse.layer(name), schema)
+    return warehouse.json_log(name, schema)
 
 
-def collected_log(warehouse: Warehouse) -> JsonLog:
+def collected_log(warehouse: Warehouse) -> FileLog:
     return _coupon_log(warehouse, "dwd_tool_coupon_get", "get_time string")
 
 
-def applied_log(warehouse: Warehouse) -> JsonLog:
+def applied_log(warehouse: Warehouse) -> FileLog:
     return _coupon_log(warehouse, "dwd_tool_coupon_order", "order_id string, order_time string")
 
 
-def spent_log(warehouse: Warehouse) -> JsonLog:
+def spent_log(warehouse: Warehouse) -> FileLog:
     return _coupon_log(warehouse, "dwd_tool_coupon_pay", "order_id string, payment_time string")
 
 

@@ -12,7 +12,7 @@ from shoptide.functions.clock import millis_of_utc_text, utc_text
 from shoptide.operators.holds import with_holds
 from shoptide.operators.skew import salted_join
 from shoptide.sources.changes import field, inserts
-from shoptide.streaming.history import Step, clock, start_with_history
+from shoptide.streaming.history import Step, start_with_history
 from shoptide.streaming.tables import AppendTable, RevisedTable
 from shoptide.streaming.warehouse import Warehouse, replay
 
@@ -73,8 +73,8 @@ def join_changelog(events: DataFrame) -> DataFrame:
 
 
 def changelog_table(warehouse: Warehouse) -> AppendTable:
-    path = warehouse.layer("dwd_trade_order_activity_changelog")
-    return AppendTable(warehouse.spark, path, CHANGELOG, "json", keys=["id"])
+    name = "dwd_trade_order_activity_changelog"
+    return warehouse.layer(AppendTable, name, CHANGELOG, file_format="json", keys=["id"])
 
 
 def start_join_changelog(warehouse: Warehouse) -> StreamingQuery:
@@ -82,7 +82,7 @@ def start_join_changelog(warehouse: Warehouse) -> StreamingQuery:
     table = changelog_table(warehouse)
 
     def append(step: Step) -> None:
-        entries = join_changelog(step.touching("id")(step.history))
+        entries = join_changelog(step.recall(step.touching("id")))
         if not step.is_first:
             causes = step.fresh.selectExpr("message.msg_id AS at_msg_id")
             entries = entries.join(causes, "at_msg_id", "left_semi")
@@ -126,8 +126,8 @@ def held_lines(versions: DataFrame, hold_ms: int = HOLD_MS, now: int | None = No
 
 
 def held_table(warehouse: Warehouse) -> RevisedTable:
-    path = warehouse.layer("dwd_trade_order_line_held")
-    return RevisedTable(warehouse.spark, path, HELD_LINE, "json", keys=["id", "hold_no"])
+    name, keys = "dwd_trade_order_line_held", ["id", "hold_no"]
+    return warehouse.layer(RevisedTable, name, HELD_LINE, file_format="json", keys=keys)
 
 
 def start_version_hold(warehouse: Warehouse, hold_ms: int = HOLD_MS) -> StreamingQuery:
@@ -135,10 +135,9 @@ def start_version_hold(warehouse: Warehouse, hold_ms: int = HOLD_MS) -> Streamin
     table = held_table(warehouse)
 
     def release(step: Step) -> None:
-        waiting = step.waiting("at", hold_ms) if warehouse.live else None
-        now = clock(step.history, "at") if warehouse.live else None
+        now, waiting = step.advance("at", hold_ms) if warehouse.live else (None, None)
         touched = step.touching("id", waiting=waiting)
-        table.replace(touched, held_lines(touched(step.history), hold_ms, now), step.batch_id)
+        table.replace(touched, held_lines(step.recall(touched), hold_ms, now), step.batch_id)
 
     versions = line_versions(changelog_table(warehouse).stream())
     return start_with_history(warehouse, "version_hold", versions, release)

@@ -4,7 +4,7 @@ The wide log has one row per order line and change of its order, with the line's
 coupon. It is never reduced to one row per line: each reader picks the changes it cares about.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,8 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptide import codes
 from shoptide.functions.values import TOTAL
-from shoptide.operators.joins import matching, range_join, with_code_name
+from shoptide.operators.joins import range_join, with_code_name
 from shoptide.operators.latest import latest_per_key
+from shoptide.operators.scopes import everything, sharing_keys
 from shoptide.sources.changes import (
     amount_field,
     field,
@@ -26,16 +27,19 @@ from shoptide.sources.changes import (
 )
 from shoptide.sources.tables import read_table
 from shoptide.storage import cached, materialize
+from shoptide.streaming.event_time import PARTNER_WAIT_SECONDS, drop_late, still_needed
 from shoptide.streaming.history import Step, start_with_history
-from shoptide.streaming.tables import RevisedTable, everything
+from shoptide.streaming.tables import RevisedTable
 from shoptide.streaming.warehouse import Warehouse, replay
 
 # An order may stay unpaid for 15 minutes; five more seconds allow for clocks that differ.
 ORDER_LIMIT_SECONDS = 905
 
+# The four messages that a wide row is made of.
+MESSAGE_IDS = ("oi_msg_id", "od_msg_id", "act_msg_id", "cou_msg_id")
 # Which of a line's wide rows is the later one. A row with a partner beats one still without.
-VERSION_ORDER = ("oi_ts", "oi_msg_id", "od_msg_id", "act_msg_id", "cou_msg_id")
-JOIN_COLUMNS = (*VERSION_ORDER[1:], "change_type", "old_order_status")
+VERSION_ORDER = ("oi_ts", *MESSAGE_IDS)
+JOIN_COLUMNS = (*MESSAGE_IDS, "change_type", "old_order_status")
 
 WIDE_ROW = (
     "od_msg_id bigint, oi_msg_id bigint, act_msg_id bigint, cou_msg_id bigint, "
@@ -49,10 +53,12 @@ WIDE_ROW = (
 )
 
 
-def order_events(changes: DataFrame) -> DataFrame:
+def order_events(changes: DataFrame, with_discounts: bool = True) -> DataFrame:
     """The changes that make up the wide log, typed, from a single pass over the feed.
 
-    Each row fills one of the structs ``line``, ``header``, ``activity`` and ``coupon``.
+    Each row fills one struct, named like its columns in the wide log: ``od`` for a line, ``oi``
+    for a change of an order and, ``with_discounts``, ``act`` for an activity and ``cou`` for a
+    coupon.
     """
     line = F.struct(
         *fields("id", "order_id", "sku_id", "sku_name", "create_time", "source_id"),
@@ -67,15 +73,13 @@ def order_events(changes: DataFrame) -> DataFrame:
         F.col("type").alias("change_type"),
         F.col("old.order_status").alias("old_order_status"),
     )
-    line_id = field("order_detail_id").alias("id")
-    activity = F.struct(line_id, *fields("activity_id", "activity_rule_id"))
-    coupon = F.struct(line_id, *fields("coupon_id", "coupon_use_id"))
-    parts = {
-        "order_detail": ("line", line),
-        "order_info": ("header", header),
-        "order_detail_activity": ("activity", activity),
-        "order_detail_coupon": ("coupon", coupon),
-    }
+    parts = {"order_detail": ("od", line), "order_info": ("oi", header)}
+    if with_discounts:
+        line_id = field("order_detail_id").alias("id")
+        activity = F.struct(line_id, *fields("activity_id", "activity_rule_id"))
+        coupon = F.struct(line_id, *fields("coupon_id", "coupon_use_id"))
+        parts["order_detail_activity"] = ("act", activity)
+        parts["order_detail_coupon"] = ("cou", coupon)
     columns = [
         F.when(F.col("table") == table, part).alias(name) for table, (name, part) in parts.items()
     ]
@@ -84,39 +88,43 @@ def order_events(changes: DataFrame) -> DataFrame:
 
 
 class OrderParts(NamedTuple):
-    """The four inputs of the wide log."""
+    """The inputs of the wide log. ``discounts`` holds activities and coupons by column prefix."""
 
     lines: DataFrame
     headers: DataFrame
-    activities: DataFrame
-    coupons: DataFrame
+    discounts: Mapping[str, DataFrame]
 
 
 def order_parts(events: DataFrame, dictionary: DataFrame) -> OrderParts:
     """Take :func:`order_events` apart. Lines from an unknown kind of source are left out."""
 
-    def part(name: str, prefix: str) -> DataFrame:
+    def part(name: str) -> DataFrame:
         return events.where(f"{name} IS NOT NULL").selectExpr(
-            f"msg_id AS {prefix}_msg_id", f"ts AS {prefix}_ts", f"{name}.*"
+            f"msg_id AS {name}_msg_id", f"ts AS {name}_ts", f"{name}.*"
         )
 
     list_amount = (F.col("order_price") * F.col("sku_num")).cast(TOTAL)
-    lines = with_code_name(part("line", "od"), dictionary, "source_code", "source_type")
+    lines = with_code_name(part("od"), dictionary, "source_code", "source_type")
     lines = lines.drop("source_code").withColumn("split_original_amount", list_amount)
-    return OrderParts(lines, part("header", "oi"), part("activity", "act"), part("coupon", "cou"))
+    discounts = {name: part(name) for name in ("act", "cou") if name in events.columns}
+    return OrderParts(lines, part("oi"), discounts)
 
 
-def read_order_parts(spark: SparkSession, data_dir: str) -> OrderParts:
-    events = materialize(order_events(read_changes(spark, data_dir)), "order-events")
-    return order_parts(events, read_table(spark, data_dir, "base_dic"))
+def read_order_parts(
+    spark: SparkSession, data_dir: str, with_discounts: bool = False
+) -> OrderParts:
+    """The parts for a report. Activities and coupons only add their ids to a line."""
+    events = order_events(read_changes(spark, data_dir), with_discounts)
+    return order_parts(materialize(events, "order-events"), read_table(spark, data_dir, "base_dic"))
 
 
 def wide_rows(parts: OrderParts, limit: int = ORDER_LIMIT_SECONDS) -> DataFrame:
     """Join each line to the order changes, activities and coupons within ``limit`` seconds."""
     rows = range_join(parts.lines, parts.headers, ["order_id"], ("od_ts", "oi_ts"), limit)
-    rows = range_join(rows, parts.activities, ["id"], ("od_ts", "act_ts"), limit, "left")
-    rows = range_join(rows, parts.coupons, ["id"], ("od_ts", "cou_ts"), limit, "left")
-    return rows.drop("act_ts", "cou_ts")
+    for name, partners in parts.discounts.items():
+        time = f"{name}_ts"
+        rows = range_join(rows, partners, ["id"], ("od_ts", time), limit, "left").drop(time)
+    return rows
 
 
 def is_placement() -> Column:
@@ -139,13 +147,17 @@ def latest_wide_rows(
     Of the partners that share a key and a second only the last can win, so the rest are dropped
     before the join. That bounds what a line meets, however often a message was repeated.
     """
-    contenders = OrderParts(
+
+    def contenders(partners: DataFrame, name: str, key: str) -> DataFrame:
+        return latest_per_key(partners, [key, f"{name}_ts"], [f"{name}_msg_id"])
+
+    thinned = OrderParts(
         parts.lines.where("id IS NOT NULL"),
-        latest_per_key(parts.headers.where(is_wanted), ["order_id", "oi_ts"], ["oi_msg_id"]),
-        latest_per_key(parts.activities, ["id", "act_ts"], ["act_msg_id"]),
-        latest_per_key(parts.coupons, ["id", "cou_ts"], ["cou_msg_id"]),
+        contenders(parts.headers.where(is_wanted), "oi", "order_id"),
+        {name: contenders(partners, name, "id") for name, partners in parts.discounts.items()},
     )
-    return latest_per_key(wide_rows(contenders, limit), keys, VERSION_ORDER)
+    rows = wide_rows(thinned, limit)
+    return latest_per_key(rows, keys, [name for name in VERSION_ORDER if name in rows.columns])
 
 
 def placed_lines(parts: OrderParts) -> DataFrame:
@@ -157,52 +169,58 @@ def cancelled_lines(parts: OrderParts) -> DataFrame:
 
 
 def wide_log(warehouse: Warehouse) -> RevisedTable:
-    path = warehouse.layer("dwd_trade_order_pre_process")
-    return RevisedTable(warehouse.spark, path, WIDE_ROW, "json")
+    name, file_format = "dwd_trade_order_pre_process", warehouse.hub_format
+    return warehouse.layer(RevisedTable, name, WIDE_ROW, file_format=file_format, keys=MESSAGE_IDS)
 
 
 def placed_table(warehouse: Warehouse) -> RevisedTable:
-    path = warehouse.layer("dwd_trade_order_detail")
-    return RevisedTable(warehouse.spark, path, WIDE_ROW, "json", keys=["id"])
+    return warehouse.layer(RevisedTable, "dwd_trade_order_detail", WIDE_ROW, keys=["id"])
 
 
 def cancelled_table(warehouse: Warehouse) -> RevisedTable:
-    path = warehouse.layer("dwd_trade_cancel_detail")
-    return RevisedTable(warehouse.spark, path, WIDE_ROW, "json", keys=["id"])
+    return warehouse.layer(RevisedTable, "dwd_trade_cancel_detail", WIDE_ROW, keys=["id"])
 
 
 def _touched_lines(lines: DataFrame, fresh: DataFrame) -> DataFrame:
     """The lines that are fresh themselves or may have a fresh partner."""
-    orders = fresh.selectExpr("coalesce(line.order_id, header.order_id) AS order_id")
-    line_ids = fresh.selectExpr("coalesce(activity.id, coupon.id) AS id")
-    by_order = lines.join(orders.distinct(), "order_id", "left_semi")
-    by_id = lines.join(line_ids.distinct(), "id", "left_semi")
-    return by_order.unionByName(by_id).distinct()
+    orders = fresh.selectExpr("coalesce(od.order_id, oi.order_id) AS order_id", "true AS by_order")
+    line_ids = fresh.selectExpr("coalesce(act.id, cou.id) AS id", "true AS by_id")
+    return (
+        lines.join(orders.distinct(), "order_id", "left")
+        .join(line_ids.distinct(), "id", "left")
+        .where("by_order OR by_id")
+        .select(lines.columns)
+    )
 
 
-def start_wide_orders(warehouse: Warehouse, limit: int = ORDER_LIMIT_SECONDS) -> StreamingQuery:
-    """Write the wide order log from ``topic_db``, however late a partner arrives.
+def start_wide_orders(
+    warehouse: Warehouse,
+    limit: int = ORDER_LIMIT_SECONDS,
+    lateness: int | None = PARTNER_WAIT_SECONDS,
+) -> StreamingQuery:
+    """Write the wide order log from ``topic_db``. Live, a change waits a day for its partners.
 
     A line goes out as soon as its order is known. If its activity or coupon comes in a later
     batch, the row without it is taken back and the complete one is added.
     """
+    lateness = warehouse.limit(lateness)
     table = wide_log(warehouse)
 
     def update(step: Step) -> None:
-        dictionary = warehouse.lookup("base_dic")
-        parts = order_parts(step.around("ts", 2 * limit)(step.history), dictionary)
+        # A fresh change reaches the lines within the limit, and those reach as far again.
+        events = step.recall(step.around("ts", 2 * limit))
+        parts = order_parts(events, warehouse.lookup("base_dic"))
         if step.is_first:
             table.replace(everything, wide_rows(parts, limit), step.batch_id)
             return
-        nearby = step.around("ts", limit, "od_ts")
-        with cached(_touched_lines(nearby(parts.lines), step.fresh)) as lines:
-            table.replace(
-                lambda rows: matching(nearby(rows), lines, ["od_msg_id"]),
-                wide_rows(parts._replace(lines=lines), limit),
-                step.batch_id,
-            )
+        nearby = step.around("ts", limit, "od_ts")(parts.lines)
+        with cached(_touched_lines(nearby, step.fresh)) as lines:
+            rows = wide_rows(parts._replace(lines=lines), limit)
+            table.replace(sharing_keys(lines, ["od_msg_id"]), rows, step.batch_id)
 
-    return start_with_history(warehouse, "wide_orders", order_events(warehouse.changes()), update)
+    events = drop_late(order_events(warehouse.changes()), F.col("ts") * 1000, lateness, ["msg_id"])
+    retain = still_needed("ts", lateness, 2 * limit, tick_ms=1000)
+    return start_with_history(warehouse, "wide_orders", events, update, retain=retain)
 
 
 def _start_line_upserts(
@@ -228,7 +246,7 @@ def start_cancelled_lines(warehouse: Warehouse) -> StreamingQuery:
 
 def order_pre_process(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide order log: lines with every change of their order, activities and coupons."""
-    return wide_log(replay(spark, data_dir, start_wide_orders)).read()
+    return wide_log(replay(spark, data_dir, start_wide_orders, hub_format="json")).read()
 
 
 def order_placed_detail(spark: SparkSession, data_dir: str) -> DataFrame:

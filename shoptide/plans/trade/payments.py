@@ -53,24 +53,27 @@ def paid_lines(parts: OrderParts, payments: DataFrame) -> DataFrame:
     """One row per paid line: its latest wide row with its order's last payment."""
     lines = latest_wide_rows(parts, F.lit(True), keys=["order_id", "id"])
     paid = _with_last_payment(materialize(lines, "order-lines"), payments)
-    return latest_per_key(paid, ["id"], PAYMENT_ORDER)
+    return latest_per_key(paid, ["id"], ["pay_msg_id"])
 
 
 def paid_table(warehouse: Warehouse) -> RevisedTable:
     schema = f"{WIDE_ROW}, pay_msg_id bigint, payment_type string, pay_time string"
-    path = warehouse.layer("dwd_trade_pay_detail_suc")
-    return RevisedTable(warehouse.spark, path, schema, "json", keys=["id"])
+    return warehouse.layer(RevisedTable, "dwd_trade_pay_detail_suc", schema, keys=["id"])
 
 
 def start_paid_lines(warehouse: Warehouse) -> StreamingQuery:
-    """Upsert paid lines from ``topic_db`` and the wide log; either side may come first."""
+    """Upsert paid lines from ``topic_db`` and the wide log; either side may come first.
+
+    Per order, the job remembers each line's latest wide row and, as a row without a line id, the
+    last payment.
+    """
     table = paid_table(warehouse)
 
     def condense(rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, ["order_id", "id"], PAYMENT_ORDER)
 
     def update(step: Step) -> None:
-        orders = step.touching("order_id")(step.history)
+        orders = step.recall(step.touching("order_id"))
         lines, payments = orders.where("id IS NOT NULL").drop(*_PAYMENT), orders.where("id IS NULL")
         table.upsert(_with_last_payment(lines, payments), step.batch_id, PAYMENT_ORDER)
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptide import codes
-from shoptide.functions.clock import DAY_SECONDS
 from shoptide.functions.values import amount
 from shoptide.operators.joins import with_code_name
 from shoptide.sources.changes import (
@@ -16,8 +15,8 @@ from shoptide.sources.changes import (
     quantity_field,
     updates,
 )
-from shoptide.streaming.event_time import EVENT_TIME, interval_join
-from shoptide.streaming.tables import JsonLog
+from shoptide.streaming.event_time import EVENT_TIME, PARTNER_WAIT_SECONDS, interval_join
+from shoptide.streaming.tables import FileLog
 from shoptide.streaming.warehouse import Warehouse, replay
 
 # The shop writes these changes in one go, so their times differ by seconds at most.
@@ -70,12 +69,14 @@ def refund_requests(
     return paired.drop("oi_ts", EVENT_TIME)
 
 
-def refund_log(warehouse: Warehouse) -> JsonLog:
-    return JsonLog(warehouse.spark, warehouse.layer("dwd_trade_order_refund"), REFUND)
+def refund_log(warehouse: Warehouse) -> FileLog:
+    return warehouse.json_log("dwd_trade_order_refund", REFUND)
 
 
 def start_refund_requests(
-    warehouse: Warehouse, limit: int = REFUND_LIMIT_SECONDS, lateness: int | None = DAY_SECONDS
+    warehouse: Warehouse,
+    limit: int = REFUND_LIMIT_SECONDS,
+    lateness: int | None = PARTNER_WAIT_SECONDS,
 ) -> StreamingQuery:
     """Append the refund requests in ``topic_db``. Live, a change waits a day for its partner."""
     dictionary = warehouse.lookup("base_dic")
@@ -119,12 +120,14 @@ def refund_payouts(
     return rows.drop("oi_ts", "ri_ts", EVENT_TIME)
 
 
-def payout_log(warehouse: Warehouse) -> JsonLog:
-    return JsonLog(warehouse.spark, warehouse.layer("dwd_trade_refund_pay_suc"), PAYOUT)
+def payout_log(warehouse: Warehouse) -> FileLog:
+    return warehouse.json_log("dwd_trade_refund_pay_suc", PAYOUT)
 
 
 def start_refund_payouts(
-    warehouse: Warehouse, limit: int = PAYOUT_LIMIT_SECONDS, lateness: int | None = DAY_SECONDS
+    warehouse: Warehouse,
+    limit: int = PAYOUT_LIMIT_SECONDS,
+    lateness: int | None = PARTNER_WAIT_SECONDS,
 ) -> StreamingQuery:
     """Append the refund payouts in ``topic_db``. Live, a change waits a day for its partners."""
     dictionary = warehouse.lookup("base_dic")

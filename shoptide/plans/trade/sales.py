@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptide.functions.clock import window_bounds, window_start
+from shoptide.functions.clock import WINDOW_MS, window_bounds, window_start
 from shoptide.functions.values import total
 from shoptide.operators.joins import enrich
 from shoptide.plans.dimensions.products import with_hierarchy
@@ -22,7 +22,7 @@ from shoptide.plans.trade.orders import (
 from shoptide.plans.trade.refunds import refund_log, start_refund_requests
 from shoptide.sources.changes import amount_field, inserts
 from shoptide.sources.tables import Lookups
-from shoptide.streaming.event_time import drop_late, tumble, with_event_time
+from shoptide.streaming.event_time import drop_late, still_needed, tumble, with_event_time
 from shoptide.streaming.history import Step, start_with_history
 from shoptide.streaming.tables import SIGN, SummaryTable, sign_of
 from shoptide.streaming.warehouse import Warehouse, replay
@@ -41,7 +41,8 @@ _PRODUCT_GROUPS = ", ".join(
 
 
 def new_orders(changes: DataFrame) -> DataFrame:
-    return inserts(changes, "order_info").select("ts", "data.province_id", amount_field("order_amount"))
+    orders = inserts(changes, "order_info")
+    return orders.select("ts", "data.province_id", amount_field("order_amount"))
 
 
 def province_totals(orders: DataFrame, lateness: int | None = None) -> DataFrame:
@@ -131,20 +132,22 @@ def sku_table(warehouse: Warehouse) -> SummaryTable:
 
 def start_sku_window(warehouse: Warehouse, lateness: int | None = 2) -> StreamingQuery:
     """Sum the placed lines by SKU, counting only the latest version of each line."""
+    lateness = warehouse.limit(lateness)
     table, dimensions = sku_table(warehouse), current_dimensions(warehouse)
 
     def update(step: Step) -> None:
-        sales = step.touching("start", "sku_id")(step.around("start", 0)(step.history))
+        sales = step.recall(step.touching("start", "sku_id"))
         table.write(sku_totals(sales, dimensions), step.batch_id)
 
     lines = drop_late(
         placed_table(warehouse).stream(),
         F.col("od_ts") * 1000,
-        warehouse.limit(lateness),
+        lateness,
         identity=[*VERSION_ORDER, SIGN],
         by_window=True,
     )
-    return start_with_history(warehouse, "sku_window", line_sales(lines), update, _sum_by_name)
+    sales, retain = line_sales(lines), still_needed("start", lateness, WINDOW_MS)
+    return start_with_history(warehouse, "sku_window", sales, update, _sum_by_name, retain)
 
 
 def sku_order_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,21 +183,22 @@ def refund_table(warehouse: Warehouse) -> SummaryTable:
 
 def start_refund_window(warehouse: Warehouse, lateness: int | None = 2) -> StreamingQuery:
     """Count refunded orders from the written refund requests."""
+    lateness = warehouse.limit(lateness)
     table, dimensions = refund_table(warehouse), current_dimensions(warehouse)
 
     def update(step: Step) -> None:
-        refunded = step.touching("start", "user_id")(step.around("start", 0)(step.history))
+        refunded = step.recall(step.touching("start", "user_id"))
         table.write(refund_counts(refunded, dimensions), step.batch_id)
 
     requests = drop_late(
         refund_log(warehouse).stream(),
         F.col("ts") * 1000,
-        warehouse.limit(lateness),
+        lateness,
         identity=["msg_id", "oi_msg_id"],
         by_window=True,
     )
-    refunded = refunded_orders(requests)
-    return start_with_history(warehouse, "refund_window", refunded, update, DataFrame.distinct)
+    rows, retain = refunded_orders(requests), still_needed("start", lateness, WINDOW_MS)
+    return start_with_history(warehouse, "refund_window", rows, update, DataFrame.distinct, retain)
 
 
 def refund_user_window(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptide.operators.ordered import min_after, scan
-from shoptide.plans.traffic.log_split import PAGE_RECORD, is_session_start, page_log, start_page_log
+from shoptide.operators.scopes import Transform, clock, everything, span
+from shoptide.plans.traffic.log_split import PAGE_RECORD, page_log, start_page_log
 from shoptide.plans.traffic.unique_visitors import VISIT_COLUMNS
-from shoptide.streaming.event_time import drop_late
-from shoptide.streaming.history import Step, clock, span, start_with_history
-from shoptide.streaming.tables import RevisedTable, Transform
+from shoptide.sources.app_log import is_session_start
+from shoptide.streaming.event_time import drop_late, still_needed
+from shoptide.streaming.history import Step, start_with_history
+from shoptide.streaming.tables import RevisedTable
 from shoptide.streaming.warehouse import Warehouse, replay
 
 PATIENCE_MS = 15_000
@@ -21,7 +23,7 @@ def _trail(pages: DataFrame) -> DataFrame:
     return pages.select("common.mid", "ts", "msg_id", entry.alias("entry"))
 
 
-def _judge(trail: DataFrame, patience_ms: int) -> DataFrame:
+def _outcomes(trail: DataFrame, patience_ms: int) -> DataFrame:
     view = F.struct("ts", "msg_id", F.col("entry").isNull().alias("continues"))
     followed = scan(trail, ["mid"], ["ts", "msg_id"], next=min_after(view))
     went_on = F.col("next.continues") & (F.col("next.ts") - F.col("ts") < patience_ms)
@@ -36,12 +38,12 @@ def session_starts(pages: DataFrame, patience_ms: int = PATIENCE_MS) -> DataFram
     A start bounces unless the device's very next view continues the session and comes less than
     ``patience_ms`` later. ``pages`` is read more than once.
     """
-    return _judge(_trail(pages), patience_ms)
+    return _outcomes(_trail(pages), patience_ms)
 
 
 def bounce_log(warehouse: Warehouse) -> RevisedTable:
-    path = warehouse.layer("dwd_traffic_user_jump_detail")
-    return RevisedTable(warehouse.spark, path, PAGE_RECORD, "json")
+    name = "dwd_traffic_user_jump_detail"
+    return warehouse.layer(RevisedTable, name, PAGE_RECORD, file_format="json", keys=["msg_id"])
 
 
 def start_bounces(
@@ -50,35 +52,40 @@ def start_bounces(
     """Append the bounces of the page log.
 
     A live run reports a start once the log as a whole has moved past its wait, so a device need
-    not send again. Without a lateness limit every start is judged at once, and taken back if its
-    second page turns up in a later batch.
+    not send again. Without a lateness limit a lone start is reported at once, and taken back if
+    its second page turns up in a later batch.
     """
     lateness = warehouse.limit(lateness)
     table = bounce_log(warehouse)
 
-    def bounces(trail: DataFrame) -> DataFrame:
-        return _judge(trail, patience_ms).where("bounced").drop("bounced")
-
-    def since(time: int) -> Transform:
+    def waiting_at(time: int) -> Transform:
         return lambda rows: rows.where(F.col("ts") >= time - patience_ms)
 
+    def bounces(step: Step, scope: Transform) -> DataFrame:
+        return _outcomes(step.recall(scope), patience_ms).where("bounced").drop("bounced")
+
     def report_at_once(step: Step) -> None:
-        if times := span(step.fresh, "ts"):
-            reopened = since(times[0])
-            table.replace(reopened, bounces(reopened(step.history)), step.batch_id)
+        if step.is_first:
+            table.replace(everything, bounces(step, everything), step.batch_id)
+        elif times := span(step.fresh, "ts"):
+            reopened = waiting_at(times[0])
+            table.replace(reopened, bounces(step, reopened), step.batch_id)
 
     def report_when_settled(step: Step) -> None:
         if times := span(step.fresh, "ts"):
             was_settled = clock(step.earlier, "ts") - lateness * 1000
             settled = max(was_settled, times[1] - lateness * 1000)
-            reopened = since(min(times[0], was_settled))
-            due = bounces(reopened(step.history)).where(F.col("ts") + patience_ms <= settled)
+            reopened = waiting_at(min(times[0], was_settled))
+            due = bounces(step, reopened).where(F.col("ts") + patience_ms <= settled)
             table.replace(reopened, due, step.batch_id)
-            step.retain(reopened)
 
-    trail = drop_late(_trail(page_log(warehouse).stream()), "ts", lateness, ["msg_id"])
-    report = report_at_once if lateness is None else report_when_settled
-    return start_with_history(warehouse, "bounces", trail, report)
+    return start_with_history(
+        warehouse,
+        "bounces",
+        drop_late(_trail(page_log(warehouse).stream()), "ts", lateness, identity=["msg_id"]),
+        report_at_once if lateness is None else report_when_settled,
+        retain=still_needed("ts", lateness, patience_ms),
+    )
 
 
 def bounce_detail(spark: SparkSession, data_dir: str) -> DataFrame:

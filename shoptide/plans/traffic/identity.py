@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide.functions.values import sum_or_zero
 from shoptide.operators.components import connected_components
 from shoptide.operators.skew import salted_join
-from shoptide.sources.app_log import valid_records
-from shoptide.sources.tables import read_table
+from shoptide.sources.app_log import read_records
 from shoptide.storage import materialize
 
 MAX_USERS_OF_OWN_DEVICE = 10
@@ -18,29 +18,31 @@ def identity_groups(records: DataFrame, max_users: int = MAX_USERS_OF_OWN_DEVICE
     A device with more than ``max_users`` accounts is shared, like a shop terminal or a
     placeholder id. It would merge strangers, so it stays a group of its own.
     """
-    # The prefixes keep a device and an account with the same text apart.
-    pairs = records.selectExpr("concat('d', common.mid) AS a", "concat('u', common.uid) AS b")
-    pairs = materialize(pairs.distinct(), "device-accounts")
-    devices = pairs.groupBy("a").agg((F.count("b") > max_users).alias("is_shared"))
-    links = salted_join(pairs.dropna(), devices.where("is_shared"), ["a"], "left_anti")
-
-    members = materialize(connected_components(materialize(links, "links")), "members")
-    is_device = F.col("node").startswith("d")
-    groups = members.groupBy("component").agg(
-        F.min("node").alias("first_device"),
-        F.count_if(is_device).alias("device_ct"),
-        F.count_if(~is_device).alias("user_ct"),
+    seen = materialize(records.select("common.mid", "common.uid").distinct(), "device-accounts")
+    devices = seen.groupBy("mid").agg((F.count("uid") > max_users).alias("is_shared"))
+    links = salted_join(seen.dropna(), devices.where("is_shared"), ["mid"], "left_anti")
+    links = materialize(links, "links")
+
+    # An account stands for its smallest device. That leaves a graph of devices, with an edge only
+    # where an account has more than one.
+    accounts = links.groupBy("uid").agg(F.min("mid").alias("home"))
+    edges = salted_join(links, accounts, ["uid"], "left").selectExpr("mid AS a", "home AS b")
+    components = connected_components(materialize(edges.where("a != b"), "device-edges"))
+    members = materialize(
+        devices.join(components.withColumnRenamed("node", "mid"), "mid", "left")
+        .join(accounts.groupBy(F.col("home").alias("mid")).count(), "mid", "left")
+        .withColumn("component", F.coalesce("component", "mid")),
+        "members",
     )
-    grouped = salted_join(members.where(is_device), groups, ["component"], "left")
-    return devices.join(grouped, F.col("a") == F.col("node"), "left").selectExpr(
-        "substring(a, 2) AS mid",
-        "substring(coalesce(first_device, a), 2) AS group_id",
-        "coalesce(device_ct, 1) AS device_ct",
-        "coalesce(user_ct, 0) AS user_ct",
-        "is_shared",
+    groups = members.groupBy("component").agg(
+        F.min("mid").alias("group_id"),
+        F.count("*").alias("device_ct"),
+        sum_or_zero("count").alias("user_ct"),
     )
+    grouped = salted_join(members, groups, ["component"], "left")
+    return grouped.select("mid", "group_id", "device_ct", "user_ct", "is_shared")
 
 
 def visitor_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link devices through shared accounts, so that device and user counts can be reconciled."""
-    return identity_groups(valid_records(read_table(spark, data_dir, "topic_log")))
+    return identity_groups(read_records(spark, data_dir, "common.uid"))

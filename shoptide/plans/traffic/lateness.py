@@ -7,8 +7,7 @@ from shoptide.functions.clock import WINDOW_MS, window_start
 from shoptide.operators.daily import per_window
 from shoptide.operators.ordered import max_before, scan
 from shoptide.plans.traffic.windows import TRAFFIC_DELAY_SECONDS, TRAFFIC_GRACE_SECONDS
-from shoptide.sources.app_log import valid_records
-from shoptide.sources.tables import read_table
+from shoptide.sources.app_log import read_views
 from shoptide.storage import materialize
 
 
@@ -38,5 +37,4 @@ def traffic_window_lateness(
     grace: int = TRAFFIC_GRACE_SECONDS,
 ) -> DataFrame:
     """Page views per window that a live summary takes on time, takes late, or drops."""
-    views = valid_records(read_table(spark, data_dir, "topic_log")).where("start IS NULL")
-    return punctuality(views, delay, grace)
+    return punctuality(read_views(spark, data_dir), delay, grace)

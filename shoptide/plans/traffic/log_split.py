@@ -4,61 +4,49 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptide.functions.values import whole_number
 from shoptide.operators.joins import stack
-from shoptide.operators.latest import earliest_per_key
-from shoptide.plans.traffic.new_visitors import claims_new, first_visits, repair_is_new
-from shoptide.sources import app_log
-from shoptide.sources.tables import read_table
+from shoptide.operators.scopes import Transform
+from shoptide.plans.traffic.new_visitors import claims_new, repair_is_new, settle_first_visits
+from shoptide.sources.app_log import PARTS, list_elements, page_views, parse_log, part_schema
+from shoptide.sources.envelope import may_hold
+from shoptide.sources.tables import text_columns
 from shoptide.storage import cached
-from shoptide.streaming.tables import AppendTable, Transform
+from shoptide.streaming.tables import AppendTable
 from shoptide.streaming.warehouse import Warehouse, replay
 
-PAGE_RECORD = (
-    f"msg_id bigint, common struct<{app_log.COMMON}>, page struct<{app_log.PAGE}>, ts bigint"
-)
-_DEVICE = [f"common.{name}" for name in app_log.DEVICE_FIELDS]
-_PAGE_CONTEXT = (
-    *("common.mid", "common.uid", "common.ch", "common.is_new"),
-    *("page.page_id", "page.last_page_id", "ts"),
-)
+PAGE_RECORD = f"msg_id bigint, {part_schema('common')}, {part_schema('page')}, ts bigint"
 
-
-def is_session_start() -> Column:
-    """True for a page record that no other page led to."""
-    return F.col("page.last_page_id").isNull()
-
-
-def page_records(records: DataFrame) -> DataFrame:
-    """Everything that is not a launch is a page view."""
-    return records.where("start IS NULL").select("msg_id", "common", "page", "ts")
+# An action takes its page view's time in place of its own.
+_ACTION = [name for name in PARTS["actions"] if name != "ts"]
+_DEVICE = [f"common.{name}" for name in PARTS["common"]]
+_PAGE_CONTEXT = [
+    "common.mid",
+    "common.uid",
+    "common.ch",
+    "common.is_new",
+    "page.page_id",
+    "page.last_page_id",
+    "ts",
+]
 
 
 def launch_records(records: DataFrame) -> DataFrame:
     return records.where("start IS NOT NULL").drop("err")
 
 
-def list_elements(records: DataFrame, part: str) -> DataFrame:
-    """One row per ``element`` of a page view's list, numbered from 1, with the view's context."""
-    return (
-        records.where("start IS NULL")
-        .select("msg_id", "common", "page", "ts", F.posexplode(part).alias("pos", "element"))
-        .withColumn("pos", F.col("pos") + 1)
-    )
-
-
 def action_records(records: DataFrame) -> DataFrame:
-    """Actions take their page view's time in place of their own."""
-    actions = list_elements(records, "actions")
-    return actions.select("*", "element.action_id", "element.item", "element.item_type").drop("element")
+    actions = list_elements(page_views(records), "actions")
+    return actions.select("*", *[f"element.{name}" for name in _ACTION]).drop("element")
 
 
 def display_records(records: DataFrame) -> DataFrame:
-    return list_elements(records, "displays").select("*", "element.*").drop("element")
+    displays = list_elements(page_views(records), "displays")
+    return displays.select("*", "element.*").drop("element")
 
 
 def error_records(records: DataFrame) -> DataFrame:
@@ -72,30 +60,33 @@ class Output:
     select: Transform
     parts: tuple[str, ...]
     schema: str
-    needs_repair: bool = True
 
 
 OUTPUTS = {
-    "page": Output(page_records, ("page",), PAGE_RECORD),
+    "page": Output(page_views, ("common", "page"), PAGE_RECORD),
     "start": Output(
         launch_records,
-        ("page", "actions", "displays"),
-        f"{PAGE_RECORD}, start struct<{app_log.START}>, "
-        "actions {actions}, displays {displays}".format(**app_log.OPTIONAL_PARTS),
+        ("common", "page", "start", "actions", "displays"),
+        ", ".join([PAGE_RECORD, *map(part_schema, ("start", "actions", "displays"))]),
     ),
     "action": Output(
-        action_records, ("page", "actions"), f"{PAGE_RECORD}, pos int, {app_log.ACTION}"
+        action_records,
+        ("common", "page", "actions"),
+        f"{PAGE_RECORD}, pos int, {text_columns(*_ACTION)}",
     ),
     "display": Output(
-        display_records, ("page", "displays"), f"{PAGE_RECORD}, pos int, {app_log.DISPLAY}"
+        display_records,
+        ("common", "page", "displays"),
+        f"{PAGE_RECORD}, pos int, {text_columns(*PARTS['displays'])}",
     ),
-    "error": Output(error_records, ("err",), f"msg_id bigint, {app_log.ERROR}", needs_repair=False),
+    "error": Output(error_records, ("err",), f"msg_id bigint, {text_columns(*PARTS['err'])}"),
 }
 
 
 def traffic_log(warehouse: Warehouse, output: str) -> AppendTable:
-    path = warehouse.layer(f"dwd_traffic_{output}_log")
-    return AppendTable(warehouse.spark, path, OUTPUTS[output].schema, "json")
+    file_format = warehouse.hub_format if output == "page" else "json"
+    name, schema = f"dwd_traffic_{output}_log", OUTPUTS[output].schema
+    return warehouse.layer(AppendTable, name, schema, file_format=file_format)
 
 
 def page_log(warehouse: Warehouse) -> AppendTable:
@@ -103,25 +94,8 @@ def page_log(warehouse: Warehouse) -> AppendTable:
 
 
 def dirty_log(warehouse: Warehouse) -> AppendTable:
-    path = warehouse.layer("dwd_traffic_dirty_log")
-    return AppendTable(warehouse.spark, path, "msg_id bigint, fault string, payload string", "json")
-
-
-def _settle_first_visits(
-    state: AppendTable, records: DataFrame, batch_id: int, seed: DataFrame | None
-) -> DataFrame:
-    """Record and return the first-visit days of a batch's devices; a known day stands."""
-    visits = first_visits(records)
-    if seed is not None or state.exists(before=batch_id):
-        known = state.read(before=batch_id)
-        if seed is not None:
-            known = known.unionByName(seed.select(known.columns))
-        known = known.join(visits, "mid", "left_semi").withColumn("rank", F.lit(0))
-        candidates = known.unionByName(visits.withColumn("rank", F.lit(1)))
-        visits = earliest_per_key(candidates, ["mid"], ["rank", "first_visit_dt"])
-    state.append(visits, batch_id)
-    state.compact(DataFrame.distinct)
-    return state.batch(batch_id)
+    schema = "msg_id bigint, fault string, payload string"
+    return warehouse.layer(AppendTable, "dwd_traffic_dirty_log", schema, file_format="json")
 
 
 def start_log_split(
@@ -136,25 +110,31 @@ def start_log_split(
     """
     parts = sorted({part for name in outputs for part in OUTPUTS[name].parts})
     state_path = warehouse.state("log_split", "first_visits")
-    state = AppendTable(warehouse.spark, state_path, "mid string, first_visit_dt date")
+    first_visits = AppendTable(warehouse.spark, state_path, "mid string, first_visit_dt date")
+
+    def repair(records: DataFrame, batch_id: int) -> DataFrame:
+        """Only the records that claim to be new can change, so only they go through the join."""
+        visits = settle_first_visits(first_visits, records, batch_id, seed)
+        claims = repair_is_new(records.where(claims_new()), visits)
+        return records.where(~claims_new()).unionByName(claims)
 
     def split(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            records = repaired = batch.where("fault IS NULL").drop("fault", "payload")
-            if any(OUTPUTS[name].needs_repair for name in outputs):
-                visits = _settle_first_visits(state, records, batch_id, seed)
-                claims = repair_is_new(records.where(claims_new()), visits)
-                repaired = records.where(~claims_new()).unionByName(claims)
+            records = batch.where("fault IS NULL").drop("fault", "payload")
+            repaired = repair(records, batch_id) if "common" in parts else records
             for name in outputs:
                 output = OUTPUTS[name]
-                rows = output.select(repaired if output.needs_repair else records)
+                rows = output.select(repaired if "common" in output.parts else records)
                 traffic_log(warehouse, name).append(rows, batch_id)
             if keep_dirty:
                 dirty_log(warehouse).append(batch.where("fault IS NOT NULL"), batch_id)
 
-    parsed = app_log.parse_log(warehouse.topic("topic_log"), *parts)
+    messages = warehouse.topic("topic_log")
+    if parts == ["err"] and not keep_dirty:
+        messages = messages.where(may_hold("err"))
     refused_text = F.when(F.col("fault").isNotNull(), F.col("payload"))
-    return warehouse.each_batch("log_split", parsed.withColumn("payload", refused_text), split)
+    parsed = parse_log(messages, *parts).withColumn("payload", refused_text)
+    return warehouse.each_batch("log_split", parsed, split)
 
 
 def start_page_log(warehouse: Warehouse) -> StreamingQuery:
@@ -162,25 +142,8 @@ def start_page_log(warehouse: Warehouse) -> StreamingQuery:
     return start_log_split(warehouse, ["page"], keep_dirty=False)
 
 
-def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The page records of the whole log, for reports that do not look at ``is_new``."""
-    return page_records(app_log.valid_records(read_table(spark, data_dir, "topic_log"), "page"))
-
-
-def read_repaired_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the page log holds once the whole topic has passed through the split."""
-    visits = first_visits(app_log.valid_records(read_table(spark, data_dir, "topic_log")))
-    return repair_is_new(read_pages(spark, data_dir), visits)
-
-
-def _replay_output(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
-    job = partial(start_log_split, outputs=[output], keep_dirty=False)
-    return traffic_log(replay(spark, data_dir, job), output).read()
-
-
-def log_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole split and list every record it wrote, by destination."""
-    warehouse = replay(spark, data_dir, start_log_split)
+def split_records(warehouse: Warehouse) -> DataFrame:
+    """Every record that the split has written, by destination."""
     written = {name: traffic_log(warehouse, name).read() for name in OUTPUTS}
     written["dirty"] = dirty_log(warehouse).read()
     listings = [
@@ -195,6 +158,16 @@ def log_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(*listings)
 
 
+def log_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole split and list every record it wrote, by destination."""
+    return split_records(replay(spark, data_dir, start_log_split, hub_format="json"))
+
+
+def _replay_output(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    job = partial(start_log_split, outputs=[output], keep_dirty=False)
+    return traffic_log(replay(spark, data_dir, job, hub_format="json"), output).read()
+
+
 def log_page_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned page views with the repaired new-visitor flag."""
     return _replay_output(spark, data_dir, "page").select(
@@ -225,14 +198,13 @@ def log_start_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_action_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per user action, with its page and device."""
     actions = _replay_output(spark, data_dir, "action")
-    return actions.select("msg_id", "pos", "action_id", "item", "item_type", *_PAGE_CONTEXT)
+    return actions.select("msg_id", "pos", *_ACTION, *_PAGE_CONTEXT)
 
 
 def log_display_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per item shown, with its page and device."""
-    return _replay_output(spark, data_dir, "display").select(
-        "msg_id", "pos", "display_type", "item", "item_type", "pos_id", *_PAGE_CONTEXT
-    )
+    displays = _replay_output(spark, data_dir, "display")
+    return displays.select("msg_id", "pos", *PARTS["displays"], *_PAGE_CONTEXT)
 
 
 def log_error_detail(spark: SparkSession, data_dir: str) -> DataFrame:

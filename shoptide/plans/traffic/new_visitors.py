@@ -8,10 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.clock import day_of_millis
-from shoptide.sources.app_log import valid_records
-from shoptide.storage import save_table
+from shoptide.operators.joins import stack
+from shoptide.sources.app_log import page_views, read_records, valid_records
+from shoptide.storage import materialize
+from shoptide.streaming.tables import AppendTable, RebuiltTable
 from shoptide.streaming.warehouse import Warehouse, scratch_warehouse
 
+DEVICE_VISITS = (
+    "mid string, first_visit_dt date, last_visit_dt date, record_ct bigint, repaired_ct bigint"
+)
+
 
 def claims_new() -> Column:
     return F.col("common.is_new").eqNullSafe("1")
@@ -29,22 +35,52 @@ def first_visits(records: DataFrame) -> DataFrame:
     )
 
 
+def settle_first_visits(
+    state: AppendTable, records: DataFrame, batch_id: int, seed: DataFrame | None = None
+) -> DataFrame:
+    """Store and return the first-visit days of a batch's devices.
+
+    A day that an earlier batch stored, or that ``seed`` holds, stands.
+    """
+    visits = first_visits(records)
+    known = [state.read(before=batch_id)] if state.exists(before=batch_id) else []
+    if seed is not None:
+        known.append(seed)
+    if known:
+        settled = stack(*known).join(visits, "mid", "left_semi")
+        candidates = stack(visits, settled.selectExpr("mid", "first_visit_dt AS settled_dt"))
+        first_day = F.coalesce(F.min("settled_dt"), F.min("first_visit_dt"))
+        visits = candidates.groupBy("mid").agg(first_day.alias("first_visit_dt"))
+    state.append(visits, batch_id)
+    state.compact(batch_id, DataFrame.distinct)
+    return state.batch(batch_id)
+
+
 def repair_is_new(records: DataFrame, visits: DataFrame) -> DataFrame:
     """Withdraw the claims that were not made on the device's first-visit day.
 
     The day is part of the join key, which spreads a shared device id over the calendar and leaves
     both sides with a plain shuffle that Spark can split further.
     """
-    on_first_day = [F.col("common.mid") == F.col("mid"), day_of_millis("ts") == F.col("first_visit_dt")]
+    is_same_device = F.col("common.mid") == F.col("mid")
+    is_first_day = day_of_millis("ts") == F.col("first_visit_dt")
     is_false_claim = claims_new() & F.col("first_visit_dt").isNull()
     flag = F.when(is_false_claim, "0").otherwise(F.col("common.is_new"))
     return (
-        records.join(visits, on_first_day, "left")
+        records.join(visits, is_same_device & is_first_day, "left")
         .withColumn("common", F.col("common").withField("is_new", flag))
         .select(records.columns)
     )
 
 
+def read_repaired_views(spark: SparkSession, data_dir: str, *paths: str) -> DataFrame:
+    """The named fields of the whole log's page views, repaired, as a written table."""
+    records = materialize(read_records(spark, data_dir, "common.is_new", *paths), "records")
+    views = page_views(records)
+    claims = repair_is_new(views.where(claims_new()), first_visits(records))
+    return materialize(views.where(~claims_new()).unionByName(claims), "views")
+
+
 def device_visits(records: DataFrame) -> DataFrame:
     """Per device: first and last day, number of records, and how many the repair changes."""
     days = records.groupBy("common.mid", day_of_millis("ts").alias("dt")).agg(
@@ -64,12 +100,16 @@ def device_visits(records: DataFrame) -> DataFrame:
     )
 
 
-def write_device_visits(warehouse: Warehouse) -> DataFrame:
+def device_visit_table(warehouse: Warehouse) -> RebuiltTable:
+    return warehouse.layer(RebuiltTable, "dim_visitor_first_visit", DEVICE_VISITS, keys=["mid"])
+
+
+def rebuild_device_visits(warehouse: Warehouse) -> DataFrame:
     """Rebuild the device table from the whole log. It can seed a new log split."""
-    records = valid_records(warehouse.topic_so_far("topic_log"))
-    return save_table(device_visits(records), warehouse.layer("dim_visitor_first_visit"))
+    records = valid_records(warehouse.topic_so_far("topic_log"), "common.is_new")
+    return device_visit_table(warehouse).rebuild(device_visits(records))
 
 
 def visitor_first_visit_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's first-visit day, with how often its new-visitor flag needed repair."""
-    return write_device_visits(scratch_warehouse(spark, data_dir))
+    return rebuild_device_visits(scratch_warehouse(spark, data_dir))

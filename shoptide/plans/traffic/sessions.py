@@ -7,11 +7,14 @@ from shoptide.functions.clock import day_of_millis
 from shoptide.functions.values import ratio, sum_or_zero, whole_number
 from shoptide.operators.ordered import min_before, scan, sum_before
 from shoptide.plans.traffic.bounces import session_starts
-from shoptide.plans.traffic.log_split import is_session_start, read_pages, read_repaired_pages
+from shoptide.plans.traffic.new_visitors import read_repaired_views
 from shoptide.plans.traffic.unique_visitors import unique_visits
 from shoptide.plans.traffic.windows import TRAFFIC_MEASURES, traffic_facts
+from shoptide.sources.app_log import is_session_start, read_views
 from shoptide.storage import materialize
 
+_STEP = ("page.last_page_id", "page.page_id")
+
 
 def sessions(pages: DataFrame) -> DataFrame:
     """Cut each device's views, in event order, at every session start.
@@ -47,12 +50,12 @@ def sessions(pages: DataFrame) -> DataFrame:
 
 def visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per session, with entry page, exit page, depth and time spent."""
-    return sessions(read_pages(spark, data_dir))
+    return sessions(read_views(spark, data_dir, *_STEP, "page.during_time"))
 
 
 def transitions(pages: DataFrame) -> DataFrame:
     """Views and devices per day and step, and each step's share of all that leave its page."""
-    steps = pages.groupBy(day_of_millis("ts").alias("dt"), "page.last_page_id", "page.page_id").agg(
+    steps = pages.groupBy(day_of_millis("ts").alias("dt"), *_STEP).agg(
         F.count("*").alias("view_ct"), F.count_distinct("common.mid").alias("visitor_ct")
     )
     leaving = F.sum("view_ct").over(Window.partitionBy("dt", "last_page_id"))
@@ -61,12 +64,12 @@ def transitions(pages: DataFrame) -> DataFrame:
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How visitors move from page to page each day."""
-    return transitions(read_pages(spark, data_dir))
+    return transitions(read_views(spark, data_dir, *_STEP))
 
 
 def channel_quality(facts: DataFrame) -> DataFrame:
     """Daily traffic per channel and new-visitor flag, with the ratios of those daily sums."""
-    days = facts.groupBy(day_of_millis("ts").alias("dt"), "ch", "is_new").agg(
+    days = facts.groupBy(day_of_millis("ts").alias("dt"), "common.ch", "common.is_new").agg(
         *[sum_or_zero(name).alias(name) for name in TRAFFIC_MEASURES]
     )
     return days.withColumns(
@@ -80,6 +83,7 @@ def channel_quality(facts: DataFrame) -> DataFrame:
 
 def channel_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bounce rate and session depth per day and channel, for new and returning visitors."""
-    pages = materialize(read_repaired_pages(spark, data_dir), "pages")
+    needed = ("common.ch", "page.last_page_id", "page.during_time")
+    pages = read_repaired_views(spark, data_dir, *needed)
     bounces = session_starts(pages).where("bounced")
     return channel_quality(traffic_facts(pages, unique_visits(pages), bounces))

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from shoptide.functions.clock import day_of_millis
 from shoptide.functions.values import whole_number
-from shoptide.plans.traffic.log_split import page_records, read_pages
-from shoptide.sources.app_log import valid_records
-from shoptide.storage import save_table
+from shoptide.sources.app_log import page_views, read_views, valid_records
+from shoptide.streaming.tables import RebuiltTable
 from shoptide.streaming.warehouse import Warehouse, scratch_warehouse
 
 # 2**14 registers take at most 16 KB and give a standard error of 0.8%.
@@ -39,22 +38,26 @@ def roll_up_visitors(sketches: DataFrame) -> DataFrame:
     )
 
 
-def write_visitor_sketches(warehouse: Warehouse) -> DataFrame:
+def visitor_sketch_table(warehouse: Warehouse) -> RebuiltTable:
+    schema = "dt date, ch string, pv_ct bigint, visitors binary"
+    return warehouse.layer(RebuiltTable, "dws_traffic_visitor_sketch", schema, keys=["dt", "ch"])
+
+
+def rebuild_visitor_sketches(warehouse: Warehouse) -> DataFrame:
     """Write the daily device sketches of the whole log."""
-    pages = page_records(valid_records(warehouse.topic_so_far("topic_log"), "page"))
-    return save_table(visitor_sketches(pages), warehouse.layer("dws_traffic_visitor_sketch"))
+    views = page_views(valid_records(warehouse.topic_so_far("topic_log"), "common.ch"))
+    return visitor_sketch_table(warehouse).rebuild(visitor_sketches(views))
 
 
 def approx_visitor_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated unique devices at four grains, answered from the written daily sketches."""
-    return roll_up_visitors(write_visitor_sketches(scratch_warehouse(spark, data_dir)))
+    return roll_up_visitors(rebuild_visitor_sketches(scratch_warehouse(spark, data_dir)))
 
 
 def dwell_quantiles(pages: DataFrame) -> DataFrame:
     """Median and tail of the time spent per day and page; each is a value that occurred."""
-    dwell = pages.select(
-        day_of_millis("ts").alias("dt"), "page.page_id", whole_number("page.during_time").alias("ms")
-    )
+    duration = whole_number("page.during_time").alias("ms")
+    dwell = pages.select(day_of_millis("ts").alias("dt"), "page.page_id", duration)
     quantiles = F.percentile_approx("ms", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         dwell.where("ms IS NOT NULL")
@@ -68,4 +71,4 @@ def dwell_quantiles(pages: DataFrame) -> DataFrame:
 
 def approx_dwell_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of the time spent on each page per day."""
-    return dwell_quantiles(read_pages(spark, data_dir))
+    return dwell_quantiles(read_views(spark, data_dir, "page.page_id", "page.during_time"))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptide.functions.clock import DAY_SECONDS, day_of_millis, day_window
-from shoptide.plans.traffic.log_split import PAGE_RECORD, is_session_start, page_log, start_page_log
+from shoptide.plans.traffic.log_split import PAGE_RECORD, page_log, start_page_log
+from shoptide.sources.app_log import is_session_start
 from shoptide.streaming.event_time import EVENT_TIME, with_event_time
 from shoptide.streaming.tables import AppendTable
 from shoptide.streaming.warehouse import Warehouse, replay
@@ -34,8 +35,8 @@ def unique_visits(pages: DataFrame) -> DataFrame:
 
 
 def unique_visitor_log(warehouse: Warehouse) -> AppendTable:
-    path = warehouse.layer("dwd_traffic_unique_visitor_detail")
-    return AppendTable(warehouse.spark, path, PAGE_RECORD, "json")
+    name = "dwd_traffic_unique_visitor_detail"
+    return warehouse.layer(AppendTable, name, PAGE_RECORD, file_format="json")
 
 
 def start_unique_visitors(

@@ -10,9 +10,10 @@ from shoptide.functions.clock import DAY_MS, midnight_millis
 from shoptide.functions.values import sum_or_zero, whole_number
 from shoptide.operators.daily import first_per_day, per_window, with_previous_day
 from shoptide.plans.traffic.bounces import bounce_log, start_bounces
-from shoptide.plans.traffic.log_split import is_session_start, page_log, start_page_log
+from shoptide.plans.traffic.log_split import page_log, start_page_log
 from shoptide.plans.traffic.unique_visitors import start_unique_visitors, unique_visitor_log
-from shoptide.streaming.daily_counts import start_daily_counts
+from shoptide.sources.app_log import is_session_start
+from shoptide.streaming.daily_counts import DailyCount, start_daily_counts
 from shoptide.streaming.event_time import tumble, with_event_time
 from shoptide.streaming.tables import SummaryTable, sign_of
 from shoptide.streaming.warehouse import Warehouse, replay
@@ -36,7 +37,7 @@ def traffic_facts(
 
     def facts(records: DataFrame, **measures: Column) -> DataFrame:
         rows = records.select(
-            *[f"common.{name}" for name in AUDIENCE],
+            "common",
             "ts",
             *[measures.get(name, F.lit(0)).cast("long").alias(name) for name in TRAFFIC_MEASURES],
         )
@@ -52,7 +53,8 @@ def traffic_facts(
 
 
 def traffic_totals(facts: DataFrame) -> DataFrame:
-    return tumble(facts, AUDIENCE, **{name: sum_or_zero(name) for name in TRAFFIC_MEASURES})
+    by_audience = facts.select("*", *[f"common.{name}" for name in AUDIENCE])
+    return tumble(by_audience, AUDIENCE, **{name: sum_or_zero(name) for name in TRAFFIC_MEASURES})
 
 
 def traffic_table(warehouse: Warehouse) -> SummaryTable:
@@ -107,8 +109,7 @@ def start_key_page_window(warehouse: Warehouse, lateness: int | None = 10) -> St
         warehouse,
         "key_page_window",
         key_page_views(page_log(warehouse).stream()),
-        ["mid", "page_id"],
-        key_page_visitors,
+        DailyCount(["mid", "page_id"], key_page_visitors),
         key_page_table(warehouse),
         lateness,
     )
@@ -142,8 +143,7 @@ def start_login_window(warehouse: Warehouse, lateness: int | None = 2) -> Stream
         warehouse,
         "login_window",
         logins(page_log(warehouse).stream()),
-        ["uid"],
-        login_counts,
+        DailyCount(["uid"], login_counts, looks_back=True),
         login_table(warehouse),
         lateness,
     )

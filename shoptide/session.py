@@ -5,11 +5,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Split a skewed join even where that costs the next stage a shuffle of its own.
+SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 SESSION_SETTINGS = {
+    **SKEW_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Split a skewed join even where that costs the next stage a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site per column costs more than planning a small micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,51 +1,100 @@
-"""The app's tracking log: launches and page views, with their actions, displays and errors."""
+"""The app's tracking log: launches and page views, with their actions, displays and errors.
 
-from pyspark.sql import DataFrame
+Parsing is most of what a job on the log costs, so readers name what they need, either a whole
+part (``"page"``) or one field of it (``"common.uid"``), and the parser skips the rest.
+"""
+
+from collections import defaultdict
+from collections.abc import Collection, Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.values import epoch
 from shoptide.sources.envelope import fault, with_document
-from shoptide.sources.tables import text_columns
+from shoptide.sources.tables import read_topic, text_columns
 
 MILLIS_DIGITS = 13
-DEVICE_FIELDS = ("mid", "uid", "ar", "ch", "vc", "os", "md", "ba", "is_new")
-
-COMMON = text_columns(*DEVICE_FIELDS)
-START = text_columns("entry", "loading_time", "open_ad_id", "open_ad_ms")
-PAGE = text_columns("page_id", "last_page_id", "item", "item_type", "during_time")
-ACTION = text_columns("action_id", "item", "item_type")
-DISPLAY = text_columns("display_type", "item", "item_type", "pos_id")
-ERROR = text_columns("error_code", "msg")
-
-OPTIONAL_PARTS = {
-    "page": f"struct<{PAGE}>",
-    "actions": f"array<struct<{ACTION}, ts string>>",
-    "displays": f"array<struct<{DISPLAY}>>",
-    "err": f"struct<{ERROR}>",
+
+# The parts of a record and their fields, all of which are read as text.
+PARTS = {
+    "common": ("mid", "uid", "ar", "ch", "vc", "os", "md", "ba", "is_new"),
+    "start": ("entry", "loading_time", "open_ad_id", "open_ad_ms"),
+    "page": ("page_id", "last_page_id", "item", "item_type", "during_time"),
+    "actions": ("action_id", "item", "item_type", "ts"),
+    "displays": ("display_type", "item", "item_type", "pos_id"),
+    "err": ("error_code", "msg"),
 }
+_LISTS = ("actions", "displays")
+# What tells a valid record from an incomplete one, and a launch from a page view.
+_ALWAYS_READ = ("common.mid", "start.entry")
+
+
+def part_schema(part: str, wanted: Collection[str] | None = None) -> str:
+    """Schema text for one part of a record, by default with all its fields."""
+    names = [name for name in PARTS[part] if wanted is None or name in wanted]
+    shape = f"struct<{text_columns(*names)}>"
+    return f"{part} array<{shape}>" if part in _LISTS else f"{part} {shape}"
 
 
-def parse_log(messages: DataFrame, *parts: str) -> DataFrame:
-    """One row per message with its ``fault``, ``common``, ``start``, ``ts`` and the named parts.
+def _fields_by_part(paths: Iterable[str]) -> dict[str, set[str]]:
+    wanted = defaultdict(set)
+    for path in paths:
+        part, _, name = path.partition(".")
+        wanted[part].update([name] if name else PARTS[part])
+    return wanted
 
-    Parts that are not asked for are skipped by the parser, which matters for long display lists
-    and stack traces.
-    """
-    fields = [f"common struct<{COMMON}>", f"start struct<{START}>", "ts string"]
-    fields += [f"{part} {OPTIONAL_PARTS[part]}" for part in parts]
-    parsed = with_document(messages, ", ".join(fields), F.col("payload"))
+
+def parse_log(messages: DataFrame, *paths: str) -> DataFrame:
+    """One row per message with its ``fault``, ``ts``, ``common``, ``start`` and named parts."""
+    wanted = _fields_by_part([*_ALWAYS_READ, *paths])
+    parts = ", ".join(part_schema(part, names) for part, names in wanted.items())
     ts = epoch("doc.ts", MILLIS_DIGITS)
-    return parsed.select(
+    return with_document(messages, f"{parts}, ts string").select(
         "msg_id",
         "payload",
-        fault(F.col("doc.common.mid").isNull() | ts.isNull()).alias("fault"),
-        "doc.common",
-        "doc.start",
+        fault(F.col("doc.common.mid").isNull() | ts.isNull()),
         ts.alias("ts"),
-        *[f"doc.{part}" for part in parts],
+        *[f"doc.{part}" for part in wanted],
     )
 
 
-def valid_records(messages: DataFrame, *parts: str) -> DataFrame:
+def valid_records(messages: DataFrame, *paths: str) -> DataFrame:
     """The messages that name a device and an event time."""
-    return parse_log(messages, *parts).where("fault IS NULL").drop("fault", "payload")
+    return parse_log(messages, *paths).where("fault IS NULL").drop("fault", "payload")
+
+
+def refused_records(messages: DataFrame) -> DataFrame:
+    """The other messages, with their fault as the ``reason``. Every part's shape is checked."""
+    checked = parse_log(messages, *[f"{part}.{names[0]}" for part, names in PARTS.items()])
+    return checked.where("fault IS NOT NULL").selectExpr("msg_id", "fault AS reason", "payload")
+
+
+def page_views(records: DataFrame) -> DataFrame:
+    """Every record that is not a launch is a page view, even one without a ``page``."""
+    return records.where("start IS NULL").drop("start")
+
+
+def read_records(spark: SparkSession, folder: str, *paths: str) -> DataFrame:
+    return valid_records(read_topic(spark, folder, "topic_log"), *paths)
+
+
+def read_views(spark: SparkSession, folder: str, *paths: str) -> DataFrame:
+    """The page views of the whole log, with ``is_new`` still as the app claimed it."""
+    return page_views(read_records(spark, folder, *paths))
+
+
+def list_elements(views: DataFrame, part: str) -> DataFrame:
+    """One row per ``element`` of a page view's list, numbered from 1, with the view's context."""
+    listed = views.select("*", F.posexplode(part).alias("pos", "element"))
+    return listed.withColumn("pos", F.col("pos") + 1).drop(*_LISTS, "err")
+
+
+def is_session_start() -> Column:
+    """True for a page view that no other page led to."""
+    return F.col("page.last_page_id").isNull()
+
+
+def is_product_view() -> Column:
+    """True for a view of a product page; ``page.item`` is then the SKU."""
+    return F.expr("page.page_id = 'good_detail' AND page.item_type = 'sku_id'")

@@ -1,30 +1,23 @@
 """Row changes of the shop database, and the selectors that jobs pick their events with."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.values import amount, epoch, whole_number
 from shoptide.sources.envelope import fault, may_hold, quote_fractions, with_document
-from shoptide.sources.tables import read_table
+from shoptide.sources.tables import read_topic
 
 SECONDS_DIGITS = 10
 BOOTSTRAP_MARKERS = ("bootstrap-start", "bootstrap-complete")
 ROW_TYPES = ("insert", "bootstrap-insert", "update", "delete")
 
-_CHANGE = "`table` string, type string, ts string, data map<string,string>, old map<string,string>"
-
 
-def parse_changes(messages: DataFrame) -> DataFrame:
-    """The messages with their ``fault``, ``table``, ``type``, ``ts``, ``data`` and ``old``."""
-    parsed = with_document(messages, _CHANGE, quote_fractions(F.col("payload")))
+def _parse(messages: DataFrame, text: Column | str, row_type: str) -> DataFrame:
+    schema = f"`table` string, type string, ts string, data {row_type}, old {row_type}"
     ts = epoch("doc.ts", SECONDS_DIGITS)
-    is_incomplete = F.expr("doc.table IS NULL OR doc.type IS NULL") | ts.isNull()
-    return parsed.select(
+    return with_document(messages, schema, text).select(
         *messages.columns,
-        fault(is_incomplete).alias("fault"),
+        fault(F.expr("doc.table IS NULL OR doc.type IS NULL") | ts.isNull()),
         "doc.table",
         "doc.type",
         ts.alias("ts"),
@@ -34,19 +27,33 @@ def parse_changes(messages: DataFrame) -> DataFrame:
 
 
 def valid_changes(messages: DataFrame) -> DataFrame:
-    """The messages that name a table, a type of change and a time."""
-    return parse_changes(messages).where("fault IS NULL").drop("fault")
+    """The messages that name a ``table``, a ``type`` of change and a time ``ts`` in seconds.
+
+    ``data`` maps the row's columns to their text, and ``old`` the changed ones to what they held.
+    """
+    parsed = _parse(messages, quote_fractions(F.col("payload")), "map<string,string>")
+    return parsed.where("fault IS NULL").drop("fault")
+
+
+def refused_changes(messages: DataFrame) -> DataFrame:
+    """The messages that carry no usable row, with their fault or ``marker`` as the ``reason``.
+
+    The rows inside are checked but not read, which takes a third of the time.
+    """
+    reason = F.coalesce("fault", F.when(is_marker(), "marker")).alias("reason")
+    checked = _parse(messages, "payload", "struct<id string>")
+    return checked.select("msg_id", reason, "payload").where("reason IS NOT NULL")
 
 
 def read_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return valid_changes(read_table(spark, folder, "topic_db"))
+    return valid_changes(read_topic(spark, folder, "topic_db"))
 
 
 def of_tables(changes: DataFrame, *tables: str) -> DataFrame:
     """Changes of the given tables. Where the raw text is at hand, others are not even parsed."""
     if "payload" in changes.columns:
-        changes = changes.where(reduce(or_, map(may_hold, tables)))
-    return changes.where(F.col("table").isin(*tables))
+        changes = changes.where(may_hold(*tables))
+    return changes.where(F.col("table").isin(list(tables)))
 
 
 def inserts(changes: DataFrame, *tables: str) -> DataFrame:
@@ -67,16 +74,15 @@ def is_marker() -> Column:
     return F.col("type").isin(*BOOTSTRAP_MARKERS)
 
 
-def refusal() -> Column:
-    """Why a parsed message carries no usable row: its fault, or that it is a ``marker``."""
-    return F.coalesce("fault", F.when(is_marker(), "marker"))
-
-
 def moves(column: str, value: str) -> Column:
     """True where an update changed ``column`` to ``value``: ``old`` lists only what changed."""
     return (field(column) == value) & F.col(f"old.{column}").isNotNull()
 
 
+def order_moves_to(status: str) -> Column:
+    return is_change("order_info", "update") & moves("order_status", status)
+
+
 def field(name: str) -> Column:
     """A column of the changed row as text, null if the row lacks it."""
     return F.col(f"data.{name}")

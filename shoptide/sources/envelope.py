@@ -1,14 +1,21 @@
 """What the three topics have in common: one JSON object per message, which may be damaged."""
 
+import re
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Searching a payload for more words than this takes about as long as parsing it.
+MAX_SEARCHED_WORDS = 16
+
 _DAMAGE = "_damage"
 _OPTIONS = {"columnNameOfCorruptRecord": _DAMAGE, "allowSingleQuotes": "false"}
 
-# A decimal fraction that is the value of a key. The look-behind rules out opening and escaped
-# quotes, so the pattern cannot match inside a string.
-_FRACTION = r'("(?<![\\{\[,:\s]")\s*:\s*)(-?(?:0|[1-9]\d*+)\.\d++)(?![eE])'
+# A colon and a decimal fraction. The look-behind then asks for a closing quote ahead of the colon,
+# so that nothing inside a string matches; it comes last because it is the expensive part.
+_FRACTION = r':\s*+(-?\d++\.\d++)(?=\s*+[,}])(?<=[^\\{\[,:\s]"\s{0,9}:[-\d.\s]{3,99})'
 
 
 def quote_fractions(payload: Column) -> Column:
@@ -17,10 +24,10 @@ def quote_fractions(payload: Column) -> Column:
     Spark's JSON reader takes them through a double, which turns ``395.90`` into ``395.9`` and
     loses cents of very large amounts.
     """
-    return F.regexp_replace(payload, _FRACTION, '$1"$2"')
+    return F.regexp_replace(payload, _FRACTION, ':"$1"')
 
 
-def with_document(messages: DataFrame, schema: str, text: Column) -> DataFrame:
+def with_document(messages: DataFrame, schema: str, text: Column | str = "payload") -> DataFrame:
     """Add ``doc``, the JSON object in ``text``, parsed once per message.
 
     The one-element explode keeps the optimizer from copying the parse into each later predicate.
@@ -32,21 +39,24 @@ def with_document(messages: DataFrame, schema: str, text: Column) -> DataFrame:
 
 def is_malformed() -> Column:
     """True where ``doc`` did not come from a whole JSON object."""
-    return F.col("doc").isNull() | F.col(f"doc.{_DAMAGE}").isNotNull()
+    return F.expr(f"doc IS NULL OR doc.{_DAMAGE} IS NOT NULL")
 
 
 def fault(is_incomplete: Column) -> Column:
     """Why a message is refused (``empty``, ``malformed`` or ``incomplete``), or null."""
-    is_blank = F.coalesce(F.trim("payload"), F.lit("")) == ""
-    unparsed = F.when(is_blank, "empty").otherwise("malformed")
-    return F.when(is_malformed(), unparsed).when(is_incomplete, "incomplete")
+    unparsed = F.expr("if(trim(payload) != '', 'malformed', 'empty')")
+    return F.when(is_malformed(), unparsed).when(is_incomplete, "incomplete").alias("fault")
 
 
-def may_hold(word: str) -> Column:
-    """A cheap test that is true for every payload with the ASCII ``word`` as a JSON string.
+def may_hold(*words: str) -> Column:
+    """A cheap test that is true for every payload with one of ``words`` as a JSON string or key.
 
-    It spares parsing most other messages. A payload with an escape that could spell the word
+    It spares parsing most other messages. A payload with an escape that could spell a word
     differently always passes.
     """
+    is_plain = all(re.fullmatch(r"\w*", word, re.ASCII) for word in words)
+    if not is_plain or len(words) > MAX_SEARCHED_WORDS:
+        return F.lit(True)
     payload = F.col("payload")
-    return payload.contains(f'"{word}"') | payload.contains("\\u00")
+    signs = [*(f'"{word}"' for word in words), "\\u00"]
+    return reduce(or_, map(payload.contains, signs))

@@ -5,19 +5,19 @@ Needs the database's JDBC library on the class path.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptide.sources.tables import SCHEMAS
+from shoptide.sources.tables import LOOKUP_COLUMNS
 
 SCHEME = "jdbc:"
-ROWS_PER_ROUND_TRIP = 10_000
+ROWS_PER_CALL = 10_000
 
 
 def read_lookup(spark: SparkSession, url: str, name: str) -> DataFrame:
     """A lookup table from the database, as text like its Parquet form."""
-    rows = spark.read.jdbc(url, name, properties={"fetchsize": str(ROWS_PER_ROUND_TRIP)})
-    return rows.to(spark.createDataFrame([], SCHEMAS[name]).schema)
+    rows = spark.read.jdbc(url, name, properties={"fetchsize": str(ROWS_PER_CALL)})
+    return rows.selectExpr(*[f"string({column}) AS {column}" for column in LOOKUP_COLUMNS[name]])
 
 
 def append_rows(rows: DataFrame, url: str, table: str, max_connections: int = 16) -> None:
     """Insert rows in batches. A retry may insert them twice, so the table should merge by key."""
-    options = {"batchsize": str(ROWS_PER_ROUND_TRIP), "numPartitions": str(max_connections)}
+    options = {"batchsize": str(ROWS_PER_CALL), "numPartitions": str(max_connections)}
     rows.write.jdbc(url, table, mode="append", properties=options)

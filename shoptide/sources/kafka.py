@@ -5,7 +5,7 @@ Needs Spark's Kafka connector (``spark-sql-kafka-0-10``) on the class path.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SCHEME = "kafka://"
@@ -26,11 +26,11 @@ def as_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def as_records(rows: DataFrame, keys: Sequence[str], is_gone: Column) -> DataFrame:
-    """Encode rows as JSON keys and values. A row that is gone becomes a tombstone."""
-    value = F.to_json(F.struct(*[name for name in rows.columns if not name.startswith("_")]))
+def as_records(rows: DataFrame, keys: Sequence[str], is_gone: str) -> DataFrame:
+    """Encode rows as JSON keys and values; where the column ``is_gone`` is true, as tombstones."""
+    value = F.to_json(F.struct(*rows.drop(is_gone).columns))
     key = F.to_json(F.struct(*keys)) if keys else F.lit(None).cast("string")
-    return rows.select(key.alias("key"), F.when(~is_gone, value).alias("value"))
+    return rows.select(key.alias("key"), F.when(~F.col(is_gone), value).alias("value"))
 
 
 def _brokers(location: str) -> dict[str, str]:

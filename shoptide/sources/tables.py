@@ -5,6 +5,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptide.storage import child_names, stored_bytes
+
 # Hands out a lookup table by name.
 Lookups = Callable[[str], DataFrame]
 
@@ -14,37 +16,75 @@ def text_columns(*names: str) -> str:
     return ", ".join(f"`{name}` string" for name in names)
 
 
+TOPICS = ("topic_log", "topic_db", "topic_config")
 MESSAGE = "msg_id bigint, msg_key string, arrived_at timestamp, payload string"
 
-SCHEMAS = {
-    "topic_log": MESSAGE,
-    "topic_db": MESSAGE,
-    "topic_config": MESSAGE,
-    "feed_lines": text_columns("feed", "line"),
-    "base_dic": text_columns("dic_code", "dic_name", "parent_code", "create_time", "operate_time"),
+# The columns of the code dictionary and the stored dimensions; the first is the key.
+LOOKUP_COLUMNS = {
+    "base_dic": ("dic_code", "dic_name", "parent_code", "create_time", "operate_time"),
     "dim_sku_info": (
-        "id string, spu_id string, price string, sku_name string, sku_desc string, "
-        "weight string, tm_id string, category3_id string, is_sale string, create_time string"
+        "id",
+        "spu_id",
+        "price",
+        "sku_name",
+        "sku_desc",
+        "weight",
+        "tm_id",
+        "category3_id",
+        "is_sale",
+        "create_time",
     ),
-    "dim_spu_info": text_columns("id", "spu_name", "description", "category3_id", "tm_id"),
-    "dim_base_trademark": text_columns("id", "tm_name"),
-    "dim_base_category3": text_columns("id", "name", "category2_id"),
-    "dim_base_category2": text_columns("id", "name", "category1_id"),
-    "dim_base_category1": text_columns("id", "name"),
-    "dim_base_province": text_columns("id", "name"),
+    "dim_spu_info": ("id", "spu_name", "description", "category3_id", "tm_id"),
+    "dim_base_trademark": ("id", "tm_name"),
+    "dim_base_category3": ("id", "name", "category2_id"),
+    "dim_base_category2": ("id", "name", "category1_id"),
+    "dim_base_category1": ("id", "name"),
+    "dim_base_province": ("id", "name"),
 }
 
+SCHEMAS = {
+    **dict.fromkeys(TOPICS, MESSAGE),
+    **{name: text_columns(*columns) for name, columns in LOOKUP_COLUMNS.items()},
+    "feed_lines": text_columns("feed", "line"),
+}
+
+# Compressed messages worth starting a task for, and half of the least that Spark gives one.
+_MIN_TASK_BYTES = 512 * 1024
+_HALF_SPLIT_BYTES = 2 * 1024 * 1024
+
+
+def _path(folder: str, name: str) -> str:
+    return f"{folder}/{name}.parquet"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a whole input table, under its declared schema if it has one."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(f"{folder}/{name}.parquet")
+    return reader.parquet(_path(folder, name))
 
 
 def stored_lookups(spark: SparkSession, folder: str) -> Lookups:
     return partial(read_table, spark, folder)
 
 
+def spread_if_small(messages: DataFrame, folder: str, topic: str) -> DataFrame:
+    """Deal out the messages of a topic whose few file splits would leave most cores idle.
+
+    They take far longer to parse than to move. A larger topic is never shuffled for this.
+    """
+    spark = messages.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    size = stored_bytes(spark, [_path(folder, topic)])
+    if 2 * _MIN_TASK_BYTES <= size <= cores * _HALF_SPLIT_BYTES:
+        return messages.repartition(min(cores, int(size / _MIN_TASK_BYTES)), "msg_id")
+    return messages
+
+
+def read_topic(spark: SparkSession, folder: str, topic: str) -> DataFrame:
+    """All messages of a topic, ready to be parsed."""
+    return spread_if_small(read_table(spark, folder, topic), folder, topic)
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
@@ -54,3 +94,19 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     # A plain path must be a folder for the file source; a pattern may also match one file.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
+
+
+def stream_feed_lines(
+    spark: SparkSession, folder: str, max_files_per_batch: int | None = None
+) -> DataFrame:
+    """The text feeds as ``(feed, line)``.
+
+    They are plain text files in ``feed_lines/feed=<name>/`` if the folder has such, and otherwise
+    the table ``feed_lines``.
+    """
+    if "feed_lines" not in child_names(spark, folder):
+        return stream_table(spark, folder, "feed_lines", max_files_per_batch)
+    reader = spark.readStream.schema(text_columns("value", "feed"))
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    return reader.text(f"{folder}/feed_lines").selectExpr("feed", "value AS line")

@@ -2,11 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from itertools import islice
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+# Measuring is for telling whether a table is small. One with more files than this is not.
+MAX_MEASURED_FILES = 64
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path as it understands it."""
@@ -24,7 +28,26 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     files, folder = _locate(spark, path)
     if not files.exists(folder):
         return []
-    return [entry.getPath().getName() for entry in files.listStatus(folder)]
+    # The listing crosses over from the JVM as one text, not with a call per entry.
+    children = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(files.listStatus(folder))
+    listing = spark._jvm.scala.Predef.genericWrapArray(children).mkString("\n")
+    return [child.rpartition("/")[2] for child in listing.splitlines()]
+
+
+def _file_sizes(spark: SparkSession, paths: Iterable[str]) -> Iterator[int]:
+    for path in paths:
+        files, location = _locate(spark, path)
+        for entry in files.listStatus(location) if files.exists(location) else ():
+            if entry.isFile():
+                yield entry.getLen()
+            else:
+                yield from _file_sizes(spark, [entry.getPath().toString()])
+
+
+def stored_bytes(spark: SparkSession, paths: Iterable[str]) -> float:
+    """The size of the given files and folders; infinite if there are too many files, or none."""
+    sizes = list(islice(_file_sizes(spark, paths), MAX_MEASURED_FILES + 1))
+    return sum(sizes) if 0 < len(sizes) <= MAX_MEASURED_FILES else float("inf")
 
 
 def publish(spark: SparkSession, writer: DataFrameWriter, parent: str, name: str) -> None:
@@ -45,7 +68,10 @@ def publish(spark: SparkSession, writer: DataFrameWriter, parent: str, name: str
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path under ``spark.checkpoint.dir``, which every executor can reach."""
+    """A new path under ``spark.checkpoint.dir``, which every executor can reach.
+
+    Only a local session may leave that unset; it then gets a temporary folder.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
@@ -56,15 +82,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/shoptide/{label}-{uuid.uuid4().hex}"
 
 
-def save_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as a new Parquet table and return the written copy."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Cut the lineage of ``rows`` with a scratch table, whose later scans can prune columns."""
-    return save_table(rows, scratch_folder(rows.sparkSession, label))
+    path = scratch_folder(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

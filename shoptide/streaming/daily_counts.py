@@ -1,55 +1,73 @@
 """Streaming summaries that count someone once a day, in the window of their first sighting."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptide.functions.clock import DAY_MS, WINDOW_MS
 from shoptide.operators.daily import first_per_day
-from shoptide.streaming.event_time import drop_late
+from shoptide.operators.scopes import Transform, everything
+from shoptide.streaming.event_time import drop_late, still_needed
 from shoptide.streaming.history import Step, start_with_history
-from shoptide.streaming.tables import SIGN, SummaryTable, Transform
+from shoptide.streaming.tables import SIGN, SummaryTable
 from shoptide.streaming.warehouse import Warehouse
 
 
+@dataclass(frozen=True)
+class DailyCount:
+    """Who is counted, and how.
+
+    Attributes:
+        keys: The columns that say who was seen.
+        count: Turns sightings into counts per window.
+        looks_back: Whether a day's counts also depend on earlier days, as first-ever buyers and
+            returning users do. If not, a live run forgets each day once it is over.
+    """
+
+    keys: Sequence[str]
+    count: Transform
+    looks_back: bool = False
+
+
 def start_daily_counts(
     warehouse: Warehouse,
     job: str,
     sightings: DataFrame,
-    keys: Sequence[str],
-    count: Transform,
+    rule: DailyCount,
     table: SummaryTable,
     lateness: int | None,
 ) -> StreamingQuery:
-    """Keep ``table`` equal to ``count`` applied to all sightings so far.
+    """Keep ``table`` equal to the rule's count of all sightings so far.
 
-    A sighting has ``keys``, a time ``ts`` in milliseconds, columns that identify it and, if it
-    comes from a revised table, a sign. A late or withdrawn one can move somebody to another
+    A sighting has the rule's keys, a time ``ts`` in milliseconds, columns that identify it and, if
+    it comes from a revised table, a sign. A late or withdrawn one can move somebody to another
     window. So each batch counts the people it touches with and without it, and adds the
     difference to the stored windows.
     """
+    lateness = warehouse.limit(lateness)
     can_be_withdrawn = SIGN in sightings.columns
 
     def condense(rows: DataFrame) -> DataFrame:
-        if can_be_withdrawn:
-            return rows.groupBy(*keys, "ts").agg(F.sum(SIGN).alias(SIGN)).where(F.col(SIGN) != 0)
-        return first_per_day(rows, keys).drop("dt")
+        if not can_be_withdrawn:
+            return first_per_day(rows, rule.keys).drop("dt")
+        return rows.groupBy(*rule.keys, "ts").agg(F.sum(SIGN).alias(SIGN)).where(F.col(SIGN) != 0)
 
     def counts(rows: DataFrame) -> DataFrame:
-        return count(rows.where(F.col(SIGN) > 0) if can_be_withdrawn else rows)
+        return rule.count(condense(rows).where(F.col(SIGN) > 0) if can_be_withdrawn else rows)
 
     def update(step: Step) -> None:
         if step.is_first:
             table.write(counts(step.fresh), step.batch_id)
             return
-        known = step.touching(*keys)(step.earlier)
-        before = counts(condense(known))
-        after = counts(condense(known.unionByName(step.fresh)))
+        days = everything if rule.looks_back else step.around("ts", DAY_MS)
+        known = step.known(days, step.touching(*rule.keys))
+        before, after = counts(known), counts(known.unionByName(step.fresh))
         negated = {name: -F.col(name) for name in before.columns if name not in table.keys}
         table.add(after.unionByName(before.withColumns(negated)), step.batch_id)
 
-    on_time = drop_late(
-        sightings, "ts", warehouse.limit(lateness), identity=sightings.columns, by_window=True
-    )
-    return start_with_history(warehouse, job, on_time, update, condense)
+    on_time = drop_late(sightings, "ts", lateness, identity=sightings.columns, by_window=True)
+    retain = everything if rule.looks_back else still_needed("ts", lateness, DAY_MS + WINDOW_MS)
+    return start_with_history(warehouse, job, on_time, update, condense, retain)

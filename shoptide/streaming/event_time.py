@@ -9,8 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.functions.clock import WINDOW_SECONDS, window_bounds
+from shoptide.functions.clock import DAY_SECONDS, WINDOW_SECONDS, window_bounds
 from shoptide.operators.joins import range_join
+from shoptide.operators.scopes import Transform, everything, recent
+
+# The default lateness limit of jobs that join messages: a row lost there is lost to every reader.
+PARTNER_WAIT_SECONDS = DAY_SECONDS
 
 EVENT_TIME = "event_time"
 _WINDOW = f"{WINDOW_SECONDS} seconds"
@@ -52,6 +56,14 @@ def drop_late(
     return timed.dropDuplicates([*identity, timed.columns[-1]]).select(rows.columns)
 
 
+def still_needed(time: str, lateness: int | None, reach: int, tick_ms: int = 1) -> Transform:
+    """A scope: the remembered rows within ``reach`` of any row that is not yet too late.
+
+    ``time`` and ``reach`` count ticks of ``tick_ms`` milliseconds.
+    """
+    return everything if lateness is None else recent(time, lateness * 1000 // tick_ms + reach)
+
+
 def interval_join(
     left: DataFrame,
     right: DataFrame,

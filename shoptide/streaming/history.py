@@ -7,79 +7,78 @@ transformation to the affected part of it, so batch and stream share one definit
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from contextlib import ExitStack
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptide.operators.joins import matching
-from shoptide.streaming.tables import AppendTable, Transform, everything
+from shoptide.operators.scopes import Transform, clock, everything, near, sharing_keys, span
+from shoptide.storage import cached
+from shoptide.streaming.tables import AppendTable
 from shoptide.streaming.warehouse import Warehouse
 
 
-def span(rows: DataFrame, column: str) -> tuple[int, int] | None:
-    """The smallest and the greatest value of a column, or None without rows."""
-    low, high = rows.agg(F.min(column), F.max(column)).first()
-    return None if low is None else (low, high)
-
-
-def clock(rows: DataFrame, time: str) -> int:
-    """How far event time has come: the greatest ``time`` in the rows, or 0 without any."""
-    return rows.agg(F.max(time)).first()[0] or 0
-
-
 @dataclass
 class Step:
     """One micro-batch, already written to the job's history."""
 
-    table: AppendTable
+    history: AppendTable
     batch_id: int
+    cleanup: ExitStack
+    _spans: dict[str, tuple | None] = field(default_factory=dict)
 
     @cached_property
     def is_first(self) -> bool:
-        return not self.table.exists(before=self.batch_id)
+        return not self.history.exists(before=self.batch_id)
 
     @cached_property
     def fresh(self) -> DataFrame:
-        return self.table.batch(self.batch_id)
+        return self.history.batch(self.batch_id)
 
     @cached_property
     def earlier(self) -> DataFrame:
-        return self.table.read(before=self.batch_id)
-
-    @cached_property
-    def history(self) -> DataFrame:
-        """The earlier rows and the fresh ones."""
-        return self.fresh if self.is_first else self.fresh.unionByName(self.earlier)
+        return self.history.read(before=self.batch_id)
 
     def touching(self, *keys: str, waiting: DataFrame | None = None) -> Transform:
         """A scope: the rows that share ``keys`` with a fresh row or with one of ``waiting``."""
         if self.is_first:
             return everything
         due = self.fresh if waiting is None else self.fresh.unionByName(waiting)
-        return lambda rows: matching(rows, due, keys)
+        return sharing_keys(due, keys)
 
     def around(self, time: str, margin: int, column: str | None = None) -> Transform:
-        """A scope: rows whose ``column`` is within ``margin`` of the fresh rows' span of ``time``.
+        """A scope: the rows within ``margin`` of the fresh rows' span of ``time``.
 
-        The bounds are literals, so Parquet skips the older history without reading it.
+        ``column`` is what the scoped table calls that time, if it has another name there.
         """
         if self.is_first:
             return everything
-        if not (times := span(self.fresh, time)):
-            return lambda rows: rows.limit(0)
-        is_near = F.col(column or time).between(times[0] - margin, times[1] + margin)
-        return lambda rows: rows.where(is_near)
+        if time not in self._spans:
+            self._spans[time] = span(self.fresh, time)
+        return near(self._spans[time], column or time, margin)
+
+    def known(self, *scopes: Transform) -> DataFrame:
+        """The earlier rows in all ``scopes``, cached until the step ends."""
+        rows = self.earlier
+        for scope in scopes:
+            rows = scope(rows)
+        return self.cleanup.enter_context(cached(rows))
 
-    def waiting(self, time: str, wait: int) -> DataFrame:
-        """The earlier rows whose ``wait`` had not run out when the previous batch ended."""
-        return self.earlier.where(F.col(time) > clock(self.earlier, time) - wait)
+    def recall(self, *scopes: Transform) -> DataFrame:
+        """The fresh rows together with the earlier ones in all ``scopes``."""
+        return self.fresh if self.is_first else self.fresh.unionByName(self.known(*scopes))
 
-    def retain(self, needed: Transform) -> None:
-        """Say which part of the history is still needed, in case it is compacted now."""
-        self.table.compact(needed)
+    def advance(self, time: str, wait: int) -> tuple[int, DataFrame]:
+        """Move the job's clock, which is the greatest ``time`` so far, over the fresh rows.
+
+        Returns its new reading, and the earlier rows whose ``wait`` had not run out at the old one.
+        """
+        before = clock(self.earlier, time)
+        waiting = self.earlier.where(F.col(time) > before - wait)
+        return max(before, clock(self.fresh, time)), waiting
 
 
 def start_with_history(
@@ -88,17 +87,21 @@ def start_with_history(
     rows: DataFrame,
     handle: Callable[[Step], None],
     condense: Transform = everything,
+    retain: Transform = everything,
 ) -> StreamingQuery:
     """Start a job that adds each micro-batch of ``rows`` to its history and calls ``handle``.
 
-    ``condense`` reduces a batch, and now and then the whole history, to what the job needs.
+    ``condense`` reduces a batch, and later the merged batches, to what the job needs to know of
+    them. ``retain`` picks, whenever batches are merged, the rows that are not yet to be forgotten.
     """
 
     def remember(batch: DataFrame, batch_id: int) -> None:
         kept = condense(batch)
-        table = AppendTable(warehouse.spark, warehouse.state(job, "history"), kept.schema)
-        table.append(kept, batch_id)
-        handle(Step(table, batch_id))
-        table.compact(condense)
+        history = AppendTable(warehouse.spark, warehouse.state(job, "history"), kept.schema)
+        history.append(kept, batch_id)
+        with ExitStack() as cleanup:
+            handle(Step(history, batch_id, cleanup))
+        # Spark drops late rows by a watermark that is one batch behind, so forgetting lags too.
+        history.compact(batch_id - 1, lambda merged: condense(retain(merged)))
 
     return warehouse.each_batch(job, rows, remember)

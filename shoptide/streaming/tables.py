@@ -1,32 +1,36 @@
 """The tables that streaming jobs write, and that later jobs read as streams.
 
-A job with one plain output uses Spark's file sink (:class:`JsonLog`). The others write from
-``foreachBatch``, where every micro-batch publishes one folder ``batch=N``. A batch that is run
-again after a failure finds its folder in place, so nothing is written twice.
+A job with one plain output uses Spark's file sink (:class:`FileLog`). That sink can neither update
+a row nor feed several outputs, so the other jobs write from ``foreachBatch``, where every
+micro-batch publishes one ordinary folder ``batch=N``. A batch that is run again after a failure
+finds its folder in place, so nothing is written twice.
 """
 
+import re
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from shoptide.operators.joins import matching
 from shoptide.operators.latest import latest_per_key
+from shoptide.operators.scopes import Transform, everything, sharing_keys
 from shoptide.storage import cached, child_names, make_folder, publish
 
+BATCH = "batch"
 SIGN = "_sign"
 VERSION = "ts"
+IS_GONE = "_is_gone"
 
-Transform = Callable[[DataFrame], DataFrame]
+# This many consecutive folders are merged into one, and this many merged ones again.
+MERGE_FACTOR = 16
 
-
-def everything(rows: DataFrame) -> DataFrame:
-    return rows
+_FOLDER = re.compile(r"batch=(-?\d+)|merged=(\d+)-(\d+)")
 
 
 def sign_of(rows: DataFrame) -> Column:
@@ -34,39 +38,123 @@ def sign_of(rows: DataFrame) -> Column:
     return F.col(SIGN) if SIGN in rows.columns else F.lit(1)
 
 
+def _signed(rows: DataFrame, sign: int) -> DataFrame:
+    return rows.withColumn(SIGN, F.lit(sign).cast("long"))
+
+
+def _with_longs(schema: StructType, names: Sequence[str]) -> StructType:
+    return StructType([*schema, *[StructField(name, LongType()) for name in names]])
+
+
 @dataclass
-class JsonLog:
-    """JSON rows appended by Spark's file sink."""
+class Table:
+    """Where a layer lies and what its rows look like."""
 
     spark: SparkSession
     path: str
-    schema: str
+    schema: str | StructType
+    file_format: str = "parquet"
+    keys: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        raise NotImplementedError
+
+    def stream(self) -> DataFrame:
+        """Every entry, as it is written."""
+        raise NotImplementedError
+
+    def net_changes(self, entries: DataFrame) -> DataFrame:
+        """What a micro-batch of :meth:`stream` comes to: rows to store, unless ``_is_gone``."""
+        return entries.drop(BATCH).withColumn(IS_GONE, F.lit(False))
+
+
+class FileLog(Table):
+    """Rows appended by Spark's file sink."""
 
     def read(self) -> DataFrame:
-        return self.spark.read.json(self.path, self.schema, mode="FAILFAST")
+        return self.spark.read.load(self.path, self.file_format, self.schema, mode="FAILFAST")
 
     def stream(self) -> DataFrame:
         make_folder(self.spark, self.path)
-        return self.spark.readStream.json(self.path, self.schema, mode="FAILFAST")
+        return self.spark.readStream.load(self.path, self.file_format, self.schema, mode="FAILFAST")
 
 
-@dataclass
-class AppendTable:
+class Folder(NamedTuple):
+    """A published folder and the range of batches that it holds."""
+
+    name: str
+    first: int
+    last: int
+
+
+class AppendTable(Table):
     """Rows that are only ever added.
 
-    ``snapshot=N``, where present, holds in Parquet what the table came to before batch N and
-    spares readers the batches up to there.
+    ``merged=A-B``, where present, holds in Parquet what the batches A to B came to, and spares
+    readers those folders.
     """
 
-    spark: SparkSession
-    path: str
-    schema: str | StructType
-    file_format: str = "parquet"
-    partition_by: Sequence[str] = ()
-    keys: Sequence[str] = ()
+    bookkeeping: Sequence[str] = ()
+
+    def exists(self, before: int | None = None) -> bool:
+        """Whether anything was published at all, or ahead of batch ``before``."""
+        return bool(self._folders(before))
+
+    def next_batch_id(self) -> int:
+        return max((folder.last + 1 for folder in self._folders()), default=0)
+
+    def read(self, before: int | None = None, scope: Transform = everything) -> DataFrame:
+        """The current rows, or those ahead of batch ``before``, narrowed by ``scope``."""
+        folders = self._folders(before)
+        entries = scope(self._load(folders))
+        return (self._resolve(entries) if len(folders) > 1 else entries).select(self._columns)
+
+    def batch(self, batch_id: int) -> DataFrame:
+        """The entries that one batch wrote."""
+        return self._load([Folder(f"{BATCH}={batch_id}", batch_id, batch_id)])
+
+    def stream(self) -> DataFrame:
+        """The entries of every ``batch``, as they are published."""
+        make_folder(self.spark, self.path)
+        reader = self.spark.readStream.options(basePath=self.path, mode="FAILFAST")
+        schema = _with_longs(self._entry_schema, [BATCH])
+        return reader.load(f"{self.path}/{BATCH}=*", self.file_format, schema)
+
+    def append(self, entries: DataFrame, batch_id: int) -> None:
+        if self.next_batch_id() > batch_id + 1:
+            raise RuntimeError(f"{self.path} is ahead of this job's checkpoint")
+        if self.partition_by:
+            # One file per folder instead of one per task and folder; Spark splits the large ones.
+            entries = entries.hint("rebalance", *self.partition_by)
+        self._publish(entries, f"{BATCH}={batch_id}", self.file_format)
+
+    def compact(self, batch_id: int, retain: Transform = everything) -> None:
+        """Merge the blocks of folders that are complete with ``batch_id``, keeping ``retain``.
+
+        Blocks grow by ``MERGE_FACTOR`` from level to level. So both the folders that a reader
+        opens and the times that a row is rewritten stay logarithmic in the number of batches.
+        """
+        size = MERGE_FACTOR
+        while size <= batch_id + 1:
+            end = (batch_id + 1) // size * size
+            block = [folder for folder in self._folders(end) if folder.first >= end - size]
+            if len(block) > 1:
+                entries = retain(self._resolve(self._load(block)))
+                entries = entries.hint("rebalance", *self.partition_by)
+                if self.keys:
+                    entries = entries.sortWithinPartitions(*self.keys)
+                self._publish(entries, f"merged={end - size}-{end - 1}", "parquet")
+            size *= MERGE_FACTOR
 
-    batches_per_snapshot = 50
-    bookkeeping = ()
+    def _resolve(self, entries: DataFrame) -> DataFrame:
+        """Reduce the entries of several folders to those that still matter."""
+        return entries
 
     @cached_property
     def _row_schema(self) -> StructType:
@@ -74,28 +162,27 @@ class AppendTable:
 
     @property
     def _entry_schema(self) -> StructType:
-        extra = [StructField(name, LongType()) for name in self.bookkeeping]
-        return StructType([*self._row_schema, *extra])
+        return _with_longs(self._row_schema, self.bookkeeping)
 
     @property
     def _columns(self) -> list[str]:
         return [f"`{name}`" for name in self._row_schema.names]
 
-    def _folders(self, before: int | None = None) -> list[tuple[str, int]]:
-        """The latest snapshot and the batches since, as kind and number."""
-        names = [name.partition("=") for name in child_names(self.spark, self.path)]
-        end = float("inf") if before is None else before
-        snapshots = [int(n) for kind, _, n in names if kind == "snapshot" and int(n) <= end]
-        start = max(snapshots, default=0)
-        batches = [int(n) for kind, _, n in names if kind == "batch" and start <= int(n) < end]
-        base = [("snapshot", start)] if snapshots else []
-        return base + [("batch", number) for number in sorted(batches)]
-
-    def _load(self, folders: list[tuple[str, int]]) -> DataFrame:
+    def _folders(self, before: int | None = None) -> list[Folder]:
+        """The fewest folders that hold all batches, or all ahead of ``before``, in order."""
+        matches = filter(None, map(_FOLDER.fullmatch, child_names(self.spark, self.path)))
+        found = [Folder(m[0], int(m[1] or m[2]), int(m[1] or m[3])) for m in matches]
+        chosen: list[Folder] = []
+        for folder in sorted(found, key=lambda folder: (folder.first, -folder.last)):
+            is_covered = chosen and folder.first <= chosen[-1].last
+            if not is_covered and (before is None or folder.last < before):
+                chosen.append(folder)
+        return chosen
+
+    def _load(self, folders: Sequence[Folder]) -> DataFrame:
         parts = []
-        for kind, file_format in (("snapshot", "parquet"), ("batch", self.file_format)):
-            paths = [f"{self.path}/{kind}={number}" for found, number in folders if found == kind]
-            if paths:
+        for kind, file_format in (("merged", "parquet"), (BATCH, self.file_format)):
+            if paths := [f"{self.path}/{name}" for name, _, _ in folders if name.startswith(kind)]:
                 reader = self.spark.read.options(basePath=self.path, mode="FAILFAST")
                 parts.append(reader.load(paths, file_format, self._entry_schema).drop(kind))
         return reduce(DataFrame.unionByName, parts) if parts else self._no_entries()
@@ -104,56 +191,27 @@ class AppendTable:
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._entry_schema]
         return self.spark.range(0, numPartitions=1).select(nulls).limit(0)
 
-    def _resolve(self, entries: DataFrame) -> DataFrame:
-        """Reduce the entries of several folders to those in force."""
-        return entries
-
-    def _entries(self, before: int | None = None, scope: Transform = everything) -> DataFrame:
-        folders = self._folders(before)
-        entries = scope(self._load(folders))
-        return self._resolve(entries) if len(folders) > 1 else entries
-
-    def _publish(self, entries: DataFrame, kind: str, number: int) -> None:
-        entries = entries.select(*self._columns, *self.bookkeeping)
-        writer = entries.write.format(self.file_format if kind == "batch" else "parquet")
+    def _publish(self, entries: DataFrame, folder: str, file_format: str) -> None:
+        writer = entries.selectExpr(*self._columns, *self.bookkeeping).write.format(file_format)
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
-        publish(self.spark, writer, self.path, f"{kind}={number}")
+        publish(self.spark, writer, self.path, folder)
 
-    def exists(self, before: int | None = None) -> bool:
-        """Whether anything was published at all, or ahead of batch ``before``."""
-        return bool(self._folders(before))
 
-    def next_batch_id(self) -> int:
-        return max((number + (kind == "batch") for kind, number in self._folders()), default=0)
+class RebuiltTable(AppendTable):
+    """A table that is written whole each time; readers get the latest edition."""
 
-    def read(self, before: int | None = None, scope: Transform = everything) -> DataFrame:
-        """The current rows, or those ahead of batch ``before``, narrowed by ``scope``."""
-        return self._entries(before, scope).select(self._columns)
+    def rebuild(self, rows: DataFrame) -> DataFrame:
+        """Publish a new edition outside of a stream, and return the written copy."""
+        self.append(rows, self.next_batch_id())
+        return self.read()
 
-    def batch(self, batch_id: int) -> DataFrame:
-        """The entries that one batch wrote."""
-        return self._load([("batch", batch_id)])
-
-    def stream(self) -> DataFrame:
-        """The entries of every batch, as they are published."""
-        reader = self.spark.readStream.options(basePath=self.path, mode="FAILFAST")
-        return reader.load(f"{self.path}/batch=*", self.file_format, self._entry_schema)
-
-    def append(self, entries: DataFrame, batch_id: int) -> None:
-        if self.next_batch_id() > batch_id + 1:
-            raise RuntimeError(f"{self.path} is ahead of this job's checkpoint")
-        self._publish(entries, "batch", batch_id)
-
-    def compact(self, retain: Transform = everything) -> None:
-        """Once enough batches have piled up, fold what ``retain`` keeps into a snapshot."""
-        if len(self._folders()) > self.batches_per_snapshot:
-            entries = retain(self._entries()).hint("rebalance", *self.partition_by)
-            self._publish(entries, "snapshot", self.next_batch_id())
+    def _folders(self, before: int | None = None) -> list[Folder]:
+        return super()._folders(before)[-1:]
 
 
 class RevisedTable(AppendTable):
-    """Distinct rows that later batches may replace or withdraw.
+    """Rows, distinct by ``keys``, that later batches may replace or withdraw.
 
     Each entry has a ``_sign``: 1 adds a row and -1 takes it back. A job that streams the table
     therefore sees an update as both the old and the new row, and can correct its own totals.
@@ -161,48 +219,47 @@ class RevisedTable(AppendTable):
 
     bookkeeping = (SIGN,)
 
-    def _resolve(self, entries: DataFrame) -> DataFrame:
-        balances = entries.groupBy(self._columns).agg(F.sum(SIGN).alias(SIGN))
-        return balances.where(F.col(SIGN) != 0)
-
     def additions(self) -> DataFrame:
         """The stream of added rows only, for readers that pick the latest version themselves."""
-        return self.stream().where(F.col(SIGN) > 0).select(self._columns)
+        return self.stream().where(F.col(SIGN) > 0).drop(SIGN, BATCH)
+
+    def net_changes(self, entries: DataFrame) -> DataFrame:
+        last = latest_per_key(entries, self.keys, [BATCH, SIGN])
+        return last.select(*self._columns, (F.col(SIGN) < 0).alias(IS_GONE))
 
     def create(self, rows: DataFrame | None = None) -> None:
-        """Start the table with ``rows``, or empty, unless it exists already."""
+        """Start the table with ``rows``, or empty, ahead of any batch; unless it exists already."""
         if not self.exists():
-            self._publish(self._no_entries() if rows is None else _added(rows), "snapshot", 0)
+            self.append(self._no_entries() if rows is None else _signed(rows, 1), batch_id=-1)
 
     def replace(self, scope: Transform, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the content of the part that ``scope`` selects; only changes are written."""
-        entries = _added(rows)
-        if earlier := self._folders(before=batch_id):
-            undone = scope(self._load(earlier)).withColumn(SIGN, -F.col(SIGN))
-            entries = self._resolve(entries.unionByName(undone))
-        self.append(entries, batch_id)
-        self.compact()
+        """Make ``rows`` the content of the part in ``scope``. Only the differences are written."""
+        earlier = self._folders(before=batch_id)
+        self._revise(scope(self._load(earlier)) if earlier else None, rows, batch_id)
 
     def merge(self, rows: DataFrame, batch_id: int, combine: Transform) -> None:
         """Merge by key: ``combine`` turns a key's stored and new rows into the one to keep."""
         if not self.exists(before=batch_id):
-            self.replace(everything, combine(rows), batch_id)
+            self._revise(None, combine(rows), batch_id)
             return
-        with cached(rows):
-
-            def touched(stored: DataFrame) -> DataFrame:
-                return matching(stored, rows, self.keys)
-
-            versions = rows.unionByName(self.read(batch_id, touched), allowMissingColumns=True)
-            self.replace(touched, combine(versions), batch_id)
+        with cached(rows), cached(self.read(batch_id, sharing_keys(rows, self.keys))) as stored:
+            versions = rows.unionByName(stored, allowMissingColumns=True)
+            self._revise(_signed(stored, 1), combine(versions), batch_id)
 
     def upsert(self, rows: DataFrame, batch_id: int, order: Sequence[str]) -> None:
-        """Keep each key's greatest row by ``order``, so a stale row never overwrites a newer one."""
+        """Keep each key's greatest row by ``order``: a stale row never overwrites a newer one."""
         self.merge(rows, batch_id, lambda versions: latest_per_key(versions, self.keys, order))
 
+    def _revise(self, old_entries: DataFrame | None, rows: DataFrame, batch_id: int) -> None:
+        entries = _signed(rows, 1)
+        if old_entries is not None:
+            entries = self._resolve(entries.unionByName(old_entries.withColumn(SIGN, -F.col(SIGN))))
+        self.append(entries, batch_id)
+        self.compact(batch_id)
 
-def _added(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(SIGN, F.lit(1).cast("long"))
+    def _resolve(self, entries: DataFrame) -> DataFrame:
+        balances = entries.groupBy(self._columns).agg(F.sum(SIGN).alias(SIGN))
+        return balances.where(F.col(SIGN) != 0)
 
 
 class SummaryTable(AppendTable):
@@ -213,24 +270,31 @@ class SummaryTable(AppendTable):
 
     bookkeeping = (VERSION,)
 
-    def _resolve(self, entries: DataFrame) -> DataFrame:
-        newest = latest_per_key(entries, self.keys, [VERSION])
-        return newest.where(F.col(self._columns[-1]).isNotNull())
+    def read(self, before: int | None = None, scope: Transform = everything) -> DataFrame:
+        return super().read(before, scope).where(~self._is_gone())
+
+    def net_changes(self, entries: DataFrame) -> DataFrame:
+        return self._resolve(entries.drop(BATCH)).withColumn(IS_GONE, self._is_gone())
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Write new versions of ``rows``."""
         self.append(rows.withColumn(VERSION, F.lit(time.time_ns() // 1_000_000)), batch_id)
-        self.compact()
+        self.compact(batch_id)
 
     def add(self, deltas: DataFrame, batch_id: int) -> None:
         """Add to the counts of some windows; one whose counts all return to zero is gone."""
-        counts = [name for name in self._row_schema.names if name not in self.keys]
-        is_counted = reduce(or_, [F.sum(name) != 0 for name in counts])
-        with cached(deltas):
-            stored = self.read(batch_id, lambda rows: matching(rows, deltas, self.keys))
-            totals = (
-                deltas.unionByName(stored)
-                .groupBy(*self.keys)
-                .agg(*[F.when(is_counted, F.sum(name)).alias(name) for name in counts])
-            )
-            self.write(totals, batch_id)
+        with cached(self._sum_counts(deltas).where(~self._is_gone())) as changed:
+            stored = self.read(batch_id, sharing_keys(changed, self.keys))
+            self.write(self._sum_counts(changed.unionByName(stored)), batch_id)
+
+    def _sum_counts(self, rows: DataFrame) -> DataFrame:
+        sums = {name: F.sum(name) for name in self._row_schema.names if name not in self.keys}
+        is_counted = reduce(or_, [total != 0 for total in sums.values()])
+        counts = [F.when(is_counted, total).alias(name) for name, total in sums.items()]
+        return rows.groupBy(*self.keys).agg(*counts)
+
+    def _is_gone(self) -> Column:
+        return F.col(self._columns[-1]).isNull()
+
+    def _resolve(self, entries: DataFrame) -> DataFrame:
+        return latest_per_key(entries, self.keys, [VERSION])

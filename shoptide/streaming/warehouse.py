@@ -2,24 +2,31 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from threading import Lock
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shoptide.session import default_settings
-from shoptide.sources import jdbc, kafka
+from shoptide.session import SKEW_SETTINGS, default_settings
+from shoptide.sources import jdbc, kafka, tables
 from shoptide.sources.changes import valid_changes
-from shoptide.sources.tables import read_table, stream_table
 from shoptide.storage import scratch_folder
-from shoptide.streaming.tables import JsonLog, SummaryTable
+from shoptide.streaming.tables import FileLog, SummaryTable, Table
 
-# Keyed state grows with the shop, so it lives on disk unless the session says otherwise.
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# Keyed state grows with the shop, so it lives on disk unless the session names another provider.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One store per partition of a join instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
+# A query copies the session's settings as it starts, so they must hold still until it has.
+_STARTING = Lock()
+
+AnyTable = TypeVar("AnyTable", bound=Table)
 
 
 @dataclass(frozen=True)
@@ -36,6 +43,8 @@ class Warehouse:
         trigger_interval: Keep running and poll this often. Without one, a job stops when it has
             taken in what was there at its start.
         max_files_per_batch: Work through a backlog in batches of this many files, oldest first.
+        hub_format: Format of the page log and the wide order log, which most other jobs read.
+            JSON suits outside consumers; with Parquet each job reads only its own columns.
     """
 
     spark: SparkSession
@@ -46,53 +55,63 @@ class Warehouse:
     live: bool = False
     trigger_interval: str | None = None
     max_files_per_batch: int | None = None
+    hub_format: str = "json"
 
     def topic(self, name: str) -> DataFrame:
+        """A raw topic as a stream of messages."""
         if self.input.startswith(kafka.SCHEME):
             return kafka.stream_topic(self.spark, self.input, name)
-        return stream_table(self.spark, self.input, name, self.max_files_per_batch)
+        messages = tables.stream_table(self.spark, self.input, name, self.max_files_per_batch)
+        if self.trigger_interval:
+            return messages
+        return tables.spread_if_small(messages, self.input, name)
 
     def topic_so_far(self, name: str) -> DataFrame:
-        if self.input.startswith(kafka.SCHEME):
-            return kafka.read_topic(self.spark, self.input, name)
-        return read_table(self.spark, self.input, name)
+        """The messages that a raw topic holds now."""
+        source = kafka if self.input.startswith(kafka.SCHEME) else tables
+        return source.read_topic(self.spark, self.input, name)
 
     def changes(self) -> DataFrame:
         """The stream of valid database changes."""
         return valid_changes(self.topic("topic_db"))
 
+    def feed_lines(self) -> DataFrame:
+        """The stream of ``(feed, line)``. In Kafka, a line's key names its feed."""
+        if self.input.startswith(kafka.SCHEME):
+            return self.topic("feed_lines").selectExpr("msg_key AS feed", "payload AS line")
+        return tables.stream_feed_lines(self.spark, self.input, self.max_files_per_batch)
+
     def lookup(self, name: str) -> DataFrame:
+        """The code dictionary or a stored dimension."""
         location = self.lookups or self.input
         if location.startswith(jdbc.SCHEME):
             return jdbc.read_lookup(self.spark, location, name)
-        return read_table(self.spark, location, name)
+        return tables.read_table(self.spark, location, name)
+
+    def layer(self, kind: type[AnyTable], name: str, schema: str, **layout) -> AnyTable:
+        """The output layer ``name`` as a table of the given kind."""
+        return kind(self.spark, f"{self.output}/{name}", schema, **layout)
 
-    def layer(self, name: str) -> str:
-        return f"{self.output}/{name}"
+    def json_log(self, name: str, schema: str) -> FileLog:
+        return self.layer(FileLog, name, schema, file_format="json")
 
     def summary(self, name: str, columns: str, keys: Sequence[str] = ()) -> SummaryTable:
         """The summary layer ``name``: window bounds, then ``columns``, one row per ``keys``."""
         schema = f"stt string, edt string, {columns}"
-        return SummaryTable(self.spark, self.layer(name), schema, keys=("stt", "edt", *keys))
+        return self.layer(SummaryTable, name, schema, keys=("stt", "edt", *keys))
 
     def state(self, job: str, name: str) -> str:
+        """A folder among a job's restart data."""
         return f"{self.checkpoint}/{job}/{name}"
 
     def limit(self, lateness: int | None) -> int | None:
         """The lateness limit in force, in seconds: the job's own when live, otherwise none."""
         return lateness if self.live else None
 
-    def start(self, job: str, writer: DataStreamWriter) -> StreamingQuery:
-        writer = writer.option("checkpointLocation", self.state(job, "stream"))
-        if self.trigger_interval:
-            writer = writer.trigger(processingTime=self.trigger_interval)
-        else:
-            writer = writer.trigger(availableNow=True)
-        with default_settings(self.spark, STATE_SETTINGS):
-            return writer.start()
-
-    def append(self, job: str, rows: DataFrame, log: JsonLog) -> StreamingQuery:
-        return self.start(job, rows.writeStream.format("json").option("path", log.path))
+    def append(self, job: str, rows: DataFrame, log: FileLog) -> StreamingQuery:
+        """Start a job that appends a stream to a log."""
+        writer = rows.writeStream.format(log.file_format).option("path", log.path)
+        return self._start(job, writer.partitionBy(list(log.partition_by)))
 
     def each_batch(
         self,
@@ -101,7 +120,19 @@ class Warehouse:
         handle: Callable[[DataFrame, int], None],
         mode: str = "append",
     ) -> StreamingQuery:
-        return self.start(job, rows.writeStream.outputMode(mode).foreachBatch(handle))
+        """Start a job that hands each micro-batch of a stream, with its id, to ``handle``."""
+        return self._start(job, rows.writeStream.outputMode(mode).foreachBatch(handle))
+
+    def _start(self, job: str, writer: DataStreamWriter) -> StreamingQuery:
+        writer = writer.option("checkpointLocation", self.state(job, "stream"))
+        if self.trigger_interval:
+            writer = writer.trigger(processingTime=self.trigger_interval)
+        else:
+            writer = writer.trigger(availableNow=True)
+        with _STARTING:
+            settings = {} if self.spark.conf.get(_STATE_PROVIDER, None) else STATE_SETTINGS
+            with default_settings(self.spark, settings):
+                return writer.start()
 
 
 Job = Callable[[Warehouse], StreamingQuery]
@@ -109,29 +140,39 @@ Job = Callable[[Warehouse], StreamingQuery]
 Stage = Job | Sequence[Job]
 
 
-def start_stage(warehouse: Warehouse, stage: Stage) -> list[StreamingQuery]:
-    return [job(warehouse) for job in ([stage] if callable(stage) else stage)]
+def jobs_of(stage: Stage) -> Sequence[Job]:
+    return [stage] if callable(stage) else stage
 
 
-def catch_up(warehouse: Warehouse, *stages: Stage) -> Warehouse:
-    """Run the stages one after another until each has taken in all that is available."""
-    for stage in stages:
-        queries = start_stage(warehouse, stage)
+def run_together(warehouse: Warehouse, jobs: Sequence[Job]) -> None:
+    """Run jobs side by side until all have ended. If one fails, the others are stopped."""
+    running: list[StreamingQuery] = []
+    with default_settings(warehouse.spark, SKEW_SETTINGS):
         try:
-            for query in queries:
-                query.awaitTermination()
+            for job in jobs:
+                running.append(job(warehouse))
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
         finally:
-            for query in queries:
+            for query in running:
                 query.stop()
+
+
+def catch_up(warehouse: Warehouse, *stages: Stage) -> Warehouse:
+    """Run the stages one after another until each has taken in all that is available."""
+    for stage in stages:
+        run_together(warehouse, jobs_of(stage))
     return warehouse
 
 
-def scratch_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+def scratch_warehouse(spark: SparkSession, data_dir: str, hub_format: str = "parquet") -> Warehouse:
     """A new, empty warehouse in the cluster's shared scratch space."""
     root = scratch_folder(spark, "warehouse")
-    return Warehouse(spark, data_dir, output=f"{root}/output", checkpoint=f"{root}/checkpoint")
+    return Warehouse(spark, data_dir, f"{root}/output", f"{root}/checkpoint", hub_format=hub_format)
 
 
-def replay(spark: SparkSession, data_dir: str, *stages: Stage) -> Warehouse:
+def replay(
+    spark: SparkSession, data_dir: str, *stages: Stage, hub_format: str = "parquet"
+) -> Warehouse:
     """Stream the whole tables in ``data_dir`` through the stages, into a scratch warehouse."""
-    return catch_up(scratch_warehouse(spark, data_dir), *stages)
+    return catch_up(scratch_warehouse(spark, data_dir, hub_format), *stages)
