@@ -1,4 +1,4 @@
-"""Comparing a DataFrame with the SQL statement of its result, or with another DataFrame."""
+"""Comparing a DataFrame with the SQL statement of its result, or with listed rows."""
 
 import os
 from collections import Counter
@@ -28,22 +28,26 @@ def stated_rows(name: str, data_dir: str) -> list[dict]:
     """What the SQL statement ``name`` returns."""
     with connect(data_dir) as connection:
         result = connection.sql(sql_for(name))
-        return [dict(zip(result.columns, row)) for row in result.fetchall()]
+        columns = result.columns
+        return [dict(zip(columns, row)) for row in result.fetchall()]
 
 
-def bag(rows: Iterable[Iterable]) -> Counter:
+def _bag(rows: DataFrame | Iterable[Iterable]) -> Counter:
     """Rows as a multiset, with floats compared to twelve digits."""
     return Counter(
         tuple(f"{value:.12g}" if isinstance(value, float) else value for value in row)
-        for row in rows
+        for row in (rows.collect() if isinstance(rows, DataFrame) else rows)
     )
 
 
-def assert_same_rows(actual: Iterable[Iterable], expected: Iterable[Iterable]) -> None:
-    found, wanted = bag(actual), bag(expected)
+def assert_same_rows(
+    actual: DataFrame | Iterable[Iterable], expected: DataFrame | Iterable[Iterable]
+) -> None:
+    found, wanted = _bag(actual), _bag(expected)
     extra, missing = list((found - wanted).items()), list((wanted - found).items())
     assert not extra and not missing, (
-        f"{len(extra)} unexpected, such as {extra[:3]}; {len(missing)} missing, such as {missing[:3]}"
+        f"{len(extra)} unexpected, such as {extra[:3]}; "
+        f"{len(missing)} missing, such as {missing[:3]}"
     )
 
 
@@ -54,4 +58,10 @@ def assert_as_stated(actual: DataFrame, name: str, data_dir: str) -> None:
         types = [str(sql_type).lower().replace(" ", "") for sql_type in expected.types]
         columns = [(n, _SPARK_TYPES.get(t, t)) for n, t in zip(expected.columns, types)]
         assert actual.dtypes == columns, f"{actual.dtypes} should be {columns}"
-        assert_same_rows(actual.collect(), expected.fetchall())
+        assert_same_rows(actual, expected.fetchall())
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run a query and return the physical plan that it ended up with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
