@@ -22,9 +22,14 @@ def amount(text: Column | str) -> Column:
 
 
 def epoch(text: Column | str, max_digits: int) -> Column:
-    """An epoch time written as plain digits."""
+    """An epoch time written as plain digits.
+
+    Beyond digits, the cast accepts only a sign or padding. Those stand at the ends, and looking
+    there is cheaper than matching a pattern against every message.
+    """
     text = as_column(text)
-    return F.when(text.rlike(rf"^[0-9]{{1,{max_digits}}}\z"), text.try_cast("long"))
+    first, last = (F.substring(text, end, 1).between("0", "9") for end in (1, -1))
+    return F.when(first & last & (F.octet_length(text) <= max_digits), text.try_cast("long"))
 
 
 def total(amounts: Column | str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptide.operators.ordered import max_before, min_after, scan, sum_before
-from shoptide.operators.skew import salted_join
+from shoptide.operators.skew import salted_lookup
 from shoptide.storage import materialize
 
 MAX_WALKED_EVENTS = 100
@@ -78,7 +78,7 @@ def with_holds(events: DataFrame, keys: Sequence[str], length: int) -> DataFrame
     busy = busy.where(F.col("_size") > MAX_WALKED_EVENTS)
     if busy.isEmpty():
         return _by_walking(events, keys, length)
-    sized = materialize(salted_join(events, busy, keys, "left"), "hold-events")
+    sized = materialize(salted_lookup(events, busy, keys), "hold-events")
     walked = _by_walking(sized.where("_size IS NULL"), keys, length)
     doubled = _by_doubling(sized.where("_size IS NOT NULL"), keys, length)
     return walked.unionByName(doubled).drop("_size")

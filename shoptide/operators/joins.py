@@ -2,38 +2,43 @@
 
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
-from urllib.parse import unquote
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.storage import stored_bytes
-
 LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
 MAX_BROADCAST_BYTES = 10 * 1024 * 1024
 
 
+class Within(NamedTuple):
+    """A join condition: two time columns are at most ``limit`` apart, either way."""
+
+    left: str
+    right: str
+    limit: int
+
+
 def range_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
-    times: tuple[str, str],
-    limit: int,
+    within: Within,
     how: str = "inner",
     also: Column | None = None,
 ) -> DataFrame:
-    """Join rows with equal ``keys`` whose ``times`` are at most ``limit`` apart, either way.
+    """Join the rows with equal ``keys`` that are ``within`` reach of each other.
 
     A time bucket is part of the join key, and a right row goes to the one or two buckets that
-    its reach overlaps. So a hot key is spread over time, and its rows only meet their neighbours.
-    ``how`` is ``inner`` or ``left``; inner joins also work on streams.
+    its reach overlaps. So a busy key is spread over time, and its rows only meet their neighbours.
+    ``how`` is ``inner``, ``left`` or ``left_anti``; inner joins also work on streams.
     """
-    left_time, right_time = map(F.col, times)
-    earliest = F.coalesce(F.try_subtract(right_time, F.lit(limit)), F.lit(LONG_MIN))
-    latest = F.coalesce(F.try_add(right_time, F.lit(limit)), F.lit(LONG_MAX))
+    left_time, right_time, limit = F.col(within.left), F.col(within.right), F.lit(within.limit)
+    earliest = F.coalesce(F.try_subtract(right_time, limit), F.lit(LONG_MIN))
+    latest = F.coalesce(F.try_add(right_time, limit), F.lit(LONG_MAX))
 
     def bucket(time: Column) -> Column:
-        return F.call_function("div", time, F.lit(2 * limit + 1))
+        return F.call_function("div", time, F.lit(2 * within.limit + 1))
 
     right_keys = {key: f"_right_{key}" for key in keys}
     reach = (
@@ -51,13 +56,18 @@ def range_join(
     return left.join(reach, conditions, how).drop("_bucket", *right_keys.values())
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Ask for a broadcast if the files behind a lookup table are measured to be small.
+def is_small(lookup: DataFrame) -> bool:
+    """Whether a table is safe to broadcast, going by the measured size of what it is read from.
 
-    Any other table is left to Spark, which shuffles it and splits the skewed partitions.
+    A source that cannot be measured, such as a database, counts as large.
     """
-    size = stored_bytes(lookup.sparkSession, map(unquote, lookup.inputFiles()))
-    return F.broadcast(lookup) if size <= MAX_BROADCAST_BYTES else lookup
+    statistics = lookup._jdf.queryExecution().optimizedPlan().stats()
+    return int(str(statistics.sizeInBytes())) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Any other table is left to Spark, which shuffles it and splits the skewed partitions."""
+    return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
 def with_code_name(

@@ -1,14 +1,18 @@
 """Finding the keys that are too large for one task, and joining on them.
 
-The sample only decides how work is divided. Results are the same whatever it finds.
+Spark splits a skewed join by itself, but it goes by compressed bytes, and copies of one message
+compress to almost nothing. Here a sample of rows decides. It only decides how work is divided:
+results are the same whatever it finds.
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Sequence, Set
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptide.operators.joins import Within, is_small, range_join, stack
+
 SAMPLES_PER_SLICE = 20
 MIN_SLICES = 64
 MAX_SLICES = 16_384
@@ -44,15 +48,23 @@ def sample_hot_rows(
     return sorted(tuple(row) for row in sample if sizes[row[0]] > SAMPLES_PER_SLICE)
 
 
-def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> set[int]:
-    return {hashed for (hashed,) in sample_hot_rows(rows, keys)}
+def find_hot_keys(*key_tables: DataFrame) -> list[set[int]]:
+    """For each table of key columns, the hashes of its hot keys. One sample serves all tables."""
+    hashed = [
+        keys.select(F.lit(number).alias("number"), key_hash(keys.columns).alias("hash"))
+        for number, keys in enumerate(key_tables)
+    ]
+    hot: list[set[int]] = [set() for _ in key_tables]
+    for _, number, key in sample_hot_rows(stack(*hashed), ["number", "hash"], ["number", "hash"]):
+        hot[number].add(key)
+    return hot
 
 
 def _salted(
-    rows: DataFrame, keys: Sequence[str], salts: int, scattered: set[int], copied: set[int]
+    rows: DataFrame, keys: Sequence[str], salts: int, scattered: Set[int], copied: Set[int]
 ) -> DataFrame:
     """Give rows of ``scattered`` keys one salt each, and rows of ``copied`` keys every salt."""
-    own_salt = F.pmod(F.hash(*rows.columns), F.lit(salts))
+    own_salt = F.pmod(F.xxhash64(*rows.columns), F.lit(salts))
     chosen = (
         F.when(key_hash(keys).isin(scattered), F.array(own_salt))
         .when(key_hash(keys).isin(copied), F.sequence(F.lit(0), F.lit(salts - 1)))
@@ -62,20 +74,42 @@ def _salted(
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    within: Within | None = None,
+    hot: Sequence[Set[int]] | None = None,
 ) -> DataFrame:
-    """An inner, left or left anti equi-join that spreads each hot key over many tasks.
+    """An inner, left or left anti join that spreads the hot keys of either side over many tasks.
 
-    Only the partners of hot keys are copied. An inner join looks for hot keys on both sides; the
-    others look on the left and suit a right side with few rows per key. Looking is an extra scan
-    of the keys, so pass written or cached rows. The salt is a hash of the row, which a retried
-    task reproduces; rows should therefore carry an id.
+    Only the partners of hot keys are copied. The salt is a hash of the row, which a retried task
+    reproduces; rows should therefore carry an id. Unless the two sides' ``hot`` keys are given,
+    finding them reads both sides again, so pass written or cached rows.
     """
-    hot_left = _hot_hashes(left, keys)
-    hot_right = _hot_hashes(right, keys) - hot_left if how == "inner" else set()
-    if not hot_left and not hot_right:
-        return left.join(right, list(keys), how)
-    salts = slice_count(left)
-    left = _salted(left, keys, salts, scattered=hot_left, copied=hot_right)
-    right = _salted(right, keys, salts, scattered=hot_right, copied=hot_left)
-    return left.join(right, [*keys, _SALT], how).drop(_SALT)
+    hot = hot or find_hot_keys(left.select(*keys), right.select(*keys))
+    hot_left, hot_right = hot[0], hot[1] - hot[0]
+    if hot_right and how != "inner":
+        # A copied row cannot tell whether another of its copies has found a partner.
+        offers = right.select(*keys, *([within.right] if within else [])).distinct()
+        alone = salted_join(left, offers, keys, "left_anti", within, (hot_left, set()))
+        if how == "left_anti":
+            return alone
+        return stack(salted_join(left, right, keys, "inner", within, hot), alone)
+    if hot_left or hot_right:
+        salts = slice_count(left)
+        left = _salted(left, keys, salts, scattered=hot_left, copied=hot_right)
+        right = _salted(right, keys, salts, scattered=hot_right, copied=hot_left)
+        keys = [*keys, _SALT]
+    if within:
+        return range_join(left, right, keys, within, how).drop(_SALT)
+    return left.join(right, list(keys), how).drop(_SALT)
+
+
+def salted_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """:func:`salted_join` to a table with one row per key, which is broadcast if it is small."""
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how, hot=(*find_hot_keys(rows.select(*keys)), set()))

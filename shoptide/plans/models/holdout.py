@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.storage import cached
+from shoptide.storage import materialize
 
 HELD_OUT_DAYS = 5
 # Features are hashed, so the model has this many weights however many values occur.
@@ -37,15 +37,16 @@ def train(examples: DataFrame, features: Sequence[str], label: str, model_path:
     """
     counted = examples.groupBy(*features, F.col(label).cast("long").alias("label")).count()
     prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("id AS label", "1L AS count")
-    with cached(counted.unionByName(prior, allowMissingColumns=True)) as weighted:
-        size = weighted.agg(F.sum("count")).first()[0]
-        hasher = FeatureHasher(
-            inputCols=features, categoricalCols=features, outputCol="features", numFeatures=WEIGHTS
-        )
-        regression = LogisticRegression(
-            weightCol="count", regParam=SHRINKAGE / size, standardization=False, tol=1e-4
-        )
-        Pipeline(stages=[hasher, regression]).fit(weighted).save(model_path)
+    weighted = counted.unionByName(prior, allowMissingColumns=True)
+    weighted = materialize(weighted.hint("rebalance"), "weighted-examples")
+    size = weighted.agg(F.sum("count")).first()[0]
+    hasher = FeatureHasher(
+        inputCols=features, categoricalCols=features, outputCol="features", numFeatures=WEIGHTS
+    )
+    regression = LogisticRegression(
+        weightCol="count", regParam=SHRINKAGE / size, standardization=False, tol=1e-4
+    )
+    Pipeline(stages=[hasher, regression]).fit(weighted).save(model_path)
 
 
 def score(examples: DataFrame, model_path: str, name: str) -> DataFrame:

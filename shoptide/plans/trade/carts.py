@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptide.functions.values import epoch, sum_or_zero, whole_number
 from shoptide.operators.daily import first_per_day, per_window
-from shoptide.operators.joins import range_join, with_code_name
+from shoptide.operators.joins import Within, with_code_name
+from shoptide.operators.skew import find_hot_keys, salted_join
 from shoptide.sources.app_log import MILLIS_DIGITS, list_elements, page_views, valid_records
 from shoptide.sources.changes import amount_field, fields, of_tables
 from shoptide.sources.envelope import may_hold
@@ -118,15 +119,18 @@ def match_clicks(events: DataFrame, reach_ms: int = CLICK_REACH_MS) -> DataFrame
     """Per click, the number of additions of that user and SKU in reach, and the first of them.
 
     Additions are counted per second before the join, so a click meets only a handful of rows.
+    ``events`` is read more than once.
     """
+    keys = ["uid", "sku_id"]
     clicks = events.where("pos IS NOT NULL").withColumnRenamed("ts", "click_ts")
     seconds = (
         events.where("pos IS NULL")
-        .groupBy("uid", "sku_id", "ts")
+        .groupBy(*keys, "ts")
         .agg(F.count("*").alias("match_ct"), F.min("msg_id").alias("cart_msg_id"))
     )
+    hot = (*find_hot_keys(clicks.select(keys)), set())
     return (
-        range_join(clicks, seconds, ["uid", "sku_id"], ("click_ts", "ts"), reach_ms, "left")
+        salted_join(clicks, seconds, keys, "left", Within("click_ts", "ts", reach_ms), hot)
         .groupBy(clicks.columns)
         .agg(sum_or_zero("match_ct").alias("match_ct"), F.min("cart_msg_id").alias("cart_msg_id"))
     )

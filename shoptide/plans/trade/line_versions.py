@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptide.functions.clock import millis_of_utc_text, utc_text
 from shoptide.operators.holds import with_holds
-from shoptide.operators.skew import salted_join
+from shoptide.operators.skew import find_hot_keys, salted_join
 from shoptide.sources.changes import field, inserts
 from shoptide.streaming.history import Step, start_with_history
 from shoptide.streaming.tables import AppendTable, RevisedTable
@@ -51,12 +51,13 @@ def join_changelog(events: DataFrame) -> DataFrame:
     """
     lines = events.where("is_line").selectExpr("id", "message AS line")
     activities = events.where("NOT is_line").selectExpr("id", "message AS activity", "activity_id")
-    pairs = salted_join(lines, activities, ["id"]).selectExpr(
+    hot_lines, hot_activities = find_hot_keys(lines.select("id"), activities.select("id"))
+    pairs = salted_join(lines, activities, ["id"], hot=(hot_lines, hot_activities)).selectExpr(
         "*", "'+' AS op", "greatest(line, activity) AS cause"
     )
     firsts = activities.groupBy("id").agg(F.min("activity").alias("first"))
     provisional = (
-        salted_join(lines, firsts, ["id"], "left")
+        salted_join(lines, firsts, ["id"], "left", hot=(hot_lines, set()))
         .where("first IS NULL OR first > line")
         .selectExpr("id", "line", "stack(2, '+', line, '-', first) AS (op, cause)")
         .where("cause IS NOT NULL")

@@ -4,7 +4,7 @@ The wide log has one row per order line and change of its order, with the line's
 coupon. It is never reduced to one row per line: each reader picks the changes it cares about.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,9 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptide import codes
 from shoptide.functions.values import TOTAL
-from shoptide.operators.joins import range_join, with_code_name
+from shoptide.operators.joins import Within, with_code_name
 from shoptide.operators.latest import latest_per_key
 from shoptide.operators.scopes import everything, sharing_keys
+from shoptide.operators.skew import find_hot_keys, salted_join
 from shoptide.sources.changes import (
     amount_field,
     field,
@@ -87,27 +88,51 @@ def order_events(changes: DataFrame, with_discounts: bool = True) -> DataFrame:
     return of_tables(changes, *parts).where(is_wanted).select("msg_id", "ts", *columns)
 
 
+class Partners(NamedTuple):
+    """One kind of message that lines are joined to, and the hot keys on both sides of that join."""
+
+    prefix: str
+    rows: DataFrame
+    key: str
+    hot_lines: set[int]
+    hot_partners: set[int]
+
+
 class OrderParts(NamedTuple):
-    """The inputs of the wide log. ``discounts`` holds activities and coupons by column prefix."""
+    """The inputs of the wide log: lines, the changes of their orders, activities and coupons."""
 
     lines: DataFrame
-    headers: DataFrame
-    discounts: Mapping[str, DataFrame]
+    headers: Partners
+    discounts: Sequence[Partners]
 
 
 def order_parts(events: DataFrame, dictionary: DataFrame) -> OrderParts:
-    """Take :func:`order_events` apart. Lines from an unknown kind of source are left out."""
+    """Take :func:`order_events` apart. Lines from an unknown kind of source are left out.
+
+    ``events`` is read more than once.
+    """
 
-    def part(name: str) -> DataFrame:
-        return events.where(f"{name} IS NOT NULL").selectExpr(
-            f"msg_id AS {name}_msg_id", f"ts AS {name}_ts", f"{name}.*"
+    def part(prefix: str) -> DataFrame:
+        return events.where(f"{prefix} IS NOT NULL").selectExpr(
+            f"msg_id AS {prefix}_msg_id", f"ts AS {prefix}_ts", f"{prefix}.*"
         )
 
+    lines, headers = part("od"), part("oi")
+    discounts = {prefix: part(prefix) for prefix in ("act", "cou") if prefix in events.columns}
+    lines_by_order, hot_headers, lines_by_id, *hot_discounts = find_hot_keys(
+        *[rows.select("order_id") for rows in (lines, headers)],
+        *[rows.select("id") for rows in (lines, *discounts.values())],
+    )
     list_amount = (F.col("order_price") * F.col("sku_num")).cast(TOTAL)
-    lines = with_code_name(part("od"), dictionary, "source_code", "source_type")
-    lines = lines.drop("source_code").withColumn("split_original_amount", list_amount)
-    discounts = {name: part(name) for name in ("act", "cou") if name in events.columns}
-    return OrderParts(lines, part("oi"), discounts)
+    lines = with_code_name(lines, dictionary, "source_code", "source_type")
+    return OrderParts(
+        lines.drop("source_code").withColumn("split_original_amount", list_amount),
+        Partners("oi", headers, "order_id", lines_by_order, hot_headers),
+        [
+            Partners(prefix, rows, "id", lines_by_id, hot)
+            for (prefix, rows), hot in zip(discounts.items(), hot_discounts)
+        ],
+    )
 
 
 def read_order_parts(
@@ -119,12 +144,21 @@ def read_order_parts(
 
 
 def wide_rows(parts: OrderParts, limit: int = ORDER_LIMIT_SECONDS) -> DataFrame:
-    """Join each line to the order changes, activities and coupons within ``limit`` seconds."""
-    rows = range_join(parts.lines, parts.headers, ["order_id"], ("od_ts", "oi_ts"), limit)
-    for name, partners in parts.discounts.items():
-        time = f"{name}_ts"
-        rows = range_join(rows, partners, ["id"], ("od_ts", time), limit, "left").drop(time)
-    return rows
+    """Join each line to the order changes, activities and coupons within ``limit`` seconds.
+
+    Order changes come last, as a line has several. Partners with a hot key can multiply a line so
+    often that it becomes hot itself, so after those the hot keys are looked for anew.
+    """
+    rows, is_multiplied = parts.lines, False
+    for partners in (*parts.discounts, parts.headers):
+        hot = partners.hot_lines, partners.hot_partners
+        if is_multiplied:
+            rows, hot = materialize(rows, "order-lines"), None
+        how = "inner" if partners is parts.headers else "left"
+        within = Within("od_ts", f"{partners.prefix}_ts", limit)
+        rows = salted_join(rows, partners.rows, [partners.key], how, within, hot)
+        is_multiplied |= bool(partners.hot_partners)
+    return rows.drop("act_ts", "cou_ts")
 
 
 def is_placement() -> Column:
@@ -148,13 +182,15 @@ def latest_wide_rows(
     before the join. That bounds what a line meets, however often a message was repeated.
     """
 
-    def contenders(partners: DataFrame, name: str, key: str) -> DataFrame:
-        return latest_per_key(partners, [key, f"{name}_ts"], [f"{name}_msg_id"])
+    def contenders(partners: Partners, condition: Column) -> Partners:
+        moment, arrival = [partners.key, f"{partners.prefix}_ts"], [f"{partners.prefix}_msg_id"]
+        last = latest_per_key(partners.rows.where(condition), moment, arrival)
+        return partners._replace(rows=last, hot_partners=set())
 
     thinned = OrderParts(
         parts.lines.where("id IS NOT NULL"),
-        contenders(parts.headers.where(is_wanted), "oi", "order_id"),
-        {name: contenders(partners, name, "id") for name, partners in parts.discounts.items()},
+        contenders(parts.headers, is_wanted),
+        [contenders(partners, F.lit(True)) for partners in parts.discounts],
     )
     rows = wide_rows(thinned, limit)
     return latest_per_key(rows, keys, [name for name in VERSION_ORDER if name in rows.columns])

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptide import codes
 from shoptide.operators.joins import with_code_name
 from shoptide.operators.latest import latest_per_key
-from shoptide.operators.skew import salted_join
+from shoptide.operators.skew import salted_lookup
 from shoptide.plans.trade.orders import (
     JOIN_COLUMNS,
     VERSION_ORDER,
@@ -46,7 +46,7 @@ def successful_payments(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
 def _with_last_payment(lines: DataFrame, payments: DataFrame) -> DataFrame:
     """Only an order's last payment can win, so a line meets one payment, not all of them."""
     last = latest_per_key(payments.select("order_id", *_PAYMENT), ["order_id"], ["pay_msg_id"])
-    return salted_join(lines, last, ["order_id"], "left").where("pay_msg_id IS NOT NULL")
+    return salted_lookup(lines, last, ["order_id"], "inner")
 
 
 def paid_lines(parts: OrderParts, payments: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptide import codes
 from shoptide.functions.values import amount
-from shoptide.operators.joins import with_code_name
+from shoptide.operators.joins import Within, with_code_name
 from shoptide.sources.changes import (
     amount_field,
     field,
@@ -65,7 +65,7 @@ def refund_requests(
     for kind in ("refund_type", "refund_reason_type"):
         requests = with_code_name(requests, dictionary, f"{kind}_code", f"{kind}_name")
     orders = _orders_moved_to(changes, codes.ORDER_REFUND_OPEN, "province_id")
-    paired = interval_join(requests, orders, ["order_id"], ("ts", "oi_ts"), limit, lateness)
+    paired = interval_join(requests, orders, ["order_id"], Within("ts", "oi_ts", limit), lateness)
     return paired.drop("oi_ts", EVENT_TIME)
 
 
@@ -115,8 +115,9 @@ def refund_payouts(
         .withColumnsRenamed({"msg_id": "ri_msg_id", "ts": "ri_ts"})
     )
     rows = with_code_name(payouts, dictionary, "payment_type_code", "payment_type_name")
-    rows = interval_join(rows, requests, ["order_id", "sku_id"], ("ts", "ri_ts"), limit, lateness)
-    rows = interval_join(rows, orders, ["order_id"], ("ts", "oi_ts"), limit, lateness)
+    article = ["order_id", "sku_id"]
+    rows = interval_join(rows, requests, article, Within("ts", "ri_ts", limit), lateness)
+    rows = interval_join(rows, orders, ["order_id"], Within("ts", "oi_ts", limit), lateness)
     return rows.drop("oi_ts", "ri_ts", EVENT_TIME)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptide.functions.values import sum_or_zero
 from shoptide.operators.components import connected_components
-from shoptide.operators.skew import salted_join
+from shoptide.operators.skew import salted_lookup
 from shoptide.sources.app_log import read_records
 from shoptide.storage import materialize
 
@@ -20,13 +20,13 @@ def identity_groups(records: DataFrame, max_users: int = MAX_USERS_OF_OWN_DEVICE
     """
     seen = materialize(records.select("common.mid", "common.uid").distinct(), "device-accounts")
     devices = seen.groupBy("mid").agg((F.count("uid") > max_users).alias("is_shared"))
-    links = salted_join(seen.dropna(), devices.where("is_shared"), ["mid"], "left_anti")
+    links = salted_lookup(seen.dropna(), devices.where("is_shared"), ["mid"], "left_anti")
     links = materialize(links, "links")
 
     # An account stands for its smallest device. That leaves a graph of devices, with an edge only
     # where an account has more than one.
     accounts = links.groupBy("uid").agg(F.min("mid").alias("home"))
-    edges = salted_join(links, accounts, ["uid"], "left").selectExpr("mid AS a", "home AS b")
+    edges = salted_lookup(links, accounts, ["uid"]).selectExpr("mid AS a", "home AS b")
     components = connected_components(materialize(edges.where("a != b"), "device-edges"))
     members = materialize(
         devices.join(components.withColumnRenamed("node", "mid"), "mid", "left")
@@ -39,7 +39,7 @@ def identity_groups(records: DataFrame, max_users: int = MAX_USERS_OF_OWN_DEVICE
         F.count("*").alias("device_ct"),
         sum_or_zero("count").alias("user_ct"),
     )
-    grouped = salted_join(members, groups, ["component"], "left")
+    grouped = salted_lookup(members, groups, ["component"])
     return grouped.select("mid", "group_id", "device_ct", "user_ct", "is_shared")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptide.functions.values import whole_number
 from shoptide.operators.joins import stack
 from shoptide.operators.scopes import Transform
-from shoptide.plans.traffic.new_visitors import claims_new, repair_is_new, settle_first_visits
+from shoptide.plans.traffic.new_visitors import repair_is_new, settle_first_visits
 from shoptide.sources.app_log import PARTS, list_elements, page_views, parse_log, part_schema
 from shoptide.sources.envelope import may_hold
 from shoptide.sources.tables import text_columns
@@ -112,16 +112,12 @@ def start_log_split(
     state_path = warehouse.state("log_split", "first_visits")
     first_visits = AppendTable(warehouse.spark, state_path, "mid string, first_visit_dt date")
 
-    def repair(records: DataFrame, batch_id: int) -> DataFrame:
-        """Only the records that claim to be new can change, so only they go through the join."""
-        visits = settle_first_visits(first_visits, records, batch_id, seed)
-        claims = repair_is_new(records.where(claims_new()), visits)
-        return records.where(~claims_new()).unionByName(claims)
-
     def split(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            records = batch.where("fault IS NULL").drop("fault", "payload")
-            repaired = repair(records, batch_id) if "common" in parts else records
+            records = repaired = batch.where("fault IS NULL").drop("fault", "payload")
+            if "common" in parts:
+                visits = settle_first_visits(first_visits, records, batch_id, seed)
+                repaired = repair_is_new(records, visits)
             for name in outputs:
                 output = OUTPUTS[name]
                 rows = output.select(repaired if "common" in output.parts else records)

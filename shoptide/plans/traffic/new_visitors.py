@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptide.functions.clock import day_of_millis
 from shoptide.operators.joins import stack
+from shoptide.operators.skew import salted_lookup
 from shoptide.sources.app_log import page_views, read_records, valid_records
 from shoptide.storage import materialize
 from shoptide.streaming.tables import AppendTable, RebuiltTable
@@ -59,26 +60,23 @@ def settle_first_visits(
 def repair_is_new(records: DataFrame, visits: DataFrame) -> DataFrame:
     """Withdraw the claims that were not made on the device's first-visit day.
 
-    The day is part of the join key, which spreads a shared device id over the calendar and leaves
-    both sides with a plain shuffle that Spark can split further.
+    Only the records that claim to be new can change, so only they go through the join.
+    ``records`` is read more than once.
     """
-    is_same_device = F.col("common.mid") == F.col("mid")
-    is_first_day = day_of_millis("ts") == F.col("first_visit_dt")
-    is_false_claim = claims_new() & F.col("first_visit_dt").isNull()
-    flag = F.when(is_false_claim, "0").otherwise(F.col("common.is_new"))
-    return (
-        records.join(visits, is_same_device & is_first_day, "left")
+    claims = records.where(claims_new()).select("*", "common.mid")
+    flag = F.when(day_of_millis("ts") == F.col("first_visit_dt"), "1").otherwise("0")
+    checked = (
+        salted_lookup(claims, visits, ["mid"])
         .withColumn("common", F.col("common").withField("is_new", flag))
         .select(records.columns)
     )
+    return records.where(~claims_new()).unionByName(checked)
 
 
 def read_repaired_views(spark: SparkSession, data_dir: str, *paths: str) -> DataFrame:
     """The named fields of the whole log's page views, repaired, as a written table."""
     records = materialize(read_records(spark, data_dir, "common.is_new", *paths), "records")
-    views = page_views(records)
-    claims = repair_is_new(views.where(claims_new()), first_visits(records))
-    return materialize(views.where(~claims_new()).unionByName(claims), "views")
+    return materialize(repair_is_new(page_views(records), first_visits(records)), "views")
 
 
 def device_visits(records: DataFrame) -> DataFrame:

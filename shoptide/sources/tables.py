@@ -74,7 +74,7 @@ def spread_if_small(messages: DataFrame, folder: str, topic: str) -> DataFrame:
     """
     spark = messages.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    size = stored_bytes(spark, [_path(folder, topic)])
+    size = stored_bytes(spark, _path(folder, topic))
     if 2 * _MIN_TASK_BYTES <= size <= cores * _HALF_SPLIT_BYTES:
         return messages.repartition(min(cores, int(size / _MIN_TASK_BYTES)), "msg_id")
     return messages

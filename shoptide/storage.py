@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import islice
 
@@ -34,20 +34,18 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [child.rpartition("/")[2] for child in listing.splitlines()]
 
 
-def _file_sizes(spark: SparkSession, paths: Iterable[str]) -> Iterator[int]:
-    for path in paths:
-        files, location = _locate(spark, path)
-        for entry in files.listStatus(location) if files.exists(location) else ():
-            if entry.isFile():
-                yield entry.getLen()
-            else:
-                yield from _file_sizes(spark, [entry.getPath().toString()])
+def _file_sizes(files, location) -> Iterator[int]:
+    for entry in files.listStatus(location) if files.exists(location) else ():
+        if entry.isFile():
+            yield entry.getLen()
+        else:
+            yield from _file_sizes(files, entry.getPath())
 
 
-def stored_bytes(spark: SparkSession, paths: Iterable[str]) -> float:
-    """The size of the given files and folders; infinite if there are too many files, or none."""
-    sizes = list(islice(_file_sizes(spark, paths), MAX_MEASURED_FILES + 1))
-    return sum(sizes) if 0 < len(sizes) <= MAX_MEASURED_FILES else float("inf")
+def stored_bytes(spark: SparkSession, path: str) -> float:
+    """The size of a file or folder; infinite if it holds too many files to be small."""
+    sizes = list(islice(_file_sizes(*_locate(spark, path)), MAX_MEASURED_FILES + 1))
+    return sum(sizes) if len(sizes) <= MAX_MEASURED_FILES else float("inf")
 
 
 def publish(spark: SparkSession, writer: DataFrameWriter, parent: str, name: str) -> None:

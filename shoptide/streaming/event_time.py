@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.functions.clock import DAY_SECONDS, WINDOW_SECONDS, window_bounds
-from shoptide.operators.joins import range_join
+from shoptide.operators.joins import Within, range_join
 from shoptide.operators.scopes import Transform, everything, recent
 
 # The default lateness limit of jobs that join messages: a row lost there is lost to every reader.
@@ -68,21 +68,20 @@ def interval_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
-    times: tuple[str, str],
-    limit: int,
+    within: Within,
     lateness: int | None,
     tick_ms: int = 1000,
 ) -> DataFrame:
-    """Inner-join two streams whose ``times`` are at most ``limit`` ticks apart.
+    """Inner-join two streams ``within`` a limit, whose times count ticks of ``tick_ms``.
 
     With a lateness limit, Spark forgets a row once no partner can come for it any more. The
     result then keeps the left side's event time, so that it can be joined again.
     """
     if lateness is None:
-        return range_join(left, right, keys, times, limit)
+        return range_join(left, right, keys, within)
     if EVENT_TIME not in left.columns:
-        left = with_event_time(left, F.col(times[0]) * tick_ms, lateness)
-    right = with_event_time(right, F.col(times[1]) * tick_ms, lateness, "_partner_time")
-    reach = F.expr(f"INTERVAL {limit * tick_ms} MILLISECONDS")
+        left = with_event_time(left, F.col(within.left) * tick_ms, lateness)
+    right = with_event_time(right, F.col(within.right) * tick_ms, lateness, "_partner_time")
+    reach = F.expr(f"INTERVAL {within.limit * tick_ms} MILLISECONDS")
     in_reach = F.col("_partner_time").between(F.col(EVENT_TIME) - reach, F.col(EVENT_TIME) + reach)
-    return range_join(left, right, keys, times, limit, also=in_reach).drop("_partner_time")
+    return range_join(left, right, keys, within, also=in_reach).drop("_partner_time")

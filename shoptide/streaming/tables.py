@@ -113,7 +113,7 @@ class AppendTable(Table):
         """The current rows, or those ahead of batch ``before``, narrowed by ``scope``."""
         folders = self._folders(before)
         entries = scope(self._load(folders))
-        return (self._resolve(entries) if len(folders) > 1 else entries).select(self._columns)
+        return (self._resolve(entries) if len(folders) > 1 else entries).selectExpr(self._columns)
 
     def batch(self, batch_id: int) -> DataFrame:
         """The entries that one batch wrote."""
@@ -251,7 +251,7 @@ class RevisedTable(AppendTable):
         self.merge(rows, batch_id, lambda versions: latest_per_key(versions, self.keys, order))
 
     def _revise(self, old_entries: DataFrame | None, rows: DataFrame, batch_id: int) -> None:
-        entries = _signed(rows, 1)
+        entries = _signed(rows.selectExpr(self._columns), 1)
         if old_entries is not None:
             entries = self._resolve(entries.unionByName(old_entries.withColumn(SIGN, -F.col(SIGN))))
         self.append(entries, batch_id)

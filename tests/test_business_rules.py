@@ -7,7 +7,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from shoptide.plans.dimensions import routing, sku_changes, store
+from shoptide.plans.dimensions import routing, rules, sku_changes, store
 from shoptide.plans.reports import conversion
 from shoptide.plans.search import keywords
 from shoptide.plans.trade import carts, orders, refunds, sales
@@ -17,7 +17,17 @@ from shoptide.sources.changes import read_changes
 from shoptide.storage import child_names
 from shoptide.streaming.warehouse import catch_up
 from tests.support.compare import assert_same_rows
-from tests.support.topics import DAY, DAY_MS, insert, record, rule, search, update, view
+from tests.support.topics import (
+    DAY,
+    DAY_MS,
+    insert,
+    record,
+    rule,
+    rule_deletion,
+    search,
+    update,
+    view,
+)
 
 
 @pytest.fixture
@@ -189,6 +199,17 @@ def test_a_cart_is_abandoned_unless_it_is_ordered_within_a_day(spark):
     assert_same_rows(abandoned.select("source_type"), [("too late",), ("before",)])
 
 
+def test_rules_come_and_go_between_restarts(warehouse, inbox):
+    edits = [rule("t", "first", "id"), rule_deletion("t"), rule("t", "again", "id", sink_pk="code")]
+    for edit, sinks in zip(edits, (["first"], [], ["again"])):
+        inbox.send("topic_config", edit)
+        inbox.send("topic_db", insert("t", 0, id="by id", code="by code"))
+        catch_up(warehouse, (rules.start_current_rules, routing.start_live_routing))
+        assert [row.sink_table for row in rules.rule_table(warehouse).read().collect()] == sinks
+    routed = routing.routed_log(warehouse).read().select("sink_table", "pk")
+    assert_same_rows(routed, [("first", "by id"), ("again", "by code")])
+
+
 def test_a_rule_cannot_write_outside_of_the_dimension_store(spark, warehouse, inbox):
     sinks = ["../escape", "Dim", "dim", "_hidden", ""]
     inbox.send("topic_config", *[rule(f"source {sink}", sink, "id,ID") for sink in sinks])

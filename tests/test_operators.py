@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoptide.operators import frequent, holds, ordered, scopes, skew
 from shoptide.operators.components import connected_components
-from shoptide.operators.joins import LONG_MAX, LONG_MIN, enrich, range_join, with_code_name
+from shoptide.operators.joins import LONG_MAX, LONG_MIN, Within, enrich, with_code_name
 from shoptide.operators.latest import earliest_per_key, latest_per_key
 from shoptide.operators.segmentation import segment
 from tests.support.compare import assert_same_rows
@@ -106,19 +106,31 @@ def test_salted_join(spark, either_way, how):
     assert_same_rows(joined, nested_loops(left, right, how, lambda a, b: a[0] == b[0]))
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salted_lookup(spark, either_way):
+    rows, lookup = list(zip(skewed_keys(4, 400), range(400))), [("hot", 1), ("k1", 2), (None, 3)]
+    joined = skew.salted_lookup(
+        spark.createDataFrame(rows, "key string, a long"),
+        spark.createDataFrame(lookup, "key string, b long"),
+        ["key"],
+    )
+    assert_same_rows(joined, nested_loops(rows, lookup, "left", lambda a, b: a[0] == b[0]))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 @pytest.mark.parametrize("limit", [0, 3])
-def test_range_join(spark, how, limit):
+def test_joins_within_a_limit(spark, either_way, how, limit):
     random = Random(6)
-    times = [*range(-15, 15), None, LONG_MIN, LONG_MIN + 3, LONG_MAX, LONG_MAX - 3]
-    left, right = ([(key, random.choice(times)) for key in skewed_keys(s, 150)] for s in (7, 8))
-    joined = range_join(
+    times = [*range(-90, 90), *[None, LONG_MIN, LONG_MIN + 3, LONG_MAX, LONG_MAX - 3] * 5]
+    left, right = (
+        [(key, random.choice(times)) for key in skewed_keys(seed, 250, ["both", hot, None])]
+        for seed, hot in ((7, "k1"), (8, "k2"))
+    )
+    joined = skew.salted_join(
         spark.createDataFrame(left, "key string, a long"),
         spark.createDataFrame(right, "key string, b long"),
         ["key"],
-        ("a", "b"),
-        limit,
         how,
+        Within("a", "b", limit),
     )
 
     def is_in_reach(a, b):

@@ -14,6 +14,7 @@ from shoptide.sources.changes import read_changes
 from shoptide.sources.tables import read_table
 from shoptide.storage import materialize
 from tests.support.compare import final_plan
+from tests.support.topics import insert
 
 ROWS = 600_000
 
@@ -67,6 +68,20 @@ def test_a_salted_join_spreads_a_hot_key(spark, as_on_a_cluster, skewed, hot_sid
     assert joined.count() == ROWS
 
 
+@pytest.mark.parametrize("repeated", ["od", "oi", "act", "cou"])
+def test_the_wide_log_spreads_the_copies_of_any_message(spark, as_on_a_cluster, inbox, repeated):
+    tables = ("order_detail", "order_info", "order_detail_activity", "order_detail_coupon")
+    row = {"id": 1, "order_id": 1, "order_detail_id": 1, "source_type": 1}
+    inbox.send("topic_db", *[insert(table, 0, **row) for table in tables])
+    inbox.store("base_dic", ("1", "known"))
+    copies = F.sequence(F.lit(1), F.when(F.col(repeated).isNotNull(), 100_000).otherwise(1))
+    events = orders.order_events(read_changes(spark, inbox.path))
+    events = materialize(events.withColumn("msg_id", F.explode(copies)), "events")
+    rows = orders.wide_rows(orders.order_parts(events, read_table(spark, inbox.path, "base_dic")))
+    assert largest_task_share(rows, "id") < 0.15
+    assert rows.count() == 100_000
+
+
 def test_the_sample_of_hot_rows_does_not_grow_with_the_table(spark):
     rows = spark.range(50_000_000).withColumn("key", F.lit(0))
     bound = skew.SAMPLES_PER_SLICE * skew.slice_count(rows)
@@ -83,10 +98,11 @@ def test_a_lookup_is_broadcast_only_if_it_is_small(
     assert join in final_plan(joins.enrich(rows, skus, "sku_id", {"name": "sku_name"}))
 
 
-def test_a_lookup_of_unknown_size_is_not_broadcast(spark, as_on_a_cluster):
-    lookup = spark.range(10).withColumn("name", F.lit("n"))
-    enriched = joins.enrich(spark.range(10).toDF("key"), lookup, "key", {"name": "name"})
-    assert "Broadcast" not in final_plan(enriched)
+def test_a_lookup_with_a_part_of_unknown_size_is_not_broadcast(spark, tiny_dir):
+    stored = read_table(spark, tiny_dir, "dim_base_province")
+    unmeasured = spark.createDataFrame(spark.sparkContext.emptyRDD(), stored.schema)
+    assert joins.is_small(stored)
+    assert not joins.is_small(stored.union(unmeasured))
 
 
 def test_other_tables_messages_are_dropped_ahead_of_a_single_parse(spark, tiny_dir):
