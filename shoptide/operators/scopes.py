@@ -8,6 +8,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptide.operators.skew import salted_lookup
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -40,9 +42,15 @@ def sharing_keys(rows: DataFrame, keys: Sequence[str]) -> Transform:
     is_in_range = first_key.isNull()
     if bounds := span(rows, keys[0]):
         is_in_range |= first_key.between(*bounds)
-    wanted = rows.select(*keys).distinct().select(F.struct(*keys).alias("_wanted"))
-    is_wanted = F.struct(*keys) == F.col("_wanted")
-    return lambda stored: stored.where(is_in_range).join(wanted, is_wanted, "left_semi")
+    # Structs are equal even where their fields are null.
+    key = F.struct(*keys).alias("_key")
+    wanted = rows.select(*keys).distinct().select(key)
+
+    def scope(stored: DataFrame) -> DataFrame:
+        candidates = stored.where(is_in_range).select("*", key)
+        return salted_lookup(candidates, wanted, ["_key"], "left_semi").drop("_key")
+
+    return scope
 
 
 def near(bounds: tuple | None, column: str, margin: int = 0) -> Transform:

@@ -109,7 +109,10 @@ def salted_join(
 def salted_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """:func:`salted_join` to a table with one row per key, which is broadcast if it is small."""
+    """:func:`salted_join` to a table with one row per key, which is broadcast if it is small.
+
+    Here ``how`` may also be ``left_semi``.
+    """
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how, hot=(*find_hot_keys(rows.select(*keys)), set()))

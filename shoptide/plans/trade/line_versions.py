@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptide.functions.clock import millis_of_utc_text, utc_text
 from shoptide.operators.holds import with_holds
+from shoptide.operators.joins import stack
 from shoptide.operators.skew import find_hot_keys, salted_join
 from shoptide.sources.changes import field, inserts
 from shoptide.streaming.history import Step, start_with_history
@@ -36,35 +37,39 @@ def lines_and_activities(changes: DataFrame) -> DataFrame:
         .select(
             F.when(is_line, field("id")).otherwise(field("order_detail_id")).alias("id"),
             is_line.alias("is_line"),
-            F.struct("msg_id", utc_text("arrived_at").alias("stamp")).alias("message"),
+            "msg_id",
+            utc_text("arrived_at").alias("stamp"),
             "data.activity_id",
         )
         .where("id IS NOT NULL")
     )
 
 
-def join_changelog(events: DataFrame) -> DataFrame:
-    """What a left join of lines and activities emits as their messages arrive one by one.
+def join_changelog(events: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """What a left join of lines and activities emits as ``events`` arrive after ``earlier`` ones.
 
     A line that arrives ahead of all its activities goes out alone (``+``) and is taken back
     (``-``) when the first of them comes. Each pair goes out with the later of its two messages.
     """
-    lines = events.where("is_line").selectExpr("id", "message AS line")
-    activities = events.where("NOT is_line").selectExpr("id", "message AS activity", "activity_id")
+    events = events.withColumn("is_fresh", F.lit(True))
+    if earlier is not None:
+        events = events.unionByName(earlier.withColumn("is_fresh", F.lit(False)))
+    arrival = "struct(is_fresh, msg_id, stamp)"
+    lines = events.where("is_line").selectExpr("id", f"{arrival} AS line")
+    activities = events.where("NOT is_line").selectExpr("id", f"{arrival} AS act", "activity_id")
+    firsts = activities.groupBy("id").agg(F.min("act").alias("first"))
+
     hot_lines, hot_activities = find_hot_keys(lines.select("id"), activities.select("id"))
-    pairs = salted_join(lines, activities, ["id"], hot=(hot_lines, hot_activities)).selectExpr(
-        "*", "'+' AS op", "greatest(line, activity) AS cause"
-    )
-    firsts = activities.groupBy("id").agg(F.min("activity").alias("first"))
+    pairs = salted_join(lines, activities, ["id"], hot=(hot_lines, hot_activities))
     provisional = (
         salted_join(lines, firsts, ["id"], "left", hot=(hot_lines, set()))
         .where("first IS NULL OR first > line")
         .selectExpr("id", "line", "stack(2, '+', line, '-', first) AS (op, cause)")
-        .where("cause IS NOT NULL")
     )
-    return pairs.unionByName(provisional, allowMissingColumns=True).selectExpr(
+    entries = stack(pairs.selectExpr("*", "'+' AS op", "greatest(line, act) AS cause"), provisional)
+    return entries.where("cause.is_fresh").selectExpr(
         "line.msg_id AS od_msg_id",
-        "activity.msg_id AS act_msg_id",
+        "act.msg_id AS act_msg_id",
         "op",
         "cause.msg_id AS at_msg_id",
         "id",
@@ -83,11 +88,8 @@ def start_join_changelog(warehouse: Warehouse) -> StreamingQuery:
     table = changelog_table(warehouse)
 
     def append(step: Step) -> None:
-        entries = join_changelog(step.recall(step.touching("id")))
-        if not step.is_first:
-            causes = step.fresh.selectExpr("message.msg_id AS at_msg_id")
-            entries = entries.join(causes, "at_msg_id", "left_semi")
-        table.append(entries, step.batch_id)
+        earlier = None if step.is_first else step.known(step.touching("id"))
+        table.append(join_changelog(step.fresh, earlier), step.batch_id)
 
     events = lines_and_activities(warehouse.changes())
     return start_with_history(warehouse, "join_changelog", events, append)

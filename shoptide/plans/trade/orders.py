@@ -16,7 +16,7 @@ from shoptide.functions.values import TOTAL
 from shoptide.operators.joins import Within, with_code_name
 from shoptide.operators.latest import latest_per_key
 from shoptide.operators.scopes import everything, sharing_keys
-from shoptide.operators.skew import find_hot_keys, salted_join
+from shoptide.operators.skew import find_hot_keys, salted_join, salted_lookup
 from shoptide.sources.changes import (
     amount_field,
     field,
@@ -221,12 +221,9 @@ def _touched_lines(lines: DataFrame, fresh: DataFrame) -> DataFrame:
     """The lines that are fresh themselves or may have a fresh partner."""
     orders = fresh.selectExpr("coalesce(od.order_id, oi.order_id) AS order_id", "true AS by_order")
     line_ids = fresh.selectExpr("coalesce(act.id, cou.id) AS id", "true AS by_id")
-    return (
-        lines.join(orders.distinct(), "order_id", "left")
-        .join(line_ids.distinct(), "id", "left")
-        .where("by_order OR by_id")
-        .select(lines.columns)
-    )
+    marked = salted_lookup(lines, orders.distinct(), ["order_id"])
+    marked = salted_lookup(marked, line_ids.distinct(), ["id"])
+    return marked.where("by_order OR by_id").select(lines.columns)
 
 
 def start_wide_orders(

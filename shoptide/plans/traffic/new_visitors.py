@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.clock import day_of_millis
-from shoptide.operators.joins import stack
+from shoptide.operators.joins import broadcast_if_small, stack
 from shoptide.operators.skew import salted_lookup
 from shoptide.sources.app_log import page_views, read_records, valid_records
 from shoptide.storage import materialize
@@ -48,7 +48,7 @@ def settle_first_visits(
     if seed is not None:
         known.append(seed)
     if known:
-        settled = stack(*known).join(visits, "mid", "left_semi")
+        settled = stack(*known).join(broadcast_if_small(visits), "mid", "left_semi")
         candidates = stack(visits, settled.selectExpr("mid", "first_visit_dt AS settled_dt"))
         first_day = F.coalesce(F.min("settled_dt"), F.min("first_visit_dt"))
         visits = candidates.groupBy("mid").agg(first_day.alias("first_visit_dt"))

@@ -49,7 +49,7 @@ SCHEMAS = {
 }
 
 # Compressed messages worth starting a task for, and half of the least that Spark gives one.
-_MIN_TASK_BYTES = 512 * 1024
+_MIN_TASK_BYTES = 1024 * 1024
 _HALF_SPLIT_BYTES = 2 * 1024 * 1024
 
 

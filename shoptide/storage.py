@@ -18,6 +18,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` lies on a disk or network share of the operating system."""
+    files, _ = _locate(spark, path)
+    return files.getUri().getScheme() == "file"
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     files, folder = _locate(spark, path)
     files.mkdirs(folder)

@@ -8,6 +8,7 @@ finds its folder in place, so nothing is written twice.
 
 import re
 import time
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
@@ -47,7 +48,7 @@ def _with_longs(schema: StructType, names: Sequence[str]) -> StructType:
 
 
 @dataclass
-class Table:
+class Table(ABC):
     """Where a layer lies and what its rows look like."""
 
     spark: SparkSession
@@ -61,13 +62,13 @@ class Table:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The current rows."""
-        raise NotImplementedError
 
+    @abstractmethod
     def stream(self) -> DataFrame:
         """Every entry, as it is written."""
-        raise NotImplementedError
 
     def net_changes(self, entries: DataFrame) -> DataFrame:
         """What a micro-batch of :meth:`stream` comes to: rows to store, unless ``_is_gone``."""

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from shoptide.session import SKEW_SETTINGS, default_settings
 from shoptide.sources import jdbc, kafka, tables
 from shoptide.sources.changes import valid_changes
-from shoptide.storage import scratch_folder
+from shoptide.storage import is_mounted, scratch_folder
 from shoptide.streaming.tables import FileLog, SummaryTable, Table
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -23,6 +23,13 @@ STATE_SETTINGS = {
     # One store per partition of a join instead of four.
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
+# On a mounted file system, Spark's default way to rename starts several processes per file.
+MOUNTED_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
+}
 # A query copies the session's settings as it starts, so they must hold still until it has.
 _STARTING = Lock()
 
@@ -129,8 +136,10 @@ class Warehouse:
             writer = writer.trigger(processingTime=self.trigger_interval)
         else:
             writer = writer.trigger(availableNow=True)
+        settings = MOUNTED_CHECKPOINT_SETTINGS if is_mounted(self.spark, self.checkpoint) else {}
         with _STARTING:
-            settings = {} if self.spark.conf.get(_STATE_PROVIDER, None) else STATE_SETTINGS
+            if not self.spark.conf.get(_STATE_PROVIDER, None):
+                settings = settings | STATE_SETTINGS
             with default_settings(self.spark, settings):
                 return writer.start()
 

@@ -32,6 +32,17 @@ def stated_rows(name: str, data_dir: str) -> list[dict]:
         return [dict(zip(columns, row)) for row in result.fetchall()]
 
 
+def _columns(result) -> list[tuple[str, str]]:
+    types = [str(sql_type).lower().replace(" ", "") for sql_type in result.types]
+    return [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(result.columns, types)]
+
+
+def stated_columns(name: str, data_dir: str) -> list[tuple[str, str]]:
+    """The names and Spark types of the columns that the statement returns."""
+    with connect(data_dir) as connection:
+        return _columns(connection.sql(sql_for(name)))
+
+
 def _bag(rows: DataFrame | Iterable[Iterable]) -> Counter:
     """Rows as a multiset, with floats compared to twelve digits."""
     return Counter(
@@ -55,8 +66,7 @@ def assert_as_stated(actual: DataFrame, name: str, data_dir: str) -> None:
     """Check the column names, their order and types, and the rows."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql_for(name))
-        types = [str(sql_type).lower().replace(" ", "") for sql_type in expected.types]
-        columns = [(n, _SPARK_TYPES.get(t, t)) for n, t in zip(expected.columns, types)]
+        columns = _columns(expected)
         assert actual.dtypes == columns, f"{actual.dtypes} should be {columns}"
         assert_same_rows(actual, expected.fetchall())
 
