@@ -26,15 +26,23 @@ def _parameter(text: str) -> tuple[str, object]:
         return name, value
 
 
-def _configured(function: Callable, options: argparse.Namespace) -> Callable:
-    """``function`` with the parameters that ``--set`` gives."""
-    signature = inspect.signature(function).parameters.values()
-    settable = [each.name for each in signature if each.default is not each.empty]
-    for name, _ in options.set:
-        if name not in settable:
-            offer = ", ".join(settable) or "none"
-            raise SystemExit(f"{function.__name__} has no parameter {name}; it takes: {offer}")
-    return partial(function, **dict(options.set))
+def _settable(function: Callable) -> list[str]:
+    parameters = inspect.signature(function).parameters.values()
+    return [each.name for each in parameters if each.default is not each.empty]
+
+
+def _configured(
+    functions: Sequence[Callable], options: argparse.Namespace
+) -> dict[Callable, Callable]:
+    """Each function with those of the ``--set`` parameters that it takes."""
+    given = dict(options.set)
+    known = sorted({name for function in functions for name in _settable(function)})
+    for name in given.keys() - known:
+        raise SystemExit(f"there is no parameter {name}; there are: {', '.join(known) or 'none'}")
+    return {
+        function: partial(function, **{n: given[n] for n in _settable(function) if n in given})
+        for function in functions
+    }
 
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:
@@ -75,11 +83,11 @@ def _list(_options: argparse.Namespace) -> None:
 def _run(options: argparse.Namespace) -> None:
     """Run streaming jobs, resuming from their checkpoints."""
     stages = catalog.stages_for(options.names)
-    stages = [[_configured(job, options) for job in stage] for stage in stages]
+    jobs = _configured([job for stage in stages for job in stage], options)
     if options.every:
-        run_together(_warehouse(options), [job for stage in stages for job in stage])
+        run_together(_warehouse(options), list(jobs.values()))
     else:
-        catch_up(_warehouse(options), *stages)
+        catch_up(_warehouse(options), *[[jobs[job] for job in stage] for stage in stages])
 
 
 def _rebuild(options: argparse.Namespace) -> None:
@@ -89,7 +97,7 @@ def _rebuild(options: argparse.Namespace) -> None:
 
 def _report(options: argparse.Namespace) -> None:
     """Compute a report over the whole input."""
-    report = _configured(catalog.REPORTS[options.name], options)
+    (report,) = _configured([catalog.REPORTS[options.name]], options).values()
     rows = report(build_session(master=options.master), options.input)
     if options.save:
         rows.write.parquet(options.save)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoptide.functions.clock import day_of_millis, day_of_seconds, hour_of_millis
 from shoptide.functions.values import total
 from shoptide.plans.models.holdout import score, split_latest_days, train
-from shoptide.plans.trade.orders import cancelled_lines, placed_lines, read_order_parts
+from shoptide.plans.trade.order_join import cancelled_lines, placed_lines, read_order_parts
 from shoptide.plans.traffic.bounces import session_starts
 from shoptide.plans.traffic.new_visitors import read_repaired_views
 from shoptide.storage import materialize, scratch_folder

@@ -11,7 +11,7 @@ from shoptide.functions.clock import day_of_seconds
 from shoptide.functions.values import amount, sum_or_zero, total
 from shoptide.operators.latest import latest_per_key
 from shoptide.operators.ordered import max_before, min_after, scan
-from shoptide.plans.trade.orders import ORDER_LIMIT_SECONDS
+from shoptide.plans.trade.order_join import ORDER_LIMIT_SECONDS
 from shoptide.plans.trade.refunds import PAYOUT_LIMIT_SECONDS, REFUND_LIMIT_SECONDS
 from shoptide.sources.changes import (
     field,

@@ -8,7 +8,7 @@ from shoptide.functions.values import ratio, sum_or_zero, total
 from shoptide.operators.joins import stack
 from shoptide.operators.ordered import min_after, scan
 from shoptide.plans.trade.carts import cart_additions
-from shoptide.plans.trade.orders import cancelled_lines, placed_lines, read_order_parts
+from shoptide.plans.trade.order_join import cancelled_lines, placed_lines, read_order_parts
 from shoptide.plans.trade.payments import paid_lines, successful_payments
 from shoptide.sources.app_log import is_product_view, is_session_start, read_views
 from shoptide.sources.changes import read_changes

@@ -12,7 +12,7 @@ from shoptide.plans.members.interactions import favourites, reviews
 from shoptide.plans.search.keywords import read_searches
 from shoptide.plans.trade.buyers import ordering_users, paying_users
 from shoptide.plans.trade.carts import cart_additions, cart_users
-from shoptide.plans.trade.orders import placed_lines, read_order_parts
+from shoptide.plans.trade.order_join import placed_lines, read_order_parts
 from shoptide.plans.trade.payments import paid_lines, successful_payments
 from shoptide.sources.app_log import is_product_view, page_views, read_views, valid_records
 from shoptide.sources.changes import read_changes

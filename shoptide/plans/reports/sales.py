@@ -11,7 +11,7 @@ from shoptide.functions.clock import day_of_millis, day_of_seconds
 from shoptide.functions.values import TOTAL, ratio, total
 from shoptide.operators.joins import enrich, stack
 from shoptide.plans.trade import coupons
-from shoptide.plans.trade.orders import placed_lines, read_order_parts
+from shoptide.plans.trade.order_join import placed_lines, read_order_parts
 from shoptide.plans.trade.refunds import refund_requests
 from shoptide.plans.trade.sales import LINE_AMOUNTS, line_sales, new_orders, with_province_name
 from shoptide.sources.changes import read_changes

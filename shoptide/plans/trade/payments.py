@@ -8,15 +8,8 @@ from shoptide import codes
 from shoptide.operators.joins import with_code_name
 from shoptide.operators.latest import latest_per_key
 from shoptide.operators.skew import salted_lookup
-from shoptide.plans.trade.orders import (
-    JOIN_COLUMNS,
-    VERSION_ORDER,
-    WIDE_ROW,
-    OrderParts,
-    latest_wide_rows,
-    start_wide_orders,
-    wide_log,
-)
+from shoptide.plans.trade.order_join import VERSION_ORDER, OrderParts, latest_wide_rows
+from shoptide.plans.trade.orders import JOIN_COLUMNS, WIDE_ROW, start_wide_orders, wide_log
 from shoptide.sources.changes import field, updates
 from shoptide.storage import materialize
 from shoptide.streaming.history import Step, start_with_history

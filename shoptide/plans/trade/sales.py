@@ -13,12 +13,8 @@ from shoptide.functions.values import total
 from shoptide.operators.joins import enrich
 from shoptide.plans.dimensions.products import with_hierarchy
 from shoptide.plans.dimensions.store import current_dimensions
-from shoptide.plans.trade.orders import (
-    VERSION_ORDER,
-    placed_table,
-    start_placed_lines,
-    start_wide_orders,
-)
+from shoptide.plans.trade.order_join import VERSION_ORDER
+from shoptide.plans.trade.orders import placed_table, start_placed_lines, start_wide_orders
 from shoptide.plans.trade.refunds import refund_log, start_refund_requests
 from shoptide.sources.changes import amount_field, inserts
 from shoptide.sources.tables import Lookups

@@ -59,7 +59,8 @@ class OddShop:
         """Land one more file of about ``size`` rows in the log and the feeds, and more changes."""
         self.inbox.send("topic_log", *self._with_faults([self._record() for _ in range(size)]))
         changes = [self._change() for _ in range(2 * size)]
-        changes += [self._refund_step() for _ in range(size // 10)]
+        changes += [self._order_step() for _ in range(size // 2)]
+        changes += [self._refund_step() for _ in range(size // 5)]
         self.inbox.send("topic_db", *self._with_faults(changes), gap_ms=250)
         self.inbox.send_lines(*[self._line() for _ in range(size // 5)])
 
@@ -152,13 +153,29 @@ class OddShop:
             "old": self._any(before, before, {"operate_time": None}, None),
         }
 
+    def _order_step(self) -> dict:
+        """A change of one of some orders whose messages are close enough in time to be joined."""
+        order = self._random.randrange(100, 130)
+        line = self._any(order, order, order + 100, order + 1)
+        seconds = DAYS[order % len(DAYS)] * DAY + self._any(*SECONDS)
+        table, change_type, row_id = self._any(
+            ("order_info", "insert", order),
+            ("order_info", "update", order),
+            ("payment_info", "update", None),
+            *[("order_detail", "insert", line)] * 2,
+            (self._any("order_detail_activity", "order_detail_coupon"), "insert", None),
+        )
+        row = self._row(seconds) | {"id": row_id, "order_id": order, "order_detail_id": line}
+        step = {"table": table, "type": change_type, "ts": T0 + seconds, "data": row}
+        return self._change() | step
+
     def _refund_step(self) -> dict:
         """A payout needs three changes to agree, which chance alone would hardly bring about."""
         change = self._change()
         return change | {
             "table": self._any("order_info", "order_refund_info", "refund_payment"),
-            "type": "update",
-            "ts": T0 + self._any(0, 2, 3),
+            "type": self._any("update", "update", "insert"),
+            "ts": T0 + self._any(0, 2, 3, 8),
             "data": self._row(0) | {"id": 99, "order_id": 99, "sku_id": self._any(1, 2, None)},
         }
 

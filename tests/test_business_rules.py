@@ -11,6 +11,7 @@ from shoptide.plans.dimensions import routing, rules, sku_changes, store
 from shoptide.plans.reports import conversion
 from shoptide.plans.search import keywords
 from shoptide.plans.trade import carts, orders, refunds, sales
+from shoptide.plans.trade.order_join import order_events, order_parts, wide_rows
 from shoptide.plans.traffic import bounces, log_split, new_visitors, unique_visitors, windows
 from shoptide.sources.app_log import read_views
 from shoptide.sources.changes import read_changes
@@ -145,7 +146,7 @@ def test_a_line_meets_each_change_of_its_order_within_905_seconds(changes, dicti
         insert("order_detail_activity", 905, order_detail_id=1, activity_id="in reach"),
         insert("order_detail_coupon", -906, order_detail_id=1, coupon_id="beyond"),
     )
-    rows = orders.wide_rows(orders.order_parts(orders.order_events(feed), dictionary))
+    rows = wide_rows(order_parts(order_events(feed), dictionary))
     assert_same_rows(
         rows.select("order_status", "activity_id", "coupon_id", "split_original_amount"),
         [(status, "in reach", None, Decimal("1.05")) for status in ("placed", "in reach")],

@@ -49,15 +49,15 @@ def test_run_orders_its_jobs_and_resumes_them(warehouse, inbox, places, capsys):
     assert f"|{shop_time(0)}|{shop_time(10)}|          2|" in capsys.readouterr().out
 
 
-def test_a_parameter_reaches_its_job(warehouse, inbox, places):
+def test_a_parameter_reaches_the_jobs_that_take_it(warehouse, inbox, places):
     for seconds in (60, 0):
         inbox.send("topic_db", insert("order_info", seconds))
-        main(["run", "province_window", *places, "--live", "--set", "lateness=51"])
+        main(["run", "province_window", "favourites", *places, "--live", "--set", "lateness=51"])
     assert catalog.layers(warehouse)["dws_trade_province_order_window"].read().count() == 2
 
 
 def test_mistakes_are_explained(warehouse, places):
-    with pytest.raises(SystemExit, match="no parameter speed; it takes: lateness, patience_ms"):
+    with pytest.raises(SystemExit, match="no parameter speed; there are: lateness, patience_ms"):
         main(["run", "bounces", *places, "--set", "speed=1"])
     with pytest.raises(SystemExit, match="no layer is called orders; there are: .*quarantine"):
         main(["show", "orders", "--output", warehouse.output])

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shoptide.operators import joins, ordered, skew
 from shoptide.operators.scopes import sharing_keys
 from shoptide.plans.dimensions import store
-from shoptide.plans.trade import carts, orders
+from shoptide.plans.trade import carts
+from shoptide.plans.trade.order_join import order_events, order_parts, read_order_parts, wide_rows
 from shoptide.plans.traffic import sessions
 from shoptide.sources.changes import read_changes
 from shoptide.sources.tables import read_table
@@ -75,9 +76,9 @@ def test_the_wide_log_spreads_the_copies_of_any_message(spark, as_on_a_cluster,
     inbox.send("topic_db", *[insert(table, 0, **row) for table in tables])
     inbox.store("base_dic", ("1", "known"))
     copies = F.sequence(F.lit(1), F.when(F.col(repeated).isNotNull(), 100_000).otherwise(1))
-    events = orders.order_events(read_changes(spark, inbox.path))
+    events = order_events(read_changes(spark, inbox.path))
     events = materialize(events.withColumn("msg_id", F.explode(copies)), "events")
-    rows = orders.wide_rows(orders.order_parts(events, read_table(spark, inbox.path, "base_dic")))
+    rows = wide_rows(order_parts(events, read_table(spark, inbox.path, "base_dic")))
     assert largest_task_share(rows, "id") < 0.15
     assert rows.count() == 100_000
 
@@ -121,8 +122,8 @@ def test_a_report_aggregates_before_it_shuffles(spark, tiny_dir):
 
 
 def test_the_wide_order_log_is_made_of_equi_joins(spark, as_on_a_cluster, tiny_dir):
-    parts = orders.read_order_parts(spark, tiny_dir, with_discounts=True)
-    plan = final_plan(orders.wide_rows(parts))
+    parts = read_order_parts(spark, tiny_dir, with_discounts=True)
+    plan = final_plan(wide_rows(parts))
     assert plan.count("SortMergeJoin") == 3
     assert not re.search("CartesianProduct|NestedLoop", plan)
 
