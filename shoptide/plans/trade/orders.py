@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptide.operators.scopes import everything, sharing_keys
+from shoptide.operators.scopes import Transform, everything, sharing_keys
 from shoptide.operators.skew import salted_lookup
 from shoptide.plans.trade.order_join import (
     MESSAGE_IDS,
@@ -16,7 +16,6 @@ from shoptide.plans.trade.order_join import (
     order_parts,
     wide_rows,
 )
-from shoptide.storage import cached
 from shoptide.streaming.event_time import PARTNER_WAIT_SECONDS, drop_late, still_needed
 from shoptide.streaming.history import Step, start_with_history
 from shoptide.streaming.tables import RevisedTable
@@ -50,13 +49,35 @@ def cancelled_table(warehouse: Warehouse) -> RevisedTable:
     return warehouse.layer(RevisedTable, "dwd_trade_cancel_detail", WIDE_ROW, keys=["id"])
 
 
-def _touched_lines(lines: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The lines that are fresh themselves or may have a fresh partner."""
-    orders = fresh.selectExpr("coalesce(od.order_id, oi.order_id) AS order_id", "true AS by_order")
-    line_ids = fresh.selectExpr("coalesce(act.id, cou.id) AS id", "true AS by_id")
-    marked = salted_lookup(lines, orders.distinct(), ["order_id"])
-    marked = salted_lookup(marked, line_ids.distinct(), ["id"])
-    return marked.where("by_order OR by_id").select(lines.columns)
+def _related_to(seeds: DataFrame) -> Transform:
+    """A scope: the order events that name the same order or the same line as one of ``seeds``."""
+    ids = {
+        "order_id": F.coalesce("od.order_id", "oi.order_id"),
+        "line_id": F.coalesce("od.id", "act.id", "cou.id"),
+    }
+
+    def scope(events: DataFrame) -> DataFrame:
+        marked = events.withColumns(ids)
+        for name, value in ids.items():
+            named = seeds.select(value.alias(name), F.lit(True).alias(f"shares_{name}")).distinct()
+            marked = salted_lookup(marked, named, [name])
+        return marked.where("shares_order_id OR shares_line_id").select(events.columns)
+
+    return scope
+
+
+def _affected_events(step: Step, limit: int) -> DataFrame:
+    """The lines that are fresh or may have a fresh partner, and all partners of those lines."""
+
+    def lines_in(events: DataFrame) -> DataFrame:
+        return events.where("od IS NOT NULL")
+
+    def partners_in(events: DataFrame) -> DataFrame:
+        return events.where("od IS NULL")
+
+    events = step.recall(step.around("ts", limit), lines_in, _related_to(partners_in(step.fresh)))
+    partners = step.known(step.around("ts", 2 * limit), partners_in, _related_to(lines_in(events)))
+    return events.unionByName(partners)
 
 
 def start_wide_orders(
@@ -73,16 +94,10 @@ def start_wide_orders(
     table = wide_log(warehouse)
 
     def update(step: Step) -> None:
-        # A fresh change reaches the lines within the limit, and those reach as far again.
-        events = step.recall(step.around("ts", 2 * limit))
+        events = step.fresh if step.is_first else _affected_events(step, limit)
         parts = order_parts(events, warehouse.lookup("base_dic"))
-        if step.is_first:
-            table.replace(everything, wide_rows(parts, limit), step.batch_id)
-            return
-        nearby = step.around("ts", limit, "od_ts")(parts.lines)
-        with cached(_touched_lines(nearby, step.fresh)) as lines:
-            rows = wide_rows(parts._replace(lines=lines), limit)
-            table.replace(sharing_keys(lines, ["od_msg_id"]), rows, step.batch_id)
+        rejoined = everything if step.is_first else sharing_keys(parts.lines, ["od_msg_id"])
+        table.replace(rejoined, wide_rows(parts, limit), step.batch_id)
 
     events = drop_late(order_events(warehouse.changes()), F.col("ts") * 1000, lateness, ["msg_id"])
     retain = still_needed("ts", lateness, 2 * limit, tick_ms=1000)
