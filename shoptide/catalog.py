@@ -23,7 +23,7 @@ from shoptide.plans.trade import (
     refunds,
     sales,
 )
-from shoptide.plans.trade.chain import TRADE_CHAIN
+from shoptide.plans.trade.chain import TRADE_CHAIN, trade_layer_totals
 from shoptide.plans.traffic import (
     bounces,
     identity,
@@ -35,7 +35,7 @@ from shoptide.plans.traffic import (
     unique_visitors,
     windows,
 )
-from shoptide.plans.traffic.chain import TRAFFIC_CHAIN
+from shoptide.plans.traffic.chain import TRAFFIC_CHAIN, traffic_layer_totals
 from shoptide.streaming.tables import Table
 from shoptide.streaming.warehouse import Job, Warehouse, jobs_of
 
@@ -94,6 +94,7 @@ STAGES: tuple[tuple[Job, ...], ...] = (
 
 JOBS = {job.__name__.removeprefix("start_"): job for stage in STAGES for job in stage}
 CHAINS = {"traffic": TRAFFIC_CHAIN, "trade": TRADE_CHAIN, "all": STAGES}
+CONTROL_TOTALS = {"traffic": traffic_layer_totals, "trade": trade_layer_totals}
 
 # Batch jobs that bring a table of the warehouse up to date.
 REBUILDS: dict[str, Callable[[Warehouse], DataFrame]] = {

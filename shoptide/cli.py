@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -11,8 +12,9 @@ from pyspark.sql import DataFrame
 from shoptide import catalog
 from shoptide.session import build_session
 from shoptide.streaming.export import start_export
+from shoptide.streaming.progress import logged_progress
 from shoptide.streaming.tables import Table
-from shoptide.streaming.warehouse import Warehouse, catch_up, run_together
+from shoptide.streaming.warehouse import Warehouse, catch_up
 
 
 def _parameter(text: str) -> tuple[str, object]:
@@ -37,8 +39,8 @@ def _configured(
     """Each function with those of the ``--set`` parameters that it takes."""
     given = dict(options.set)
     known = sorted({name for function in functions for name in _settable(function)})
-    for name in given.keys() - known:
-        raise SystemExit(f"there is no parameter {name}; there are: {', '.join(known) or 'none'}")
+    if unknown := ", ".join(given.keys() - known):
+        raise SystemExit(f"no parameter is called {unknown}; there are: {', '.join(known)}")
     return {
         function: partial(function, **{n: given[n] for n in _settable(function) if n in given})
         for function in functions
@@ -85,9 +87,11 @@ def _run(options: argparse.Namespace) -> None:
     stages = catalog.stages_for(options.names)
     jobs = _configured([job for stage in stages for job in stage], options)
     if options.every:
-        run_together(_warehouse(options), list(jobs.values()))
-    else:
-        catch_up(_warehouse(options), *[[jobs[job] for job in stage] for stage in stages])
+        # Jobs that never end cannot wait for each other.
+        stages = [list(jobs)]
+    warehouse = _warehouse(options)
+    with logged_progress(warehouse.spark):
+        catch_up(warehouse, *[[jobs[job] for job in stage] for stage in stages])
 
 
 def _rebuild(options: argparse.Namespace) -> None:
@@ -110,11 +114,18 @@ def _show(options: argparse.Namespace) -> None:
     _print_rows(_layer(_warehouse(options), options.layer).read().where(options.where), options)
 
 
+def _totals(options: argparse.Namespace) -> None:
+    """Print the daily control totals of a chain's layers, latest day first."""
+    totals = catalog.CONTROL_TOTALS[options.chain](_warehouse(options))
+    _print_rows(totals.orderBy(totals.dt.desc(), "layer"), options)
+
+
 def _export(options: argparse.Namespace) -> None:
     """Send what is new in a layer to Kafka or to a database."""
     warehouse = _warehouse(options)
     table = _layer(warehouse, options.layer)
-    run_together(warehouse, [partial(start_export, table=table, target=options.to)])
+    with logged_progress(warehouse.spark):
+        catch_up(warehouse, partial(start_export, table=table, target=options.to))
 
 
 _OPTIONS = {
@@ -166,6 +177,8 @@ def build_parser() -> argparse.ArgumentParser:
     report.add_argument("name", choices=catalog.REPORTS, metavar="REPORT")
     show = command("show", _show, "--output --hub-format --where --rows")
     show.add_argument("layer")
+    totals = command("totals", _totals, "--output --hub-format --rows")
+    totals.add_argument("chain", choices=catalog.CONTROL_TOTALS)
     export = command("export", _export, "--to --output --checkpoint --every --hub-format")
     export.add_argument("layer")
     return parser
@@ -173,4 +186,6 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("shoptide").setLevel(logging.INFO)
     options.action(options)

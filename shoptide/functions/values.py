@@ -32,6 +32,16 @@ def epoch(text: Column | str, max_digits: int) -> Column:
     return F.when(first & last & (F.octet_length(text) <= max_digits), text.try_cast("long"))
 
 
+def folder_name(text: Column | str) -> Column:
+    """A name from a message as a partition value: as it is if plain, otherwise by its digest.
+
+    A name that the file system refuses, say for its length, would stop the job for good.
+    """
+    text = as_column(text)
+    is_plain = text.rlike(r"^[A-Za-z]\w{0,99}\z")
+    return F.when(is_plain, text).otherwise(F.concat(F.lit("md5-"), F.md5(text)))
+
+
 def total(amounts: Column | str) -> Column:
     """Aggregate: the exact sum of money, zero if there is none."""
     return F.coalesce(F.sum(amounts), F.lit(0)).cast(TOTAL)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptide.functions.clock import day_of_seconds
+from shoptide.functions.values import folder_name
 from shoptide.sources.app_log import refused_records
 from shoptide.sources.changes import is_marker, refused_changes, valid_changes
 from shoptide.storage import cached
@@ -13,8 +14,8 @@ from shoptide.streaming.warehouse import Warehouse, replay
 
 REFUSED_MESSAGE = "msg_id bigint, payload string, topic string, reason string"
 LANDED_CHANGE = (
-    "msg_id bigint, source_table string, change_type string, row_id string, ts bigint, dt date, "
-    "payload string"
+    "msg_id bigint, source_table string, change_type string, row_id string, ts bigint, "
+    "payload string, source string, dt date"
 )
 
 
@@ -55,13 +56,13 @@ def distinct_changes(messages: DataFrame) -> DataFrame:
             "ts",
             day_of_seconds("ts").alias("dt"),
             "payload",
+            folder_name("table").alias("source"),
         )
     )
 
 
 def landing_table(warehouse: Warehouse) -> AppendTable:
-    folders = ["source_table", "dt"]
-    return warehouse.layer(AppendTable, "ods_change", LANDED_CHANGE, partition_by=folders)
+    return warehouse.layer(AppendTable, "ods_change", LANDED_CHANGE, partition_by=["source", "dt"])
 
 
 def start_change_landing(warehouse: Warehouse) -> StreamingQuery:
@@ -85,11 +86,7 @@ def start_change_landing(warehouse: Warehouse) -> StreamingQuery:
     return warehouse.each_batch("change_landing", warehouse.topic("topic_db"), land)
 
 
-def landed_changes(warehouse: Warehouse) -> DataFrame:
-    """The landed changes. An empty table name is read back from its folder as null."""
-    return landing_table(warehouse).read().fillna({"source_table": ""})
-
-
 def change_feed_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed without redelivered messages."""
-    return landed_changes(replay(spark, data_dir, start_change_landing)).drop("payload")
+    landed = landing_table(replay(spark, data_dir, start_change_landing)).read()
+    return landed.drop("payload", "source")

@@ -11,7 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptide.functions.values import whole_number
 from shoptide.operators.joins import stack
 from shoptide.operators.scopes import Transform
-from shoptide.plans.traffic.new_visitors import repair_is_new, settle_first_visits
+from shoptide.plans.traffic.new_visitors import (
+    device_visit_table,
+    repair_is_new,
+    settle_first_visits,
+)
 from shoptide.sources.app_log import PARTS, list_elements, page_views, parse_log, part_schema
 from shoptide.sources.envelope import may_hold
 from shoptide.sources.tables import text_columns
@@ -102,11 +106,12 @@ def start_log_split(
     warehouse: Warehouse,
     outputs: Sequence[str] = tuple(OUTPUTS),
     keep_dirty: bool = True,
-    seed: DataFrame | None = None,
+    seeded: bool = False,
 ) -> StreamingQuery:
     """Split ``topic_log`` into the named outputs, and set invalid messages aside.
 
-    ``seed`` holds ``(mid, first_visit_dt)`` of devices seen before the topic's oldest message.
+    If ``seeded``, devices keep the first-visit days of the warehouse's device table. Rebuild that
+    from an archive of the log when the topic no longer reaches back to their first messages.
     """
     parts = sorted({part for name in outputs for part in OUTPUTS[name].parts})
     state_path = warehouse.state("log_split", "first_visits")
@@ -116,6 +121,7 @@ def start_log_split(
         with cached(batch):
             records = repaired = batch.where("fault IS NULL").drop("fault", "payload")
             if "common" in parts:
+                seed = device_visit_table(warehouse).read() if seeded else None
                 visits = settle_first_visits(first_visits, records, batch_id, seed)
                 repaired = repair_is_new(records, visits)
             for name in outputs:

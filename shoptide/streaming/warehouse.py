@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from threading import Lock
 from typing import TypeVar
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -131,6 +132,8 @@ class Warehouse:
         return self._start(job, rows.writeStream.outputMode(mode).foreachBatch(handle))
 
     def _start(self, job: str, writer: DataStreamWriter) -> StreamingQuery:
+        # Names must be unique in a session, which may run the same job for several warehouses.
+        writer = writer.queryName(f"{job}@{crc32(self.checkpoint.encode()):08x}")
         writer = writer.option("checkpointLocation", self.state(job, "stream"))
         if self.trigger_interval:
             writer = writer.trigger(processingTime=self.trigger_interval)

@@ -119,7 +119,8 @@ class OddShop:
         pools = {"user_id": 3, "sku_id": 4, "province_id": 3, "tm_id": 5, "coupon_id": 2}
         pools |= {"activity_id": 2, "activity_rule_id": 2, "coupon_use_id": 2, "is_sale": 1}
         pools |= dict.fromkeys(("id", "order_id", "order_detail_id"), self._any(1, 40))
-        times = (shop_time(seconds), shop_time(seconds - 9), "2025-02-30 00:00:00", "soon", None)
+        odd_time = self._any("2025-02-30 00:00:00", "9999-01-01 00:00:00", "1900-01-01 00:00:05")
+        times = (shop_time(seconds), shop_time(seconds - 9), odd_time, "soon", None)
         choices = {
             AMOUNTS: "price cart_price order_price order_amount total_amount refund_amount "
             "split_total_amount split_activity_amount split_coupon_amount",
@@ -141,7 +142,8 @@ class OddShop:
             *["order_info"] * 4,
             *["order_detail", "order_refund_info", "refund_payment", "cart_info"] * 2,
             *("order_detail_activity", "order_detail_coupon", "payment_info", "coupon_use"),
-            *("favor_info", "comment_info", "user_info", "sku_info", "base_trademark", "", None),
+            *("favor_info", "comment_info", "user_info", "sku_info", "base_trademark"),
+            self._any("", None, "../表", "long" * 100),
         )
         rare_type = self._any("delete", "bootstrap-insert", "bootstrap-start", "INSERT", None)
         before = self._row(seconds)

@@ -1,6 +1,6 @@
 """The rules of the shop at their boundaries, on a few messages with results worked out by hand."""
 
-from datetime import date
+from dataclasses import replace
 from decimal import Decimal
 from functools import partial
 
@@ -21,6 +21,7 @@ from tests.support.compare import assert_same_rows
 from tests.support.topics import (
     DAY,
     DAY_MS,
+    Inbox,
     insert,
     record,
     rule,
@@ -63,10 +64,12 @@ def test_a_device_is_new_on_one_day_at_most(spark, inbox):
     assert [row.common.is_new for row in repaired.collect()] == ["1", "1", "0", "0", "0", "0", None]
 
 
-def test_a_seed_tells_the_split_about_devices_older_than_the_topic(spark, warehouse, inbox):
-    seed = spark.createDataFrame([("old", date(2024, 1, 1))], "mid string, first_visit_dt date")
+def test_a_seed_tells_the_split_about_devices_older_than_the_topic(warehouse, inbox, tmp_path):
+    archive = Inbox(tmp_path / "archive")
+    archive.send("topic_log", view("old", -DAY_MS, is_new="1"))
+    new_visitors.rebuild_device_visits(replace(warehouse, input=archive.path))
     inbox.send("topic_log", view("old", 0, is_new="1"), view("new", 0, is_new="1"))
-    catch_up(warehouse, partial(log_split.start_log_split, outputs=["page"], seed=seed))
+    catch_up(warehouse, partial(log_split.start_log_split, outputs=["page"], seeded=True))
     flags = log_split.page_log(warehouse).read().select("common.mid", "common.is_new")
     assert_same_rows(flags, [("old", "0"), ("new", "1")])
 

@@ -4,10 +4,11 @@ import pytest
 
 from shoptide import catalog
 from shoptide.cli import main
+from shoptide.streaming import progress
 from shoptide.streaming.warehouse import jobs_of
 from tests.support.compare import assert_as_stated
 from tests.support.queries import library_functions
-from tests.support.topics import insert, shop_time
+from tests.support.topics import insert, shop_time, view
 
 
 @pytest.fixture
@@ -56,8 +57,25 @@ def test_a_parameter_reaches_the_jobs_that_take_it(warehouse, inbox, places):
     assert catalog.layers(warehouse)["dws_trade_province_order_window"].read().count() == 2
 
 
+def test_progress_names_the_job_and_its_late_rows(live, inbox):
+    for seconds in (60, 0):
+        inbox.send("topic_db", insert("order_info", seconds))
+        query = catalog.JOBS["province_window"](live)
+        query.awaitTermination()
+    line = progress.describe(query.lastProgress)
+    assert line.startswith("province_window@") and line.endswith("at least 1 dropped as late")
+
+
+def test_totals_show_which_layers_have_taken_in_a_day(warehouse, inbox, places, capsys):
+    inbox.send("topic_log", view("m", 0))
+    main(["run", "log_split", *places])
+    main(["totals", "traffic", "--output", warehouse.output])
+    printed = capsys.readouterr().out
+    assert "|log_page_detail|2025-03-03|        1|" in printed and "traffic_window" not in printed
+
+
 def test_mistakes_are_explained(warehouse, places):
-    with pytest.raises(SystemExit, match="no parameter speed; there are: lateness, patience_ms"):
+    with pytest.raises(SystemExit, match="is called speed; there are: lateness, patience_ms"):
         main(["run", "bounces", *places, "--set", "speed=1"])
     with pytest.raises(SystemExit, match="no layer is called orders; there are: .*quarantine"):
         main(["show", "orders", "--output", warehouse.output])
