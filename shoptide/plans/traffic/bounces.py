@@ -65,11 +65,8 @@ def start_bounces(
         return _outcomes(step.recall(scope), patience_ms).where("bounced").drop("bounced")
 
     def report_at_once(step: Step) -> None:
-        if step.is_first:
-            table.replace(everything, bounces(step, everything), step.batch_id)
-        elif times := span(step.fresh, "ts"):
-            reopened = waiting_at(times[0])
-            table.replace(reopened, bounces(step, reopened), step.batch_id)
+        reopened = everything if step.is_first else waiting_at(span(step.fresh, "ts")[0])
+        table.replace(reopened, bounces(step, reopened), step.batch_id)
 
     def report_when_settled(step: Step) -> None:
         if times := span(step.fresh, "ts"):

@@ -91,6 +91,7 @@ def start_with_history(
 ) -> StreamingQuery:
     """Start a job that adds each micro-batch of ``rows`` to its history and calls ``handle``.
 
+    After the first, empty batches are not handled; Spark runs one whenever a watermark has moved.
     ``condense`` reduces a batch, and later the merged batches, to what the job needs to know of
     them. ``retain`` picks, whenever batches are merged, the rows that are not yet to be forgotten.
     """
@@ -100,7 +101,9 @@ def start_with_history(
         history = AppendTable(warehouse.spark, warehouse.state(job, "history"), kept.schema)
         history.append(kept, batch_id)
         with ExitStack() as cleanup:
-            handle(Step(history, batch_id, cleanup))
+            step = Step(history, batch_id, cleanup)
+            if step.is_first or not step.fresh.isEmpty():
+                handle(step)
         # Spark drops late rows by a watermark that is one batch behind, so forgetting lags too.
         history.compact(batch_id - 1, lambda merged: condense(retain(merged)))
 

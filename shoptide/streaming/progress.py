@@ -1,18 +1,18 @@
-"""A log line per micro-batch, which shows whether a job keeps up and what it drops as late."""
+"""Waiting for jobs, with a log line per micro-batch that shows whether each keeps up."""
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-from pyspark.sql.streaming import StreamingQueryListener
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 logger = logging.getLogger(__name__)
 
+POLL_SECONDS = 1
+
 
 def describe(progress: StreamingQueryProgress) -> str:
-    """A batch in words. An aggregation drops rows after it has combined them, so it counts few."""
+    """A batch in words. An aggregation combines late rows before it drops and counts them."""
     line = f"{progress.name} batch {progress.batchId}: {progress.batchDuration / 1000:.1f} s"
     if watermark := progress.eventTime.get("watermark"):
         late = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
@@ -20,24 +20,28 @@ def describe(progress: StreamingQueryProgress) -> str:
     return line
 
 
-class _ProgressLog(StreamingQueryListener):
-    def onQueryStarted(self, event) -> None:
-        logger.info("%s started as %s", event.name, event.id)
+def _log_batches_after(query: StreamingQuery, logged: int) -> int:
+    """Log the batches that have ended since batch ``logged``, and return the last one's id."""
 
-    def onQueryProgress(self, event) -> None:
-        logger.info("%s", describe(event.progress))
+    def is_news(progress: StreamingQueryProgress) -> bool:
+        # An idle query also reports now and then, under the id of the batch that is yet to come.
+        return progress.batchId > logged and "addBatch" in progress.durationMs
 
-    def onQueryTerminated(self, event) -> None:
-        if event.exception:
-            logger.error("%s failed", event.id)
+    latest = query.lastProgress
+    if latest is not None and (is_news(latest) or latest.batchId > logged + 1):
+        for progress in filter(is_news, query.recentProgress):
+            logger.info("%s", describe(progress))
+            logged = progress.batchId
+    return logged
 
 
-@contextmanager
-def logged_progress(spark: SparkSession) -> Iterator[None]:
-    """Log the batches of all of the session's jobs inside the block."""
-    listener = _ProgressLog()
-    spark.streams.addListener(listener)
-    try:
-        yield
-    finally:
-        spark.streams.removeListener(listener)
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, its error is raised right away."""
+    running = dict.fromkeys(queries, -1)
+    while running:
+        for query, logged in list(running.items()):
+            has_ended = query.awaitTermination(POLL_SECONDS)
+            if logger.isEnabledFor(logging.INFO):
+                running[query] = _log_batches_after(query, logged)
+            if has_ended:
+                del running[query]

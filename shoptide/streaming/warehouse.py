@@ -13,6 +13,7 @@ from shoptide.session import SKEW_SETTINGS, default_settings
 from shoptide.sources import jdbc, kafka, tables
 from shoptide.sources.changes import valid_changes
 from shoptide.storage import is_mounted, scratch_folder
+from shoptide.streaming.progress import await_all
 from shoptide.streaming.tables import FileLog, SummaryTable, Table
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -158,15 +159,14 @@ def jobs_of(stage: Stage) -> Sequence[Job]:
 
 def run_together(warehouse: Warehouse, jobs: Sequence[Job]) -> None:
     """Run jobs side by side until all have ended. If one fails, the others are stopped."""
-    running: list[StreamingQuery] = []
+    started: list[StreamingQuery] = []
     with default_settings(warehouse.spark, SKEW_SETTINGS):
         try:
             for job in jobs:
-                running.append(job(warehouse))
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+                started.append(job(warehouse))
+            await_all(started)
         finally:
-            for query in running:
+            for query in started:
                 query.stop()
 
 

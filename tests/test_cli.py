@@ -4,7 +4,6 @@ import pytest
 
 from shoptide import catalog
 from shoptide.cli import main
-from shoptide.streaming import progress
 from shoptide.streaming.warehouse import jobs_of
 from tests.support.compare import assert_as_stated
 from tests.support.queries import library_functions
@@ -57,13 +56,13 @@ def test_a_parameter_reaches_the_jobs_that_take_it(warehouse, inbox, places):
     assert catalog.layers(warehouse)["dws_trade_province_order_window"].read().count() == 2
 
 
-def test_progress_names_the_job_and_its_late_rows(live, inbox):
+def test_each_batch_is_logged_once_with_its_late_rows(inbox, places, caplog):
     for seconds in (60, 0):
         inbox.send("topic_db", insert("order_info", seconds))
-        query = catalog.JOBS["province_window"](live)
-        query.awaitTermination()
-    line = progress.describe(query.lastProgress)
-    assert line.startswith("province_window@") and line.endswith("at least 1 dropped as late")
+        main(["run", "province_window", *places, "--live"])
+    lines = [line for line in caplog.messages if line.startswith("province_window@")]
+    assert [line.split()[2] for line in lines] == ["0:", "1:", "2:"]
+    assert lines[-1].endswith("at least 1 dropped as late")
 
 
 def test_totals_show_which_layers_have_taken_in_a_day(warehouse, inbox, places, capsys):
