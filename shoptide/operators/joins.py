@@ -10,50 +10,57 @@ from pyspark.sql import functions as F
 LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
 MAX_BROADCAST_BYTES = 10 * 1024 * 1024
 
+BUCKET = "_bucket"
+
 
 class Within(NamedTuple):
-    """A join condition: two time columns are at most ``limit`` apart, either way."""
+    """A join condition: two time columns are at most ``limit`` apart, either way.
+
+    It is evaluated with a time bucket as part of the join key. A right row goes to the one or two
+    buckets that its reach overlaps. So a busy key is spread over time, and its rows only meet
+    their neighbours.
+    """
 
     left: str
     right: str
     limit: int
 
+    def holds(self) -> Column:
+        earliest, latest = self._reach()
+        return F.expr(f"{self.left} >= {earliest} AND {self.left} <= {latest}")
 
-def range_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    within: Within,
-    how: str = "inner",
-    also: Column | None = None,
-) -> DataFrame:
-    """Join the rows with equal ``keys`` that are ``within`` reach of each other.
+    def with_buckets(self, left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+        own, first, last = (f"{t} div {2 * self.limit + 1}" for t in (self.left, *self._reach()))
+        timed = right.where(f"{self.right} IS NOT NULL")
+        return (
+            left.selectExpr("*", f"{own} AS {BUCKET}"),
+            timed.selectExpr("*", f"explode(sequence({first}, {last})) AS {BUCKET}"),
+        )
 
-    A time bucket is part of the join key, and a right row goes to the one or two buckets that
-    its reach overlaps. So a busy key is spread over time, and its rows only meet their neighbours.
-    ``how`` is ``inner``, ``left`` or ``left_anti``; inner joins also work on streams.
-    """
-    left_time, right_time, limit = F.col(within.left), F.col(within.right), F.lit(within.limit)
-    earliest = F.coalesce(F.try_subtract(right_time, limit), F.lit(LONG_MIN))
-    latest = F.coalesce(F.try_add(right_time, limit), F.lit(LONG_MAX))
+    def _reach(self) -> tuple[str, str]:
+        return (
+            f"coalesce(try_subtract({self.right}, {self.limit}L), {LONG_MIN}L)",
+            f"coalesce(try_add({self.right}, {self.limit}L), {LONG_MAX}L)",
+        )
 
-    def bucket(time: Column) -> Column:
-        return F.call_function("div", time, F.lit(2 * within.limit + 1))
 
+def equi_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *conditions: Column
+) -> DataFrame:
+    """Join on ``keys`` that both sides name alike, keeping the left's, and on ``conditions``."""
     right_keys = {key: f"_right_{key}" for key in keys}
-    reach = (
-        right.where(right_time.isNotNull())
-        .withColumnsRenamed(right_keys)
-        .withColumn("_bucket", F.explode(F.sequence(bucket(earliest), bucket(latest))))
-    )
-    conditions = [
-        *[F.col(key) == F.col(right_key) for key, right_key in right_keys.items()],
-        bucket(left_time) == F.col("_bucket"),
-        left_time.between(earliest, latest),
-    ]
-    if also is not None:
-        conditions.append(also)
-    return left.join(reach, conditions, how).drop("_bucket", *right_keys.values())
+    equal = [F.expr(f"{key} = {right_key}") for key, right_key in right_keys.items()]
+    joined = left.join(right.withColumnsRenamed(right_keys), [*equal, *conditions], how)
+    return joined.drop(*right_keys.values())
+
+
+def range_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], within: Within, *conditions: Column
+) -> DataFrame:
+    """Inner-join the rows with equal ``keys`` that are ``within`` reach. It works on streams."""
+    left, right = within.with_buckets(left, right)
+    joined = equi_join(left, right, [*keys, BUCKET], "inner", within.holds(), *conditions)
+    return joined.drop(BUCKET)
 
 
 def is_small(lookup: DataFrame) -> bool:

@@ -7,11 +7,12 @@ results are the same whatever it finds.
 
 from collections import Counter
 from collections.abc import Sequence, Set
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.operators.joins import Within, is_small, range_join, stack
+from shoptide.operators.joins import BUCKET, Within, equi_join, is_small, stack
 
 SAMPLES_PER_SLICE = 20
 MIN_SLICES = 64
@@ -22,6 +23,28 @@ MIN_SLICE_ROWS = 10_000
 _SALT = "_salt"
 
 
+class HotKeys(NamedTuple):
+    """The hashes of the join keys that are hot on either side."""
+
+    left: Set[int] = frozenset()
+    right: Set[int] = frozenset()
+
+
+class Sides(NamedTuple):
+    """What is joined on what."""
+
+    left: DataFrame
+    right: DataFrame
+    keys: Sequence[str]
+    within: Within | None = None
+
+    def bucketed(self) -> tuple[DataFrame, DataFrame, Sequence[str]]:
+        """The two sides and their keys, among which is the time bucket if there is a limit."""
+        if self.within is None:
+            return self.left, self.right, self.keys
+        return *self.within.with_buckets(self.left, self.right), [*self.keys, BUCKET]
+
+
 def slice_count(rows: DataFrame) -> int:
     """Into how many equal slices a table is divided: several for each shuffle partition."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -48,7 +71,7 @@ def sample_hot_rows(
     return sorted(tuple(row) for row in sample if sizes[row[0]] > SAMPLES_PER_SLICE)
 
 
-def find_hot_keys(*key_tables: DataFrame) -> list[set[int]]:
+def _hot_hashes(*key_tables: DataFrame) -> list[set[int]]:
     """For each table of key columns, the hashes of its hot keys. One sample serves all tables."""
     hashed = [
         keys.select(F.lit(number).alias("number"), key_hash(keys.columns).alias("hash"))
@@ -60,59 +83,67 @@ def find_hot_keys(*key_tables: DataFrame) -> list[set[int]]:
     return hot
 
 
+def find_hot_keys(*joins: Sides) -> list[HotKeys]:
+    """The hot keys of several joins, from one sample. This reads the keys of all sides twice."""
+    bucketed = [join.bucketed() for join in joins]
+    hot = _hot_hashes(*[side.select(*keys) for *sides, keys in bucketed for side in sides])
+    return [HotKeys(*pair) for pair in zip(hot[::2], hot[1::2])]
+
+
 def _salted(
     rows: DataFrame, keys: Sequence[str], salts: int, scattered: Set[int], copied: Set[int]
 ) -> DataFrame:
     """Give rows of ``scattered`` keys one salt each, and rows of ``copied`` keys every salt."""
     own_salt = F.pmod(F.xxhash64(*rows.columns), F.lit(salts))
     chosen = (
-        F.when(key_hash(keys).isin(scattered), F.array(own_salt))
-        .when(key_hash(keys).isin(copied), F.sequence(F.lit(0), F.lit(salts - 1)))
+        F.when(key_hash(keys).isin(sorted(scattered)), F.array(own_salt))
+        .when(key_hash(keys).isin(sorted(copied)), F.sequence(F.lit(0), F.lit(salts - 1)))
         .otherwise(F.array(F.lit(0)))
     )
     return rows.withColumn(_SALT, F.explode(chosen))
 
 
-def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    within: Within | None = None,
-    hot: Sequence[Set[int]] | None = None,
+def _spread_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, hot: HotKeys, *also: Column
 ) -> DataFrame:
+    if hot.left or hot.right:
+        salts = slice_count(left)
+        left = _salted(left, keys, salts, scattered=hot.left, copied=hot.right)
+        right = _salted(right, keys, salts, scattered=hot.right, copied=hot.left)
+        keys = [*keys, _SALT]
+    return equi_join(left, right, keys, how, *also).drop(_SALT, BUCKET)
+
+
+def salted_join(sides: Sides, how: str = "inner", hot: HotKeys | None = None) -> DataFrame:
     """An inner, left or left anti join that spreads the hot keys of either side over many tasks.
 
     Only the partners of hot keys are copied. The salt is a hash of the row, which a retried task
-    reproduces; rows should therefore carry an id. Unless the two sides' ``hot`` keys are given,
-    finding them reads both sides again, so pass written or cached rows.
+    reproduces; rows should therefore carry an id. Unless the ``hot`` keys are given they are
+    looked for, so pass written or cached rows.
     """
-    hot = hot or find_hot_keys(left.select(*keys), right.select(*keys))
-    hot_left, hot_right = hot[0], hot[1] - hot[0]
-    if hot_right and how != "inner":
-        # A copied row cannot tell whether another of its copies has found a partner.
-        offers = right.select(*keys, *([within.right] if within else [])).distinct()
-        alone = salted_join(left, offers, keys, "left_anti", within, (hot_left, set()))
-        if how == "left_anti":
-            return alone
-        return stack(salted_join(left, right, keys, "inner", within, hot), alone)
-    if hot_left or hot_right:
-        salts = slice_count(left)
-        left = _salted(left, keys, salts, scattered=hot_left, copied=hot_right)
-        right = _salted(right, keys, salts, scattered=hot_right, copied=hot_left)
-        keys = [*keys, _SALT]
-    if within:
-        return range_join(left, right, keys, within, how).drop(_SALT)
-    return left.join(right, list(keys), how).drop(_SALT)
+    hot = hot or find_hot_keys(sides)[0]
+    hot = HotKeys(hot.left, hot.right - hot.left)
+    left, right, keys = sides.bucketed()
+    in_reach, times = ([sides.within.holds()], [sides.within.right]) if sides.within else ([], [])
+    if how == "inner" or not hot.right:
+        return _spread_join(left, right, keys, how, hot, *in_reach)
+
+    # A copied row cannot tell whether another of its copies has found a partner. So the rows
+    # without one are found apart, against a right side that has lost its repeats.
+    offers = right.select(*keys, *times).distinct()
+    alone = _spread_join(left, offers, keys, "left_anti", HotKeys(hot.left), *in_reach)
+    if how == "left_anti":
+        return alone
+    return stack(_spread_join(left, right, keys, "inner", hot, *in_reach), alone)
 
 
 def salted_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """:func:`salted_join` to a table with one row per key, which is broadcast if it is small.
+    """Join to a table with one row per key: by broadcast if that is small, otherwise salted.
 
-    Here ``how`` may also be ``left_semi``.
+    ``how`` may also be ``left_semi``. ``rows`` may be read more than once.
     """
     if is_small(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how, hot=(*find_hot_keys(rows.select(*keys)), set()))
+        return equi_join(rows, F.broadcast(lookup), keys, how)
+    return _spread_join(rows, lookup, keys, how, HotKeys(*_hot_hashes(rows.select(*keys))))

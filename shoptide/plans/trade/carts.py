@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptide.functions.values import epoch, sum_or_zero, whole_number
 from shoptide.operators.daily import first_per_day, per_window
 from shoptide.operators.joins import Within, with_code_name
-from shoptide.operators.skew import find_hot_keys, salted_join
+from shoptide.operators.skew import Sides, salted_join
 from shoptide.sources.app_log import MILLIS_DIGITS, list_elements, page_views, valid_records
 from shoptide.sources.changes import amount_field, fields, of_tables
 from shoptide.sources.envelope import may_hold
@@ -128,9 +128,8 @@ def match_clicks(events: DataFrame, reach_ms: int = CLICK_REACH_MS) -> DataFrame
         .groupBy(*keys, "ts")
         .agg(F.count("*").alias("match_ct"), F.min("msg_id").alias("cart_msg_id"))
     )
-    hot = (*find_hot_keys(clicks.select(keys)), set())
     return (
-        salted_join(clicks, seconds, keys, "left", Within("click_ts", "ts", reach_ms), hot)
+        salted_join(Sides(clicks, seconds, keys, Within("click_ts", "ts", reach_ms)), "left")
         .groupBy(clicks.columns)
         .agg(sum_or_zero("match_ct").alias("match_ct"), F.min("cart_msg_id").alias("cart_msg_id"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptide.functions.clock import millis_of_utc_text, utc_text
 from shoptide.operators.holds import with_holds
 from shoptide.operators.joins import stack
-from shoptide.operators.skew import find_hot_keys, salted_join
+from shoptide.operators.skew import HotKeys, Sides, find_hot_keys, salted_join
 from shoptide.sources.changes import field, inserts
 from shoptide.streaming.history import Step, start_with_history
 from shoptide.streaming.tables import AppendTable, RevisedTable
@@ -59,10 +59,11 @@ def join_changelog(events: DataFrame, earlier: DataFrame | None = None) -> DataF
     activities = events.where("NOT is_line").selectExpr("id", f"{arrival} AS act", "activity_id")
     firsts = activities.groupBy("id").agg(F.min("act").alias("first"))
 
-    hot_lines, hot_activities = find_hot_keys(lines.select("id"), activities.select("id"))
-    pairs = salted_join(lines, activities, ["id"], hot=(hot_lines, hot_activities))
+    sides = Sides(lines, activities, ["id"])
+    (hot,) = find_hot_keys(sides)
+    pairs = salted_join(sides, "inner", hot)
     provisional = (
-        salted_join(lines, firsts, ["id"], "left", hot=(hot_lines, set()))
+        salted_join(Sides(lines, firsts, ["id"]), "left", HotKeys(hot.left))
         .where("first IS NULL OR first > line")
         .selectExpr("id", "line", "stack(2, '+', line, '-', first) AS (op, cause)")
     )

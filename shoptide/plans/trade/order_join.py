@@ -14,7 +14,7 @@ from shoptide import codes
 from shoptide.functions.values import TOTAL
 from shoptide.operators.joins import Within, with_code_name
 from shoptide.operators.latest import latest_per_key
-from shoptide.operators.skew import find_hot_keys, salted_join
+from shoptide.operators.skew import HotKeys, Sides, find_hot_keys, salted_join
 from shoptide.sources.changes import (
     amount_field,
     field,
@@ -35,6 +35,10 @@ MESSAGE_IDS = ("oi_msg_id", "od_msg_id", "act_msg_id", "cou_msg_id")
 # Which of a line's wide rows is the later one. A row with a partner beats one still without.
 VERSION_ORDER = ("oi_ts", *MESSAGE_IDS)
 
+# What a line is joined to, by column prefix, and on which column. Changes of the order come last
+# because a line has several.
+PARTNER_KEYS = {"act": "id", "cou": "id", "oi": "order_id"}
+
 
 def order_events(changes: DataFrame, with_discounts: bool = True) -> DataFrame:
     """The changes that make up the wide log, typed, from a single pass over the feed.
@@ -71,24 +75,28 @@ def order_events(changes: DataFrame, with_discounts: bool = True) -> DataFrame:
 
 
 class Partners(NamedTuple):
-    """One kind of message that lines are joined to, and the hot keys on both sides of that join."""
+    """One kind of message that lines are joined to, and the hot keys of that join."""
 
     prefix: str
     rows: DataFrame
-    key: str
-    hot_lines: set[int]
-    hot_partners: set[int]
+    hot: HotKeys = HotKeys()
+
+    def against(self, lines: DataFrame, limit: int) -> Sides:
+        within = Within("od_ts", f"{self.prefix}_ts", limit)
+        return Sides(lines, self.rows, [PARTNER_KEYS[self.prefix]], within)
 
 
 class OrderParts(NamedTuple):
-    """The inputs of the wide log: lines, the changes of their orders, activities and coupons."""
+    """The inputs of the wide log: lines, their partners, and how many seconds apart they may be."""
 
     lines: DataFrame
-    headers: Partners
-    discounts: Sequence[Partners]
+    partners: Sequence[Partners]
+    limit: int
 
 
-def order_parts(events: DataFrame, dictionary: DataFrame) -> OrderParts:
+def order_parts(
+    events: DataFrame, dictionary: DataFrame, limit: int = ORDER_LIMIT_SECONDS
+) -> OrderParts:
     """Take :func:`order_events` apart. Lines from an unknown kind of source are left out.
 
     ``events`` is read more than once.
@@ -99,21 +107,15 @@ def order_parts(events: DataFrame, dictionary: DataFrame) -> OrderParts:
             f"msg_id AS {prefix}_msg_id", f"ts AS {prefix}_ts", f"{prefix}.*"
         )
 
-    lines, headers = part("od"), part("oi")
-    discounts = {prefix: part(prefix) for prefix in ("act", "cou") if prefix in events.columns}
-    lines_by_order, hot_headers, lines_by_id, *hot_discounts = find_hot_keys(
-        *[rows.select("order_id") for rows in (lines, headers)],
-        *[rows.select("id") for rows in (lines, *discounts.values())],
-    )
+    lines = part("od")
+    kinds = [Partners(prefix, part(prefix)) for prefix in PARTNER_KEYS if prefix in events.columns]
+    hot_keys = find_hot_keys(*[kind.against(lines, limit) for kind in kinds])
     list_amount = (F.col("order_price") * F.col("sku_num")).cast(TOTAL)
     lines = with_code_name(lines, dictionary, "source_code", "source_type")
     return OrderParts(
         lines.drop("source_code").withColumn("split_original_amount", list_amount),
-        Partners("oi", headers, "order_id", lines_by_order, hot_headers),
-        [
-            Partners(prefix, rows, "id", lines_by_id, hot)
-            for (prefix, rows), hot in zip(discounts.items(), hot_discounts)
-        ],
+        [kind._replace(hot=hot) for kind, hot in zip(kinds, hot_keys)],
+        limit,
     )
 
 
@@ -125,21 +127,20 @@ def read_order_parts(
     return order_parts(materialize(events, "order-events"), read_table(spark, data_dir, "base_dic"))
 
 
-def wide_rows(parts: OrderParts, limit: int = ORDER_LIMIT_SECONDS) -> DataFrame:
-    """Join each line to the order changes, activities and coupons within ``limit`` seconds.
+def wide_rows(parts: OrderParts) -> DataFrame:
+    """Join each line to its partners. It needs an order change, but no activity and no coupon.
 
-    Order changes come last, as a line has several. Partners with a hot key can multiply a line so
-    often that it becomes hot itself, so after those the hot keys are looked for anew.
+    Partners with a hot key can multiply a line so often that it becomes hot itself, so after
+    those the hot keys are looked for anew.
     """
     rows, is_multiplied = parts.lines, False
-    for partners in (*parts.discounts, parts.headers):
-        hot = partners.hot_lines, partners.hot_partners
+    for partners in parts.partners:
+        hot = partners.hot
         if is_multiplied:
             rows, hot = materialize(rows, "order-lines"), None
-        how = "inner" if partners is parts.headers else "left"
-        within = Within("od_ts", f"{partners.prefix}_ts", limit)
-        rows = salted_join(rows, partners.rows, [partners.key], how, within, hot)
-        is_multiplied |= bool(partners.hot_partners)
+        how = "inner" if partners.prefix == "oi" else "left"
+        rows = salted_join(partners.against(rows, parts.limit), how, hot)
+        is_multiplied |= bool(partners.hot.right)
     return rows.drop("act_ts", "cou_ts")
 
 
@@ -153,10 +154,7 @@ def is_cancellation() -> Column:
 
 
 def latest_wide_rows(
-    parts: OrderParts,
-    is_wanted: Column,
-    keys: Sequence[str] = ("id",),
-    limit: int = ORDER_LIMIT_SECONDS,
+    parts: OrderParts, is_wanted: Column, keys: Sequence[str] = ("id",)
 ) -> DataFrame:
     """Each line's latest wide row among the order changes that are wanted.
 
@@ -164,17 +162,13 @@ def latest_wide_rows(
     before the join. That bounds what a line meets, however often a message was repeated.
     """
 
-    def contenders(partners: Partners, condition: Column) -> Partners:
-        moment, arrival = [partners.key, f"{partners.prefix}_ts"], [f"{partners.prefix}_msg_id"]
-        last = latest_per_key(partners.rows.where(condition), moment, arrival)
-        return partners._replace(rows=last, hot_partners=set())
+    def contenders(prefix: str, rows: DataFrame, hot: HotKeys) -> Partners:
+        wanted = rows.where(is_wanted) if prefix == "oi" else rows
+        last = latest_per_key(wanted, [PARTNER_KEYS[prefix], f"{prefix}_ts"], [f"{prefix}_msg_id"])
+        return Partners(prefix, last, HotKeys(hot.left))
 
-    thinned = OrderParts(
-        parts.lines.where("id IS NOT NULL"),
-        contenders(parts.headers, is_wanted),
-        [contenders(partners, F.lit(True)) for partners in parts.discounts],
-    )
-    rows = wide_rows(thinned, limit)
+    thinned = [contenders(*kind) for kind in parts.partners]
+    rows = wide_rows(OrderParts(parts.lines.where("id IS NOT NULL"), thinned, parts.limit))
     return latest_per_key(rows, keys, [name for name in VERSION_ORDER if name in rows.columns])
 
 

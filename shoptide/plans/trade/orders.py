@@ -95,9 +95,9 @@ def start_wide_orders(
 
     def update(step: Step) -> None:
         events = step.fresh if step.is_first else _affected_events(step, limit)
-        parts = order_parts(events, warehouse.lookup("base_dic"))
+        parts = order_parts(events, warehouse.lookup("base_dic"), limit)
         rejoined = everything if step.is_first else sharing_keys(parts.lines, ["od_msg_id"])
-        table.replace(rejoined, wide_rows(parts, limit), step.batch_id)
+        table.replace(rejoined, wide_rows(parts), step.batch_id)
 
     events = drop_late(order_events(warehouse.changes()), F.col("ts") * 1000, lateness, ["msg_id"])
     retain = still_needed("ts", lateness, 2 * limit, tick_ms=1000)

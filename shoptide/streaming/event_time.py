@@ -84,4 +84,4 @@ def interval_join(
     right = with_event_time(right, F.col(within.right) * tick_ms, lateness, "_partner_time")
     reach = F.expr(f"INTERVAL {within.limit * tick_ms} MILLISECONDS")
     in_reach = F.col("_partner_time").between(F.col(EVENT_TIME) - reach, F.col(EVENT_TIME) + reach)
-    return range_join(left, right, keys, within, also=in_reach).drop("_partner_time")
+    return range_join(left, right, keys, within, in_reach).drop("_partner_time")

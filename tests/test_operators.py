@@ -84,6 +84,12 @@ def test_as_of(spark, either_way):
     assert_same_rows(found.select("key", "at", "version.name"), [in_force(*row) for row in events])
 
 
+def sides(spark, left, right, within=None):
+    left_rows = spark.createDataFrame(left, "key string, a long")
+    right_rows = spark.createDataFrame(right, "key string, b long")
+    return skew.Sides(left_rows, right_rows, ["key"], within)
+
+
 def nested_loops(left, right, how, matches):
     for row in left:
         partners = [(*row, *other[1:]) for other in right if row[0] and matches(row, other)]
@@ -97,12 +103,7 @@ def nested_loops(left, right, how, matches):
 def test_salted_join(spark, either_way, how):
     left = list(zip(skewed_keys(4, 400, ["both", "left", "alone", None]), range(400)))
     right = list(zip(skewed_keys(5, 100, ["both", "k1"]) + ["left", None], range(102)))
-    joined = skew.salted_join(
-        spark.createDataFrame(left, "key string, a long"),
-        spark.createDataFrame(right, "key string, b long"),
-        ["key"],
-        how,
-    )
+    joined = skew.salted_join(sides(spark, left, right), how)
     assert_same_rows(joined, nested_loops(left, right, how, lambda a, b: a[0] == b[0]))
 
 
@@ -120,18 +121,12 @@ def test_salted_lookup(spark, either_way):
 @pytest.mark.parametrize("limit", [0, 3])
 def test_joins_within_a_limit(spark, either_way, how, limit):
     random = Random(6)
-    times = [*range(-90, 90), *[None, LONG_MIN, LONG_MIN + 3, LONG_MAX, LONG_MAX - 3] * 5]
-    left, right = (
-        [(key, random.choice(times)) for key in skewed_keys(seed, 250, ["both", hot, None])]
-        for seed, hot in ((7, "k1"), (8, "k2"))
-    )
-    joined = skew.salted_join(
-        spark.createDataFrame(left, "key string, a long"),
-        spark.createDataFrame(right, "key string, b long"),
-        ["key"],
-        how,
-        Within("a", "b", limit),
-    )
+    times = [*range(-30, 30), None, LONG_MIN, LONG_MIN + 3, LONG_MAX, LONG_MAX - 3]
+    left, right = ([(key, random.choice(times)) for key in skewed_keys(s, 250)] for s in (7, 8))
+    # Copies on the left, on the right and on both sides, with neighbours in and out of reach.
+    left += [("left", 0), ("both", 0)] * 60 + [("right", at) for at in range(-8, 8)]
+    right += [("right", 0), ("both", 0)] * 60 + [("left", at) for at in range(-8, 8)]
+    joined = skew.salted_join(sides(spark, left, right, Within("a", "b", limit)), how)
 
     def is_in_reach(a, b):
         return a[0] == b[0] and None not in (a[1], b[1]) and abs(a[1] - b[1]) <= limit

@@ -64,11 +64,17 @@ def test_a_scan_spreads_a_hot_key(as_on_a_cluster, skewed):
 @pytest.mark.parametrize("hot_side", ["left", "right"])
 def test_a_salted_join_spreads_a_hot_key(spark, as_on_a_cluster, skewed, hot_side):
     sides = [skewed, spark.range(50_000).toDF("key")]
-    joined = skew.salted_join(*(sides if hot_side == "left" else sides[::-1]), ["key"])
+    joined = skew.salted_join(skew.Sides(*(sides if hot_side == "left" else sides[::-1]), ["key"]))
     assert largest_task_share(joined, "id") < 0.15
     assert joined.count() == ROWS
 
 
+def test_a_key_that_time_spreads_is_not_salted(spark):
+    left, right = (spark.range(ROWS).selectExpr("0 AS key", f"id AS {time}") for time in "ab")
+    sides = skew.Sides(left, right, ["key"], joins.Within("a", "b", 5))
+    assert skew.find_hot_keys(sides) == [skew.HotKeys()]
+
+
 @pytest.mark.parametrize("repeated", ["od", "oi", "act", "cou"])
 def test_the_wide_log_spreads_the_copies_of_any_message(spark, as_on_a_cluster, inbox, repeated):
     tables = ("order_detail", "order_info", "order_detail_activity", "order_detail_coupon")
