@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shoptide.operators.skew import SAMPLES_PER_SLICE, key_hash, sample_hot_rows
+from shoptide.operators.skew import SAMPLES_PER_SLICE, has_key_hash, key_hash, sample_hot_rows
 
 _SLICE = "_slice"
 _GROUP = "_group"
@@ -53,18 +53,19 @@ def min_after(value: Column) -> Scan:
     return Scan(value, F.min, F.least, looks_ahead=True)
 
 
-def _with_slice(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: list[tuple[int, ...]]
-) -> DataFrame:
-    """Number each row by the cuts at or before it, with a binary search unrolled into columns."""
+def _cuts_passed(position: Column, cuts: list[tuple[int, ...]]) -> Column:
+    """How many of the sorted ``cuts`` are at or before ``position``, by binary search.
+
+    The search is a fold. As a chain of columns, the optimizer would inline it to exponential size.
+    """
     cut_list = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
-    position = F.array(key_hash(keys), *order)
-    rows = rows.withColumn(_SLICE, F.lit(0))
-    for power in reversed(range(len(cuts).bit_length())):
-        further = F.col(_SLICE) + 2**power
-        is_passed = F.get(cut_list, further - 1) <= position
-        rows = rows.withColumn(_SLICE, F.when(is_passed, further).otherwise(F.col(_SLICE)))
-    return rows
+    strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
+
+    def advance(passed: Column, stride: Column) -> Column:
+        further = passed + stride
+        return F.when(F.get(cut_list, further - 1) <= position, further).otherwise(passed)
+
+    return F.aggregate(strides, F.lit(0), advance)
 
 
 def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
@@ -83,9 +84,11 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Sc
         return rows.withColumns(inside)
 
     cuts = hot_rows[::SAMPLES_PER_SLICE]
-    sliced = _with_slice(rows, keys, order, cuts)
+    is_hot = has_key_hash(keys, {cut[0] for cut in cuts})
+    own_slice = _cuts_passed(F.array(key_hash(keys), *order), cuts)
+    sliced = rows.withColumn(_SLICE, F.when(is_hot, own_slice).otherwise(0))
     totals = (
-        sliced.where(key_hash(keys).isin({cut[0] for cut in cuts}))
+        sliced.where(is_hot)
         .groupBy(*groups)
         .agg(*[step.aggregate(step.value).alias(name) for name, step in scans.items()])
     )

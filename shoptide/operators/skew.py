@@ -51,8 +51,19 @@ def slice_count(rows: DataFrame) -> int:
     return min(max(4 * partitions, MIN_SLICES), MAX_SLICES)
 
 
+def _key_hash_sql(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})" if keys else "0L"
+
+
 def key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
+    return F.expr(_key_hash_sql(keys))
+
+
+def has_key_hash(keys: Sequence[str], hashes: Set[int]) -> Column:
+    """Written as SQL text, since ``isin`` would call into the JVM once per value."""
+    if not hashes:
+        return F.lit(False)
+    return F.expr(f"{_key_hash_sql(keys)} IN ({', '.join(f'{h}L' for h in sorted(hashes))})")
 
 
 def sample_hot_rows(
@@ -96,8 +107,8 @@ def _salted(
     """Give rows of ``scattered`` keys one salt each, and rows of ``copied`` keys every salt."""
     own_salt = F.pmod(F.xxhash64(*rows.columns), F.lit(salts))
     chosen = (
-        F.when(key_hash(keys).isin(sorted(scattered)), F.array(own_salt))
-        .when(key_hash(keys).isin(sorted(copied)), F.sequence(F.lit(0), F.lit(salts - 1)))
+        F.when(has_key_hash(keys, scattered), F.array(own_salt))
+        .when(has_key_hash(keys, copied), F.sequence(F.lit(0), F.lit(salts - 1)))
         .otherwise(F.array(F.lit(0)))
     )
     return rows.withColumn(_SALT, F.explode(chosen))

@@ -61,6 +61,13 @@ def test_a_scan_spreads_a_hot_key(as_on_a_cluster, skewed):
     assert numbered.where("key = 0").select("older").distinct().count() > ROWS / 3
 
 
+def test_the_plan_of_a_scan_stays_small_with_thousands_of_slices(spark, setting, tiny_slices):
+    setting("shuffle.partitions", "4096")
+    rows = spark.range(100_000).withColumn("key", F.col("id") % 3)
+    numbered = ordered.scan(rows, ["key"], ["id"], older=ordered.sum_before(F.lit(1)))
+    assert numbered._jdf.queryExecution().optimizedPlan().toString().count("CASE WHEN") < 20
+
+
 @pytest.mark.parametrize("hot_side", ["left", "right"])
 def test_a_salted_join_spreads_a_hot_key(spark, as_on_a_cluster, skewed, hot_side):
     sides = [skewed, spark.range(50_000).toDF("key")]
