@@ -3,17 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptide.operators.skew import salted_lookup
 from shoptide.storage import materialize
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders; a node without one stays."""
-    lookup = leaders.selectExpr("node AS _node", "leader AS _leader")
-    return (
-        rows.join(lookup, F.col(column) == F.col("_node"), "left")
-        .withColumn(column, F.coalesce("_leader", column))
-        .drop("_node", "_leader")
-    )
+    lookup = leaders.selectExpr(f"node AS {column}", "leader AS _leader")
+    followed = salted_lookup(rows, lookup, [column])
+    return followed.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
 def _elect_leaders(edges: DataFrame) -> DataFrame:
@@ -32,11 +30,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each pass merges nodes into their leader's leader and keeps only the edges between different
     leaders. Ranking by hash makes even a chain of consecutive ids shrink by a constant factor, so
     the passes are logarithmic in number and each works on fewer edges than the last. Electing is
-    an aggregation and relabelling a join of two written tables, which Spark splits at a hub.
+    an aggregation and relabelling a salted lookup, so no task gets all the edges of a hub.
     """
     passes = []
     while not passes or not edges.isEmpty():
-        elected = _elect_leaders(edges)
+        elected = materialize(_elect_leaders(edges), "leaders")
         leaders = materialize(_relabel(elected, "leader", elected), "leaders")
         passes.append(leaders)
         merged = _relabel(_relabel(edges, "a", leaders), "b", leaders).where("a != b")

@@ -3,7 +3,7 @@ from dataclasses import replace
 
 import pytest
 
-from shoptide.operators import skew
+from shoptide.operators import joins, skew
 from shoptide.session import build_session
 from shoptide.streaming.warehouse import Warehouse
 from tests.support.topics import Inbox
@@ -63,5 +63,6 @@ def live(warehouse) -> Warehouse:
 
 @pytest.fixture
 def tiny_slices(monkeypatch):
-    """Let a key of a few rows count as hot, so that small tables take the paths of large ones."""
+    """Let a few rows count as hot and no table as small, so that tests take the paths of scale."""
     monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)

@@ -1,4 +1,4 @@
-"""The rules of the shop at their boundaries, on a few messages with results worked out by hand."""
+"""The rules of the shop at their boundaries, on made-up messages with results found by hand."""
 
 from dataclasses import replace
 from decimal import Decimal
@@ -227,10 +227,10 @@ def test_a_dimension_keeps_its_rows_when_its_rule_gains_a_column(warehouse, inbo
     for columns, key in (("id,name", "1"), ("id,name,logo", "2")):
         inbox.send("topic_config", rule("base_trademark", "dim_tm", columns))
         store.prepare_dimensions(warehouse)
-        inbox.send("topic_db", insert("base_trademark", 0, id=key, name="n", logo="l", secret="s"))
+        inbox.send("topic_db", insert("base_trademark", 0, id=key, name="n", logo="l", other="o"))
         catch_up(warehouse, routing.start_dimension_upserts)
-    table = store.dimension_table(warehouse, "dim_tm", ["id", "logo", "secret"])
-    stored = table.read().select("id", "logo", "secret")
+    table = store.dimension_table(warehouse, "dim_tm", ["id", "logo", "other"])
+    stored = table.read().select("id", "logo", "other")
     assert_same_rows(stored, [("1", None, None), ("2", "l", None)])
 
 

@@ -1,4 +1,4 @@
-"""Live runs: lateness limits, waiting for time to pass, forgetting, and crashes mid-batch."""
+"""Live runs on made-up messages: lateness limits, waiting, forgetting, and crashes mid-batch."""
 
 import time
 from dataclasses import replace

@@ -174,7 +174,7 @@ def test_holds(spark, tiny_slices, monkeypatch, max_walked):
     assert_same_rows(holds.with_holds(table, ["key"], 5), expected)
 
 
-def test_connected_components(spark):
+def test_connected_components(spark, either_way):
     chain, star = [(n, n + 1) for n in range(300)], [(1000, n) for n in range(1001, 1200)]
     edges = [*chain, *star, (2000, 2001), (2001, 2000), (3000, 3000)]
     members = connected_components(spark.createDataFrame(edges, "a long, b long"))
