@@ -94,6 +94,11 @@ def _hot_hashes(*key_tables: DataFrame) -> list[set[int]]:
     return hot
 
 
+def has_hot_value(rows: DataFrame, *values: Column) -> bool:
+    """Whether any of the expressions has one value in more rows than a slice holds."""
+    return any(_hot_hashes(*[rows.select(value.alias("value")) for value in values]))
+
+
 def find_hot_keys(*joins: Sides) -> list[HotKeys]:
     """The hot keys of several joins, from one sample. This reads the keys of all sides twice."""
     bucketed = [join.bucketed() for join in joins]

@@ -8,7 +8,12 @@ from shoptide.functions.values import ratio, sum_or_zero, total
 from shoptide.operators.joins import stack
 from shoptide.operators.ordered import min_after, scan
 from shoptide.plans.trade.carts import cart_additions
-from shoptide.plans.trade.order_join import cancelled_lines, placed_lines, read_order_parts
+from shoptide.plans.trade.order_join import (
+    cancelled_lines,
+    placed_lines,
+    read_order_parts,
+    read_placed_lines,
+)
 from shoptide.plans.trade.payments import paid_lines, successful_payments
 from shoptide.sources.app_log import is_product_view, is_session_start, read_views
 from shoptide.sources.changes import read_changes
@@ -85,7 +90,7 @@ def cart_abandonment_daily(
 ) -> DataFrame:
     """The share of each day's cart additions that are not ordered within a day, by source."""
     changes, dictionary = read_changes(spark, data_dir), read_table(spark, data_dir, "base_dic")
-    placed = placed_lines(read_order_parts(spark, data_dir))
+    placed = read_placed_lines(spark, data_dir)
     return abandonment(cart_additions(changes, dictionary), placed, patience)
 
 

@@ -12,7 +12,7 @@ from shoptide.plans.members.interactions import favourites, reviews
 from shoptide.plans.search.keywords import read_searches
 from shoptide.plans.trade.buyers import ordering_users, paying_users
 from shoptide.plans.trade.carts import cart_additions, cart_users
-from shoptide.plans.trade.order_join import placed_lines, read_order_parts
+from shoptide.plans.trade.order_join import placed_lines, read_order_parts, read_placed_lines
 from shoptide.plans.trade.payments import paid_lines, successful_payments
 from shoptide.sources.app_log import is_product_view, page_views, read_views, valid_records
 from shoptide.sources.changes import read_changes
@@ -99,7 +99,7 @@ def sku_engagement_report(spark: SparkSession, data_dir: str) -> DataFrame:
         read_views(spark, data_dir, *_SHOWN_ITEM, "displays.item", "displays.item_type"),
         read_changes(spark, data_dir),
         read_table(spark, data_dir, "base_dic"),
-        placed_lines(read_order_parts(spark, data_dir)),
+        read_placed_lines(spark, data_dir),
     )
 
 
@@ -146,5 +146,5 @@ def keyword_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         page_views(valid_records(on_product_pages, *_SHOWN_ITEM)),
         read_table(spark, data_dir, "dim_sku_info"),
         cart_additions(read_changes(spark, data_dir), read_table(spark, data_dir, "base_dic")),
-        placed_lines(read_order_parts(spark, data_dir)),
+        read_placed_lines(spark, data_dir),
     )

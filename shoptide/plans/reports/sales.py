@@ -11,7 +11,7 @@ from shoptide.functions.clock import day_of_millis, day_of_seconds
 from shoptide.functions.values import TOTAL, ratio, total
 from shoptide.operators.joins import enrich, stack
 from shoptide.plans.trade import coupons
-from shoptide.plans.trade.order_join import placed_lines, read_order_parts
+from shoptide.plans.trade.order_join import read_placed_lines
 from shoptide.plans.trade.refunds import refund_requests
 from shoptide.plans.trade.sales import LINE_AMOUNTS, line_sales, new_orders, with_province_name
 from shoptide.sources.changes import read_changes
@@ -69,7 +69,7 @@ def category_sales(placed: DataFrame, dimensions: Lookups) -> DataFrame:
 
 def category_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales and discounts at every level of the category tree."""
-    placed = placed_lines(read_order_parts(spark, data_dir))
+    placed = read_placed_lines(spark, data_dir)
     return category_sales(placed, stored_lookups(spark, data_dir))
 
 
@@ -98,7 +98,7 @@ def trademark_trade_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily orders, buyers, sales and refunds per trademark."""
     lookups = stored_lookups(spark, data_dir)
     refunds = refund_requests(read_changes(spark, data_dir), lookups("base_dic"))
-    return trademark_trade(placed_lines(read_order_parts(spark, data_dir)), refunds, lookups)
+    return trademark_trade(read_placed_lines(spark, data_dir), refunds, lookups)
 
 
 def coupon_usage(changes: DataFrame, placed: DataFrame) -> DataFrame:
@@ -130,7 +130,7 @@ def coupon_usage(changes: DataFrame, placed: DataFrame) -> DataFrame:
 
 def coupon_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each coupon was collected, applied and spent, and its share of the price."""
-    placed = placed_lines(read_order_parts(spark, data_dir, with_discounts=True))
+    placed = read_placed_lines(spark, data_dir, with_discounts=True)
     return coupon_usage(read_changes(spark, data_dir), placed)
 
 
@@ -151,4 +151,4 @@ def activity_subsidies(placed: DataFrame) -> DataFrame:
 
 def activity_subsidy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each promotional activity sold, and what share of the price it gave away."""
-    return activity_subsidies(placed_lines(read_order_parts(spark, data_dir, with_discounts=True)))
+    return activity_subsidies(read_placed_lines(spark, data_dir, with_discounts=True))

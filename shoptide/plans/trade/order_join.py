@@ -14,13 +14,14 @@ from shoptide import codes
 from shoptide.functions.values import TOTAL
 from shoptide.operators.joins import Within, with_code_name
 from shoptide.operators.latest import latest_per_key
-from shoptide.operators.skew import HotKeys, Sides, find_hot_keys, salted_join
+from shoptide.operators.skew import HotKeys, Sides, find_hot_keys, has_hot_value, salted_join
 from shoptide.sources.changes import (
     amount_field,
     field,
     fields,
     is_change,
     of_tables,
+    of_type,
     quantity_field,
     read_changes,
 )
@@ -94,6 +95,18 @@ class OrderParts(NamedTuple):
     limit: int
 
 
+def _has_hot_id(events: DataFrame) -> bool:
+    """Whether any order or line stands out, which is cheaper to tell than in which join it does."""
+
+    def named_by_event(key: str) -> Column:
+        holders = [name for name in events.columns if name == "od" or PARTNER_KEYS.get(name) == key]
+        # A missing id can be hot like any other; an event of another kind counts for itself.
+        ids = [f"WHEN {name} IS NOT NULL THEN xxhash64({name}.{key})" for name in holders]
+        return F.expr(f"CASE {' '.join(ids)} ELSE msg_id END")
+
+    return has_hot_value(events, named_by_event("order_id"), named_by_event("id"))
+
+
 def order_parts(
     events: DataFrame, dictionary: DataFrame, limit: int = ORDER_LIMIT_SECONDS
 ) -> OrderParts:
@@ -109,22 +122,12 @@ def order_parts(
 
     lines = part("od")
     kinds = [Partners(prefix, part(prefix)) for prefix in PARTNER_KEYS if prefix in events.columns]
-    hot_keys = find_hot_keys(*[kind.against(lines, limit) for kind in kinds])
+    if _has_hot_id(events):
+        hot_keys = find_hot_keys(*[kind.against(lines, limit) for kind in kinds])
+        kinds = [kind._replace(hot=hot) for kind, hot in zip(kinds, hot_keys)]
     list_amount = (F.col("order_price") * F.col("sku_num")).cast(TOTAL)
-    lines = with_code_name(lines, dictionary, "source_code", "source_type")
-    return OrderParts(
-        lines.drop("source_code").withColumn("split_original_amount", list_amount),
-        [kind._replace(hot=hot) for kind, hot in zip(kinds, hot_keys)],
-        limit,
-    )
-
-
-def read_order_parts(
-    spark: SparkSession, data_dir: str, with_discounts: bool = False
-) -> OrderParts:
-    """The parts for a report. Activities and coupons only add their ids to a line."""
-    events = order_events(read_changes(spark, data_dir), with_discounts)
-    return order_parts(materialize(events, "order-events"), read_table(spark, data_dir, "base_dic"))
+    lines = with_code_name(lines, dictionary, "source_code", "source_type").drop("source_code")
+    return OrderParts(lines.withColumn("split_original_amount", list_amount), kinds, limit)
 
 
 def wide_rows(parts: OrderParts) -> DataFrame:
@@ -178,3 +181,23 @@ def placed_lines(parts: OrderParts) -> DataFrame:
 
 def cancelled_lines(parts: OrderParts) -> DataFrame:
     return latest_wide_rows(parts, is_cancellation())
+
+
+def _written_parts(changes: DataFrame, data_dir: str, with_discounts: bool) -> OrderParts:
+    events = materialize(order_events(changes, with_discounts), "order-events")
+    return order_parts(events, read_table(changes.sparkSession, data_dir, "base_dic"))
+
+
+def read_order_parts(
+    spark: SparkSession, data_dir: str, with_discounts: bool = False
+) -> OrderParts:
+    """The parts of all orders, for a report. Activities and coupons only add ids to a line."""
+    return _written_parts(read_changes(spark, data_dir), data_dir, with_discounts)
+
+
+def read_placed_lines(
+    spark: SparkSession, data_dir: str, with_discounts: bool = False
+) -> DataFrame:
+    """All :func:`placed_lines`, for a report that needs no later change of an order."""
+    new_rows = of_type(read_changes(spark, data_dir), "insert")
+    return placed_lines(_written_parts(new_rows, data_dir, with_discounts))

@@ -6,15 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptide import codes
 from shoptide.functions.values import amount
 from shoptide.operators.joins import Within, with_code_name
-from shoptide.sources.changes import (
-    amount_field,
-    field,
-    fields,
-    inserts,
-    moves,
-    quantity_field,
-    updates,
-)
+from shoptide.sources.changes import amount_field, field, fields, inserts, moved_to, quantity_field
 from shoptide.streaming.event_time import EVENT_TIME, PARTNER_WAIT_SECONDS, interval_join
 from shoptide.streaming.tables import FileLog
 from shoptide.streaming.warehouse import Warehouse, replay
@@ -39,8 +31,7 @@ PAYOUT = (
 
 def _orders_moved_to(changes: DataFrame, status: str, *columns: str) -> DataFrame:
     return (
-        updates(changes, "order_info")
-        .where(moves("order_status", status))
+        moved_to(changes, "order_info", "order_status", status)
         .select("msg_id", "ts", *fields("id", *columns))
         .withColumnsRenamed({"msg_id": "oi_msg_id", "ts": "oi_ts", "id": "order_id"})
     )
@@ -96,21 +87,16 @@ def refund_payouts(
     lateness: int | None = None,
 ) -> DataFrame:
     """Completed payouts, paired with the closing of their order and of their request."""
-    payouts = (
-        updates(changes, "refund_payment")
-        .where(moves("refund_status", codes.REFUND_PAID_OUT))
-        .select(
-            "msg_id",
-            *fields("id", "order_id", "sku_id", "callback_time"),
-            field("payment_type").alias("payment_type_code"),
-            amount(field("total_amount")).alias("refund_amount"),
-            "ts",
-        )
+    payouts = moved_to(changes, "refund_payment", "refund_status", codes.REFUND_PAID_OUT).select(
+        "msg_id",
+        *fields("id", "order_id", "sku_id", "callback_time"),
+        field("payment_type").alias("payment_type_code"),
+        amount(field("total_amount")).alias("refund_amount"),
+        "ts",
     )
     orders = _orders_moved_to(changes, codes.ORDER_REFUNDED, "user_id", "province_id")
     requests = (
-        updates(changes, "order_refund_info")
-        .where(moves("refund_status", codes.REFUND_REQUEST_ACCEPTED))
+        moved_to(changes, "order_refund_info", "refund_status", codes.REFUND_REQUEST_ACCEPTED)
         .select("msg_id", "ts", *fields("order_id", "sku_id"), quantity_field("refund_num"))
         .withColumnsRenamed({"msg_id": "ri_msg_id", "ts": "ri_ts"})
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.values import amount, epoch, whole_number
-from shoptide.sources.envelope import fault, may_hold, quote_fractions, with_document
+from shoptide.sources.envelope import fault, may_hold, may_mention, quote_fractions, with_document
 from shoptide.sources.tables import read_topic
 
 SECONDS_DIGITS = 10
@@ -49,20 +49,31 @@ def read_changes(spark: SparkSession, folder: str) -> DataFrame:
     return valid_changes(read_topic(spark, folder, "topic_db"))
 
 
+def sift(changes: DataFrame, may_match: Column) -> DataFrame:
+    """Where the raw text is at hand, drop the messages that fail a test of it before parsing."""
+    return changes.where(may_match) if "payload" in changes.columns else changes
+
+
 def of_tables(changes: DataFrame, *tables: str) -> DataFrame:
-    """Changes of the given tables. Where the raw text is at hand, others are not even parsed."""
-    if "payload" in changes.columns:
-        changes = changes.where(may_hold(*tables))
-    return changes.where(F.col("table").isin(list(tables)))
+    return sift(changes, may_hold(*tables)).where(F.col("table").isin(list(tables)))
+
+
+def of_type(changes: DataFrame, change_type: str) -> DataFrame:
+    return sift(changes, may_hold(change_type)).where(F.col("type") == change_type)
 
 
 def inserts(changes: DataFrame, *tables: str) -> DataFrame:
     """New rows; the copies that a bootstrap sends of existing rows are not among them."""
-    return of_tables(changes, *tables).where("type = 'insert'")
+    return of_type(of_tables(changes, *tables), "insert")
 
 
 def updates(changes: DataFrame, *tables: str) -> DataFrame:
-    return of_tables(changes, *tables).where("type = 'update'")
+    return of_type(of_tables(changes, *tables), "update")
+
+
+def moved_to(changes: DataFrame, table: str, column: str, code: str) -> DataFrame:
+    """The updates of a table that change a status ``column`` to ``code``."""
+    return sift(updates(changes, table), may_mention(code)).where(moves(column, code))
 
 
 def is_change(table: str, change_type: str) -> Column:

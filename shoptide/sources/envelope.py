@@ -48,15 +48,18 @@ def fault(is_incomplete: Column) -> Column:
     return F.when(is_malformed(), unparsed).when(is_incomplete, "incomplete").alias("fault")
 
 
-def may_hold(*words: str) -> Column:
-    """A cheap test that is true for every payload with one of ``words`` as a JSON string or key.
+def may_mention(*texts: str) -> Column:
+    """A cheap test that is true for every payload that spells one of the ASCII ``texts``.
 
-    It spares parsing most other messages. A payload with an escape that could spell a word
+    It spares parsing most other messages. A payload with an escape that could spell a text
     differently always passes.
     """
+    return reduce(or_, map(F.col("payload").contains, [*texts, "\\u00"]))
+
+
+def may_hold(*words: str) -> Column:
+    """:func:`may_mention` for whole JSON strings or keys, of any number and content."""
     is_plain = all(re.fullmatch(r"\w*", word, re.ASCII) for word in words)
     if not is_plain or len(words) > MAX_SEARCHED_WORDS:
         return F.lit(True)
-    payload = F.col("payload")
-    signs = [*(f'"{word}"' for word in words), "\\u00"]
-    return reduce(or_, map(payload.contains, signs))
+    return may_mention(*[f'"{word}"' for word in words])

@@ -90,9 +90,9 @@ def test_a_table_is_found_however_its_name_is_escaped(spark, table, written):
 
 def test_a_column_only_moves_if_the_update_changed_it(spark):
     olds = [{"status": "1"}, {"status": None}, {"other": "1"}, None]
-    topic = messages(spark, [update("t", 0, old, status="2") for old in olds])
-    moved = changes.valid_changes(topic).where(changes.moves("status", "2"))
-    assert_same_rows(moved.select("msg_id"), [(0,)])
+    edits = [update("t", 0, old, status=code) for old in olds for code in ("1005", 1005, "10050")]
+    moved = changes.moved_to(changes.valid_changes(messages(spark, edits)), "t", "status", "1005")
+    assert_same_rows(moved.select("msg_id"), [(0,), (1,)])
 
 
 def test_only_a_small_topic_is_shuffled_ahead_of_parsing(spark, medium_dir, monkeypatch):
