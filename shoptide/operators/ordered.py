@@ -53,7 +53,7 @@ def min_after(value: Column) -> Scan:
     return Scan(value, F.min, F.least, looks_ahead=True)
 
 
-def _cuts_passed(position: Column, cuts: list[tuple[int, ...]]) -> Column:
+def cuts_passed(position: Column, cuts: list[tuple[int, ...]]) -> Column:
     """How many of the sorted ``cuts`` are at or before ``position``, by binary search.
 
     The search is a fold. As a chain of columns, the optimizer would inline it to exponential size.
@@ -85,7 +85,7 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Sc
 
     cuts = hot_rows[::SAMPLES_PER_SLICE]
     is_hot = has_key_hash(keys, {cut[0] for cut in cuts})
-    own_slice = _cuts_passed(F.array(key_hash(keys), *order), cuts)
+    own_slice = cuts_passed(F.array(key_hash(keys), *order), cuts)
     sliced = rows.withColumn(_SLICE, F.when(is_hot, own_slice).otherwise(0))
     totals = (
         sliced.where(is_hot)

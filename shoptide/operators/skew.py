@@ -153,6 +153,13 @@ def salted_join(sides: Sides, how: str = "inner", hot: HotKeys | None = None) ->
     return stack(_spread_join(left, right, keys, "inner", hot, *in_reach), alone)
 
 
+def shuffled_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join to a large table with one row per key, spreading the keys that are hot in ``rows``."""
+    return _spread_join(rows, lookup, keys, how, HotKeys(*_hot_hashes(rows.select(*keys))))
+
+
 def salted_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -162,4 +169,4 @@ def salted_lookup(
     """
     if is_small(lookup):
         return equi_join(rows, F.broadcast(lookup), keys, how)
-    return _spread_join(rows, lookup, keys, how, HotKeys(*_hot_hashes(rows.select(*keys))))
+    return shuffled_lookup(rows, lookup, keys, how)

@@ -24,6 +24,12 @@ def is_mounted(spark: SparkSession, path: str) -> bool:
     return files.getUri().getScheme() == "file"
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and authority that Spark assumes for it."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toUri().toASCIIString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     files, folder = _locate(spark, path)
     files.mkdirs(folder)
@@ -86,13 +92,27 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/shoptide/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Cut the lineage of ``rows`` with a scratch table, whose later scans can prune columns."""
-    path = scratch_folder(rows.sparkSession, label)
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new scratch folder that is deleted when the block ends."""
+    path = scratch_folder(spark, label)
+    try:
+        yield path
+    finally:
+        files, folder = _locate(spark, path)
+        files.delete(folder, True)
+
+
+def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Cut the lineage of ``rows`` with a scratch table, whose later scans can prune columns."""
+    return write_and_read(rows, scratch_folder(rows.sparkSession, label))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the actions inside the block; lost blocks are recomputed."""
