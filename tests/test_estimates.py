@@ -1,6 +1,7 @@
 """Results that no SQL can state: sketches against exact figures, models against held-out rows."""
 
 import math
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import date, timedelta
@@ -13,11 +14,12 @@ from pyspark.sql import functions as F
 from shoptide.plans.models import holdout, risks
 from shoptide.plans.search import keywords, word_cuts
 from shoptide.plans.traffic import sketches
+from shoptide.plans.traffic.log_split import start_page_log
 from shoptide.sources.tables import stored_lookups
 from shoptide.streaming.warehouse import catch_up
 from tests.support.compare import assert_as_stated, assert_same_rows, stated_rows
 from tests.support.odd_shop import OddShop
-from tests.support.topics import DAY, T0, search
+from tests.support.topics import DAY, T0, search, shop_time
 
 pytestmark = pytest.mark.slow
 
@@ -83,10 +85,10 @@ def test_keyword_counters_survive_restarts_and_do_not_grow(warehouse, inbox):
     assert_frequent_words(keywords.frequent_keywords(warehouse).collect(), inbox.path)
 
 
-def test_a_vocabulary_too_large_for_a_pattern_gives_the_same_cuts(spark, small_dir):
-    vocabulary = word_cuts.catalogue_words(stored_lookups(spark, small_dir))
-    phrases = keywords.read_searches(spark, small_dir)
-    words = word_cuts.dictionary_words(phrases, vocabulary, max_pattern_words=0)
+def test_a_huge_vocabulary_gives_the_same_cuts(spark, small_dir, tiny_slices):
+    unused = spark.range(200_000).select(F.concat(F.lit("〇"), "id"))
+    vocabulary = word_cuts.catalogue_words(stored_lookups(spark, small_dir)).union(unused)
+    words = word_cuts.dictionary_words(keywords.read_searches(spark, small_dir), vocabulary)
     assert_as_stated(words, "keyword_dictionary_split", small_dir)
 
 
@@ -118,6 +120,53 @@ def test_natural_cuts_recover_the_words_of_phrases_never_seen_apart(spark, inbox
     assert sum(cut == Counter(words) for cut, words in zip(found, held_out, strict=True)) >= 190
 
 
+def test_natural_cuts_find_words_in_sentences_and_keep_long_words_whole(spark, inbox):
+    phrases = ["我想买手机", "中华人民共和国", "手机中华人民共和国"]
+    found = natural_words(spark, inbox, ["手机"] * 5 + ["中华人民共和国"] * 50, phrases)
+    assert found[0]["手机"] == 1
+    assert found[1:] == [Counter(["中华人民共和国"]), Counter(["手机", "中华人民共和国"])]
+
+
+def test_a_general_dictionary_cuts_text_that_the_searches_say_nothing_about(spark, inbox, tmp_path):
+    uses = {"北京": 90, "北京大学": 20, "大学生": 40, "生前": 5, "前来": 15, "来": 30, "应聘": 1}
+    spark.createDataFrame(uses.items(), "word string, uses long").write.parquet(f"{tmp_path}/words")
+    inbox.send("topic_log", search("北京大学生前来应聘"))
+    found = word_cuts.keyword_natural_segmentation(spark, inbox.path, f"{tmp_path}/words")
+    assert {row.keyword for row in found.collect()} == {"北京", "大学生", "前来", "应聘"}
+
+
+def test_a_saved_lexicon_cuts_new_searches_into_words_never_typed_alone(warehouse, inbox):
+    random = Random(4)
+    ideographs = [chr(0x5600 + n) for n in range(400)]
+    vocabulary = ["".join(random.choices(ideographs, k=k)) for k in [2, 3, 4] * 20 + [11, 40]]
+    taught, new = ([random.sample(vocabulary, 3) for _ in range(size)] for size in (600, 100))
+    inbox.send("topic_log", *[search("".join(words), millis=-1) for words in taught])
+    assert {row.word for row in word_cuts.rebuild_lexicon(warehouse).collect()} == set(vocabulary)
+
+    for delivery in (new[:50], new[50:]):
+        inbox.send("topic_log", *[search("".join(words)) for words in delivery])
+        catch_up(warehouse, start_page_log, word_cuts.start_cut_keyword_window)
+    counts = word_cuts.cut_keyword_table(warehouse).read().where(F.col("stt") == shop_time(0))
+    expected = Counter(word for words in new for word in words)
+    assert_same_rows(counts.select("keyword", "keyword_count"), expected.items())
+
+
+def test_the_learned_lexicon_finds_the_catalogues_names_and_loses_nothing(spark, medium_dir):
+    learned = word_cuts.keyword_lexicon_learn(spark, medium_dir).collect()
+    phrases = [row["phrase"] for row in stated_rows("search_phrases", medium_dir)]
+    runs = [run for phrase in phrases for run in re.findall("[\u4e00-\u9fff]+", phrase)]
+    assert Counter("".join(row.word * row.frequency for row in learned)) == Counter("".join(runs))
+
+    tables = ("dim_base_trademark", "dim_base_category3")
+    catalogue = word_cuts.catalogue_words(stored_lookups(spark, medium_dir), *tables)
+    names, words = ({row.word for row in rows} for rows in (catalogue.collect(), learned))
+    assert {row.word for row in learned if row.is_name} == names & words
+    popular = {name for name in names if sum(name in phrase for phrase in phrases) >= 20}
+    doubles = {first + second for first in names for second in names}.intersection(runs) - names
+    assert len(popular & words) >= 0.98 * len(popular) > 0
+    assert len(doubles & words) <= 0.02 * len(doubles) > 0
+
+
 def test_natural_cuts_keep_every_character(spark, data_dir):
     def characters(rows):
         return [(r["stt"], char) for r in rows for char in r["keyword"] * r["keyword_count"]]
