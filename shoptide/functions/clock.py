@@ -12,12 +12,12 @@ DAY_SECONDS = 86_400
 WINDOW_MS = WINDOW_SECONDS * 1000
 DAY_MS = DAY_SECONDS * 1000
 HOUR_MS = 3_600_000
-_OFFSET_MS = UTC_OFFSET_HOURS * HOUR_MS
+OFFSET_MS = UTC_OFFSET_HOURS * HOUR_MS
 _TIME_TEXT = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
 def day_of_millis(millis: Column | str) -> Column:
-    days = F.floor((as_column(millis) + _OFFSET_MS) / DAY_MS)
+    days = F.floor((as_column(millis) + OFFSET_MS) / DAY_MS)
     return F.date_from_unix_date(days.cast("int"))
 
 
@@ -26,12 +26,12 @@ def day_of_seconds(seconds: Column | str) -> Column:
 
 
 def hour_of_millis(millis: Column | str) -> Column:
-    return F.floor(F.pmod(as_column(millis) + _OFFSET_MS, F.lit(DAY_MS)) / HOUR_MS)
+    return F.floor(F.pmod(as_column(millis) + OFFSET_MS, F.lit(DAY_MS)) / HOUR_MS)
 
 
 def midnight_millis(day: Column | str) -> Column:
     """The instant at which a shop day begins."""
-    return F.unix_date(day).cast("long") * DAY_MS - _OFFSET_MS
+    return F.unix_date(day).cast("long") * DAY_MS - OFFSET_MS
 
 
 def time_text(millis: Column | str) -> Column:

@@ -1,22 +1,13 @@
 """Counting someone once a day, in the window in which they were first seen."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptide.functions.clock import day_of_millis, window_bounds, window_start
-
-
-def first_per_day(sightings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key and day ``dt`` with the earliest ``ts``, in epoch milliseconds."""
-    return sightings.groupBy(*keys, day_of_millis("ts").alias("dt")).agg(F.min("ts").alias("ts"))
-
-
-def with_previous_day(days: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``previous_dt``, null on a key's first day. Even a hot key has just one row per day."""
-    by_day = Window.partitionBy(*keys).orderBy("dt")
-    return days.withColumn("previous_dt", F.lag("dt").over(by_day))
+from shoptide.functions.values import sum_or_zero
 
 
 def per_window(rows: DataFrame, **measures: Column) -> DataFrame:
@@ -26,3 +17,32 @@ def per_window(rows: DataFrame, **measures: Column) -> DataFrame:
         .agg(*[measure.alias(name) for name, measure in measures.items()])
         .select(*window_bounds("start"), *measures)
     )
+
+
+@dataclass(frozen=True)
+class DailyCount:
+    """Who is counted, and under which measures.
+
+    Attributes:
+        keys: The text columns that say who was seen.
+        measures: Gives, for each measure, the condition under which a day's first sighting counts.
+            It may use the keys, the time ``ts`` and, with ``looks_back``, ``previous_dt``.
+        looks_back: Whether a day's counts depend on the last day before it with a sighting, as
+            first-ever buyers and returning users do. If not, a live run forgets days that are over.
+    """
+
+    keys: Sequence[str]
+    measures: Callable[[], dict[str, Column]]
+    looks_back: bool = False
+
+    def totals(self, firsts: DataFrame, weight: Column) -> DataFrame:
+        """Per window, the ``weight`` of the days' first sightings that count for each measure."""
+        sums = {name: F.when(counts, weight) for name, counts in self.measures().items()}
+        return per_window(firsts, **{name: sum_or_zero(each) for name, each in sums.items()})
+
+    def count(self, sightings: DataFrame) -> DataFrame:
+        """The counts for a table of sightings. Even a hot key has just one row per day to sort."""
+        day = day_of_millis("ts").alias("dt")
+        firsts = sightings.groupBy(*self.keys, day).agg(F.min("ts").alias("ts"))
+        previous = F.lag("dt").over(Window.partitionBy(*self.keys).orderBy("dt"))
+        return self.totals(firsts.withColumn("previous_dt", previous), F.lit(1))

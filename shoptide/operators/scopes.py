@@ -1,66 +1,124 @@
 """Scopes: functions that narrow a large stored table to the part that some new rows concern.
 
-Each filters on literal bounds, so that Parquet skips the files and pages outside of them.
+They filter on a few literal ranges that hug the new rows, so Parquet skips the files and pages
+outside of them. One straggler adds a range of its own instead of widening the others.
 """
 
 from collections.abc import Callable, Sequence
+from heapq import nlargest
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptide.operators.skew import salted_lookup
 
 Transform = Callable[[DataFrame], DataFrame]
+# The smallest and the greatest of some texts or whole numbers.
+Range = tuple[str, str] | tuple[int, int]
+
+MAX_RANGES = 64
+
+# Below 1,000, so that Spark applies the limit inside each task before it gathers a level.
+_MAX_BUCKETS = 900
+_COARSENESS_LEVELS = 12
 
 
 def everything(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def nothing(rows: DataFrame) -> DataFrame:
-    return rows.limit(0)
+def clock(rows: DataFrame, time: str) -> int:
+    """How far event time has come: the greatest ``time`` in the rows, or 0 without any."""
+    return rows.agg(F.max(time)).first()[0] or 0
 
 
-def span(rows: DataFrame, column: str) -> tuple | None:
-    """The smallest and the greatest value of a column, or None if it has no values."""
-    low, high = rows.agg(F.min(column), F.max(column)).first()
-    return None if low is None else (low, high)
+def _buckets(values: DataFrame, is_text: bool) -> list[Range]:
+    """The ranges of the finest buckets of which ``values`` fill no more than ``_MAX_BUCKETS``."""
+    few = values.take(_MAX_BUCKETS + 1)
+    if len(few) <= _MAX_BUCKETS:
+        return [(row.value, row.value) for row in few]
+    bucket = "left(value, length(value) - {})" if is_text else "shiftright(value, 3 * {})"
+    levels = ", ".join(bucket.format(level) for level in range(_COARSENESS_LEVELS))
+    found = (
+        values.selectExpr("value", f"posexplode(array({levels}, NULL)) AS (level, bucket)")
+        .groupBy("level", "bucket")
+        .agg(F.struct(F.min("value"), F.max("value")).alias("range"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("level").orderBy("bucket")))
+        .where(F.col("place") <= _MAX_BUCKETS + 1)
+        .groupBy("level")
+        .agg(F.collect_list("range").alias("ranges"))
+        .where(F.size("ranges") <= _MAX_BUCKETS)
+    )
+    return [tuple(each) for each in min(found.collect()).ranges]
 
 
-def clock(rows: DataFrame, time: str) -> int:
-    """How far event time has come: the greatest ``time`` in the rows, or 0 without any."""
-    return rows.agg(F.max(time)).first()[0] or 0
+def _distance(low: str | int, high: str | int) -> float:
+    """Texts count as fractions, with a byte to each digit."""
+    if isinstance(low, int):
+        return high - low
+    low, high = (int.from_bytes(text.encode()[:32].ljust(32, b"\0"), "big") for text in (low, high))
+    return high - low
 
 
-def sharing_keys(rows: DataFrame, keys: Sequence[str]) -> Transform:
-    """The stored rows whose ``keys`` also occur in ``rows``; here null equals null.
+def covering_ranges(rows: DataFrame, column: str) -> list[Range]:
+    """At most ``MAX_RANGES`` ranges that hold all values of a column, parted at the widest gaps."""
+    values = rows.select(F.col(column).alias("value")).dropna()
+    buckets = sorted(set(_buckets(values, values.dtypes[0][1] == "string")))
+    gaps = {n: _distance(buckets[n - 1][1], buckets[n][0]) for n in range(1, len(buckets))}
+    cuts = [0, *sorted(nlargest(MAX_RANGES - 1, gaps, key=gaps.get)), len(buckets)]
+    return [(buckets[a][0], buckets[b - 1][1]) for a, b in zip(cuts, cuts[1:]) if a < b]
+
+
+def _in_ranges(column: str, ranges: Sequence[Range]) -> Column:
+    """Written as SQL text, since column operators would call into the JVM for every bound."""
 
-    Skipping goes by the first key, so it pays most where that grows with time, as order ids and
-    window starts do. ``rows`` is read more than once.
+    def literal(value: str | int) -> str:
+        return f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value}L"
+
+    tests = [f"{column} >= {literal(low)} AND {column} <= {literal(high)}" for low, high in ranges]
+    return F.expr(" OR ".join(tests) or "false")
+
+
+def matching(rows: DataFrame, keys: Sequence[str], stored_keys: Sequence[str] = ()) -> Transform:
+    """The stored rows whose ``keys``, or ``stored_keys``, occur in ``rows``; null equals null.
+
+    This skips nothing by itself, so it goes after a scope that does.
     """
-    first_key = F.col(keys[0])
-    is_in_range = first_key.isNull()
-    if bounds := span(rows, keys[0]):
-        is_in_range |= first_key.between(*bounds)
-    # Structs are equal even where their fields are null.
-    key = F.struct(*keys).alias("_key")
-    wanted = rows.select(*keys).distinct().select(key)
+
+    def key(names: Sequence[str]) -> Column:
+        # Structs are equal even where their fields are null.
+        return F.struct(*[F.col(name).alias(f"_{n}") for n, name in enumerate(names)]).alias("_key")
+
+    wanted = rows.select(*keys).distinct().select(key(keys))
 
     def scope(stored: DataFrame) -> DataFrame:
-        candidates = stored.where(is_in_range).select("*", key)
+        candidates = stored.select("*", key(stored_keys or keys))
         return salted_lookup(candidates, wanted, ["_key"], "left_semi").drop("_key")
 
     return scope
 
 
-def near(bounds: tuple | None, column: str, margin: int = 0) -> Transform:
-    """The stored rows whose ``column`` is at most ``margin`` outside of a :func:`span`."""
-    if bounds is None:
-        return nothing
-    low, high = bounds
-    return lambda stored: stored.where(F.col(column).between(low - margin, high + margin))
+def sharing_keys(rows: DataFrame, keys: Sequence[str]) -> Transform:
+    """:func:`matching`, which skips by the first key. ``rows`` is read more than once."""
+    is_in_range = F.col(keys[0]).isNull() | _in_ranges(keys[0], covering_ranges(rows, keys[0]))
+    scope = matching(rows, keys)
+    return lambda stored: scope(stored.where(is_in_range))
+
+
+def near(ranges: Sequence[Range], column: str, margin: int = 0) -> Transform:
+    """The stored rows whose ``column`` is at most ``margin`` outside of one of the ``ranges``."""
+    widened: list[Range] = []
+    for low, high in sorted(ranges):
+        if widened and low - margin <= widened[-1][1]:
+            widened[-1] = widened[-1][0], max(widened[-1][1], high + margin)
+        else:
+            widened.append((low - margin, high + margin))
+    return lambda stored: stored.where(_in_ranges(column, widened))
 
 
-def recent(time: str, duration: int) -> Transform:
-    """The stored rows whose ``time`` is at most ``duration`` behind the newest of them."""
-    return lambda stored: stored.where(F.col(time) >= clock(stored, time) - duration)
+def recent(time: str, duration: int, now: str | None = None) -> Transform:
+    """The stored rows whose ``time`` is at most ``duration`` behind the greatest ``now``.
+
+    That is by default their ``time`` too.
+    """
+    return lambda stored: stored.where(F.col(time) >= clock(stored, now or time) - duration)

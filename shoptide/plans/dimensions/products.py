@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.operators.joins import enrich
+from shoptide.operators.skew import salted_lookup
 from shoptide.plans.dimensions.store import current_dimensions
 from shoptide.sources.tables import Lookups, text_columns
 from shoptide.streaming.tables import RebuiltTable
@@ -30,6 +31,16 @@ LEVELS = ("sku", "spu", "trademark", "category1", "category2", "category3")
 WIDE_SKU = [f"{level}_{part}" for level in LEVELS for part in ("id", "name")]
 
 
+def with_product_group(facts: DataFrame, dimensions: Lookups) -> DataFrame:
+    """Add the ``trademark_id`` and ``category3_id`` of each fact's SKU, or nulls.
+
+    A bestseller's facts are spread over many tasks. ``facts`` may be read more than once.
+    """
+    skus = dimensions("dim_sku_info")
+    groups = skus.selectExpr("id AS sku_id", "tm_id AS trademark_id", "category3_id")
+    return salted_lookup(facts, groups, ["sku_id"])
+
+
 def with_hierarchy(rows: DataFrame, dimensions: Lookups) -> DataFrame:
     """Follow every product id that the rows have; ``is_complete`` says if all were found."""
     rows = rows.withColumn("is_complete", F.lit(True))

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from shoptide.functions.clock import day_of_millis, day_of_seconds
 from shoptide.functions.values import TOTAL, ratio, total
 from shoptide.operators.joins import enrich, stack
+from shoptide.plans.dimensions.products import with_product_group
 from shoptide.plans.trade import coupons
 from shoptide.plans.trade.order_join import read_placed_lines
 from shoptide.plans.trade.refunds import refund_requests
 from shoptide.plans.trade.sales import LINE_AMOUNTS, line_sales, new_orders, with_province_name
 from shoptide.sources.changes import read_changes
 from shoptide.sources.tables import Lookups, read_table, stored_lookups
+from shoptide.storage import materialize
 
 CATEGORY_PATH = ("category1_id", "category2_id", "category3_id")
 
@@ -79,7 +81,7 @@ def trademark_trade(placed: DataFrame, refunds: DataFrame, dimensions: Lookups)
         refunds.selectExpr("ts", "sku_id", "order_id AS refund_order", "user_id AS refund_user"),
     )
     days = (
-        enrich(events, dimensions("dim_sku_info"), "sku_id", {"trademark_id": "tm_id"})
+        with_product_group(materialize(events, "trade"), dimensions)
         .groupBy(day_of_seconds("ts").alias("dt"), "trademark_id")
         .agg(
             F.count_distinct("order_id").alias("order_ct"),

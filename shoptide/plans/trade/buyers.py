@@ -1,46 +1,46 @@
 """Ten-second summaries of who orders and who pays: once a day, and for the first time ever."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptide.functions.clock import millis_of_text
-from shoptide.operators.daily import first_per_day, per_window, with_previous_day
-from shoptide.plans.trade.orders import placed_table, start_placed_lines, start_wide_orders
-from shoptide.plans.trade.payments import PAYMENT_ORDER, paid_table, start_paid_lines
-from shoptide.streaming.daily_counts import DailyCount, start_daily_counts
-from shoptide.streaming.tables import SIGN, SummaryTable
+from shoptide.operators.daily import DailyCount
+from shoptide.plans.trade.orders import (
+    line_millis,
+    placed_table,
+    start_placed_lines,
+    start_wide_orders,
+)
+from shoptide.plans.trade.payments import paid_table, payment_millis, start_paid_lines
+from shoptide.streaming.daily_counts import start_daily_counts
+from shoptide.streaming.tables import EARLIEST, SIGN, SummaryTable
 from shoptide.streaming.warehouse import Warehouse, replay
 
 
 def _sightings(lines: DataFrame, millis: Column) -> DataFrame:
-    identity = [name for name in (*PAYMENT_ORDER, SIGN) if name in lines.columns]
-    return lines.select("user_id", millis.alias("ts"), *identity).dropna(subset=["user_id", "ts"])
+    revision = [name for name in (EARLIEST, SIGN) if name in lines.columns]
+    return lines.select("user_id", millis.alias("ts"), *revision).dropna(subset=["user_id", "ts"])
 
 
 def ordering_users(placed: DataFrame) -> DataFrame:
-    return _sightings(placed, F.col("od_ts") * 1000)
+    return _sightings(placed, line_millis())
 
 
 def paying_users(paid: DataFrame) -> DataFrame:
-    return _sightings(paid, millis_of_text("pay_time"))
+    return _sightings(paid, payment_millis())
 
 
-def _unique_and_new(users: DataFrame, prefix: str) -> DataFrame:
-    days = with_previous_day(first_per_day(users, ["user_id"]), ["user_id"])
-    counts = {
-        f"{prefix}_unique_user_count": F.count("*"),
-        f"{prefix}_new_user_count": F.count_if(F.col("previous_dt").isNull()),
+def _unique_and_new(prefix: str) -> dict[str, Column]:
+    return {
+        f"{prefix}_unique_user_count": F.lit(True),
+        f"{prefix}_new_user_count": F.col("previous_dt").isNull(),
     }
-    return per_window(days, **counts)
-
-
-def order_user_counts(users: DataFrame) -> DataFrame:
-    return _unique_and_new(users, "order")
 
 
-def payment_user_counts(users: DataFrame) -> DataFrame:
-    return _unique_and_new(users, "payment_suc")
+ORDERING_USERS = DailyCount(["user_id"], partial(_unique_and_new, "order"), looks_back=True)
+PAYING_USERS = DailyCount(["user_id"], partial(_unique_and_new, "payment_suc"), looks_back=True)
 
 
 def order_user_table(warehouse: Warehouse) -> SummaryTable:
@@ -59,7 +59,7 @@ def start_order_user_window(warehouse: Warehouse, lateness: int | None = 2) -> S
         warehouse,
         "order_user_window",
         ordering_users(placed_table(warehouse).stream()),
-        DailyCount(["user_id"], order_user_counts, looks_back=True),
+        ORDERING_USERS,
         order_user_table(warehouse),
         lateness,
     )
@@ -71,7 +71,7 @@ def start_payment_user_window(warehouse: Warehouse, lateness: int | None = 2) ->
         warehouse,
         "payment_user_window",
         paying_users(paid_table(warehouse).stream()),
-        DailyCount(["user_id"], payment_user_counts, looks_back=True),
+        PAYING_USERS,
         payment_user_table(warehouse),
         lateness,
     )

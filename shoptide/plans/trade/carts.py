@@ -5,19 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptide.functions.values import epoch, sum_or_zero, whole_number
-from shoptide.operators.daily import first_per_day, per_window
+from shoptide.operators.daily import DailyCount
 from shoptide.operators.joins import Within, with_code_name
 from shoptide.operators.skew import Sides, salted_join
 from shoptide.sources.app_log import MILLIS_DIGITS, list_elements, page_views, valid_records
 from shoptide.sources.changes import amount_field, fields, of_tables
 from shoptide.sources.envelope import may_hold
-from shoptide.streaming.daily_counts import DailyCount, start_daily_counts
+from shoptide.streaming.daily_counts import start_daily_counts
 from shoptide.streaming.event_time import PARTNER_WAIT_SECONDS, drop_late, still_needed
 from shoptide.streaming.history import Step, start_with_history
 from shoptide.streaming.tables import FileLog, RevisedTable, SummaryTable
 from shoptide.streaming.warehouse import Warehouse, replay
 
 CLICK_REACH_MS = 2000
+CART_USERS = DailyCount(["user_id"], lambda: {"cart_add_uu_ct": F.lit(True)})
 
 CART_ADD = (
     "msg_id bigint, id string, user_id string, sku_id string, cart_price decimal(16,2), "
@@ -71,10 +72,6 @@ def cart_users(additions: DataFrame) -> DataFrame:
     return additions.where("user_id IS NOT NULL").selectExpr("msg_id", "user_id", "ts * 1000 AS ts")
 
 
-def cart_user_counts(users: DataFrame) -> DataFrame:
-    return per_window(first_per_day(users, ["user_id"]), cart_add_uu_ct=F.count("*"))
-
-
 def cart_user_table(warehouse: Warehouse) -> SummaryTable:
     return warehouse.summary("dws_trade_cart_add_uu_window", "cart_add_uu_ct bigint")
 
@@ -85,7 +82,7 @@ def start_cart_user_window(warehouse: Warehouse, lateness: int | None = 2) -> St
         warehouse,
         "cart_user_window",
         cart_users(cart_add_log(warehouse).stream()),
-        DailyCount(["user_id"], cart_user_counts),
+        CART_USERS,
         cart_user_table(warehouse),
         lateness,
     )
@@ -136,8 +133,8 @@ def match_clicks(events: DataFrame, reach_ms: int = CLICK_REACH_MS) -> DataFrame
 
 
 def click_match_table(warehouse: Warehouse) -> RevisedTable:
-    name = "dwd_trade_cart_click_match"
-    return warehouse.layer(RevisedTable, name, CLICK_MATCH, keys=["msg_id", "pos"])
+    name, keys = "dwd_trade_cart_click_match", ["msg_id", "pos"]
+    return warehouse.layer(RevisedTable, name, CLICK_MATCH, keys=keys, searched_by=["click_ts"])
 
 
 def start_click_match(
@@ -150,7 +147,7 @@ def start_click_match(
     table = click_match_table(warehouse)
 
     def update(step: Step) -> None:
-        touched = step.touching("uid", "sku_id")
+        touched = step.matching("uid", "sku_id")
         nearby = step.around("ts", reach_ms, "click_ts")
         events = step.recall(step.around("ts", 2 * reach_ms), touched)
         matches = nearby(match_clicks(events, reach_ms))
@@ -160,7 +157,7 @@ def start_click_match(
     events = clicks_and_additions(warehouse.topic("topic_log"), additions)
     on_time = drop_late(events, "ts", lateness, identity=["msg_id", "pos"])
     retain = still_needed("ts", lateness, 2 * reach_ms)
-    return start_with_history(warehouse, "click_match", on_time, update, retain=retain)
+    return start_with_history(warehouse, "click_match", on_time, update, ["ts"], retain=retain)
 
 
 def cart_click_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,10 @@ from shoptide.operators.holds import with_holds
 from shoptide.operators.joins import stack
 from shoptide.operators.skew import HotKeys, Sides, find_hot_keys, salted_join
 from shoptide.sources.changes import field, inserts
+from shoptide.streaming.event_time import still_needed
 from shoptide.streaming.history import Step, start_with_history
 from shoptide.streaming.tables import AppendTable, RevisedTable
+from shoptide.streaming.waits import Wait
 from shoptide.streaming.warehouse import Warehouse, replay
 
 HOLD_MS = 5000
@@ -93,7 +95,7 @@ def start_join_changelog(warehouse: Warehouse) -> StreamingQuery:
         table.append(join_changelog(step.fresh, earlier), step.batch_id)
 
     events = lines_and_activities(warehouse.changes())
-    return start_with_history(warehouse, "join_changelog", events, append)
+    return start_with_history(warehouse, "join_changelog", events, append, ["id"])
 
 
 def order_join_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,17 +136,29 @@ def held_table(warehouse: Warehouse) -> RevisedTable:
     return warehouse.layer(RevisedTable, name, HELD_LINE, file_format="json", keys=keys)
 
 
-def start_version_hold(warehouse: Warehouse, hold_ms: int = HOLD_MS) -> StreamingQuery:
-    """Release held lines from the changelog. Live, any line's version moves the clock on."""
+def start_version_hold(
+    warehouse: Warehouse, hold_ms: int = HOLD_MS, retention: int | None = None
+) -> StreamingQuery:
+    """Release held lines from the changelog.
+
+    Live, any line's version moves the clock on, and so does a quiet topic. With a ``retention`` in
+    seconds older versions are forgotten; a line that changes after that starts its holds afresh.
+    """
     table = held_table(warehouse)
 
     def release(step: Step) -> None:
-        now, waiting = step.advance("at", hold_ms) if warehouse.live else (None, None)
-        touched = step.touching("id", waiting=waiting)
-        table.replace(touched, held_lines(step.recall(touched), hold_ms, now), step.batch_id)
-
-    versions = line_versions(changelog_table(warehouse).stream())
-    return start_with_history(warehouse, "version_hold", versions, release)
+        touched = step.touching("id")
+        table.replace(touched, held_lines(step.recall(touched), hold_ms, step.now), step.batch_id)
+
+    return start_with_history(
+        warehouse,
+        "version_hold",
+        line_versions(changelog_table(warehouse).stream()),
+        release,
+        searched_by=["id"],
+        retain=still_needed("at", warehouse.limit(retention), hold_ms),
+        wait=Wait("at", hold_ms) if warehouse.live else None,
+    )
 
 
 def order_version_hold(spark: SparkSession, data_dir: str) -> DataFrame:

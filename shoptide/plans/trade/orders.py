@@ -1,5 +1,7 @@
 """The jobs that write the wide order log, and the placed and cancelled lines drawn from it."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,11 +20,11 @@ from shoptide.plans.trade.order_join import (
 )
 from shoptide.streaming.event_time import PARTNER_WAIT_SECONDS, drop_late, still_needed
 from shoptide.streaming.history import Step, start_with_history
-from shoptide.streaming.tables import RevisedTable
+from shoptide.streaming.tables import EARLIEST, RevisedTable
 from shoptide.streaming.warehouse import Warehouse, replay
 
 # What a wide row says about how it was joined, rather than about the order.
-JOIN_COLUMNS = (*MESSAGE_IDS, "change_type", "old_order_status")
+JOIN_COLUMNS = (*MESSAGE_IDS, "change_type", "old_order_status", EARLIEST)
 
 WIDE_ROW = (
     "od_msg_id bigint, oi_msg_id bigint, act_msg_id bigint, cou_msg_id bigint, "
@@ -34,19 +36,24 @@ WIDE_ROW = (
     "change_type string, old_order_status string, oi_ts bigint, "
     "activity_id string, activity_rule_id string, coupon_id string, coupon_use_id string"
 )
+TIMED_ROW = f"{WIDE_ROW}, {EARLIEST} bigint"
+
+
+def line_millis() -> Column:
+    return F.col("od_ts") * 1000
 
 
 def wide_log(warehouse: Warehouse) -> RevisedTable:
-    name, file_format = "dwd_trade_order_pre_process", warehouse.hub_format
-    return warehouse.layer(RevisedTable, name, WIDE_ROW, file_format=file_format, keys=MESSAGE_IDS)
+    layout = {"file_format": "json", "keys": MESSAGE_IDS, "searched_by": ["od_msg_id"]}
+    return warehouse.layer(RevisedTable, "dwd_trade_order_pre_process", WIDE_ROW, **layout)
 
 
 def placed_table(warehouse: Warehouse) -> RevisedTable:
-    return warehouse.layer(RevisedTable, "dwd_trade_order_detail", WIDE_ROW, keys=["id"])
+    return warehouse.layer(RevisedTable, "dwd_trade_order_detail", TIMED_ROW, keys=["id"])
 
 
 def cancelled_table(warehouse: Warehouse) -> RevisedTable:
-    return warehouse.layer(RevisedTable, "dwd_trade_cancel_detail", WIDE_ROW, keys=["id"])
+    return warehouse.layer(RevisedTable, "dwd_trade_cancel_detail", TIMED_ROW, keys=["id"])
 
 
 def _related_to(seeds: DataFrame) -> Transform:
@@ -101,7 +108,7 @@ def start_wide_orders(
 
     events = drop_late(order_events(warehouse.changes()), F.col("ts") * 1000, lateness, ["msg_id"])
     retain = still_needed("ts", lateness, 2 * limit, tick_ms=1000)
-    return start_with_history(warehouse, "wide_orders", events, update, retain=retain)
+    return start_with_history(warehouse, "wide_orders", events, update, ["ts"], retain=retain)
 
 
 def _start_line_upserts(
@@ -109,9 +116,8 @@ def _start_line_upserts(
 ) -> StreamingQuery:
     # A wide row is only ever taken back in favour of a later one, which wins the upsert anyway.
     versions = wide_log(warehouse).additions().where(is_wanted & F.col("id").isNotNull())
-    return warehouse.each_batch(
-        job, versions, lambda batch, batch_id: table.upsert(batch, batch_id, VERSION_ORDER)
-    )
+    upsert = partial(table.upsert_timed, order=VERSION_ORDER, millis=line_millis())
+    return warehouse.each_batch(job, versions, upsert)
 
 
 def start_placed_lines(warehouse: Warehouse) -> StreamingQuery:
@@ -127,7 +133,7 @@ def start_cancelled_lines(warehouse: Warehouse) -> StreamingQuery:
 
 def order_pre_process(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide order log: lines with every change of their order, activities and coupons."""
-    return wide_log(replay(spark, data_dir, start_wide_orders, hub_format="json")).read()
+    return wide_log(replay(spark, data_dir, start_wide_orders)).read()
 
 
 def order_placed_detail(spark: SparkSession, data_dir: str) -> DataFrame:

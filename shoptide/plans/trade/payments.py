@@ -1,17 +1,19 @@
 """Paid order lines: successful payments joined to the wide order log."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptide import codes
+from shoptide.functions.clock import millis_of_text
 from shoptide.operators.joins import with_code_name
 from shoptide.operators.latest import latest_per_key
 from shoptide.operators.skew import salted_lookup
 from shoptide.plans.trade.order_join import VERSION_ORDER, OrderParts, latest_wide_rows
-from shoptide.plans.trade.orders import JOIN_COLUMNS, WIDE_ROW, start_wide_orders, wide_log
+from shoptide.plans.trade.orders import JOIN_COLUMNS, TIMED_ROW, start_wide_orders, wide_log
 from shoptide.sources.changes import field, updates
 from shoptide.storage import materialize
+from shoptide.streaming.event_time import still_needed
 from shoptide.streaming.history import Step, start_with_history
 from shoptide.streaming.tables import RevisedTable
 from shoptide.streaming.warehouse import Warehouse, replay
@@ -21,8 +23,12 @@ PAYMENT_ORDER = ("pay_msg_id", *VERSION_ORDER)
 _PAYMENT = ("pay_msg_id", "payment_type", "pay_time")
 
 
-def successful_payments(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Payment updates that show success, with the name of their payment type."""
+def payment_millis() -> Column:
+    return millis_of_text("pay_time")
+
+
+def successful_payments(changes: DataFrame, dictionary: DataFrame, how: str = "inner") -> DataFrame:
+    """Payment updates that show success, with their type's name; by default of known types only."""
     payments = (
         updates(changes, "payment_info")
         .where(field("payment_status") == codes.PAYMENT_SUCCEEDED)
@@ -31,9 +37,11 @@ def successful_payments(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
             "msg_id AS pay_msg_id",
             "data.payment_type AS payment_code",
             "data.create_time AS pay_time",
+            "ts",
         )
     )
-    return with_code_name(payments, dictionary, "payment_code", "payment_type").drop("payment_code")
+    named = with_code_name(payments, dictionary, "payment_code", "payment_type", how)
+    return named.drop("payment_code")
 
 
 def _with_last_payment(lines: DataFrame, payments: DataFrame) -> DataFrame:
@@ -50,15 +58,15 @@ def paid_lines(parts: OrderParts, payments: DataFrame) -> DataFrame:
 
 
 def paid_table(warehouse: Warehouse) -> RevisedTable:
-    schema = f"{WIDE_ROW}, pay_msg_id bigint, payment_type string, pay_time string"
+    schema = f"{TIMED_ROW}, pay_msg_id bigint, payment_type string, pay_time string"
     return warehouse.layer(RevisedTable, "dwd_trade_pay_detail_suc", schema, keys=["id"])
 
 
-def start_paid_lines(warehouse: Warehouse) -> StreamingQuery:
+def start_paid_lines(warehouse: Warehouse, retention: int | None = None) -> StreamingQuery:
     """Upsert paid lines from ``topic_db`` and the wide log; either side may come first.
 
     Per order, the job remembers each line's latest wide row and, as a row without a line id, the
-    last payment.
+    last payment. It does so for ever, unless a live run is given a ``retention`` in seconds.
     """
     table = paid_table(warehouse)
 
@@ -67,13 +75,17 @@ def start_paid_lines(warehouse: Warehouse) -> StreamingQuery:
 
     def update(step: Step) -> None:
         orders = step.recall(step.touching("order_id"))
-        lines, payments = orders.where("id IS NOT NULL").drop(*_PAYMENT), orders.where("id IS NULL")
-        table.upsert(_with_last_payment(lines, payments), step.batch_id, PAYMENT_ORDER)
+        lines = orders.where("id IS NOT NULL").drop(*_PAYMENT, "ts")
+        paid = _with_last_payment(lines, orders.where("id IS NULL"))
+        table.upsert_timed(paid, step.batch_id, PAYMENT_ORDER, payment_millis())
+
+    def retain(rows: DataFrame) -> DataFrame:
+        return condense(still_needed("ts", warehouse.limit(retention), 0, tick_ms=1000)(rows))
 
-    lines = wide_log(warehouse).additions().where("id IS NOT NULL")
+    lines = wide_log(warehouse).additions().where("id IS NOT NULL").selectExpr("*", "oi_ts AS ts")
     payments = successful_payments(warehouse.changes(), warehouse.lookup("base_dic"))
     both = lines.unionByName(payments, allowMissingColumns=True)
-    return start_with_history(warehouse, "paid_lines", both, update, condense)
+    return start_with_history(warehouse, "paid_lines", both, update, ["order_id"], condense, retain)
 
 
 def payment_success_detail(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Refund requests and refund payouts, each joined to the changes written along with it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -7,7 +9,12 @@ from shoptide import codes
 from shoptide.functions.values import amount
 from shoptide.operators.joins import Within, with_code_name
 from shoptide.sources.changes import amount_field, field, fields, inserts, moved_to, quantity_field
-from shoptide.streaming.event_time import EVENT_TIME, PARTNER_WAIT_SECONDS, interval_join
+from shoptide.streaming.event_time import (
+    EVENT_TIME,
+    JOIN_SALTS,
+    PARTNER_WAIT_SECONDS,
+    interval_join,
+)
 from shoptide.streaming.tables import FileLog
 from shoptide.streaming.warehouse import Warehouse, replay
 
@@ -42,6 +49,7 @@ def refund_requests(
     dictionary: DataFrame,
     limit: int = REFUND_LIMIT_SECONDS,
     lateness: int | None = None,
+    salts: int = 1,
 ) -> DataFrame:
     """New refund requests, paired with their order's move into refund."""
     requests = inserts(changes, "order_refund_info").select(
@@ -56,7 +64,8 @@ def refund_requests(
     for kind in ("refund_type", "refund_reason_type"):
         requests = with_code_name(requests, dictionary, f"{kind}_code", f"{kind}_name")
     orders = _orders_moved_to(changes, codes.ORDER_REFUND_OPEN, "province_id")
-    paired = interval_join(requests, orders, ["order_id"], Within("ts", "oi_ts", limit), lateness)
+    within = Within("ts", "oi_ts", limit)
+    paired = interval_join(requests, orders, ["order_id"], within, lateness, salts=salts)
     return paired.drop("oi_ts", EVENT_TIME)
 
 
@@ -68,10 +77,12 @@ def start_refund_requests(
     warehouse: Warehouse,
     limit: int = REFUND_LIMIT_SECONDS,
     lateness: int | None = PARTNER_WAIT_SECONDS,
+    salts: int = JOIN_SALTS,
 ) -> StreamingQuery:
     """Append the refund requests in ``topic_db``. Live, a change waits a day for its partner."""
+    lateness, salts = warehouse.limit(lateness), warehouse.fixed("refund_requests", "salts", salts)
     dictionary = warehouse.lookup("base_dic")
-    rows = refund_requests(warehouse.changes(), dictionary, limit, warehouse.limit(lateness))
+    rows = refund_requests(warehouse.changes(), dictionary, limit, lateness, salts)
     return warehouse.append("refund_requests", rows, refund_log(warehouse))
 
 
@@ -85,6 +96,7 @@ def refund_payouts(
     dictionary: DataFrame,
     limit: int = PAYOUT_LIMIT_SECONDS,
     lateness: int | None = None,
+    salts: int = 1,
 ) -> DataFrame:
     """Completed payouts, paired with the closing of their order and of their request."""
     payouts = moved_to(changes, "refund_payment", "refund_status", codes.REFUND_PAID_OUT).select(
@@ -101,9 +113,9 @@ def refund_payouts(
         .withColumnsRenamed({"msg_id": "ri_msg_id", "ts": "ri_ts"})
     )
     rows = with_code_name(payouts, dictionary, "payment_type_code", "payment_type_name")
-    article = ["order_id", "sku_id"]
-    rows = interval_join(rows, requests, article, Within("ts", "ri_ts", limit), lateness)
-    rows = interval_join(rows, orders, ["order_id"], Within("ts", "oi_ts", limit), lateness)
+    join = partial(interval_join, lateness=lateness, salts=salts)
+    rows = join(rows, requests, ["order_id", "sku_id"], Within("ts", "ri_ts", limit))
+    rows = join(rows, orders, ["order_id"], Within("ts", "oi_ts", limit))
     return rows.drop("oi_ts", "ri_ts", EVENT_TIME)
 
 
@@ -115,10 +127,12 @@ def start_refund_payouts(
     warehouse: Warehouse,
     limit: int = PAYOUT_LIMIT_SECONDS,
     lateness: int | None = PARTNER_WAIT_SECONDS,
+    salts: int = JOIN_SALTS,
 ) -> StreamingQuery:
     """Append the refund payouts in ``topic_db``. Live, a change waits a day for its partners."""
+    lateness, salts = warehouse.limit(lateness), warehouse.fixed("refund_payouts", "salts", salts)
     dictionary = warehouse.lookup("base_dic")
-    rows = refund_payouts(warehouse.changes(), dictionary, limit, warehouse.limit(lateness))
+    rows = refund_payouts(warehouse.changes(), dictionary, limit, lateness, salts)
     return warehouse.append("refund_payouts", rows, payout_log(warehouse))
 
 

@@ -4,23 +4,25 @@ Names are looked up after aggregating and anew for each batch, so a dimension ch
 next window that is written.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptide.functions.clock import WINDOW_MS, window_bounds, window_start
 from shoptide.functions.values import total
 from shoptide.operators.joins import enrich
-from shoptide.plans.dimensions.products import with_hierarchy
+from shoptide.operators.latest import earliest_per_key
+from shoptide.plans.dimensions.products import with_hierarchy, with_product_group
 from shoptide.plans.dimensions.store import current_dimensions
 from shoptide.plans.trade.order_join import VERSION_ORDER
 from shoptide.plans.trade.orders import placed_table, start_placed_lines, start_wide_orders
 from shoptide.plans.trade.refunds import refund_log, start_refund_requests
 from shoptide.sources.changes import amount_field, inserts
 from shoptide.sources.tables import Lookups
+from shoptide.storage import materialize
 from shoptide.streaming.event_time import drop_late, still_needed, tumble, with_event_time
 from shoptide.streaming.history import Step, start_with_history
-from shoptide.streaming.tables import SIGN, SummaryTable, sign_of
+from shoptide.streaming.tables import EARLIEST, SIGN, SummaryTable, sign_of
 from shoptide.streaming.warehouse import Warehouse, replay
 
 # The summary's name for each amount of an order line.
@@ -81,7 +83,7 @@ def province_order_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return province_table(replay(spark, data_dir, start_province_window)).read()
 
 
-def line_sales(placed: DataFrame) -> DataFrame:
+def line_sales(placed: DataFrame, *kept: str) -> DataFrame:
     """What each line with a user and a source adds to its window; a replaced version subtracts."""
     sign = sign_of(placed)
     return placed.dropna(subset=["user_id", "source_type"]).select(
@@ -90,13 +92,13 @@ def line_sales(placed: DataFrame) -> DataFrame:
         F.col("sku_name").alias("line_name"),
         sign.alias("line_ct"),
         *[(F.col(source) * sign).alias(name) for name, source in LINE_AMOUNTS.items()],
+        *kept,
     )
 
 
-def _sum_by_name(sales: DataFrame) -> DataFrame:
-    return sales.groupBy("start", "sku_id", "line_name").agg(
-        F.sum("line_ct").alias("line_ct"), *[total(name).alias(name) for name in LINE_AMOUNTS]
-    )
+def _sum_by_name(sales: DataFrame, *more: Column) -> DataFrame:
+    sums = [F.sum("line_ct").alias("line_ct"), *[total(name).alias(name) for name in LINE_AMOUNTS]]
+    return sales.groupBy("start", "sku_id", "line_name").agg(*sums, *more)
 
 
 def sku_totals(sales: DataFrame, dimensions: Lookups) -> DataFrame:
@@ -127,7 +129,10 @@ def sku_table(warehouse: Warehouse) -> SummaryTable:
 
 
 def start_sku_window(warehouse: Warehouse, lateness: int | None = 2) -> StreamingQuery:
-    """Sum the placed lines by SKU, counting only the latest version of each line."""
+    """Sum the placed lines by SKU, counting only the latest version of each line.
+
+    In a live run a line keeps the version that it had when its window closed.
+    """
     lateness = warehouse.limit(lateness)
     table, dimensions = sku_table(warehouse), current_dimensions(warehouse)
 
@@ -135,15 +140,16 @@ def start_sku_window(warehouse: Warehouse, lateness: int | None = 2) -> Streamin
         sales = step.recall(step.touching("start", "sku_id"))
         table.write(sku_totals(sales, dimensions), step.batch_id)
 
-    lines = drop_late(
-        placed_table(warehouse).stream(),
-        F.col("od_ts") * 1000,
-        lateness,
-        identity=[*VERSION_ORDER, SIGN],
-        by_window=True,
-    )
-    sales, retain = line_sales(lines), still_needed("start", lateness, WINDOW_MS)
-    return start_with_history(warehouse, "sku_window", sales, update, _sum_by_name, retain)
+    def condense(sales: DataFrame) -> DataFrame:
+        return _sum_by_name(sales, F.max(EARLIEST).alias(EARLIEST))
+
+    def retain(sales: DataFrame) -> DataFrame:
+        return condense(still_needed("start", lateness, WINDOW_MS, now=EARLIEST)(sales))
+
+    entries = placed_table(warehouse).stream()
+    lines = drop_late(entries, EARLIEST, lateness, [*VERSION_ORDER, SIGN], by_window=True)
+    sales = line_sales(lines, EARLIEST)
+    return start_with_history(warehouse, "sku_window", sales, update, ["start"], condense, retain)
 
 
 def sku_order_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,17 +158,24 @@ def sku_order_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return sku_table(replay(spark, data_dir, *jobs)).read()
 
 
-def refunded_orders(requests: DataFrame) -> DataFrame:
+def refunded_orders(requests: DataFrame, dimensions: Lookups) -> DataFrame:
+    """Each refund with its window and its SKU's group. ``requests`` is read more than once."""
     start = window_start(F.col("ts") * 1000).alias("start")
-    return requests.select(start, "user_id", "sku_id", "order_id")
+    arrival = F.greatest("msg_id", "oi_msg_id").alias("arrival")
+    refunds = requests.select(start, "user_id", "sku_id", "order_id", arrival)
+    return with_product_group(refunds, dimensions)
+
+
+def _as_first_seen(refunded: DataFrame) -> DataFrame:
+    """A refund stays in the group of its first message, even if its SKU has moved by the next."""
+    return earliest_per_key(refunded, ["start", "user_id", "sku_id", "order_id"], ["arrival"])
 
 
 def refund_counts(refunded: DataFrame, dimensions: Lookups) -> DataFrame:
     """Distinct :func:`refunded_orders` per window, trademark, lowest category and user."""
-    product = {"trademark_id": "tm_id", "category3_id": "category3_id"}
     counts = (
-        enrich(refunded, dimensions("dim_sku_info"), "sku_id", product)
-        .groupBy("start", *product, "user_id")
+        _as_first_seen(refunded)
+        .groupBy("start", "trademark_id", "category3_id", "user_id")
         .agg(F.count_distinct("order_id").alias("refund_count"))
     )
     named = with_hierarchy(counts, dimensions)
@@ -193,8 +206,15 @@ def start_refund_window(warehouse: Warehouse, lateness: int | None = 2) -> Strea
         identity=["msg_id", "oi_msg_id"],
         by_window=True,
     )
-    rows, retain = refunded_orders(requests), still_needed("start", lateness, WINDOW_MS)
-    return start_with_history(warehouse, "refund_window", rows, update, DataFrame.distinct, retain)
+
+    def group(batch: DataFrame) -> DataFrame:
+        return refunded_orders(materialize(batch, "refunds"), dimensions)
+
+    def retain(refunded: DataFrame) -> DataFrame:
+        return _as_first_seen(still_needed("start", lateness, WINDOW_MS)(refunded))
+
+    job = "refund_window"
+    return start_with_history(warehouse, job, requests, update, ["start"], group, retain)
 
 
 def refund_user_window(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptide.operators.ordered import min_after, scan
-from shoptide.operators.scopes import Transform, clock, everything, span
 from shoptide.plans.traffic.log_split import PAGE_RECORD, page_log, start_page_log
 from shoptide.plans.traffic.unique_visitors import VISIT_COLUMNS
 from shoptide.sources.app_log import is_session_start
 from shoptide.streaming.event_time import drop_late, still_needed
 from shoptide.streaming.history import Step, start_with_history
 from shoptide.streaming.tables import RevisedTable
+from shoptide.streaming.waits import Wait
 from shoptide.streaming.warehouse import Warehouse, replay
 
 PATIENCE_MS = 15_000
@@ -42,8 +42,8 @@ def session_starts(pages: DataFrame, patience_ms: int = PATIENCE_MS) -> DataFram
 
 
 def bounce_log(warehouse: Warehouse) -> RevisedTable:
-    name = "dwd_traffic_user_jump_detail"
-    return warehouse.layer(RevisedTable, name, PAGE_RECORD, file_format="json", keys=["msg_id"])
+    layout = {"file_format": "json", "keys": ["msg_id"], "searched_by": ["ts"]}
+    return warehouse.layer(RevisedTable, "dwd_traffic_user_jump_detail", PAGE_RECORD, **layout)
 
 
 def start_bounces(
@@ -51,37 +51,32 @@ def start_bounces(
 ) -> StreamingQuery:
     """Append the bounces of the page log.
 
-    A live run reports a start once the log as a whole has moved past its wait, so a device need
-    not send again. Without a lateness limit a lone start is reported at once, and taken back if
-    its second page turns up in a later batch.
+    A live run reports a start once time has moved past its wait, so a device need not send again.
+    Without a lateness limit a lone start is reported at once, and taken back if its second page
+    turns up in a later batch.
     """
     lateness = warehouse.limit(lateness)
+    wait = None if lateness is None else Wait("ts", patience_ms + lateness * 1000)
     table = bounce_log(warehouse)
 
-    def waiting_at(time: int) -> Transform:
-        return lambda rows: rows.where(F.col("ts") >= time - patience_ms)
-
-    def bounces(step: Step, scope: Transform) -> DataFrame:
-        return _outcomes(step.recall(scope), patience_ms).where("bounced").drop("bounced")
-
-    def report_at_once(step: Step) -> None:
-        reopened = everything if step.is_first else waiting_at(span(step.fresh, "ts")[0])
-        table.replace(reopened, bounces(step, reopened), step.batch_id)
-
-    def report_when_settled(step: Step) -> None:
-        if times := span(step.fresh, "ts"):
-            was_settled = clock(step.earlier, "ts") - lateness * 1000
-            settled = max(was_settled, times[1] - lateness * 1000)
-            reopened = waiting_at(min(times[0], was_settled))
-            due = bounces(step, reopened).where(F.col("ts") + patience_ms <= settled)
-            table.replace(reopened, due, step.batch_id)
+    def update(step: Step) -> None:
+        # A view can change the fate of its device's starts shortly before it, and no others.
+        trail = step.recall(step.around("ts", 2 * patience_ms), step.matching("mid"))
+        bounced = _outcomes(trail, patience_ms).where("bounced").drop("bounced")
+        if wait:
+            bounced = bounced.where(F.col("ts") + wait.length <= step.now)
+        nearby = step.around("ts", patience_ms)
+        same_device = step.matching("mid", stored_keys=["common.mid"])
+        table.replace(lambda rows: same_device(nearby(rows)), nearby(bounced), step.batch_id)
 
     return start_with_history(
         warehouse,
         "bounces",
         drop_late(_trail(page_log(warehouse).stream()), "ts", lateness, identity=["msg_id"]),
-        report_at_once if lateness is None else report_when_settled,
-        retain=still_needed("ts", lateness, patience_ms),
+        update,
+        searched_by=["ts"],
+        retain=still_needed("ts", lateness, 2 * patience_ms),
+        wait=wait,
     )
 
 

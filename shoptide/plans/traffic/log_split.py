@@ -1,6 +1,11 @@
-"""The log split: validate the raw app log, repair it, and write one log per kind of event."""
+"""The log split: validate the raw app log, repair it, and write one log per kind of event.
+
+The parts of a record are passed on as JSON text, so the logs keep every field that an app sends,
+known or not. Fractions are written in quotes, which keeps their digits as they were sent.
+"""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,18 +16,18 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptide.functions.values import whole_number
 from shoptide.operators.joins import stack
 from shoptide.operators.scopes import Transform
-from shoptide.plans.traffic.new_visitors import (
-    device_visit_table,
-    repair_is_new,
-    settle_first_visits,
-)
-from shoptide.sources.app_log import PARTS, list_elements, page_views, parse_log, part_schema
-from shoptide.sources.envelope import may_hold
+from shoptide.operators.skew import salted_lookup
+from shoptide.plans.traffic import new_visitors
+from shoptide.sources.app_log import PARTS, check_log, part_schema
+from shoptide.sources.envelope import compact_members, json_object, may_hold, other_members
 from shoptide.sources.tables import text_columns
-from shoptide.storage import cached
-from shoptide.streaming.tables import AppendTable
+from shoptide.storage import cached, for_each_table, materialize
+from shoptide.streaming.tables import AppendTable, RecordLog
 from shoptide.streaming.warehouse import Warehouse, replay
 
+# The fields that the split adds. One of these names that an app sends gets an underscore before it.
+BOOKKEEPING = ("msg_id", "pos")
+
 PAGE_RECORD = f"msg_id bigint, {part_schema('common')}, {part_schema('page')}, ts bigint"
 
 # An action takes its page view's time in place of its own.
@@ -39,61 +44,92 @@ _PAGE_CONTEXT = [
 ]
 
 
-def launch_records(records: DataFrame) -> DataFrame:
-    return records.where("start IS NOT NULL").drop("err")
+def _part_texts(messages: DataFrame, parts: Sequence[str]) -> DataFrame:
+    """Each valid record's ``parts`` and ``other`` fields as text, or a refused one's payload."""
+    is_valid, known = F.col("fault").isNull(), [*PARTS, "ts"]
+    sent = F.when(is_valid, F.from_json("text", "map<string,string>"))
+    has_other = F.size(F.array_except(F.map_keys("sent"), F.lit(known))) > 0
+    return (
+        check_log(messages, "common.is_new")
+        .withColumn("sent", sent)
+        .select(
+            "msg_id",
+            "fault",
+            F.when(~is_valid, F.col("payload")).alias("payload"),
+            "ts",
+            "common.mid",
+            new_visitors.claims_new().alias("claims_new"),
+            *[F.col("sent")[part].alias(part) for part in parts],
+            F.when(has_other, other_members(F.col("text"), known, BOOKKEEPING)).alias("other"),
+        )
+    )
 
 
-def action_records(records: DataFrame) -> DataFrame:
-    actions = list_elements(page_views(records), "actions")
-    return actions.select("*", *[f"element.{name}" for name in _ACTION]).drop("element")
+def _whole_records(records: DataFrame, is_wanted: str, parts: Sequence[str]) -> DataFrame:
+    values = {name: F.col(name) for name in ("msg_id", *parts, "ts")}
+    return records.where(is_wanted).select(json_object(F.col("other"), **values).alias("record"))
 
 
-def display_records(records: DataFrame) -> DataFrame:
-    displays = list_elements(page_views(records), "displays")
-    return displays.select("*", "element.*").drop("element")
+def _element_records(records: DataFrame, part: str) -> DataFrame:
+    """Each element of a page view's list, numbered from 1, with the view's context for its own."""
+    context = ("common", "page", "ts")
+    elements = F.posexplode(F.from_json(part, "array<string>")).alias("index", "element")
+    record = json_object(
+        compact_members(F.col("element"), context, BOOKKEEPING),
+        msg_id=F.col("msg_id"),
+        pos=F.col("index") + 1,
+        **{name: F.col(name) for name in context},
+    )
+    return records.where("start IS NULL").select("*", elements).select(record.alias("record"))
 
 
-def error_records(records: DataFrame) -> DataFrame:
-    return records.where("err IS NOT NULL").select("msg_id", "err.*")
+def _error_records(records: DataFrame) -> DataFrame:
+    record = json_object(compact_members(F.col("err"), (), BOOKKEEPING), msg_id=F.col("msg_id"))
+    return records.where("err IS NOT NULL").select(record.alias("record"))
 
 
 @dataclass(frozen=True)
 class Output:
-    """One log of the split: how its records are made, from which parts, and their schema."""
+    """One log of the split: how its records are made, from which parts, and what jobs read."""
 
     select: Transform
     parts: tuple[str, ...]
     schema: str
 
 
+_LAUNCH_PARTS = ("common", "page", "start", "actions", "displays")
+
 OUTPUTS = {
-    "page": Output(page_views, ("common", "page"), PAGE_RECORD),
+    "page": Output(
+        partial(_whole_records, is_wanted="start IS NULL", parts=("common", "page")),
+        ("common", "page", "start"),
+        PAGE_RECORD,
+    ),
     "start": Output(
-        launch_records,
-        ("common", "page", "start", "actions", "displays"),
+        partial(_whole_records, is_wanted="start IS NOT NULL", parts=_LAUNCH_PARTS),
+        _LAUNCH_PARTS,
         ", ".join([PAGE_RECORD, *map(part_schema, ("start", "actions", "displays"))]),
     ),
     "action": Output(
-        action_records,
-        ("common", "page", "actions"),
+        partial(_element_records, part="actions"),
+        ("common", "page", "start", "actions"),
         f"{PAGE_RECORD}, pos int, {text_columns(*_ACTION)}",
     ),
     "display": Output(
-        display_records,
-        ("common", "page", "displays"),
+        partial(_element_records, part="displays"),
+        ("common", "page", "start", "displays"),
         f"{PAGE_RECORD}, pos int, {text_columns(*PARTS['displays'])}",
     ),
-    "error": Output(error_records, ("err",), f"msg_id bigint, {text_columns(*PARTS['err'])}"),
+    "error": Output(_error_records, ("err",), f"msg_id bigint, {text_columns(*PARTS['err'])}"),
 }
 
 
-def traffic_log(warehouse: Warehouse, output: str) -> AppendTable:
-    file_format = warehouse.hub_format if output == "page" else "json"
+def traffic_log(warehouse: Warehouse, output: str) -> RecordLog:
     name, schema = f"dwd_traffic_{output}_log", OUTPUTS[output].schema
-    return warehouse.layer(AppendTable, name, schema, file_format=file_format)
+    return warehouse.layer(RecordLog, name, schema, file_format="json")
 
 
-def page_log(warehouse: Warehouse) -> AppendTable:
+def page_log(warehouse: Warehouse) -> RecordLog:
     return traffic_log(warehouse, "page")
 
 
@@ -102,6 +138,15 @@ def dirty_log(warehouse: Warehouse) -> AppendTable:
     return warehouse.layer(AppendTable, "dwd_traffic_dirty_log", schema, file_format="json")
 
 
+def _checked_claims(records: DataFrame, visits: DataFrame) -> DataFrame:
+    """The records that claim to be new, less that claim unless it is their device's first day."""
+    common = F.col("common")
+    is_true = new_visitors.is_first_visit_day()
+    claims = salted_lookup(records.where("claims_new"), visits, ["mid"])
+    repaired = F.when(is_true, common).otherwise(new_visitors.without_claim(common))
+    return claims.withColumn("common", repaired).select(records.columns)
+
+
 def start_log_split(
     warehouse: Warehouse,
     outputs: Sequence[str] = tuple(OUTPUTS),
@@ -111,32 +156,38 @@ def start_log_split(
     """Split ``topic_log`` into the named outputs, and set invalid messages aside.
 
     If ``seeded``, devices keep the first-visit days of the warehouse's device table. Rebuild that
-    from an archive of the log when the topic no longer reaches back to their first messages.
+    from an archive of the log when the topic no longer reaches back to their first messages. The
+    outputs and the seeding are fixed at the job's first start.
     """
     parts = sorted({part for name in outputs for part in OUTPUTS[name].parts})
-    state_path = warehouse.state("log_split", "first_visits")
-    first_visits = AppendTable(warehouse.spark, state_path, "mid string, first_visit_dt date")
+    messages = warehouse.topic("topic_log")
+    if parts == ["err"] and not keep_dirty:
+        messages = messages.where(may_hold("err"))
+    rows = _part_texts(messages, parts)
+    if "common" in parts:
+        # Each batch also brings, from Spark's keyed state, the first days of just its own devices.
+        seed = new_visitors.device_visit_table(warehouse).stream() if seeded else None
+        valid = check_log(messages, "common.is_new").where("fault IS NULL")
+        rows = stack(rows, new_visitors.first_visits(valid, seed))
 
     def split(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            records = repaired = batch.where("fault IS NULL").drop("fault", "payload")
-            if "common" in parts:
-                seed = device_visit_table(warehouse).read() if seeded else None
-                visits = settle_first_visits(first_visits, records, batch_id, seed)
-                repaired = repair_is_new(records, visits)
-            for name in outputs:
-                output = OUTPUTS[name]
-                rows = output.select(repaired if "common" in output.parts else records)
-                traffic_log(warehouse, name).append(rows, batch_id)
-            if keep_dirty:
+        def write(name: str) -> None:
+            if name in OUTPUTS:
+                traffic_log(warehouse, name).append(OUTPUTS[name].select(records), batch_id)
+            else:
                 dirty_log(warehouse).append(batch.where("fault IS NOT NULL"), batch_id)
 
-    messages = warehouse.topic("topic_log")
-    if parts == ["err"] and not keep_dirty:
-        messages = messages.where(may_hold("err"))
-    refused_text = F.when(F.col("fault").isNotNull(), F.col("payload"))
-    parsed = parse_log(messages, *parts).withColumn("payload", refused_text)
-    return warehouse.each_batch("log_split", parsed, split)
+        with cached(batch), ExitStack() as cleanup:
+            records = batch.where("msg_id IS NOT NULL AND fault IS NULL").drop("first_visit_dt")
+            if "common" in parts:
+                visits = batch.where("msg_id IS NULL").select("mid", "first_visit_dt")
+                claims = _checked_claims(records, materialize(visits, "first-visits"))
+                if len(outputs) > 1:
+                    cleanup.enter_context(cached(claims))
+                records = records.where("NOT claims_new").union(claims)
+            for_each_table(warehouse.spark, write, [*outputs, *["dirty"] * keep_dirty])
+
+    return warehouse.each_batch("log_split", rows, split, "update")
 
 
 def start_page_log(warehouse: Warehouse) -> StreamingQuery:
@@ -162,12 +213,12 @@ def split_records(warehouse: Warehouse) -> DataFrame:
 
 def log_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole split and list every record it wrote, by destination."""
-    return split_records(replay(spark, data_dir, start_log_split, hub_format="json"))
+    return split_records(replay(spark, data_dir, start_log_split))
 
 
 def _replay_output(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     job = partial(start_log_split, outputs=[output], keep_dirty=False)
-    return traffic_log(replay(spark, data_dir, job, hub_format="json"), output).read()
+    return traffic_log(replay(spark, data_dir, job), output).read()
 
 
 def log_page_detail(spark: SparkSession, data_dir: str) -> DataFrame:

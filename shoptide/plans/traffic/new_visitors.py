@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.clock import day_of_millis
-from shoptide.operators.joins import broadcast_if_small, stack
+from shoptide.operators.joins import LONG_MIN
 from shoptide.operators.skew import salted_lookup
-from shoptide.sources.app_log import page_views, read_records, valid_records
+from shoptide.sources.app_log import page_views, valid_records
+from shoptide.sources.envelope import json_object, other_members
+from shoptide.sources.tables import read_table
 from shoptide.storage import materialize
-from shoptide.streaming.tables import AppendTable, RebuiltTable
+from shoptide.streaming.tables import BATCH, RebuiltTable
 from shoptide.streaming.warehouse import Warehouse, scratch_warehouse
 
 DEVICE_VISITS = (
@@ -29,32 +31,28 @@ def _implied_first_day() -> Column:
     return F.date_sub(day_of_millis("ts"), (~claims_new()).cast("int"))
 
 
-def first_visits(records: DataFrame) -> DataFrame:
-    """``(mid, first_visit_dt)`` as settled by each device's first message."""
-    return records.groupBy("common.mid").agg(
-        F.min_by(_implied_first_day(), "msg_id").alias("first_visit_dt")
-    )
-
-
-def settle_first_visits(
-    state: AppendTable, records: DataFrame, batch_id: int, seed: DataFrame | None = None
-) -> DataFrame:
-    """Store and return the first-visit days of a batch's devices.
+def first_visits(records: DataFrame, seed: DataFrame | None = None) -> DataFrame:
+    """``(mid, first_visit_dt)`` as settled by each device's first message.
 
-    A day that an earlier batch stored, or that ``seed`` holds, stands.
+    On a stream, Spark keeps these days as its keyed state. ``seed`` is a stream of the device
+    table; the days of its latest edition go before any message.
     """
-    visits = first_visits(records)
-    known = [state.read(before=batch_id)] if state.exists(before=batch_id) else []
+    claims = records.select("common.mid", _implied_first_day().alias("first_visit_dt"), "msg_id")
     if seed is not None:
-        known.append(seed)
-    if known:
-        settled = stack(*known).join(broadcast_if_small(visits), "mid", "left_semi")
-        candidates = stack(visits, settled.selectExpr("mid", "first_visit_dt AS settled_dt"))
-        first_day = F.coalesce(F.min("settled_dt"), F.min("first_visit_dt"))
-        visits = candidates.groupBy("mid").agg(first_day.alias("first_visit_dt"))
-    state.append(visits, batch_id)
-    state.compact(batch_id, DataFrame.distinct)
-    return state.batch(batch_id)
+        claims = claims.union(seed.select("mid", "first_visit_dt", LONG_MIN // 2 - F.col(BATCH)))
+    return claims.groupBy("mid").agg(F.min_by("first_visit_dt", "msg_id").alias("first_visit_dt"))
+
+
+def is_first_visit_day() -> Column:
+    return day_of_millis("ts") == F.col("first_visit_dt")
+
+
+def without_claim(common: Column) -> Column:
+    """The compact JSON text of a ``common`` part that claims to be new, with ``is_new`` at '0'."""
+    in_place = F.regexp_replace(common, '([{,]"is_new":)"?1"?', '$1"0"')
+    rebuilt = json_object(other_members(common, ["is_new"]), is_new=F.lit('"0"'))
+    # An object inside the part could have a field of the same name.
+    return F.when(F.locate("{", common, 2) == 0, in_place).otherwise(rebuilt)
 
 
 def repair_is_new(records: DataFrame, visits: DataFrame) -> DataFrame:
@@ -64,7 +62,7 @@ def repair_is_new(records: DataFrame, visits: DataFrame) -> DataFrame:
     ``records`` is read more than once.
     """
     claims = records.where(claims_new()).select("*", "common.mid")
-    flag = F.when(day_of_millis("ts") == F.col("first_visit_dt"), "1").otherwise("0")
+    flag = F.when(is_first_visit_day(), "1").otherwise("0")
     checked = (
         salted_lookup(claims, visits, ["mid"])
         .withColumn("common", F.col("common").withField("is_new", flag))
@@ -73,12 +71,16 @@ def repair_is_new(records: DataFrame, visits: DataFrame) -> DataFrame:
     return records.where(~claims_new()).unionByName(checked)
 
 
-def read_repaired_views(spark: SparkSession, data_dir: str, *paths: str) -> DataFrame:
-    """The named fields of the whole log's page views, repaired, as a written table."""
-    records = materialize(read_records(spark, data_dir, "common.is_new", *paths), "records")
+def repaired_views(messages: DataFrame, *paths: str) -> DataFrame:
+    """The named fields of a whole log's page views, repaired, as a written table."""
+    records = materialize(valid_records(messages, "common.is_new", *paths), "records")
     return materialize(repair_is_new(page_views(records), first_visits(records)), "views")
 
 
+def read_repaired_views(spark: SparkSession, data_dir: str, *paths: str) -> DataFrame:
+    return repaired_views(read_table(spark, data_dir, "topic_log"), *paths)
+
+
 def device_visits(records: DataFrame) -> DataFrame:
     """Per device: first and last day, number of records, and how many the repair changes."""
     days = records.groupBy("common.mid", day_of_millis("ts").alias("dt")).agg(

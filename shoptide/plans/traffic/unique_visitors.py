@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptide.functions.clock import DAY_SECONDS, day_of_millis, day_window
 from shoptide.plans.traffic.log_split import PAGE_RECORD, page_log, start_page_log
 from shoptide.sources.app_log import is_session_start
+from shoptide.storage import cached
 from shoptide.streaming.event_time import EVENT_TIME, with_event_time
-from shoptide.streaming.tables import AppendTable
+from shoptide.streaming.tables import BATCH, AppendTable, RebuiltTable
 from shoptide.streaming.warehouse import Warehouse, replay
 
 VISIT_COLUMNS = (
@@ -47,16 +48,25 @@ def start_unique_visitors(
     A live run forgets a day's devices ``lateness`` seconds after that day has ended.
 
     ``dropDuplicates`` would keep an arbitrary row of a batch and shuffle all of a busy device's
-    rows. An aggregation does neither, but reports a key in every batch that touches it. The batch
-    clock tells the first report from the later ones.
+    rows. An aggregation does neither, but reports a key in every batch that touches it. A report is
+    the first if the key was in no part of the page log that an earlier batch has reported from.
     """
-    pages = page_log(warehouse).stream().withColumn("batch_time", F.current_timestamp())
-    is_first_report = F.expr("min(batch_time) = max(batch_time) AS is_first_report")
-    reports = _first_starts(pages, warehouse.limit(lateness), is_first_report)
-    visits = reports.where("is_first_report").select("record.*")
-    return warehouse.each_batch(
-        "unique_visitors", visits, unique_visitor_log(warehouse).append, "update"
-    )
+    path = warehouse.state("unique_visitors", "progress")
+    progress = RebuiltTable(warehouse.spark, path, "last_part bigint")
+
+    def append(reports: DataFrame, batch_id: int) -> None:
+        reported = progress.read(before=batch_id)
+        last_part = reported.first().last_part if progress.exists(before=batch_id) else None
+        with cached(reports):
+            firsts = reports if last_part is None else reports.where(f"first_part > {last_part}")
+            unique_visitor_log(warehouse).append(firsts.select("record.*"), batch_id)
+            parts = reports.select("last_part").union(reported)
+            progress.append(parts.selectExpr("max(last_part) AS last_part"), batch_id)
+        progress.free_superseded(batch_id)
+
+    parts = F.min(BATCH).alias("first_part"), F.max(BATCH).alias("last_part")
+    reports = _first_starts(page_log(warehouse).stream(), warehouse.limit(lateness), *parts)
+    return warehouse.each_batch("unique_visitors", reports, append, "update")
 
 
 def unique_visitor_detail(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptide.functions.clock import DAY_MS, midnight_millis
 from shoptide.functions.values import sum_or_zero, whole_number
-from shoptide.operators.daily import first_per_day, per_window, with_previous_day
+from shoptide.operators.daily import DailyCount
 from shoptide.plans.traffic.bounces import bounce_log, start_bounces
 from shoptide.plans.traffic.log_split import page_log, start_page_log
 from shoptide.plans.traffic.unique_visitors import start_unique_visitors, unique_visitor_log
 from shoptide.sources.app_log import is_session_start
-from shoptide.streaming.daily_counts import DailyCount, start_daily_counts
+from shoptide.streaming.daily_counts import start_daily_counts
 from shoptide.streaming.event_time import tumble, with_event_time
 from shoptide.streaming.tables import SummaryTable, sign_of
 from shoptide.streaming.warehouse import Warehouse, replay
@@ -22,6 +22,7 @@ TRAFFIC_DELAY_SECONDS = 15
 TRAFFIC_GRACE_SECONDS = 2
 ABSENCE_MS = 7 * DAY_MS
 
+KEY_PAGES = ("home", "good_detail")
 AUDIENCE = ("vc", "ch", "ar", "is_new")
 TRAFFIC_MEASURES = ("uv_ct", "sv_ct", "pv_ct", "dur_sum", "uj_ct")
 
@@ -86,16 +87,15 @@ def traffic_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_page_views(pages: DataFrame) -> DataFrame:
     """Views of the home page and of product pages."""
     views = pages.select("msg_id", "common.mid", "page.page_id", "ts")
-    return views.where(F.col("page_id").isin("home", "good_detail"))
+    return views.where(F.col("page_id").isin(*KEY_PAGES))
 
 
-def key_page_visitors(views: DataFrame) -> DataFrame:
-    """Each device counts once a day for either page."""
-    return per_window(
-        first_per_day(views, ["mid", "page_id"]),
-        home_uv_ct=F.count_if(F.col("page_id") == "home"),
-        good_detail_uv_ct=F.count_if(F.col("page_id") == "good_detail"),
-    )
+def _key_page_measures() -> dict[str, Column]:
+    return {f"{page}_uv_ct": F.col("page_id") == page for page in KEY_PAGES}
+
+
+# Each device counts once a day for either page.
+KEY_PAGE_VISITORS = DailyCount(["mid", "page_id"], _key_page_measures)
 
 
 def key_page_table(warehouse: Warehouse) -> SummaryTable:
@@ -109,7 +109,7 @@ def start_key_page_window(warehouse: Warehouse, lateness: int | None = 10) -> St
         warehouse,
         "key_page_window",
         key_page_views(page_log(warehouse).stream()),
-        DailyCount(["mid", "page_id"], key_page_visitors),
+        KEY_PAGE_VISITORS,
         key_page_table(warehouse),
         lateness,
     )
@@ -126,11 +126,13 @@ def logins(pages: DataFrame) -> DataFrame:
     return pages.where(entered).select("msg_id", "common.uid", "ts").where("uid IS NOT NULL")
 
 
-def login_counts(user_logins: DataFrame) -> DataFrame:
-    """Each user counts once a day, and as back if their previous day began over a week ago."""
-    days = with_previous_day(first_per_day(user_logins, ["uid"]), ["uid"])
+def _login_measures() -> dict[str, Column]:
     is_back = F.col("ts") - midnight_millis("previous_dt") > ABSENCE_MS
-    return per_window(days, back_ct=F.count_if(is_back), uu_ct=F.count("*"))
+    return {"back_ct": is_back, "uu_ct": F.lit(True)}
+
+
+# Each user counts once a day, and as back if their previous day began over a week ago.
+LOGGED_IN_USERS = DailyCount(["uid"], _login_measures, looks_back=True)
 
 
 def login_table(warehouse: Warehouse) -> SummaryTable:
@@ -143,7 +145,7 @@ def start_login_window(warehouse: Warehouse, lateness: int | None = 2) -> Stream
         warehouse,
         "login_window",
         logins(page_log(warehouse).stream()),
-        DailyCount(["uid"], login_counts, looks_back=True),
+        LOGGED_IN_USERS,
         login_table(warehouse),
         lateness,
     )

@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.values import epoch
-from shoptide.sources.envelope import fault, with_document
-from shoptide.sources.tables import read_topic, text_columns
+from shoptide.sources.envelope import fault, quote_fractions, with_document
+from shoptide.sources.tables import read_table, text_columns
 
 MILLIS_DIGITS = 13
 
-# The parts of a record and their fields, all of which are read as text.
+# The parts of a record and the fields that jobs use, all of which are read as text.
 PARTS = {
     "common": ("mid", "uid", "ar", "ch", "vc", "os", "md", "ba", "is_new"),
     "start": ("entry", "loading_time", "open_ad_id", "open_ad_ms"),
@@ -46,28 +46,38 @@ def _fields_by_part(paths: Iterable[str]) -> dict[str, set[str]]:
 
 
 def parse_log(messages: DataFrame, *paths: str) -> DataFrame:
-    """One row per message with its ``fault``, ``ts``, ``common``, ``start`` and named parts."""
+    """One row per message with its ``fault``, ``ts``, ``common``, ``start`` and named parts.
+
+    ``text`` is the payload as it was parsed, with its fractions in quotes.
+    """
     wanted = _fields_by_part([*_ALWAYS_READ, *paths])
     parts = ", ".join(part_schema(part, names) for part, names in wanted.items())
     ts = epoch("doc.ts", MILLIS_DIGITS)
-    return with_document(messages, f"{parts}, ts string").select(
+    quoted = messages.withColumn("text", quote_fractions(F.col("payload")))
+    return with_document(quoted, f"{parts}, ts string", "text").select(
         "msg_id",
         "payload",
+        "text",
         fault(F.col("doc.common.mid").isNull() | ts.isNull()),
         ts.alias("ts"),
         *[f"doc.{part}" for part in wanted],
     )
 
 
+def check_log(messages: DataFrame, *paths: str) -> DataFrame:
+    """:func:`parse_log`, where a part of the wrong shape is a fault even if it is not named."""
+    return parse_log(messages, *[f"{part}.{names[0]}" for part, names in PARTS.items()], *paths)
+
+
 def valid_records(messages: DataFrame, *paths: str) -> DataFrame:
     """The messages that name a device and an event time."""
-    return parse_log(messages, *paths).where("fault IS NULL").drop("fault", "payload")
+    return parse_log(messages, *paths).where("fault IS NULL").drop("fault", "payload", "text")
 
 
 def refused_records(messages: DataFrame) -> DataFrame:
-    """The other messages, with their fault as the ``reason``. Every part's shape is checked."""
-    checked = parse_log(messages, *[f"{part}.{names[0]}" for part, names in PARTS.items()])
-    return checked.where("fault IS NOT NULL").selectExpr("msg_id", "fault AS reason", "payload")
+    """The other messages, with their fault as the ``reason``."""
+    refused = check_log(messages).where("fault IS NOT NULL")
+    return refused.selectExpr("msg_id", "fault AS reason", "payload")
 
 
 def page_views(records: DataFrame) -> DataFrame:
@@ -76,7 +86,7 @@ def page_views(records: DataFrame) -> DataFrame:
 
 
 def read_records(spark: SparkSession, folder: str, *paths: str) -> DataFrame:
-    return valid_records(read_topic(spark, folder, "topic_log"), *paths)
+    return valid_records(read_table(spark, folder, "topic_log"), *paths)
 
 
 def read_views(spark: SparkSession, folder: str, *paths: str) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.values import amount, epoch, whole_number
+from shoptide.operators.latest import earliest_per_key
 from shoptide.sources.envelope import fault, may_hold, may_mention, quote_fractions, with_document
-from shoptide.sources.tables import read_topic
+from shoptide.sources.tables import read_table
 
 SECONDS_DIGITS = 10
 BOOTSTRAP_MARKERS = ("bootstrap-start", "bootstrap-complete")
@@ -46,7 +47,7 @@ def refused_changes(messages: DataFrame) -> DataFrame:
 
 
 def read_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return valid_changes(read_topic(spark, folder, "topic_db"))
+    return valid_changes(read_table(spark, folder, "topic_db"))
 
 
 def sift(changes: DataFrame, may_match: Column) -> DataFrame:
@@ -109,3 +110,9 @@ def amount_field(name: str) -> Column:
 
 def quantity_field(name: str) -> Column:
     return whole_number(field(name)).alias(name)
+
+
+def first_per_row(changes: DataFrame, *columns: Column) -> DataFrame:
+    """Per row ``id``, the ``columns`` of its earliest change; repeats make no difference."""
+    rows = changes.select(*fields("id"), "ts", "msg_id", *columns).where("id IS NOT NULL")
+    return earliest_per_key(rows, ["id"], ["ts", "msg_id"])

@@ -1,6 +1,7 @@
-"""What the three topics have in common: one JSON object per message, which may be damaged."""
+"""What the topics have in common: one JSON object per message, which may be damaged."""
 
 import re
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -13,9 +14,11 @@ MAX_SEARCHED_WORDS = 16
 _DAMAGE = "_damage"
 _OPTIONS = {"columnNameOfCorruptRecord": _DAMAGE, "allowSingleQuotes": "false"}
 
-# A colon and a decimal fraction. The look-behind then asks for a closing quote ahead of the colon,
-# so that nothing inside a string matches; it comes last because it is the expensive part.
-_FRACTION = r':\s*+(-?\d++\.\d++)(?=\s*+[,}])(?<=[^\\{\[,:\s]"\s{0,9}:[-\d.\s]{3,99})'
+# All up to the next number that is not a plain integer, and that number. Each match begins where
+# the last one ended and steps over whole strings, so nothing inside a string is touched.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NUMBER = r"-?\d++(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
+_FRACTION = rf'\G((?:[^"\d-]++|{_STRING}|(?!-0)-?\d++(?![.eE]))*+)({_NUMBER})(?=\s*+[,}}\]])'
 
 
 def quote_fractions(payload: Column) -> Column:
@@ -24,7 +27,7 @@ def quote_fractions(payload: Column) -> Column:
     Spark's JSON reader takes them through a double, which turns ``395.90`` into ``395.9`` and
     loses cents of very large amounts.
     """
-    return F.regexp_replace(payload, _FRACTION, ':"$1"')
+    return F.regexp_replace(payload, _FRACTION, '$1"$2"')
 
 
 def with_document(messages: DataFrame, schema: str, text: Column | str = "payload") -> DataFrame:
@@ -63,3 +66,35 @@ def may_hold(*words: str) -> Column:
     if not is_plain or len(words) > MAX_SEARCHED_WORDS:
         return F.lit(True)
     return may_mention(*[f'"{word}"' for word in words])
+
+
+def _inside_braces(text: Column) -> Column:
+    return F.nullif(F.substring(text, 2, F.length(text) - 2), F.lit(""))
+
+
+def other_members(text: Column, left_out: Sequence[str], reserved: Sequence[str] = ()) -> Column:
+    """The members of a JSON object as text, without those ``left_out``; null if there are none.
+
+    A name that is ``reserved``, with or without underscores before it, gets one underscore more.
+    """
+
+    def member(entry: Column) -> Column:
+        name = F.regexp_replace(entry.key, rf"^_*(?:{'|'.join(reserved)})\z", "_$0")
+        return _inside_braces(F.to_json(F.create_map(name if reserved else entry.key, entry.value)))
+
+    entries = F.map_entries(F.from_json(text, "map<string,variant>"))
+    kept = F.filter(entries, lambda entry: ~entry.key.isin(*left_out))
+    return F.nullif(F.array_join(F.transform(kept, member), ","), F.lit(""))
+
+
+def compact_members(text: Column, left_out: Sequence[str], reserved: Sequence[str]) -> Column:
+    """:func:`other_members` of an object that Spark wrote; it is only parsed if it must change."""
+    must_change = text.rlike(f'"_*(?:{"|".join([*left_out, *reserved])})":')
+    changed = other_members(text, left_out, reserved)
+    return F.when(must_change, changed).otherwise(_inside_braces(text))
+
+
+def json_object(*members: Column, **values: Column) -> Column:
+    """An object of ``values`` that are JSON text already, and more members; nulls are left out."""
+    named = [F.concat(F.lit(f'"{name}":'), value.cast("string")) for name, value in values.items()]
+    return F.concat(F.lit("{"), F.concat_ws(",", *named, *members), F.lit("}"))

@@ -4,17 +4,29 @@ Needs the database's JDBC library on the class path.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shoptide.operators import joins
 from shoptide.sources.tables import LOOKUP_COLUMNS
 
 SCHEME = "jdbc:"
 ROWS_PER_CALL = 10_000
+# The least that a row takes in memory, besides its texts.
+_ROW_BYTES = 100
+
+
+def _is_small(rows: DataFrame) -> bool:
+    """Spark cannot tell a database table's size, so as much is fetched as could be broadcast."""
+    sample = rows.limit(joins.MAX_BROADCAST_BYTES // _ROW_BYTES + 1)
+    size = F.sum(F.octet_length(F.concat_ws("", *rows.columns)) + _ROW_BYTES)
+    return (sample.agg(size).first()[0] or 0) <= joins.MAX_BROADCAST_BYTES
 
 
 def read_lookup(spark: SparkSession, url: str, name: str) -> DataFrame:
-    """A lookup table from the database, as text like its Parquet form."""
+    """A lookup table from the database, as text like its Parquet form; broadcast if it is small."""
     rows = spark.read.jdbc(url, name, properties={"fetchsize": str(ROWS_PER_CALL)})
-    return rows.selectExpr(*[f"string({column}) AS {column}" for column in LOOKUP_COLUMNS[name]])
+    rows = rows.selectExpr(*[f"string({column}) AS {column}" for column in LOOKUP_COLUMNS[name]])
+    return F.broadcast(rows) if _is_small(rows) else rows
 
 
 def append_rows(rows: DataFrame, url: str, table: str, max_connections: int = 16) -> None:

@@ -10,22 +10,37 @@ from pyspark.sql import functions as F
 
 SCHEME = "kafka://"
 MAX_PARTITIONS = 1 << 16
+PARTITIONED_MESSAGE = (
+    "partition_no int, partition_offset bigint, msg_key string, arrived_at timestamp, "
+    "payload string"
+)
 
 
-def as_messages(records: DataFrame) -> DataFrame:
-    """Give Kafka records the columns of a topic table.
-
-    ``msg_id`` is unique in the topic and grows within a partition. Producers partition by device
-    or by row, so that is the order which the jobs rely on.
-    """
+def as_partitioned(records: DataFrame) -> DataFrame:
+    """Kafka records as ``PARTITIONED_MESSAGE``."""
     return records.select(
-        (F.col("offset") * MAX_PARTITIONS + F.col("partition")).alias("msg_id"),
+        F.col("partition").alias("partition_no"),
+        F.col("offset").alias("partition_offset"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("timestamp").alias("arrived_at"),
         F.col("value").cast("string").alias("payload"),
     )
 
 
+def as_messages(records: DataFrame) -> DataFrame:
+    """Give Kafka records the columns of a topic table.
+
+    ``msg_id`` is unique in the topic and grows within a partition. For an order that also holds
+    across partitions, land the topic with :mod:`shoptide.plans.quality.partitions` first.
+    """
+    return as_partitioned(records).selectExpr(
+        f"partition_offset * {MAX_PARTITIONS} + partition_no AS msg_id",
+        "msg_key",
+        "arrived_at",
+        "payload",
+    )
+
+
 def as_records(rows: DataFrame, keys: Sequence[str], is_gone: str) -> DataFrame:
     """Encode rows as JSON keys and values; where the column ``is_gone`` is true, as tombstones."""
     value = F.to_json(F.struct(*rows.drop(is_gone).columns))
@@ -46,9 +61,12 @@ def read_topic(spark: SparkSession, location: str, topic: str) -> DataFrame:
     return as_messages(spark.read.load(format="kafka", **_subscription(location, topic)))
 
 
-def stream_topic(spark: SparkSession, location: str, topic: str) -> DataFrame:
-    """A topic from its beginning, or from the offsets in the job's checkpoint."""
-    return as_messages(spark.readStream.load(format="kafka", **_subscription(location, topic)))
+def stream_records(
+    spark: SparkSession, location: str, topic: str, max_messages_per_batch: int
+) -> DataFrame:
+    """A topic's records from its beginning, or from the offsets in the job's checkpoint."""
+    options = {**_subscription(location, topic), "maxOffsetsPerTrigger": max_messages_per_batch}
+    return spark.readStream.load(format="kafka", **options)
 
 
 def send(records: DataFrame, location: str, topic: str) -> None:

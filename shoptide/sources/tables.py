@@ -1,11 +1,11 @@
 """The input tables: ``<folder>/<name>.parquet``, each one file or a folder that files land in."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptide.storage import child_names, stored_bytes
+from shoptide.storage import child_names
 
 # Hands out a lookup table by name.
 Lookups = Callable[[str], DataFrame]
@@ -16,7 +16,7 @@ def text_columns(*names: str) -> str:
     return ", ".join(f"`{name}` string" for name in names)
 
 
-TOPICS = ("topic_log", "topic_db", "topic_config")
+TOPICS = ("topic_log", "topic_db", "topic_config", "topic_stock")
 MESSAGE = "msg_id bigint, msg_key string, arrived_at timestamp, payload string"
 
 # The columns of the code dictionary and the stored dimensions; the first is the key.
@@ -48,9 +48,8 @@ SCHEMAS = {
     "feed_lines": text_columns("feed", "line"),
 }
 
-# Compressed messages worth starting a task for, and half of the least that Spark gives one.
-_MIN_TASK_BYTES = 1024 * 1024
-_HALF_SPLIT_BYTES = 2 * 1024 * 1024
+# A topic's files may lie in subfolders, as they do where a job lands it batch by batch.
+_NESTED = {"recursiveFileLookup": "true"}
 
 
 def _path(folder: str, name: str) -> str:
@@ -59,7 +58,7 @@ def _path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a whole input table, under its declared schema if it has one."""
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    reader = spark.read.schema(SCHEMAS[name]).options(**_NESTED) if name in SCHEMAS else spark.read
     return reader.parquet(_path(folder, name))
 
 
@@ -67,46 +66,29 @@ def stored_lookups(spark: SparkSession, folder: str) -> Lookups:
     return partial(read_table, spark, folder)
 
 
-def spread_if_small(messages: DataFrame, folder: str, topic: str) -> DataFrame:
-    """Deal out the messages of a topic whose few file splits would leave most cores idle.
-
-    They take far longer to parse than to move. A larger topic is never shuffled for this.
-    """
-    spark = messages.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    size = stored_bytes(spark, _path(folder, topic))
-    if 2 * _MIN_TASK_BYTES <= size <= cores * _HALF_SPLIT_BYTES:
-        return messages.repartition(min(cores, int(size / _MIN_TASK_BYTES)), "msg_id")
-    return messages
-
-
-def read_topic(spark: SparkSession, folder: str, topic: str) -> DataFrame:
-    """All messages of a topic, ready to be parsed."""
-    return spread_if_small(read_table(spark, folder, topic), folder, topic)
+def table_pattern(folder: str, name: str) -> str:
+    """A plain path must be a folder for the file source; a pattern may also match one file."""
+    return f"{folder}/{{{name}.parquet}}"
 
 
-def stream_table(
-    spark: SparkSession, folder: str, name: str, max_files_per_batch: int | None = None
+def stream_files(
+    spark: SparkSession, path: str, schema: str, ration: Mapping[str, int]
 ) -> DataFrame:
-    """Read an input table as a stream: the files it has now, then those that land later."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    # A plain path must be a folder for the file source; a pattern may also match one file.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    """Read Parquet files as a stream: those that are there now, then those that land later.
 
+    ``ration`` holds the file source's options that limit a batch.
+    """
+    return spark.readStream.schema(schema).options(**ration, **_NESTED).parquet(path)
 
-def stream_feed_lines(
-    spark: SparkSession, folder: str, max_files_per_batch: int | None = None
-) -> DataFrame:
+
+def stream_feed_lines(spark: SparkSession, folder: str, ration: Mapping[str, int]) -> DataFrame:
     """The text feeds as ``(feed, line)``.
 
     They are plain text files in ``feed_lines/feed=<name>/`` if the folder has such, and otherwise
     the table ``feed_lines``.
     """
     if "feed_lines" not in child_names(spark, folder):
-        return stream_table(spark, folder, "feed_lines", max_files_per_batch)
-    reader = spark.readStream.schema(text_columns("value", "feed"))
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+        table = table_pattern(folder, "feed_lines")
+        return stream_files(spark, table, SCHEMAS["feed_lines"], ration)
+    reader = spark.readStream.schema(text_columns("value", "feed")).options(**ration)
     return reader.text(f"{folder}/feed_lines").selectExpr("feed", "value AS line")

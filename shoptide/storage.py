@@ -2,14 +2,20 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from itertools import islice
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-# Measuring is for telling whether a table is small. One with more files than this is not.
-MAX_MEASURED_FILES = 64
+TABLES_AT_A_TIME = 8
+
+T = TypeVar("T")
+
+_scratch_owner: ContextVar[ExitStack | None] = ContextVar("scratch_owner", default=None)
 
 
 def _locate(spark: SparkSession, path: str):
@@ -46,26 +52,16 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [child.rpartition("/")[2] for child in listing.splitlines()]
 
 
-def _file_sizes(files, location) -> Iterator[int]:
-    for entry in files.listStatus(location) if files.exists(location) else ():
-        if entry.isFile():
-            yield entry.getLen()
-        else:
-            yield from _file_sizes(files, entry.getPath())
-
-
-def stored_bytes(spark: SparkSession, path: str) -> float:
-    """The size of a file or folder; infinite if it holds too many files to be small."""
-    sizes = list(islice(_file_sizes(*_locate(spark, path)), MAX_MEASURED_FILES + 1))
-    return sum(sizes) if len(sizes) <= MAX_MEASURED_FILES else float("inf")
-
-
-def publish(spark: SparkSession, writer: DataFrameWriter, parent: str, name: str) -> None:
+def publish(
+    spark: SparkSession, writer: DataFrameWriter, parent: str, name: str
+) -> Callable[[], None] | None:
     """Write the folder ``parent/name`` so that readers see all of it or nothing.
 
     The rows go to a hidden draft first, which is then renamed. If an earlier attempt has already
     published the folder, that one stands and the draft is discarded. The write runs either way,
     because a stateful stream only commits its state when its batch is consumed.
+
+    If this call made the folder, it returns a function that removes it again.
     """
     draft_path = f"{parent}/_draft-{uuid.uuid4().hex}"
     writer.save(draft_path)
@@ -73,8 +69,18 @@ def publish(spark: SparkSession, writer: DataFrameWriter, parent: str, name: str
     _, target = _locate(spark, f"{parent}/{name}")
     if files.exists(target):
         files.delete(draft, True)
-    elif not files.rename(draft, target):
+        return None
+    if not files.rename(draft, target):
         raise OSError(f"could not publish {draft_path} as {name}")
+    return lambda: files.delete(target, True)
+
+
+def for_each_table(spark: SparkSession, work: Callable[[T], None], tables: Iterable[T]) -> None:
+    """Run the Spark jobs of several tables side by side, so that small ones leave no core idle."""
+    with ThreadPoolExecutor(TABLES_AT_A_TIME) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(work), table) for table in tables]
+    for run in runs:
+        run.result()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -108,9 +114,20 @@ def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Delete the tables that :func:`materialize` writes inside the block when it ends."""
+    with ExitStack() as owner:
+        owner.callback(_scratch_owner.reset, _scratch_owner.set(owner))
+        yield
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Cut the lineage of ``rows`` with a scratch table, whose later scans can prune columns."""
-    return write_and_read(rows, scratch_folder(rows.sparkSession, label))
+    spark, owner = rows.sparkSession, _scratch_owner.get()
+    if owner:
+        return write_and_read(rows, owner.enter_context(temporary_folder(spark, label)))
+    return write_and_read(rows, scratch_folder(spark, label))
 
 
 @contextmanager

@@ -1,35 +1,104 @@
-"""Streaming summaries that count someone once a day, in the window of their first sighting."""
+"""Streaming summaries that count someone once a day, in the window of their first sighting.
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+Who was seen when is held in Spark's keyed state. Sightings are condensed inside each task before
+they are shuffled, so nobody is a hot key. People share an entry of the state by hash, which spreads
+the cost of a call into Python over all of them.
+"""
 
+import sys
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import pandas as pd
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
-from shoptide.functions.clock import DAY_MS, WINDOW_MS
-from shoptide.operators.daily import first_per_day
-from shoptide.operators.scopes import Transform, everything
-from shoptide.streaming.event_time import drop_late, still_needed
-from shoptide.streaming.history import Step, start_with_history
-from shoptide.streaming.tables import SIGN, SummaryTable
+from shoptide.functions.clock import DAY_MS, OFFSET_MS, WINDOW_MS, day_of_millis, window_start
+from shoptide.operators.daily import DailyCount
+from shoptide.sources.tables import text_columns
+from shoptide.streaming.event_time import with_event_time
+from shoptide.streaming.tables import EARLIEST, SIGN, SummaryTable, sign_of
 from shoptide.streaming.warehouse import Warehouse
 
+# The executors get these functions with their tasks, and need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-@dataclass(frozen=True)
-class DailyCount:
-    """Who is counted, and how.
+GROUPS_PER_PARTITION = 32
 
-    Attributes:
-        keys: The columns that say who was seen.
-        count: Turns sightings into counts per window.
-        looks_back: Whether a day's counts also depend on earlier days, as first-ever buyers and
-            returning users do. If not, a live run forgets each day once it is over.
-    """
+# The event time passes through pandas, whose timestamps end in the year 2262.
+_WITHIN_PANDAS_RANGE = "least(greatest(judged_ms, 0), 9000000000000)"
+_SIGHTINGS = "person string, ts bigint, weight bigint, judged_ms bigint"
+_STATE = "people array<string>, times array<bigint>, weights array<bigint>"
+_CHANGES = "person string, ts bigint, previous_ts bigint, weight bigint"
+
+
+def _condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per person and window."""
+    summaries = {"ts": "min", "weight": "sum", "judged_ms": "max"}
+    for batch in batches:
+        groups = pa.table(batch).group_by(["person", "window", "judged_window"], use_threads=False)
+        rows = groups.aggregate(list(summaries.items()))
+        rows = rows.select(["person", *map("_".join, summaries.items())])
+        yield from rows.rename_columns(["person", *summaries]).to_batches()
+
+
+def _day(millis: int) -> int:
+    return (millis + OFFSET_MS) // DAY_MS
+
+
+def _firsts(seen: Counter) -> list[int]:
+    """The time of each day's first sighting that stands, in order."""
+    return sorted({_day(ts): ts for ts in sorted(+seen, reverse=True)}.values())
 
-    keys: Sequence[str]
-    count: Transform
-    looks_back: bool = False
+
+def _with_previous(firsts: list[int]) -> set[tuple[int, int | None]]:
+    return set(zip(firsts, [None, *firsts]))
+
+
+def _track(
+    _group: tuple,
+    frames: Iterable[pd.DataFrame],
+    state: GroupState,
+    is_live: bool,
+    looks_back: bool,
+    can_be_withdrawn: bool,
+) -> Iterator[pd.DataFrame]:
+    """Take a group's sightings in, and emit the first sightings that this adds or withdraws."""
+    watermark = state.getCurrentWatermarkMs() if is_live else 0
+    open_from = watermark // WINDOW_MS * WINDOW_MS if watermark else -(2**63)
+    seen: dict[str, Counter] = defaultdict(Counter)
+    for person, ts, weight in zip(*state.get) if state.exists else ():
+        seen[person][ts] = weight
+
+    before = {}
+    for frame in frames:
+        for person, ts, weight, judged_ms, *_ in frame.to_numpy(object):
+            if judged_ms >= open_from:
+                if person not in before:
+                    before[person] = _with_previous(_firsts(seen[person]))
+                seen[person][ts] += weight
+
+    changes, kept = [], []
+    for person, times in seen.items():
+        firsts = _firsts(times)
+        if person in before:
+            after = _with_previous(firsts)
+            changes += [(person, *first, 1) for first in after - before[person]]
+            changes += [(person, *first, -1) for first in before[person] - after]
+        needed = {ts for ts in firsts if looks_back or _day(ts) >= _day(open_from)}
+        if can_be_withdrawn:
+            # While a sighting can be taken back, a later one may yet become the day's first.
+            needed.update(ts for ts in +times if ts >= open_from)
+        kept += [(person, ts, times[ts]) for ts in needed]
+
+    state.update(tuple(map(list, zip(*kept))) or ([], [], []))
+    if changes:
+        yield pd.DataFrame(changes, columns=["person", "ts", "previous_ts", "weight"], dtype=object)
 
 
 def start_daily_counts(
@@ -42,32 +111,40 @@ def start_daily_counts(
 ) -> StreamingQuery:
     """Keep ``table`` equal to the rule's count of all sightings so far.
 
-    A sighting has the rule's keys, a time ``ts`` in milliseconds, columns that identify it and, if
-    it comes from a revised table, a sign. A late or withdrawn one can move somebody to another
-    window. So each batch counts the people it touches with and without it, and adds the
-    difference to the stored windows.
+    A sighting has the rule's keys and a time ``ts`` in milliseconds. One from a revised table also
+    has a sign and its row's earliest time, and is only exact to the window. A late or withdrawn
+    sighting can move somebody to another window, so each batch adds its differences to the table.
     """
     lateness = warehouse.limit(lateness)
     can_be_withdrawn = SIGN in sightings.columns
+    partitions = int(warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
+    groups = warehouse.fixed(job, "groups", partitions * GROUPS_PER_PARTITION)
+
+    judged = F.col(EARLIEST if can_be_withdrawn else "ts")
+    condensed = sightings.select(
+        F.to_json(F.struct(*rule.keys)).alias("person"),
+        (window_start("ts") if can_be_withdrawn else F.col("ts")).alias("ts"),
+        sign_of(sightings).cast("long").alias("weight"),
+        judged.alias("judged_ms"),
+        window_start("ts").alias("window"),
+        window_start(judged).alias("judged_window"),
+    ).mapInArrow(_condense, _SIGHTINGS)
+    track = partial(
+        _track,
+        is_live=lateness is not None,
+        looks_back=rule.looks_back,
+        can_be_withdrawn=can_be_withdrawn,
+    )
+    changes = (
+        with_event_time(condensed, F.expr(_WITHIN_PANDAS_RANGE), lateness)
+        .withColumn("group", F.pmod(F.xxhash64("person"), F.lit(groups)))
+        .groupBy("group")
+        .applyInPandasWithState(track, _CHANGES, _STATE, "append", "NoTimeout")
+        .withColumn("who", F.from_json("person", text_columns(*rule.keys)))
+        .select("who.*", "ts", day_of_millis("previous_ts").alias("previous_dt"), "weight")
+    )
+
+    def add(firsts: DataFrame, batch_id: int) -> None:
+        table.add(rule.totals(firsts, F.col("weight")), batch_id)
 
-    def condense(rows: DataFrame) -> DataFrame:
-        if not can_be_withdrawn:
-            return first_per_day(rows, rule.keys).drop("dt")
-        return rows.groupBy(*rule.keys, "ts").agg(F.sum(SIGN).alias(SIGN)).where(F.col(SIGN) != 0)
-
-    def counts(rows: DataFrame) -> DataFrame:
-        return rule.count(condense(rows).where(F.col(SIGN) > 0) if can_be_withdrawn else rows)
-
-    def update(step: Step) -> None:
-        if step.is_first:
-            table.write(counts(step.fresh), step.batch_id)
-            return
-        days = everything if rule.looks_back else step.around("ts", DAY_MS)
-        known = step.known(days, step.touching(*rule.keys))
-        before, after = counts(known), counts(known.unionByName(step.fresh))
-        negated = {name: -F.col(name) for name in before.columns if name not in table.keys}
-        table.add(after.unionByName(before.withColumns(negated)), step.batch_id)
-
-    on_time = drop_late(sightings, "ts", lateness, identity=sightings.columns, by_window=True)
-    retain = everything if rule.looks_back else still_needed("ts", lateness, DAY_MS + WINDOW_MS)
-    return start_with_history(warehouse, job, on_time, update, condense, retain)
+    return warehouse.each_batch(job, changes, add)

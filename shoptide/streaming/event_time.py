@@ -16,6 +16,9 @@ from shoptide.operators.scopes import Transform, everything, recent
 # The default lateness limit of jobs that join messages: a row lost there is lost to every reader.
 PARTNER_WAIT_SECONDS = DAY_SECONDS
 
+# A key with a third of all rows then leaves a ninth of them to one task.
+JOIN_SALTS = 3
+
 EVENT_TIME = "event_time"
 _WINDOW = f"{WINDOW_SECONDS} seconds"
 
@@ -56,12 +59,26 @@ def drop_late(
     return timed.dropDuplicates([*identity, timed.columns[-1]]).select(rows.columns)
 
 
-def still_needed(time: str, lateness: int | None, reach: int, tick_ms: int = 1) -> Transform:
+def still_needed(
+    time: str, lateness: int | None, reach: int, tick_ms: int = 1, now: str | None = None
+) -> Transform:
     """A scope: the remembered rows within ``reach`` of any row that is not yet too late.
 
-    ``time`` and ``reach`` count ticks of ``tick_ms`` milliseconds.
+    ``time`` and ``reach`` count ticks of ``tick_ms`` milliseconds. ``now`` is the column that
+    lateness is judged by, if that is not ``time``.
+    """
+    return everything if lateness is None else recent(time, lateness * 1000 // tick_ms + reach, now)
+
+
+def _on_grid(rows: DataFrame, own: str, other: str, salts: int) -> DataFrame:
+    """Give each row one value of the salt ``own``, and copy it for every value of the ``other``.
+
+    Rows without message ids come straight from files, where a seeded draw is repeatable too.
     """
-    return everything if lateness is None else recent(time, lateness * 1000 // tick_ms + reach)
+    ids = [name for name in rows.columns if name.endswith("msg_id")]
+    salt = F.pmod(F.xxhash64(*ids), F.lit(salts)) if ids else F.floor(F.rand(0) * salts)
+    every_salt = F.explode(F.lit(list(range(salts))))
+    return rows.withColumn(own, salt.cast("int")).withColumn(other, every_salt)
 
 
 def interval_join(
@@ -71,17 +88,26 @@ def interval_join(
     within: Within,
     lateness: int | None,
     tick_ms: int = 1000,
+    salts: int = 1,
 ) -> DataFrame:
     """Inner-join two streams ``within`` a limit, whose times count ticks of ``tick_ms``.
 
     With a lateness limit, Spark forgets a row once no partner can come for it any more. The
     result then keeps the left side's event time, so that it can be joined again.
+
+    Spark cannot split a hot key of a stream join. So every key is spread over a grid of ``salts``
+    by ``salts`` cells: a left row fills a row of it and a right row a column, and each pair meets
+    in one cell. A task then gets one in ``salts`` of a key's rows, and the state is as many times
+    larger. A running job must keep its number of salts.
     """
+    grid = ("_left_salt", "_right_salt") if salts > 1 else ()
+    if grid:
+        left, right = _on_grid(left, *grid, salts), _on_grid(right, *reversed(grid), salts)
     if lateness is None:
-        return range_join(left, right, keys, within)
+        return range_join(left, right, [*keys, *grid], within).drop(*grid)
     if EVENT_TIME not in left.columns:
         left = with_event_time(left, F.col(within.left) * tick_ms, lateness)
     right = with_event_time(right, F.col(within.right) * tick_ms, lateness, "_partner_time")
     reach = F.expr(f"INTERVAL {within.limit * tick_ms} MILLISECONDS")
     in_reach = F.col("_partner_time").between(F.col(EVENT_TIME) - reach, F.col(EVENT_TIME) + reach)
-    return range_join(left, right, keys, within, in_reach).drop("_partner_time")
+    return range_join(left, right, [*keys, *grid], within, in_reach).drop("_partner_time", *grid)

@@ -1,34 +1,45 @@
 """Jobs that remember their input in a table and recompute what each micro-batch touches.
 
 Spark's keyed state puts a key in one task and cannot take back a row it has emitted. Jobs that
-need more than that, because a key may be huge or because a late message overturns a result,
-keep a narrow history next to their checkpoint instead. They apply the ordinary batch
-transformation to the affected part of it, so batch and stream share one definition.
+need more than that, because a key may be huge and a late message overturns a result, keep a narrow
+Parquet history next to their checkpoint instead. They apply the ordinary batch transformation to
+the affected part of it, so batch and stream share one definition.
 """
 
-from collections.abc import Callable
-from contextlib import ExitStack
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-
-from shoptide.operators.scopes import Transform, clock, everything, near, sharing_keys, span
-from shoptide.storage import cached
+from pyspark.sql.types import StructType
+
+from shoptide.operators.scopes import (
+    Range,
+    Transform,
+    covering_ranges,
+    everything,
+    matching,
+    near,
+    sharing_keys,
+)
+from shoptide.storage import materialize
 from shoptide.streaming.tables import AppendTable
+from shoptide.streaming.waits import Wait
 from shoptide.streaming.warehouse import Warehouse
 
 
 @dataclass
 class Step:
-    """One micro-batch, already written to the job's history."""
+    """One micro-batch, already written to the job's history.
+
+    In a job with a wait, ``now`` is the time up to which waits have run out.
+    """
 
     history: AppendTable
     batch_id: int
-    cleanup: ExitStack
-    _spans: dict[str, tuple | None] = field(default_factory=dict)
+    now: int | None = None
+    _ranges: dict[str, list[Range]] = field(default_factory=dict)
 
     @cached_property
     def is_first(self) -> bool:
@@ -42,69 +53,82 @@ class Step:
     def earlier(self) -> DataFrame:
         return self.history.read(before=self.batch_id)
 
-    def touching(self, *keys: str, waiting: DataFrame | None = None) -> Transform:
-        """A scope: the rows that share ``keys`` with a fresh row or with one of ``waiting``."""
-        if self.is_first:
-            return everything
-        due = self.fresh if waiting is None else self.fresh.unionByName(waiting)
-        return sharing_keys(due, keys)
+    @cached_property
+    def due(self) -> DataFrame:
+        """The rows that call for work: the fresh ones, and any that were woken."""
+        return self.fresh
+
+    def wake(self, scope: Transform) -> None:
+        """Make earlier rows due again, because time has done something to them."""
+        if not self.is_first:
+            self.due = self.due.unionByName(self.known(scope))
+
+    def touching(self, *keys: str) -> Transform:
+        """A scope: the rows that share ``keys`` with a due row, skipping by the first key."""
+        return everything if self.is_first else sharing_keys(self.due, keys)
+
+    def matching(self, *keys: str, stored_keys: Sequence[str] = ()) -> Transform:
+        """The same scope without skipping, for rows that :meth:`around` has narrowed down."""
+        return everything if self.is_first else matching(self.due, keys, stored_keys)
 
     def around(self, time: str, margin: int, column: str | None = None) -> Transform:
-        """A scope: the rows within ``margin`` of the fresh rows' span of ``time``.
+        """A scope: the rows within ``margin`` of the ``time`` of a due row, and few others.
 
         ``column`` is what the scoped table calls that time, if it has another name there.
         """
         if self.is_first:
             return everything
-        if time not in self._spans:
-            self._spans[time] = span(self.fresh, time)
-        return near(self._spans[time], column or time, margin)
+        if time not in self._ranges:
+            self._ranges[time] = covering_ranges(self.due, time)
+        return near(self._ranges[time], column or time, margin)
 
     def known(self, *scopes: Transform) -> DataFrame:
-        """The earlier rows in all ``scopes``, cached until the step ends."""
+        """The earlier rows in all ``scopes``, written to the batch's scratch space."""
         rows = self.earlier
         for scope in scopes:
             rows = scope(rows)
-        return self.cleanup.enter_context(cached(rows))
+        return materialize(rows, "known")
 
     def recall(self, *scopes: Transform) -> DataFrame:
         """The fresh rows together with the earlier ones in all ``scopes``."""
         return self.fresh if self.is_first else self.fresh.unionByName(self.known(*scopes))
 
-    def advance(self, time: str, wait: int) -> tuple[int, DataFrame]:
-        """Move the job's clock, which is the greatest ``time`` so far, over the fresh rows.
-
-        Returns its new reading, and the earlier rows whose ``wait`` had not run out at the old one.
-        """
-        before = clock(self.earlier, time)
-        waiting = self.earlier.where(F.col(time) > before - wait)
-        return max(before, clock(self.fresh, time)), waiting
-
 
 def start_with_history(
     warehouse: Warehouse,
     job: str,
     rows: DataFrame,
     handle: Callable[[Step], None],
+    searched_by: Sequence[str],
     condense: Transform = everything,
     retain: Transform = everything,
+    wait: Wait | None = None,
 ) -> StreamingQuery:
     """Start a job that adds each micro-batch of ``rows`` to its history and calls ``handle``.
 
-    After the first, empty batches are not handled; Spark runs one whenever a watermark has moved.
-    ``condense`` reduces a batch, and later the merged batches, to what the job needs to know of
-    them. ``retain`` picks, whenever batches are merged, the rows that are not yet to be forgotten.
+    After the first, a batch is only handled if a row is due. The history is sorted by what the
+    job's scopes skip by, ``searched_by``. ``condense`` reduces a batch to what the job needs to
+    know of it. ``retain`` does so whenever batches are merged, and may forget rows for good.
     """
+    timer = wait and wait.timer(warehouse, job)
+
+    @cache
+    def history_of(schema: StructType) -> AppendTable:
+        path = warehouse.state(job, "history")
+        return AppendTable(warehouse.spark, path, schema, searched_by=searched_by)
 
     def remember(batch: DataFrame, batch_id: int) -> None:
         kept = condense(batch)
-        history = AppendTable(warehouse.spark, warehouse.state(job, "history"), kept.schema)
+        history = history_of(kept.schema)
         history.append(kept, batch_id)
-        with ExitStack() as cleanup:
-            step = Step(history, batch_id, cleanup)
-            if step.is_first or not step.fresh.isEmpty():
-                handle(step)
+        step = Step(history, batch_id)
+        if timer:
+            step.now, done_waiting = timer.advance(step.fresh, batch_id)
+            step.wake(done_waiting)
+        if step.is_first or not step.due.isEmpty():
+            handle(step)
         # Spark drops late rows by a watermark that is one batch behind, so forgetting lags too.
-        history.compact(batch_id - 1, lambda merged: condense(retain(merged)))
+        history.compact(batch_id - 1, retain)
+        history.free_superseded(batch_id)
 
-    return warehouse.each_batch(job, rows, remember)
+    return warehouse.each_batch(job, timer.with_ticks(rows) if timer else rows, remember)

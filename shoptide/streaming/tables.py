@@ -9,13 +9,13 @@ finds its folder in place, so nothing is written twice.
 import re
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property, reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -27,9 +27,12 @@ BATCH = "batch"
 SIGN = "_sign"
 VERSION = "ts"
 IS_GONE = "_is_gone"
+EARLIEST = "earliest_ms"
 
 # This many consecutive folders are merged into one, and this many merged ones again.
 MERGE_FACTOR = 16
+# A page is the least that Parquet reads, so tables that are searched have small ones.
+SEARCHED_PAGE_ROWS = 500
 
 _FOLDER = re.compile(r"batch=(-?\d+)|merged=(\d+)-(\d+)")
 
@@ -43,13 +46,20 @@ def _signed(rows: DataFrame, sign: int) -> DataFrame:
     return rows.withColumn(SIGN, F.lit(sign).cast("long"))
 
 
+def _stamped(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(VERSION, F.lit(time.time_ns() // 1_000_000))
+
+
 def _with_longs(schema: StructType, names: Sequence[str]) -> StructType:
     return StructType([*schema, *[StructField(name, LongType()) for name in names]])
 
 
 @dataclass
 class Table(ABC):
-    """Where a layer lies and what its rows look like."""
+    """Where a layer lies and what its rows look like.
+
+    Its files are sorted by what they are ``searched_by``, which is by default the first key.
+    """
 
     spark: SparkSession
     path: str
@@ -57,6 +67,8 @@ class Table(ABC):
     file_format: str = "parquet"
     keys: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    searched_by: Sequence[str] = ()
+    _removers: dict[str, Callable[[], None]] = field(default_factory=dict, init=False, repr=False)
 
     @property
     def name(self) -> str:
@@ -93,6 +105,11 @@ class Folder(NamedTuple):
     first: int
     last: int
 
+    @classmethod
+    def named(cls, name: str) -> "Folder | None":
+        found = _FOLDER.fullmatch(name)
+        return found and cls(name, int(found[1] or found[2]), int(found[1] or found[3]))
+
 
 class AppendTable(Table):
     """Rows that are only ever added.
@@ -128,8 +145,7 @@ class AppendTable(Table):
         return reader.load(f"{self.path}/{BATCH}=*", self.file_format, schema)
 
     def append(self, entries: DataFrame, batch_id: int) -> None:
-        if self.next_batch_id() > batch_id + 1:
-            raise RuntimeError(f"{self.path} is ahead of this job's checkpoint")
+        self._check_order(batch_id)
         if self.partition_by:
             # One file per folder instead of one per task and folder; Spark splits the large ones.
             entries = entries.hint("rebalance", *self.partition_by)
@@ -148,11 +164,24 @@ class AppendTable(Table):
             if len(block) > 1:
                 entries = retain(self._resolve(self._load(block)))
                 entries = entries.hint("rebalance", *self.partition_by)
-                if self.keys:
-                    entries = entries.sortWithinPartitions(*self.keys)
                 self._publish(entries, f"merged={end - size}-{end - 1}", "parquet")
             size *= MERGE_FACTOR
 
+    def free_superseded(self, before: int) -> None:
+        """Remove the folders that a reader of the batches ahead of ``before`` no longer opens.
+
+        This is for a job's own state, which nobody streams. It only touches folders that this
+        object published.
+        """
+        needed = {folder.name for folder in self._folders(before)}
+        for folder in map(Folder.named, self._removers.keys() - needed):
+            if folder.last < before:
+                self._removers.pop(folder.name)()
+
+    def _check_order(self, batch_id: int) -> None:
+        if self.next_batch_id() > batch_id + 1:
+            raise RuntimeError(f"{self.path} is ahead of this job's checkpoint")
+
     def _resolve(self, entries: DataFrame) -> DataFrame:
         """Reduce the entries of several folders to those that still matter."""
         return entries
@@ -171,10 +200,9 @@ class AppendTable(Table):
 
     def _folders(self, before: int | None = None) -> list[Folder]:
         """The fewest folders that hold all batches, or all ahead of ``before``, in order."""
-        matches = filter(None, map(_FOLDER.fullmatch, child_names(self.spark, self.path)))
-        found = [Folder(m[0], int(m[1] or m[2]), int(m[1] or m[3])) for m in matches]
+        found = filter(None, map(Folder.named, child_names(self.spark, self.path)))
         chosen: list[Folder] = []
-        for folder in sorted(found, key=lambda folder: (folder.first, -folder.last)):
+        for folder in sorted(found, key=lambda each: (each.first, -each.last, BATCH in each.name)):
             is_covered = chosen and folder.first <= chosen[-1].last
             if not is_covered and (before is None or folder.last < before):
                 chosen.append(folder)
@@ -189,14 +217,38 @@ class AppendTable(Table):
         return reduce(DataFrame.unionByName, parts) if parts else self._no_entries()
 
     def _no_entries(self) -> DataFrame:
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._entry_schema]
+        nulls = [F.lit(None).cast(each.dataType).alias(each.name) for each in self._entry_schema]
         return self.spark.range(0, numPartitions=1).select(nulls).limit(0)
 
+    def _writer(self, entries: DataFrame, file_format: str) -> DataFrameWriter:
+        entries = entries.selectExpr(*self._columns, *self.bookkeeping)
+        order = self.searched_by or self.keys[:1]
+        if not order or file_format != "parquet":
+            return entries.write.format(file_format)
+        writer = entries.sortWithinPartitions(*self.partition_by, *order).write.format(file_format)
+        return writer.option("parquet.page.row.count.limit", SEARCHED_PAGE_ROWS)
+
     def _publish(self, entries: DataFrame, folder: str, file_format: str) -> None:
-        writer = entries.selectExpr(*self._columns, *self.bookkeeping).write.format(file_format)
+        writer = self._writer(entries, file_format)
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
-        publish(self.spark, writer, self.path, folder)
+        if remover := publish(self.spark, writer, self.path, folder):
+            self._removers[folder] = remover
+
+
+class RecordLog(AppendTable):
+    """JSON records that are written as given, in a column ``record``, whatever fields they hold.
+
+    The schema only says which of those fields readers get.
+    """
+
+    def records(self) -> DataFrame:
+        """The text of every ``record``."""
+        paths = [f"{self.path}/{folder.name}" for folder in self._folders()]
+        return self.spark.read.schema("value string").text(paths).selectExpr("value AS record")
+
+    def _writer(self, entries: DataFrame, file_format: str) -> DataFrameWriter:
+        return entries.select("record").write.format("text")
 
 
 class RebuiltTable(AppendTable):
@@ -251,10 +303,32 @@ class RevisedTable(AppendTable):
         """Keep each key's greatest row by ``order``: a stale row never overwrites a newer one."""
         self.merge(rows, batch_id, lambda versions: latest_per_key(versions, self.keys, order))
 
+    def upsert_timed(
+        self, rows: DataFrame, batch_id: int, order: Sequence[str], millis: Column
+    ) -> None:
+        """:meth:`upsert`, noting in ``earliest_ms`` the least event time a key was stored with.
+
+        That time never rises. So a reader that judges lateness by it takes a key's entries up to
+        some point and none after, and never gets a replacement without the withdrawal before it.
+        """
+
+        def combine(versions: DataFrame) -> DataFrame:
+            latest = F.max_by(F.struct(*rows.columns), F.struct(*order)).alias("_row")
+            merged = versions.groupBy(*self.keys).agg(latest, F.min(EARLIEST).alias(EARLIEST))
+            return merged.select("_row.*", EARLIEST).withColumn(EARLIEST, F.least(EARLIEST, millis))
+
+        self.merge(rows.withColumn(EARLIEST, F.lit(None).cast("long")), batch_id, combine)
+
     def _revise(self, old_entries: DataFrame | None, rows: DataFrame, batch_id: int) -> None:
         entries = _signed(rows.selectExpr(self._columns), 1)
         if old_entries is not None:
             entries = self._resolve(entries.unionByName(old_entries.withColumn(SIGN, -F.col(SIGN))))
+        if self.file_format != "parquet":
+            # Later batches look rows up, and only Parquet lets them skip the others.
+            self._check_order(batch_id)
+            copy = Folder(f"merged={batch_id}-{batch_id}", batch_id, batch_id)
+            self._publish(entries, copy.name, "parquet")
+            entries = self._load([copy])
         self.append(entries, batch_id)
         self.compact(batch_id)
 
@@ -279,12 +353,24 @@ class SummaryTable(AppendTable):
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Write new versions of ``rows``."""
-        self.append(rows.withColumn(VERSION, F.lit(time.time_ns() // 1_000_000)), batch_id)
+        self.append(_stamped(rows), batch_id)
         self.compact(batch_id)
 
+    def correct(self, rows: DataFrame) -> None:
+        """Write new versions from outside the table's job.
+
+        Corrections count down from batch -1, so they never take a number that the job will need.
+        """
+        lowest = min([0, *(folder.first for folder in self._folders())])
+        self._publish(_stamped(rows), f"{BATCH}={lowest - 1}", self.file_format)
+
     def add(self, deltas: DataFrame, batch_id: int) -> None:
         """Add to the counts of some windows; one whose counts all return to zero is gone."""
-        with cached(self._sum_counts(deltas).where(~self._is_gone())) as changed:
+        changed = self._sum_counts(deltas).where(~self._is_gone())
+        if not self.exists(before=batch_id):
+            self.write(changed, batch_id)
+            return
+        with cached(changed):
             stored = self.read(batch_id, sharing_keys(changed, self.keys))
             self.write(self._sum_counts(changed.unionByName(stored)), batch_id)
 

@@ -1,7 +1,7 @@
 """Where jobs read, write and keep their restart data, and how they are started."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from threading import Lock
 from typing import TypeVar
 from zlib import crc32
@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from shoptide.session import SKEW_SETTINGS, default_settings
 from shoptide.sources import jdbc, kafka, tables
 from shoptide.sources.changes import valid_changes
-from shoptide.storage import is_mounted, scratch_folder
+from shoptide.storage import child_names, is_mounted, make_folder, scratch_folder, temporary_scratch
 from shoptide.streaming.progress import await_all
 from shoptide.streaming.tables import FileLog, SummaryTable, Table
 
@@ -35,6 +35,10 @@ MOUNTED_CHECKPOINT_SETTINGS = {
 # A query copies the session's settings as it starts, so they must hold still until it has.
 _STARTING = Lock()
 
+# How much of a topic a batch takes for each core of the cluster, unless the warehouse says.
+BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+BATCH_MESSAGES_PER_CORE = 1_000_000
+
 AnyTable = TypeVar("AnyTable", bound=Table)
 
 
@@ -51,9 +55,10 @@ class Warehouse:
             for nothing: after each batch the outputs are complete for the messages so far.
         trigger_interval: Keep running and poll this often. Without one, a job stops when it has
             taken in what was there at its start.
-        max_files_per_batch: Work through a backlog in batches of this many files, oldest first.
-        hub_format: Format of the page log and the wide order log, which most other jobs read.
-            JSON suits outside consumers; with Parquet each job reads only its own columns.
+        max_files_per_batch: Work through a backlog in batches of this many files, oldest first,
+            instead of by ``BATCH_BYTES_PER_CORE``.
+        max_messages_per_batch: The same for Kafka, instead of by ``BATCH_MESSAGES_PER_CORE``.
+        topic_paths: Stream these topics from a folder or pattern of their own, not from ``input``.
     """
 
     spark: SparkSession
@@ -64,21 +69,42 @@ class Warehouse:
     live: bool = False
     trigger_interval: str | None = None
     max_files_per_batch: int | None = None
-    hub_format: str = "json"
+    max_messages_per_batch: int | None = None
+    topic_paths: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def _is_kafka(self) -> bool:
+        return self.input.startswith(kafka.SCHEME)
+
+    def _file_ration(self) -> dict[str, int]:
+        if self.max_files_per_batch:
+            return {"maxFilesPerTrigger": self.max_files_per_batch}
+        cores = self.spark.sparkContext.defaultParallelism
+        return {"maxBytesPerTrigger": cores * BATCH_BYTES_PER_CORE}
+
+    def _kafka_records(self, name: str) -> DataFrame:
+        cores = self.spark.sparkContext.defaultParallelism
+        ration = self.max_messages_per_batch or cores * BATCH_MESSAGES_PER_CORE
+        return kafka.stream_records(self.spark, self.input, name, ration)
+
+    def _files(self, name: str, schema: str = tables.MESSAGE) -> DataFrame:
+        path = self.topic_paths.get(name) or tables.table_pattern(self.input, name)
+        return tables.stream_files(self.spark, path, schema, self._file_ration())
 
     def topic(self, name: str) -> DataFrame:
         """A raw topic as a stream of messages."""
-        if self.input.startswith(kafka.SCHEME):
-            return kafka.stream_topic(self.spark, self.input, name)
-        messages = tables.stream_table(self.spark, self.input, name, self.max_files_per_batch)
-        if self.trigger_interval:
-            return messages
-        return tables.spread_if_small(messages, self.input, name)
+        return kafka.as_messages(self._kafka_records(name)) if self._is_kafka else self._files(name)
+
+    def partitioned_topic(self, name: str) -> DataFrame:
+        """A stream of messages that have a partition and an offset, but no common order yet."""
+        if self._is_kafka:
+            return kafka.as_partitioned(self._kafka_records(name))
+        return self._files(name, kafka.PARTITIONED_MESSAGE)
 
     def topic_so_far(self, name: str) -> DataFrame:
         """The messages that a raw topic holds now."""
-        source = kafka if self.input.startswith(kafka.SCHEME) else tables
-        return source.read_topic(self.spark, self.input, name)
+        read = kafka.read_topic if self._is_kafka else tables.read_table
+        return read(self.spark, self.input, name)
 
     def changes(self) -> DataFrame:
         """The stream of valid database changes."""
@@ -86,9 +112,9 @@ class Warehouse:
 
     def feed_lines(self) -> DataFrame:
         """The stream of ``(feed, line)``. In Kafka, a line's key names its feed."""
-        if self.input.startswith(kafka.SCHEME):
+        if self._is_kafka:
             return self.topic("feed_lines").selectExpr("msg_key AS feed", "payload AS line")
-        return tables.stream_feed_lines(self.spark, self.input, self.max_files_per_batch)
+        return tables.stream_feed_lines(self.spark, self.input, self._file_ration())
 
     def lookup(self, name: str) -> DataFrame:
         """The code dictionary or a stored dimension."""
@@ -129,8 +155,19 @@ class Warehouse:
         handle: Callable[[DataFrame, int], None],
         mode: str = "append",
     ) -> StreamingQuery:
-        """Start a job that hands each micro-batch of a stream, with its id, to ``handle``."""
-        return self._start(job, rows.writeStream.outputMode(mode).foreachBatch(handle))
+        """Start a job that hands each micro-batch of a stream, with its id, to ``handle``.
+
+        The scratch tables that a batch writes are deleted when it ends.
+        """
+        tidy = temporary_scratch()(handle)
+        return self._start(job, rows.writeStream.outputMode(mode).foreachBatch(tidy))
+
+    def fixed(self, job: str, name: str, value: int) -> int:
+        """A number that a job's state is laid out by: ``value`` at its first start, ever after."""
+        folder = self.state(job, name)
+        if not child_names(self.spark, folder):
+            make_folder(self.spark, f"{folder}/{value}")
+        return int(child_names(self.spark, folder)[0])
 
     def _start(self, job: str, writer: DataStreamWriter) -> StreamingQuery:
         # Names must be unique in a session, which may run the same job for several warehouses.
@@ -177,14 +214,12 @@ def catch_up(warehouse: Warehouse, *stages: Stage) -> Warehouse:
     return warehouse
 
 
-def scratch_warehouse(spark: SparkSession, data_dir: str, hub_format: str = "parquet") -> Warehouse:
+def scratch_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new, empty warehouse in the cluster's shared scratch space."""
     root = scratch_folder(spark, "warehouse")
-    return Warehouse(spark, data_dir, f"{root}/output", f"{root}/checkpoint", hub_format=hub_format)
+    return Warehouse(spark, data_dir, f"{root}/output", f"{root}/checkpoint")
 
 
-def replay(
-    spark: SparkSession, data_dir: str, *stages: Stage, hub_format: str = "parquet"
-) -> Warehouse:
+def replay(spark: SparkSession, data_dir: str, *stages: Stage) -> Warehouse:
     """Stream the whole tables in ``data_dir`` through the stages, into a scratch warehouse."""
-    return catch_up(scratch_warehouse(spark, data_dir, hub_format), *stages)
+    return catch_up(scratch_warehouse(spark, data_dir), *stages)

@@ -25,7 +25,7 @@ STATUSES = ("1001", "1002", "1003", "1003", "1004", "1005", "1005", "1006", "100
 RULES = (
     (
         rule("sku_info", "dim_sku", "id,price,,sku_name,price,absent"),
-        rule("base_trademark", "dim_tm", "id,tm_name, tm_name,ID", sink_extend="SALT=4"),
+        rule("base_trademark", "dim_tm", "id,tm_name, tm_name,ID,batch,merged", sink_extend="S=4"),
         rule("user_info", None, "id"),
         rule("favor_info", "../odd/Sink", "user_id,sku_id", sink_pk="sku_id"),
         '{"op": "c", "after": {"source_ta',
@@ -61,8 +61,11 @@ class OddShop:
         changes = [self._change() for _ in range(2 * size)]
         changes += [self._order_step() for _ in range(size // 2)]
         changes += [self._refund_step() for _ in range(size // 5)]
+        changes += [self._stock_count() for _ in range(size // 40)]
         self.inbox.send("topic_db", *self._with_faults(changes), gap_ms=250)
         self.inbox.send_lines(*[self._line() for _ in range(size // 5)])
+        counts = [self._stock_count() for _ in range(size // 8)]
+        self.inbox.send("topic_stock", *self._with_faults(counts))
 
     def _any(self, *options):
         return self._random.choice(options)
@@ -80,7 +83,12 @@ class OddShop:
     def _time(self, instant: int):
         return self._any(*[instant] * 30, str(instant), None, -instant, instant * 1000)
 
+    def _unknown_fields(self) -> dict:
+        deep = {"is_new": "1", "a": {"b": {"c": {"d": self._any("<1.50>", [1], {}, '{"e":1}')}}}}
+        return self._any(*[{}] * 6, {"deep": deep}, {"pos": 9, "_msg_id": "x", "msg_id": True})
+
     def _item(self, **more) -> dict:
+        more |= self._unknown_fields()
         return {"item": self._id(3), "item_type": self._any("sku_id", "sku_id", None), **more}
 
     def _page(self) -> dict:
@@ -98,7 +106,8 @@ class OddShop:
             "uid": self._any(self._id(3), self._id(60), None),
             "is_new": self._any("1", "1", "0", 1, "x", None),
             "ch": self._any("web", "Web", None),
-            "vc": self._any("v1", "v2", None),
+            "vc": self._any("v1", "<2.10>", "<2.1>", None),
+            **self._unknown_fields(),
         }
         actions = [
             self._item(action_id=self._any("cart_add", "favor_add"), ts=self._any(millis + 1, "x"))
@@ -112,7 +121,7 @@ class OddShop:
             "err": self._any({"error_code": 7, "msg": self._any(*TEXTS)}, {}, *[None] * 9),
         }
         present = {name: part for name, part in optional.items() if part or self._any(True, False)}
-        return {"common": common, **present, "ts": self._time(millis)}
+        return {"common": common, **present, **self._unknown_fields(), "ts": self._time(millis)}
 
     def _row(self, seconds: int) -> dict:
         """A row with the columns of all tables, since no job may rely on one being absent."""
@@ -181,6 +190,10 @@ class OddShop:
             "data": self._row(0) | {"id": 99, "order_id": 99, "sku_id": self._any(1, 2, None)},
         }
 
+    def _stock_count(self) -> dict:
+        shelf = {"sku_id": self._id(12), "stock": self._any(*QUANTITIES, 9, 2**31 - 2)}
+        return self._change() | {"table": "sku_stock", "data": shelf}
+
     def _line(self) -> tuple[str, str | None]:
         millis = self._any(0, 1, 2000, 2001, -2000, "+4001", 2**63 - 1, -(2**63), 2**63, " 5", "x")
         line = f"{self._any('1', '1', '', ' 1', self._random.randrange(30))},{self._any('a', '')}"

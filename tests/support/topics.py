@@ -9,7 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from shoptide.sources.tables import LOOKUP_COLUMNS
+from shoptide.sources.tables import LOOKUP_COLUMNS, TOPICS
 
 SHOP_ZONE = timezone(timedelta(hours=8))
 MIDNIGHT = datetime(2025, 3, 3, tzinfo=SHOP_ZONE)
@@ -76,7 +76,7 @@ class Inbox:
     def __init__(self, folder: Path):
         self.path = str(folder)
         self._sent = 0
-        for topic in ("topic_log", "topic_db", "topic_config"):
+        for topic in TOPICS:
             self.send(topic)
         self.send_lines()
         for name in LOOKUP_COLUMNS:

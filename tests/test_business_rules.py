@@ -120,7 +120,7 @@ def test_a_days_visit_is_the_start_that_arrived_first(views):
 def test_an_absence_is_measured_from_midnight_of_the_last_login(views):
     first_logins = [view("m", DAY_MS - 1, uid=uid) for uid in ("exactly", "over")]
     returns = [view("m", 7 * DAY_MS, uid="exactly"), view("m", 7 * DAY_MS + 1, uid="over")]
-    counts = windows.login_counts(windows.logins(views(*first_logins, *returns)))
+    counts = windows.LOGGED_IN_USERS.count(windows.logins(views(*first_logins, *returns)))
     assert_same_rows(counts.select("back_ct", "uu_ct"), [(0, 2), (1, 2)])
 
 

@@ -1,22 +1,34 @@
 """Live runs on made-up messages: lateness limits, waiting, forgetting, and crashes mid-batch."""
 
+import os
 import time
+import uuid
 from dataclasses import replace
 from functools import partial
 from itertools import count
+from operator import itemgetter
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shoptide import catalog
-from shoptide.plans.dimensions import routing
+from shoptide import catalog, storage
+from shoptide.plans.dimensions import routing, sku_changes
 from shoptide.plans.feeds import attributes
-from shoptide.plans.trade import carts, line_versions, order_tracking, orders, sales
+from shoptide.plans.trade import (
+    buyers,
+    carts,
+    line_versions,
+    order_tracking,
+    orders,
+    payments,
+    refunds,
+    sales,
+)
 from shoptide.plans.traffic import bounces, log_split, unique_visitors, windows
 from shoptide.streaming import tables
 from shoptide.streaming import warehouse as warehouses
 from shoptide.streaming.warehouse import catch_up
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, stated_rows
 from tests.support.queries import STATED_QUERIES, check_all
 from tests.support.topics import DAY, DAY_MS, T0, T0_MS, insert, rule, shop_time, update, view
 
@@ -36,14 +48,21 @@ def deliver(live, inbox):
 
 
 def test_all_jobs_run_live_and_drop_nothing_from_a_single_batch(live, tiny_dir, monkeypatch):
-    # The statements name products by the stored dimensions, which routed rows would override.
-    stages = catalog.stages_for(set(catalog.JOBS) - {"dimension_upserts"})
-    warehouse = catch_up(replace(live, input=tiny_dir), *stages)
+    warehouse = catch_up(replace(live, input=tiny_dir), *catalog.STAGES)
     monkeypatch.setattr(warehouses, "catch_up", lambda *_: warehouse)
-    names = [name for name in STATED_QUERIES if name.endswith(("_window", "_detail", "_join"))]
-    still_waiting = {"bounce_detail", "traffic_window"}
-    for outcome in check_all(live.spark, tiny_dir, set(names) - still_waiting).values():
+    # The statements go by the stored dimensions, which routed changes have overtaken here.
+    named_by_dimensions = {
+        "province_order_window": ("stt", "province_id", "order_count", "order_amount"),
+        "sku_order_window": ("stt", "sku_id", *sales.LINE_AMOUNTS),
+        "refund_user_window": ("stt", "user_id"),
+    }
+    names = {name for name in STATED_QUERIES if name.endswith(("_window", "_detail", "_join"))}
+    names -= {"bounce_detail", "traffic_window", *named_by_dimensions}
+    for outcome in check_all(live.spark, tiny_dir, names).values():
         outcome.result()
+    for name, columns in named_by_dimensions.items():
+        found = STATED_QUERIES[name](live.spark, tiny_dir).select(*columns).distinct()
+        assert_same_rows(found, set(map(itemgetter(*columns), stated_rows(name, tiny_dir))))
 
 
 def test_a_window_takes_late_rows_until_the_limit_has_passed(live, deliver):
@@ -179,7 +198,7 @@ def test_a_crash_after_any_write_loses_and_doubles_nothing(warehouse, inbox, mon
         except StreamingQueryException as error:
             assert "made up for the test" in str(error)
 
-    assert crashes == 5
+    assert crashes == len(survived) == 4
     visits = unique_visitors.unique_visitor_log(warehouse).read()
     flags = visits.select("common.mid", "common.is_new")
     assert_same_rows(flags, [("a", "1"), ("a", "0"), ("b", "1")])
@@ -187,16 +206,87 @@ def test_a_crash_after_any_write_loses_and_doubles_nothing(warehouse, inbox, mon
     assert_same_rows(visitors, [(shop_time(0), 2), (shop_time(DAY), 1)])
 
 
-def test_running_jobs_can_start_ahead_of_the_layers_they_read(live, inbox):
-    running = replace(live, trigger_interval="100 milliseconds")
-    queries = [job(running) for job in (windows.start_key_page_window, log_split.start_page_log)]
-    table, deadline = windows.key_page_table(running), time.monotonic() + 120
+def run_until_written(warehouse, jobs, table, after_start=lambda: None):
+    running = replace(warehouse, trigger_interval="100 milliseconds")
+    queries, deadline = [job(running) for job in jobs], time.monotonic() + 120
     try:
-        inbox.send("topic_log", view("a", 0))
+        after_start()
         while table.read().isEmpty() and time.monotonic() < deadline:
             for query in queries:
                 query.awaitTermination(0.2)
     finally:
         for query in queries:
             query.stop()
-    assert_same_rows(table.read(), [(shop_time(0), shop_time(10), 1, 0)])
+    return table.read()
+
+
+def test_running_jobs_can_start_ahead_of_the_layers_they_read(live, inbox):
+    jobs = (windows.start_key_page_window, log_split.start_page_log)
+    send = partial(inbox.send, "topic_log", view("a", 0))
+    written = run_until_written(live, jobs, windows.key_page_table(live), send)
+    assert_same_rows(written, [(shop_time(0), shop_time(10), 1, 0)])
+
+
+def test_a_hold_ends_on_a_quiet_topic(live, deliver):
+    deliver("topic_db", [line_versions.start_join_changelog], insert("order_detail", 0, id="last"))
+    job = partial(line_versions.start_version_hold, hold_ms=1500)
+    assert line_versions.held_table(catch_up(live, job)).read().isEmpty()
+    released = run_until_written(live, [job], line_versions.held_table(live))
+    assert_same_rows(released.select("id", "hold_no", "version_ct"), [("last", 1, 1)])
+
+
+def test_a_revised_line_counts_once_whether_its_window_is_open_or_not(live, deliver):
+    summaries = (sales.start_sku_window, buyers.start_order_user_window)
+    jobs = [orders.start_wide_orders, orders.start_placed_lines, summaries]
+    send = partial(deliver, "topic_db", jobs)
+
+    def line(name, seconds, amount):
+        ids = {"id": name, "order_id": name, "sku_id": name}
+        return insert("order_detail", seconds, **ids, split_total_amount=amount, source_type="2401")
+
+    headers = [insert("order_info", 0, id=name, user_id=name) for name in ("closed", "open")]
+    send(*headers, line("closed", 0, "5.00"), line("open", 20, "1.00"))
+    send(line("closed", 21, "7.00"), line("open", 31, "2.00"))
+    sold = sales.sku_table(live).read().select("stt", "sku_id", "order_amount")
+    assert_same_rows(sold, [(shop_time(0), "closed", 5), (shop_time(30), "open", 2)])
+    users = buyers.order_user_table(live).read().drop("edt")
+    assert_same_rows(users, [(shop_time(0), 1, 1), (shop_time(30), 1, 1)])
+
+
+def test_a_refund_counts_once_when_its_sku_changes_trademark(live, inbox, deliver):
+    inbox.store("dim_sku_info", ("1", None, None, None, None, None, "old brand", "phones"))
+    inbox.send("topic_config", rule("sku_info", "dim_sku_info", "id,tm_id"))
+    writers = (routing.start_dimension_upserts, refunds.start_refund_requests)
+    send = partial(deliver, "topic_db", [writers, sales.start_refund_window])
+    kind = {"refund_type": "2401", "refund_reason_type": "2401"}
+    request = insert("order_refund_info", 0, order_id=1, sku_id=1, user_id=1, **kind)
+    send(request, update("order_info", 0, {"order_status": "1002"}, id=1, order_status="1005"))
+    send(update("sku_info", 1, {}, id=1, tm_id="new brand"), request)
+    counts = sales.refund_table(live).read().select("trademark_id", "category3_id", "refund_count")
+    assert_same_rows(counts, [("old brand", "phones", 1)])
+
+
+def test_a_retention_forgets_old_orders_but_keeps_their_rows(live, deliver, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_FACTOR", 2)
+    forgetful = (order_tracking.start_overdue_alerts, payments.start_paid_lines)
+    jobs = [orders.start_wide_orders, [partial(job, retention=DAY) for job in forgetful]]
+    for name, seconds in (("old", 0), ("new", 3 * DAY), ("last", 3 * DAY + 1000)):
+        line = insert("order_detail", seconds, id=name, order_id=name, source_type="2401")
+        deliver("topic_db", jobs, line, insert("order_info", seconds, id=name))
+    paid = partial(update, "payment_info", old={}, payment_status="1602", payment_type="2401")
+    deliver("topic_db", jobs, paid(1, order_id="old"), paid(3 * DAY + 1, order_id="new"))
+    assert_same_rows(order_tracking.overdue_table(live).read().select("order_id"), [("old",)])
+    assert_same_rows(payments.paid_table(live).read().select("id"), [("new",)])
+
+
+def test_a_long_run_keeps_few_state_folders_and_no_scratch(warehouse, inbox, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_FACTOR", 2)
+    for number in range(8):
+        inbox.send("topic_db", insert("order_detail", number, id=number))
+    scratch = tmp_path / "scratch"
+    monkeypatch.setattr(storage, "scratch_folder", lambda *_: str(scratch / uuid.uuid4().hex))
+    catch_up(replace(warehouse, max_files_per_batch=1), sku_changes.start_line_enrichment)
+    history = warehouse.state("line_enrichment", "history")
+    assert sorted(os.listdir(history)) == ["batch=8", "merged=0-7"]
+    assert os.listdir(scratch) == []
+    assert sku_changes.enriched_line_log(warehouse).read().count() == 8

@@ -150,7 +150,7 @@ def test_scopes(spark):
     sharing = scopes.sharing_keys(fresh, ["key", "at"])
     assert_same_rows(sharing(stored), [rows[0], rows[3], rows[5]])
     assert_same_rows(scopes.sharing_keys(fresh.limit(0), ["key"])(stored), [])
-    assert_same_rows(scopes.near((4, 7), "at", margin=2)(stored), [rows[1], rows[3]])
+    assert_same_rows(scopes.near([(4, 7)], "at", margin=2)(stored), [rows[1], rows[3]])
     assert_same_rows(scopes.recent("at", 7)(stored), [rows[1], rows[3]])
 
 

@@ -1,21 +1,27 @@
 """What has to hold for large inputs: no task gets a hot key whole, and plans stay lean."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from shoptide.operators import joins, ordered, skew
-from shoptide.operators.scopes import sharing_keys
+from shoptide import catalog
+from shoptide.operators import joins, ordered, scopes, skew
 from shoptide.plans.dimensions import store
+from shoptide.plans.dimensions.products import with_product_group
 from shoptide.plans.trade import carts
 from shoptide.plans.trade.order_join import order_events, order_parts, read_order_parts, wide_rows
 from shoptide.plans.traffic import sessions
 from shoptide.sources.changes import read_changes
 from shoptide.sources.tables import read_table
 from shoptide.storage import materialize
+from shoptide.streaming.event_time import JOIN_SALTS, interval_join
+from shoptide.streaming.warehouse import catch_up, scratch_warehouse
 from tests.support.compare import final_plan
-from tests.support.topics import insert
+from tests.support.event_log import rows_read_by_job_group
+from tests.support.topics import Inbox, insert, update, view
 
 ROWS = 600_000
 
@@ -141,9 +147,82 @@ def test_the_wide_order_log_is_made_of_equi_joins(spark, as_on_a_cluster, tiny_d
     assert not re.search("CartesianProduct|NestedLoop", plan)
 
 
-def test_conditions_and_key_ranges_reach_the_parquet_scan(spark, setting, tiny_dir):
+def test_conditions_and_key_ranges_reach_the_parquet_scan(spark, setting, tiny_dir, monkeypatch):
     setting("maxMetadataStringLength", "1000")
     assert "EqualTo(tm_id,1)" in final_plan(store.dim_lookup_by_fields(spark, tiny_dir))
     stored = materialize(spark.range(100), "stored")
-    plan = final_plan(sharing_keys(spark.range(40, 50), ["id"])(stored))
+    monkeypatch.setattr(scopes, "MAX_RANGES", 2)
+    wanted = spark.range(40, 50).union(spark.range(3, 4))
+    plan = final_plan(scopes.sharing_keys(wanted, ["id"])(stored))
     assert "And(GreaterThanOrEqual(id,40),LessThanOrEqual(id,49))" in plan
+    assert "And(GreaterThanOrEqual(id,3),LessThanOrEqual(id,3))" in plan
+
+
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+def test_a_straggler_does_not_widen_the_range_of_many_keys(spark, kind):
+    keys = spark.range(800_000, 900_000).union(spark.range(123_456, 123_457))
+    ranges = scopes.covering_ranges(keys.selectExpr(f"{kind}(id) AS id"), "id")
+    assert len(ranges) <= scopes.MAX_RANGES
+    assert sum(int(high) - int(low) + 1 for low, high in ranges) == 100_001
+
+
+@pytest.mark.parametrize("hot_side", ["left", "right"])
+@pytest.mark.parametrize("id_name", ["msg_id", "other"])
+def test_a_stream_join_spreads_a_key(spark, as_on_a_cluster, setting, skewed, hot_side, id_name):
+    # Cells are dealt to tasks by hash, so with few tasks two of them may well meet again.
+    setting("shuffle.partitions", "200")
+    hot = skewed.selectExpr(f"id AS {id_name}", "key", "0L AS hot_ts")
+    sides = [hot, spark.range(50_000).selectExpr("id AS key", "1L AS calm_ts")]
+    left, right = sides if hot_side == "left" else sides[::-1]
+    within = joins.Within(left.columns[-1], right.columns[-1], 2)
+    joined = interval_join(left, right, ["key"], within, lateness=None, salts=JOIN_SALTS)
+    assert largest_task_share(joined, id_name) < 0.15
+    assert joined.count() == ROWS
+
+
+def test_the_facts_of_a_bestseller_are_spread(spark, as_on_a_cluster, skewed, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    skus = spark.range(50_000).selectExpr("id", "id AS tm_id", "id AS category3_id")
+    grouped = with_product_group(skewed.withColumnRenamed("key", "sku_id"), lambda _: skus)
+    assert largest_task_share(grouped, "trademark_id") < 0.15
+
+
+def send_customers(inbox, numbers):
+    """Every ten seconds a new, made-up customer logs in, orders and pays."""
+    views, changes = [], []
+    for n in numbers:
+        views.append(view(f"device {n * 7919 % 99991}", n * 10_000, uid=n, is_new="1"))
+        row = dict.fromkeys(("id", "order_id", "user_id", "sku_id"), 100_000 + n)
+        row |= {"source_type": "1", "payment_type": "1", "payment_status": "1602"}
+        for table in ("order_info", "order_detail", "sku_info"):
+            changes.append(insert(table, n * 10, **row))
+        changes.append(update("payment_info", n * 10, {}, **row))
+    inbox.send("topic_log", *views)
+    inbox.send("topic_db", *changes)
+
+
+@pytest.mark.slow
+def test_a_small_batch_reads_no_more_when_the_history_is_ten_times_longer(spark, tmp_path):
+    names = ("log_split", "bounces", "login_window", "key_page_window", "wide_orders")
+    names += ("placed_lines", "paid_lines", "sku_window", "order_user_window", "line_enrichment")
+
+    def with_history(length):
+        inbox = Inbox(tmp_path / f"input-{length}")
+        inbox.store("base_dic", ("1", "known"))
+        send_customers(inbox, range(length))
+        warehouse = catch_up(scratch_warehouse(spark, inbox.path), *catalog.stages_for(names))
+        long_overdue = 250
+        send_customers(inbox, [*range(length, length + 50), long_overdue])
+        return warehouse
+
+    def run(name, warehouse):
+        query = catalog.JOBS[name](warehouse)
+        query.awaitTermination()
+        return str(query.runId)
+
+    with ThreadPoolExecutor() as pool:
+        warehouses = list(pool.map(with_history, (3000, 30_000)))
+        with rows_read_by_job_group(spark, tmp_path / "events") as rows_read:
+            runs = {name: list(pool.map(partial(run, name), warehouses)) for name in names}
+    for name, (short, long) in runs.items():
+        assert 0 < rows_read[long] < 1.5 * rows_read[short], name

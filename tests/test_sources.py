@@ -3,18 +3,20 @@
 import json
 from dataclasses import replace
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from shoptide.operators import joins
 from shoptide.plans.feeds import attributes
 from shoptide.plans.members import interactions, registrations
 from shoptide.plans.trade import order_tracking
-from shoptide.sources import app_log, changes, kafka, tables
+from shoptide.sources import app_log, changes, jdbc, kafka, tables
 from shoptide.sources.envelope import quote_fractions
 from shoptide.streaming.export import start_export
 from shoptide.streaming.warehouse import catch_up
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, final_plan
 from tests.support.topics import delete, insert, shop_time, update
 
 
@@ -74,6 +76,15 @@ def test_numbers_are_read_as_written(spark):
     }
 
 
+def test_numbers_of_any_length_and_form_are_read_as_written(spark):
+    numbers = ["1." + "0" * 300, "-0", "1.50e3", "2E-1"]
+    row = ",".join(f'"{n}"{" " * 30}:{number}' for n, number in enumerate(numbers))
+    filler = json.dumps({str(n): 'a\\"1.0,' for n in range(20_000)})
+    payload = f'{{"old":{filler},"table":"t","type":"insert","ts":1,"data":{{{row}}}}}'
+    found = changes.valid_changes(messages(spark, [payload])).first().data
+    assert [found[str(n)] for n in range(len(numbers))] == numbers
+
+
 @pytest.mark.parametrize("separators", [(",", ":"), (", ", ": ")])
 def test_quoting_leaves_strings_alone(spark, separators):
     texts = [":1.50,", '":1.50,', 'a":1.50}', "a:1.50,", '\\":1.50,', '{"nested":1.50}']
@@ -95,14 +106,8 @@ def test_a_column_only_moves_if_the_update_changed_it(spark):
     assert_same_rows(moved.select("msg_id"), [(0,), (1,)])
 
 
-def test_only_a_small_topic_is_shuffled_ahead_of_parsing(spark, medium_dir, monkeypatch):
-    def is_shuffled():
-        topic = tables.read_topic(spark, medium_dir, "topic_log")
-        return "Repartition" in topic._jdf.queryExecution().analyzed().toString()
-
-    for size, expected in ((1 << 10, False), (1 << 21, True), (1 << 40, False)):
-        monkeypatch.setattr(tables, "stored_bytes", lambda *_, size=size: size)
-        assert is_shuffled() == expected
+def test_no_topic_is_shuffled_ahead_of_parsing(spark, medium_dir):
+    assert "Exchange" not in final_plan(app_log.read_records(spark, medium_dir).where("ts = 0"))
 
 
 def test_feeds_are_read_from_plain_text_files(warehouse, tmp_path):
@@ -128,6 +133,13 @@ def test_kafka_records_get_ids_that_grow_within_a_partition(spark):
     assert (first.msg_key, first.payload, second.payload) == ("k", "first", None)
 
 
+def test_a_kafka_backlog_is_rationed(warehouse):
+    session = Mock()
+    broker = "kafka://broker.invalid:9092"
+    replace(warehouse, spark=session, input=broker, max_messages_per_batch=7).topic("topic_db")
+    assert session.readStream.load.call_args.kwargs["maxOffsetsPerTrigger"] == 7
+
+
 def test_a_keyed_layer_leaves_for_kafka_as_upserts_and_tombstones(warehouse, inbox, monkeypatch):
     sent = []
     monkeypatch.setattr(kafka, "send", lambda records, *_: sent.append(dict(records.collect())))
@@ -166,6 +178,17 @@ def test_a_dictionary_in_a_database_is_read_anew_for_each_run(spark, warehouse,
     assert_same_rows(names, [("good",), ("great",)])
 
 
+@pytest.mark.parametrize("limit, is_broadcast", [(10_000, True), (1000, False)])
+def test_a_database_table_is_broadcast_if_small(spark, database, monkeypatch, limit, is_broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    provinces = spark.range(0, 20, 1, 1).selectExpr("id", "id AS name")
+    provinces.write.jdbc(database, "dim_base_province")
+    lookup = jdbc.read_lookup(spark, database, "dim_base_province")
+    named = joins.enrich(lookup.checkpoint().toDF("key", "own"), lookup, "key", {"name": "name"})
+    plan = named._jdf.queryExecution().optimizedPlan().toString()
+    assert ("rightHint=(strategy=broadcast)" in plan) == is_broadcast
+
+
 def test_a_summary_reaches_a_database_with_its_versions(spark, warehouse, inbox, database):
     table = registrations.registration_table(warehouse)
     jobs = (registrations.start_registrations, registrations.start_registration_window)
