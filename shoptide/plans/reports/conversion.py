@@ -3,20 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide import codes
 from shoptide.functions.clock import DAY_SECONDS, day_of_millis, day_of_seconds
 from shoptide.functions.values import ratio, sum_or_zero, total
 from shoptide.operators.joins import stack
 from shoptide.operators.ordered import min_after, scan
+from shoptide.operators.scopes import clock
 from shoptide.plans.trade.carts import cart_additions
-from shoptide.plans.trade.order_join import (
-    cancelled_lines,
-    placed_lines,
-    read_order_parts,
-    read_placed_lines,
-)
-from shoptide.plans.trade.payments import paid_lines, successful_payments
+from shoptide.plans.trade.order_join import read_placed_lines
+from shoptide.plans.trade.payments import successful_payments
 from shoptide.sources.app_log import is_product_view, is_session_start, read_views
-from shoptide.sources.changes import read_changes
+from shoptide.sources.changes import moved_to, read_changes
 from shoptide.sources.tables import read_table
 from shoptide.storage import materialize
 
@@ -57,7 +54,8 @@ def abandonment(additions: DataFrame, placed: DataFrame, patience: int = DAY_SEC
     """Per day and source, the cart additions that did not become an order line.
 
     An addition is ordered if its user places a line for its SKU in the same second or at most
-    ``patience`` seconds later. Additions without a user or a SKU are left out.
+    ``patience`` seconds later. If that time has not yet passed by the last addition or line, it is
+    still waiting, and counts neither way in the rate. Additions without a user or SKU are left out.
     """
     keys = ["user_id", "sku_id"]
     added = additions.groupBy(*keys, "ts", "source_type").agg(
@@ -67,21 +65,22 @@ def abandonment(additions: DataFrame, placed: DataFrame, patience: int = DAY_SEC
         F.min("od_msg_id").alias("msg_id")
     )
     events = stack(added.withColumn("is_order", F.lit(0)), ordered.withColumn("is_order", F.lit(1)))
-    followed = scan(
-        materialize(events.dropna(subset=keys), "cart-events"),
-        keys,
-        ["ts", "is_order", "msg_id"],
-        order_ts=min_after(F.when(F.col("is_order") == 1, F.col("ts"))),
-    )
-    is_abandoned = F.col("order_ts").isNull() | (F.col("order_ts") - F.col("ts") > patience)
+    events = materialize(events.dropna(subset=keys), "cart-events")
+    next_order = min_after(F.when(F.col("is_order") == 1, F.col("ts")))
+    followed = scan(events, keys, ["ts", "is_order", "msg_id"], order_ts=next_order)
+
+    deadline = F.col("ts") + patience
+    unordered = F.when(F.col("order_ts").isNull() | (F.col("order_ts") > deadline), F.col("add_ct"))
+    is_over = deadline < clock(events, "ts")
     return (
         followed.where("is_order = 0")
         .groupBy(day_of_seconds("ts").alias("dt"), "source_type")
         .agg(
             F.sum("add_ct").alias("add_ct"),
-            sum_or_zero(F.when(is_abandoned, F.col("add_ct"))).alias("abandoned_ct"),
+            sum_or_zero(F.when(is_over, unordered)).alias("abandoned_ct"),
+            sum_or_zero(F.when(~is_over, unordered)).alias("waiting_ct"),
         )
-        .withColumn("abandonment_rate", ratio("abandoned_ct", "add_ct"))
+        .withColumn("abandonment_rate", ratio("abandoned_ct", F.expr("add_ct - waiting_ct")))
     )
 
 
@@ -94,30 +93,30 @@ def cart_abandonment_daily(
     return abandonment(cart_additions(changes, dictionary), placed, patience)
 
 
-def order_outcomes(**lines_by_outcome: DataFrame) -> DataFrame:
-    """Distinct orders and their amount for each outcome, by the day on which the line was made."""
-    lines = stack(
-        *[
-            rows.select("od_ts", "order_id", "split_total_amount", F.lit(name).alias("outcome"))
-            for name, rows in lines_by_outcome.items()
-        ]
-    )
-    orders = lines.groupBy(day_of_seconds("od_ts").alias("dt"), "outcome", "order_id").agg(
-        total("split_total_amount").alias("amount")
+def order_outcomes(placed: DataFrame, **orders_by_outcome: DataFrame) -> DataFrame:
+    """By the day of their lines: the placed orders, and those of them that had each outcome.
+
+    An outcome is a table of ``order_id``; it counts however long after the order it came.
+    """
+    orders = placed.groupBy(day_of_seconds("od_ts").alias("dt"), "order_id").agg(
+        total("split_total_amount").alias("placed")
     )
+    for name, rows in orders_by_outcome.items():
+        reached = rows.select("order_id", F.lit(True).alias(name)).distinct()
+        orders = orders.join(reached, "order_id", "left")
+        orders = orders.withColumn(name, F.when(F.col(name), F.col("placed")))
     measures = []
-    for name in lines_by_outcome:
-        amount = F.when(F.col("outcome") == name, F.col("amount"))
-        measures += [F.count(amount).alias(f"{name}_ct"), total(amount).alias(f"{name}_amount")]
+    for name in ("placed", *orders_by_outcome):
+        measures += [F.count(name).alias(f"{name}_ct"), total(name).alias(f"{name}_amount")]
     return orders.groupBy("dt").agg(*measures)
 
 
 def order_outcomes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's orders and sales, and how much of them was later paid or cancelled."""
     changes, dictionary = read_changes(spark, data_dir), read_table(spark, data_dir, "base_dic")
-    parts = read_order_parts(spark, data_dir)
+    cancellations = moved_to(changes, "order_info", "order_status", codes.ORDER_CANCELLED)
     return order_outcomes(
-        placed=placed_lines(parts),
-        paid=paid_lines(parts, successful_payments(changes, dictionary)),
-        cancelled=cancelled_lines(parts),
+        read_placed_lines(spark, data_dir),
+        paid=successful_payments(changes, dictionary, "left"),
+        cancelled=cancellations.selectExpr("data.id AS order_id"),
     )

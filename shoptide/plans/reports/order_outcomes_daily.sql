@@ -1,14 +1,20 @@
--- uses: order_placed_detail, payment_success_detail, order_cancel_detail
+-- uses: order_placed_detail, order_lifecycle
 SELECT (epoch_ms(od_ts * 1000) + INTERVAL 8 HOUR)::DATE AS dt,
-    count(DISTINCT order_id) FILTER (outcome = 'placed') AS placed_ct,
-    coalesce(sum(split_total_amount) FILTER (outcome = 'placed'), 0) AS placed_amount,
-    count(DISTINCT order_id) FILTER (outcome = 'paid') AS paid_ct,
-    coalesce(sum(split_total_amount) FILTER (outcome = 'paid'), 0) AS paid_amount,
-    count(DISTINCT order_id) FILTER (outcome = 'cancelled') AS cancelled_ct,
-    coalesce(sum(split_total_amount) FILTER (outcome = 'cancelled'), 0) AS cancelled_amount
+    count(DISTINCT order_id) AS placed_ct,
+    coalesce(sum(split_total_amount), 0) AS placed_amount,
+    count(DISTINCT order_id) FILTER (is_paid) AS paid_ct,
+    coalesce(sum(split_total_amount) FILTER (is_paid), 0) AS paid_amount,
+    count(DISTINCT order_id) FILTER (is_cancelled) AS cancelled_ct,
+    coalesce(sum(split_total_amount) FILTER (is_cancelled), 0) AS cancelled_amount
 FROM (
-    SELECT *, 'placed' AS outcome FROM order_placed_detail
-    UNION ALL BY NAME SELECT *, 'paid' AS outcome FROM payment_success_detail
-    UNION ALL BY NAME SELECT *, 'cancelled' AS outcome FROM order_cancel_detail
+    SELECT *,
+        order_id IN (
+            SELECT data['order_id'] FROM row_changes
+            WHERE source_table = 'payment_info' AND change_type = 'update'
+                AND data['payment_status'] = '1602'
+        ) AS is_paid,
+        order_id IN (SELECT order_id FROM order_lifecycle WHERE cancelled_ts IS NOT NULL)
+            AS is_cancelled
+    FROM order_placed_detail
 )
 GROUP BY 1
