@@ -17,7 +17,7 @@ from shoptide.plans.trade.payments import paid_lines, successful_payments
 from shoptide.sources.app_log import is_product_view, page_views, read_views, valid_records
 from shoptide.sources.changes import read_changes
 from shoptide.sources.envelope import may_hold
-from shoptide.sources.tables import read_table, read_topic
+from shoptide.sources.tables import read_table
 
 _SHOWN_ITEM = ("page.page_id", "page.item", "page.item_type")
 
@@ -140,7 +140,7 @@ def words_by_source(
 
 def keyword_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words per day from searches and from the products clicked, added to carts and ordered."""
-    on_product_pages = read_topic(spark, data_dir, "topic_log").where(may_hold("good_detail"))
+    on_product_pages = read_table(spark, data_dir, "topic_log").where(may_hold("good_detail"))
     return words_by_source(
         read_searches(spark, data_dir),
         page_views(valid_records(on_product_pages, *_SHOWN_ITEM)),
