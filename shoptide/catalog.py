@@ -9,7 +9,7 @@ from shoptide.plans.feeds import attributes
 from shoptide.plans.members import interactions, registrations
 from shoptide.plans.models import risks
 from shoptide.plans.quality import app_health, audits, intake
-from shoptide.plans.reports import conversion, engagement, statuses
+from shoptide.plans.reports import baskets, conversion, customers, engagement, statuses, turnaround
 from shoptide.plans.reports import sales as sales_reports
 from shoptide.plans.search import keywords, word_cuts
 from shoptide.plans.trade import (
@@ -22,9 +22,11 @@ from shoptide.plans.trade import (
     payments,
     refunds,
     sales,
+    stock,
 )
 from shoptide.plans.trade.chain import TRADE_CHAIN, trade_layer_totals
 from shoptide.plans.traffic import (
+    backfill,
     bounces,
     identity,
     lateness,
@@ -73,6 +75,7 @@ STAGES: tuple[tuple[Job, ...], ...] = (
         unique_visitors.start_unique_visitors,
         bounces.start_bounces,
         keywords.start_keyword_window,
+        word_cuts.start_cut_keyword_window,
         windows.start_key_page_window,
         windows.start_login_window,
         registrations.start_registration_window,
@@ -89,6 +92,7 @@ STAGES: tuple[tuple[Job, ...], ...] = (
         buyers.start_order_user_window,
         buyers.start_payment_user_window,
         sales.start_sku_window,
+        stock.start_stock_alerts,
     ),
 )
 
@@ -104,6 +108,9 @@ REBUILDS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "wide_skus": products.rebuild_wide_skus,
     "device_visits": new_visitors.rebuild_device_visits,
     "visitor_sketches": sketches.rebuild_visitor_sketches,
+    "search_lexicon": word_cuts.rebuild_lexicon,
+    "open_refunds": turnaround.rebuild_open_refunds,
+    "traffic_summary": backfill.backfill_traffic,
 }
 
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -125,6 +132,11 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         conversion.display_click_through,
         conversion.cart_abandonment_daily,
         conversion.order_outcomes_daily,
+        customers.order_channel_attribution,
+        customers.user_value_profile,
+        baskets.cart_daily_snapshot,
+        baskets.sku_bought_together,
+        turnaround.refund_turnaround,
         registrations.register_retention,
         sales_reports.province_daily_ranking,
         sales_reports.category_sales_rollup,
@@ -157,6 +169,9 @@ _LAYERS: tuple[Callable[[Warehouse], Table], ...] = (
     payments.paid_table,
     refunds.refund_log,
     refunds.payout_log,
+    turnaround.open_refund_table,
+    stock.level_table,
+    stock.alert_table,
     order_tracking.current_order_table,
     order_tracking.lifecycle_table,
     order_tracking.overdue_table,
@@ -174,6 +189,8 @@ _LAYERS: tuple[Callable[[Warehouse], Table], ...] = (
     attributes.profile_table,
     keywords.keyword_table,
     keywords.counter_table,
+    word_cuts.lexicon_table,
+    word_cuts.cut_keyword_table,
     windows.traffic_table,
     windows.key_page_table,
     windows.login_table,

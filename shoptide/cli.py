@@ -10,6 +10,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from shoptide import catalog
+from shoptide.plans.quality.log_fields import field_inventory
+from shoptide.plans.quality.partitions import flush_partition_intake, start_partition_intake
 from shoptide.session import build_session
 from shoptide.streaming.export import start_export
 from shoptide.streaming.tables import Table
@@ -56,7 +58,7 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
         live=options.live,
         trigger_interval=options.every,
         max_files_per_batch=options.max_files,
-        hub_format=options.hub_format,
+        max_messages_per_batch=options.max_messages,
     )
 
 
@@ -91,6 +93,15 @@ def _run(options: argparse.Namespace) -> None:
     catch_up(_warehouse(options), *[[jobs[job] for job in stage] for stage in stages])
 
 
+def _intake(options: argparse.Namespace) -> None:
+    """Merge a partitioned topic by broker time, and land it as an input for the jobs."""
+    warehouse = _warehouse(options)
+    job = partial(start_partition_intake, partitions=options.partitions, topic=options.topic)
+    catch_up(warehouse, job)
+    if options.flush:
+        flush_partition_intake(warehouse, options.topic)
+
+
 def _rebuild(options: argparse.Namespace) -> None:
     """Bring a table up to date in one batch."""
     catalog.REBUILDS[options.name](_warehouse(options))
@@ -117,6 +128,12 @@ def _totals(options: argparse.Namespace) -> None:
     _print_rows(totals.orderBy(totals.dt.desc(), "layer"), options)
 
 
+def _fields(options: argparse.Namespace) -> None:
+    """Print the fields that the written logs carry per app version, the newest first."""
+    inventory = field_inventory(_warehouse(options))
+    _print_rows(inventory.orderBy(inventory.first_ts.desc(), "dest", "field_path"), options)
+
+
 def _export(options: argparse.Namespace) -> None:
     """Send what is new in a layer to Kafka or to a database."""
     warehouse = _warehouse(options)
@@ -132,9 +149,7 @@ _OPTIONS = {
     "--live": dict(action="store_true", help="apply lateness limits and let state expire"),
     "--every": dict(metavar="INTERVAL", help="keep running and poll this often: '10 seconds'"),
     "--max-files": dict(type=int, help="take at most this many input files into a batch"),
-    "--hub-format": dict(
-        choices=("json", "parquet"), default="json", help="of the page log and the wide order log"
-    ),
+    "--max-messages": dict(type=int, help="take at most this many Kafka messages into a batch"),
     "--set": dict(
         type=_parameter,
         action="append",
@@ -142,6 +157,8 @@ _OPTIONS = {
         metavar="NAME=VALUE",
         help="a parameter of what is run, such as lateness=30",
     ),
+    "--partitions": dict(type=int, required=True, help="how many partitions the topic has"),
+    "--flush": dict(action="store_true", help="in the end, land what waits for a quiet partition"),
     "--save": dict(metavar="FOLDER", help="write the rows to a new Parquet folder"),
     "--rows": dict(type=int, default=20, help="how many rows to print"),
     "--where": dict(default="true", metavar="SQL", help="print only the rows that meet this"),
@@ -153,7 +170,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shoptide", description=__doc__)
     parser.add_argument("--master", help="where Spark runs; by default spark-submit decides")
     parser.set_defaults(input="", checkpoint="", lookups=None, live=False)
-    parser.set_defaults(every=None, max_files=None, hub_format="json")
+    parser.set_defaults(every=None, max_files=None, max_messages=None)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, action: Callable, flags: str = "") -> argparse.ArgumentParser:
@@ -164,18 +181,20 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     command("list", _list)
-    pace = "--live --every --max-files"
-    run = command("run", _run, f"--input --output --checkpoint --lookups {pace} --hub-format --set")
+    streaming = "--input --output --checkpoint --every --max-files --max-messages"
+    command("intake", _intake, f"{streaming} --partitions --flush").add_argument("topic")
+    run = command("run", _run, f"{streaming} --lookups --live --set")
     run.add_argument("names", nargs="+", choices=[*catalog.JOBS, *catalog.CHAINS], metavar="JOB")
     rebuild = command("rebuild", _rebuild, "--input --output --lookups")
     rebuild.add_argument("name", choices=catalog.REBUILDS)
     report = command("report", _report, "--input --save --rows --set")
     report.add_argument("name", choices=catalog.REPORTS, metavar="REPORT")
-    show = command("show", _show, "--output --hub-format --where --rows")
+    show = command("show", _show, "--output --where --rows")
     show.add_argument("layer")
-    totals = command("totals", _totals, "--output --hub-format --rows")
+    totals = command("totals", _totals, "--output --rows")
     totals.add_argument("chain", choices=catalog.CONTROL_TOTALS)
-    export = command("export", _export, "--to --output --checkpoint --every --hub-format")
+    command("fields", _fields, "--output --rows")
+    export = command("export", _export, "--to --output --checkpoint --every")
     export.add_argument("layer")
     return parser
 
