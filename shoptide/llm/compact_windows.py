@@ -36,7 +36,8 @@ def covering_nodes(hashes: np.ndarray, width: int) -> np.ndarray:
 class Windows(NamedTuple):
     """In text ``row``, the passages that start at words ``first`` to ``last`` share ``signature``.
 
-    ``centre`` is the word at which their first min-hash begins.
+    ``centre`` is the word at which their first min-hash begins. The signatures of the first band
+    are even, and all others odd.
     """
 
     row: np.ndarray
@@ -76,16 +77,18 @@ class CompactWindows:
         passages = shingles.run_indexes(self.width)
         rows, starts = passages.rows(), passages.positions()
         found = []
-        for band in permutations(self.bands * self.hashes_per_band).reshape(self.bands, -1):
+        bands = permutations(self.bands * self.hashes_per_band).reshape(self.bands, -1)
+        for number, band in enumerate(bands):
             nodes = [
                 covering_nodes(shingles.values * permutation, self.width)[passages.values]
                 for permutation in band
             ]
             firsts = run_starts(*nodes)
             lasts = firsts + np.diff(firsts, append=len(rows)) - 1
-            signature = hash_tuples([shingles.values[each[firsts]] for each in nodes], len(firsts))
+            minima = hash_tuples([shingles.values[each[firsts]] for each in nodes], len(firsts))
+            signature = (minima ^ band[0]) << np.uint64(1) | np.uint64(number > 0)
             centre = nodes[0][firsts] - shingles.bounds[rows[firsts]]
-            found.append((rows[firsts], signature ^ band[0], centre, starts[firsts], starts[lasts]))
+            found.append((rows[firsts], signature, centre, starts[firsts], starts[lasts]))
         return Windows(*map(np.concatenate, zip(*found)))
 
     def verify(self, own: Ragged, other: Ragged, shifts: np.ndarray) -> Ragged:

@@ -2,10 +2,11 @@
 
 1. Every text becomes compact windows, and each window is linked to the earliest one with its
    signature. A passage that a million documents share gives a million links, not their pairs.
-2. The links from one document to another along one diagonal are joined into an interval.
+2. The links from one document to another that touch on one diagonal are joined into an interval.
 3. The words of both sides are fetched and every passage in the interval is verified.
 4. A passage that fails may still repeat another that failed, so these are compared with each other
-   by hash. Because of this step no exact repeat is ever missed.
+   by hash. Equal passages agree in every band, so doing this for the first band's links is enough
+   for no exact repeat to be missed.
 
 The document with the smallest ``doc_id`` keeps a passage; null ids come last, and texts under one
 id go by their hash. Repeats inside one document stay. Rows that repeat both id and text are one
@@ -18,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptide.llm.arrays import Ragged, portions, run_starts
@@ -54,14 +55,40 @@ def _with_earliest(rows: DataFrame, keys: Sequence[str], places: Sequence[str])
     return scanned.where(F.col("earliest").isNotNull())
 
 
+def _join_touching(ranges: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    """Join the ranges ``[start, end)`` of the same ``keys`` that touch, aggregating ``more``."""
+    in_order = Window.partitionBy(*keys).orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        ranges.withColumn("is_apart", F.col("start") > reached)
+        .withColumn("number", F.count_if("is_apart").over(in_order))
+        .groupBy(*keys, "number")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), *more)
+        .drop("number")
+    )
+
+
 def _intervals(texts: DataFrame, method: CompactWindows, save: Save) -> DataFrame:
-    """Passages starting at words ``first`` to ``last`` that a source may have ``shift`` later."""
+    """Passages that begin in ``[start, end)`` and that a source may have ``shift`` words later.
+
+    Those that the first band has linked begin in ``[hashed_start, hashed_end)``.
+    """
+    source = [F.col("earliest")[part].alias(name) for part, name in zip(KEY, _SOURCE)]
     with workspace(texts.sparkSession, "windows") as save_briefly:
         windows = save_briefly(texts.mapInArrow(partial(_windows, method=method), _WINDOWS))
-        links = _with_earliest(windows, ["signature"], ["centre", "first"])
-        source = [F.col("earliest")[part].alias(name) for part, name in zip(KEY, _SOURCE)]
-        diagonals = links.groupBy(*KEY, *source, F.expr("earliest.centre - centre").alias("shift"))
-        return save(diagonals.agg(F.min("first").alias("first"), F.max("last").alias("last")))
+        links = _with_earliest(windows, ["signature"], ["centre", "first"]).select(
+            *KEY,
+            *source,
+            F.expr("earliest.centre - centre AS shift"),
+            F.expr("first AS start"),
+            F.expr("last + 1 AS end"),
+            F.expr("signature % 2 = 0 AS is_first_band"),
+        )
+        hashed = (
+            F.expr("min(start) FILTER (WHERE is_first_band) AS hashed_start"),
+            F.expr("max(end) FILTER (WHERE is_first_band) AS hashed_end"),
+        )
+        return save(_join_touching(links, [*KEY, *_SOURCE, "shift"], *hashed).fillna(0))
 
 
 def _word_lists(texts: pa.Array) -> pa.Array:
@@ -77,9 +104,9 @@ def _with_words(
     involved = salted_lookup(texts, wanted, KEY, "left_semi").dropDuplicates(list(KEY))
     words = save(involved.select(*KEY, text_udf(_word_lists, "array<int>")("text").alias("words")))
 
-    first, shift, end = F.col("first"), F.col("shift"), F.col("last") + method.min_words
-    other_first = F.greatest(first + shift - method.slack, F.lit(0))
-    other = F.slice("words", other_first + 1, end + shift + method.slack - other_first)
+    start, shift, end = F.col("start"), F.col("shift"), F.col("end") + method.min_words - 1
+    other_start = F.greatest(start + shift - method.slack, F.lit(0))
+    other = F.slice("words", other_start + 1, end + shift + method.slack - other_start)
     sourced = shuffled_lookup(intervals, words.toDF(*_SOURCE, "words"), _SOURCE, "inner")
     return (
         sourced.withColumn("other", other)
@@ -87,10 +114,12 @@ def _with_words(
         .join(words.hint("merge"), list(KEY))
         .select(
             *KEY,
-            "first",
-            F.slice("words", first + 1, end - first).alias("own"),
+            "start",
+            "hashed_start",
+            "hashed_end",
+            F.slice("words", start + 1, end - start).alias("own"),
             "other",
-            (first + shift - other_first).alias("shift"),
+            (start + shift - other_start).alias("shift"),
             F.expr("doc != source_doc OR version != source_version").alias("foreign"),
         )
     )
@@ -100,7 +129,7 @@ def _judge(intervals: pa.RecordBatch, method: CompactWindows) -> Iterator[pa.Rec
     own, other = Ragged.from_arrow(intervals["own"]), Ragged.from_arrow(intervals["other"])
     passed = method.verify(own, other, intervals["shift"].to_numpy())
     rows = passed.rows()
-    starts = (passed.positions() + intervals["first"].to_numpy()[rows]).astype(np.int32)
+    starts = (passed.positions() + intervals["start"].to_numpy()[rows]).astype(np.int32)
 
     def findings(firsts: np.ndarray, lasts: np.ndarray, *content: pa.Array) -> pa.RecordBatch:
         keys = [intervals[name].take(rows[firsts]) for name in KEY]
@@ -113,7 +142,8 @@ def _judge(intervals: pa.RecordBatch, method: CompactWindows) -> Iterator[pa.Rec
     nothing = [pa.nulls(cut.sum(), kind) for kind in (pa.int64(), pa.int32())]
     yield findings(firsts[cut], lasts[cut], *nothing)
 
-    failed = np.flatnonzero(~passed.values)
+    low, high = (intervals[name].to_numpy()[rows] for name in ("hashed_start", "hashed_end"))
+    failed = np.flatnonzero(~passed.values & (starts >= low) & (starts < high))
     hashes = own.shingles(method.min_words).values[failed].view(np.int64)
     first_words = own.values[own.run_indexes(method.min_words).values[failed]]
     yield findings(failed, failed, pa.array(hashes), pa.array(first_words))
@@ -125,22 +155,6 @@ def _verify(batches: Iterator[pa.RecordBatch], method: CompactWindows) -> Iterat
             yield from _judge(batch[rows], method)
 
 
-def _merged(ranges: DataFrame) -> DataFrame:
-    """Each document's ``spans``: its ranges in order, those that touch joined into one."""
-    in_order = "PARTITION BY doc, version ORDER BY start, end ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    reached = F.expr(f"coalesce(max(end) OVER ({in_order} 1 PRECEDING), -1)")
-    number = F.expr(f"count_if(start > reached) OVER ({in_order} CURRENT ROW)")
-    return (
-        ranges.distinct()
-        .withColumn("reached", reached)
-        .withColumn("number", number)
-        .groupBy(*KEY, "number")
-        .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
-        .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_list("span")).alias("spans"))
-    )
-
-
 def _repeated_spans(documents: DataFrame, method: CompactWindows) -> DataFrame:
     texts = documents.select(*document_key(), F.col("text").alias("text"))
     with workspace(documents.sparkSession, "passages") as save:
@@ -151,7 +165,8 @@ def _repeated_spans(documents: DataFrame, method: CompactWindows) -> DataFrame:
             "earliest.doc != doc OR earliest.version != version"
         )
         ranges = findings.where("hash IS NULL").union(repeats.select(findings.columns))
-        return materialize(_merged(ranges.select(*KEY, "start", "end")), "spans")
+        spans = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
+        return materialize(_join_touching(ranges, KEY).groupBy(*KEY).agg(spans), "spans")
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
