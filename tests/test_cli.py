@@ -4,10 +4,11 @@ import pytest
 
 from shoptide import catalog
 from shoptide.cli import main
+from shoptide.sources import kafka
 from shoptide.streaming.warehouse import jobs_of
 from tests.support.compare import assert_as_stated
 from tests.support.queries import library_functions
-from tests.support.topics import insert, shop_time, view
+from tests.support.topics import MIDNIGHT, insert, shop_time, view
 
 
 @pytest.fixture
@@ -19,7 +20,8 @@ def places(warehouse):
 def test_every_job_and_layer_is_in_the_catalog(warehouse):
     functions = library_functions()
     jobs = {name.removeprefix("start_") for name in functions if name.startswith("start_")}
-    assert jobs - {"page_log"} == set(catalog.JOBS)
+    # One is a narrower log split, and the other has a command of its own.
+    assert jobs - {"page_log", "partition_intake"} == set(catalog.JOBS)
     accessors = [
         function
         for name, function in functions.items()
@@ -89,3 +91,16 @@ def test_a_table_can_be_rebuilt_again(warehouse, tiny_dir):
     for _ in range(2):
         main(["rebuild", "wide_skus", "--input", tiny_dir, "--output", warehouse.output])
     assert_as_stated(catalog.layers(warehouse)["dim_sku_wide"].read(), "sku_snowflake", tiny_dir)
+
+
+def test_a_partitioned_log_is_landed_split_and_listed(spark, tmp_path, capsys):
+    message = (0, 0, None, MIDNIGHT, view("device", 0, new_field="x"))
+    topic = spark.createDataFrame([message], kafka.PARTITIONED_MESSAGE)
+    topic.write.parquet(f"{tmp_path}/broker/topic_log.parquet")
+    broker, landed, output = (f"{tmp_path}/{name}" for name in ("broker", "landed", "output"))
+    state = f"--checkpoint={tmp_path}/state"
+    intake = ["intake", "topic_log", "--partitions=2", "--flush"]
+    main([*intake, "--input", broker, "--output", landed, state])
+    main(["run", "log_split", "--input", landed, "--output", output, state])
+    main(["fields", "--output", output])
+    assert "common.new_field" in capsys.readouterr().out
