@@ -1,6 +1,6 @@
 """Array steps that let a task work on a batch of documents at once instead of row by row."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,6 +9,7 @@ import pyarrow as pa
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+_CACHED_VALUES = 1 << 13
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -21,14 +22,45 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def hash_tuples(columns: Iterable[np.ndarray], size: int) -> np.ndarray:
-    """One hash for each of ``size`` tuples, given column by column. Their order counts."""
-    hashes = np.zeros(size, np.uint64)
-    for column in columns:
-        hashes = mix(hashes ^ column.astype(np.uint64, copy=False))
+def hash_tuples(columns: Sequence[np.ndarray] | np.ndarray) -> np.ndarray:
+    """One hash for each of some tuples, given column by column. The order of columns counts."""
+    hashes = np.zeros(len(columns[0]), np.uint64)
+    for start in range(0, len(hashes), _CACHED_VALUES):
+        part = slice(start, start + _CACHED_VALUES)
+        for column in columns:
+            hashes[part] = mix(hashes[part] ^ column[part].astype(np.uint64, copy=False))
     return hashes
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` that is several times faster on well-mixed hashes.
+
+    A plain sort carries each index in the low bits, and leaves next to nothing to put right.
+    """
+    index_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~index_bits
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    tagged &= index_bits
+    order = tagged.view(np.int64)
+    ordered = hashes[order]
+    return order if (ordered[1:] >= ordered[:-1]).all() else order[ordered.argsort(kind="stable")]
+
+
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct hash first occurs, in order of value; and each hash's place in that."""
+    order = hash_order(hashes)
+    starts = run_starts(hashes[order])
+    places = np.empty_like(order)
+    places[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(order)))
+    return order[starts], places
+
+
+def narrowed(counts: np.ndarray) -> np.ndarray:
+    """The same whole numbers in the smallest unsigned type that holds them."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))), copy=False)
+
+
 def permutations(count: int) -> np.ndarray:
     """Odd multipliers; each puts well-mixed hashes into an order of its own."""
     return mix(np.arange(count)) | np.uint64(1)

@@ -85,7 +85,7 @@ class CompactWindows:
             ]
             firsts = run_starts(*nodes)
             lasts = firsts + np.diff(firsts, append=len(rows)) - 1
-            minima = hash_tuples([shingles.values[each[firsts]] for each in nodes], len(firsts))
+            minima = hash_tuples([shingles.values[each[firsts]] for each in nodes])
             signature = (minima ^ band[0]) << np.uint64(1) | np.uint64(number > 0)
             centre = nodes[0][firsts] - shingles.bounds[rows[firsts]]
             found.append((rows[firsts], signature, centre, starts[firsts], starts[lasts]))

@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import SparkFiles
 
-from shoptide.llm.arrays import hash_tuples, run_starts
+from shoptide.llm.arrays import distinct_hashes, hash_order, hash_tuples, narrowed, run_starts
 from shoptide.llm.files import published_file
-from shoptide.llm.tallies import shard_of
+from shoptide.llm.tallies import Rows, shard_of
 
 # A process may only hold so many mappings; beyond this number they are released and made anew.
 _MAX_MAPPED = 8192
@@ -78,15 +78,14 @@ class HashArrays:
     def _uri(self, shard: int) -> str:
         return f"{self.folder}/shard-{shard:06d}.arrow"
 
-    def write_shard(self, shard: int, hashes: np.ndarray, counts: np.ndarray) -> None:
+    def write_shard(self, shard: int, hashes: np.ndarray, counts: Rows) -> None:
         """The same entries always give the same file, so a task may safely run twice."""
-        order = np.argsort(hashes)
-        tuples = hash_tuples(counts, len(hashes))
-        _, examples, codes = np.unique(tuples, return_index=True, return_inverse=True)
+        order = hash_order(hashes)
+        examples, codes = distinct_hashes(hash_tuples(counts))
         arrays = _Shard(
             *_halves(hashes[order], np.dtype(np.uint32 if self.exact else np.uint8)),
-            codes[order].astype(np.min_scalar_type(len(examples))),
-            counts[:, examples].ravel(),
+            narrowed(codes)[order],
+            np.concatenate([column[examples] for column in counts]),
         )
         lists = [pa.LargeListArray.from_arrays([0, len(array)], array) for array in arrays]
         batch = pa.record_batch(lists, list(_Shard._fields))
@@ -102,18 +101,18 @@ class HashArrays:
             self._mapped[shard] = _Shard(*[column.values.to_numpy() for column in batch.columns])
         return self._mapped[shard]
 
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each hash's entry number and counts, or -1 and zeros. Entry numbers are nearly dense."""
-        distinct, repeats = np.unique(hashes, return_inverse=True)
-        numbers = np.full(len(distinct), -1)
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """A row for each of the ``width`` counts, with zeros for the hashes that have no entry."""
+        examples, repeats = distinct_hashes(hashes)
+        distinct = hashes[examples]
         counts = np.zeros((self.width, len(distinct)))
         shards = shard_of(distinct, self.shards)
         order = np.argsort(shards, kind="stable")
         for group in np.split(order, run_starts(shards[order]))[1:]:
-            number = int(shards[group[0]])
-            shard = self._shard(number)
+            shard = self._shard(int(shards[group[0]]))
             places = shard.search(distinct[group])
             group, places = group[places >= 0], places[places >= 0]
-            numbers[group] = places * self.shards + number
-            counts[:, group] = shard.counts.reshape(self.width, -1)[:, shard.codes[places]]
-        return numbers[repeats], counts.take(repeats, axis=1)
+            codes = shard.codes[places]
+            for found, stored in zip(counts, shard.counts.reshape(self.width, -1)):
+                found[group] = stored[codes]
+        return counts.take(repeats, axis=1)

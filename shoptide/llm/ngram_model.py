@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shoptide.llm.arrays import Ragged, hash_tuples
+from shoptide.llm.arrays import Ragged, hash_tuples, narrowed
 from shoptide.llm.columns import let
 from shoptide.llm.files import open_for_ranges, published_file
 from shoptide.llm.hash_arrays import HashArrays
@@ -24,7 +24,8 @@ from shoptide.llm.words import find_words, text_udf
 CONTEXT_COUNTS = 5
 
 _END_HASH = 0
-_BEGIN, _FIRST_WORD = 0, 2
+# Token numbers: 0 is any unknown word, then come the begin mark and the known words.
+_BEGIN, FIRST_WORD = 1, 2
 # Large, so that each shard is searched for many n-grams at a time.
 _SCORED_BYTES = 1 << 21
 _SCORES = "n_tokens long, n_known long, unigram_log10 double, log10 double"
@@ -35,7 +36,8 @@ def token_hashes(texts: pa.Array) -> Ragged:
 
 
 def vocabulary_table(folder: str, shards: int) -> HashArrays:
-    return HashArrays(f"{folder}/vocabulary", shards, width=1, exact=True)
+    """Each word's count and number."""
+    return HashArrays(f"{folder}/vocabulary", shards, width=2, exact=True)
 
 
 def ngram_table(folder: str, shards: int, length: int, order: int) -> HashArrays:
@@ -51,9 +53,8 @@ def numbered_tokens(
     positions of each text's own tokens; and how often those occurred in training.
     """
     tokens = token_hashes(texts)
-    entries, (counts,) = vocabulary.find(hash_tuples([tokens.values], len(tokens.values)))
-    numbers = tokens.with_values((entries + _FIRST_WORD).astype(np.uint64))
-    marked = numbers.padded(order - 1, 0, _BEGIN)
+    counts, numbers = vocabulary.find(hash_tuples([tokens.values]))
+    marked = tokens.with_values(narrowed(numbers)).padded(order - 1, 0, _BEGIN)
     history = np.stack([np.roll(marked.values, back) for back in range(order)])
     firsts = marked.run_indexes(order)
     return history, firsts.with_values(firsts.values + order - 1), counts
@@ -112,7 +113,7 @@ class NgramModel:
         probability = np.full(len(at), 1 / (self.words.distinct + 1))
         context = self.levels[0].as_context()
         for length, (level, table) in enumerate(zip(self.levels, tables), 1):
-            _, stored = table.find(hash_tuples(history[:length], history.shape[1]))
+            stored = table.find(hash_tuples(history[:length]))
             total, discounts = context[0], level.discounts()
             count = np.minimum(stored[0, at], total)
             kept = count - discounts[np.minimum(count, 3).astype(np.int64)]

@@ -15,10 +15,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide.llm.arrays import hash_tuples, narrowed
 from shoptide.llm.columns import in_fold
 from shoptide.llm.hash_arrays import HashArrays
 from shoptide.llm.ngram_model import (
     CONTEXT_COUNTS,
+    FIRST_WORD,
     Level,
     NgramModel,
     ngram_table,
@@ -27,13 +29,12 @@ from shoptide.llm.ngram_model import (
     vocabulary_table,
 )
 from shoptide.llm.scratch import Save, workspace
-from shoptide.llm.tallies import BLOCKS, gather, key_hashes, scatter
+from shoptide.llm.tallies import BLOCKS, Rows, gather, scatter
 from shoptide.llm.words import text_portions
 from shoptide.sources.tables import read_table
 from shoptide.storage import full_uri, scratch_folder
 
-_COUNTED_BYTES = 1 << 21
-_DERIVED_ROWS = 1 << 16
+_COUNTED_BYTES = 1 << 20
 # A shard's distinct n-grams, their total count, and how many have a count of 1, 2, 3 and 4.
 _TOTALS = 6
 
@@ -43,42 +44,56 @@ def _occurrences(
 ) -> DataFrame:
     """Blocks that count each key which ``keys_of`` finds in the texts."""
 
-    def once_each(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    def once_each(batches: Iterable[pa.RecordBatch]) -> Iterator[Rows]:
         for batch in batches:
             for rows in text_portions(batch[0], limit=_COUNTED_BYTES):
                 found = keys_of(batch[0][rows])
-                yield np.vstack([found, np.ones_like(found[:1])])
+                yield [*found, np.ones_like(found[0], np.uint8)]
 
     return texts.mapInArrow(lambda batches: scatter(once_each(batches), keys, shards), BLOCKS)
 
 
-def _shorter(rows: np.ndarray, length: int) -> Iterator[np.ndarray]:
+def _shorter(rows: Rows, length: int, shards: int) -> Iterator[pa.RecordBatch]:
     """What n-grams, listed last token first, add to the counts of their two shorter ends."""
-    for start in range(0, rows.shape[1], _DERIVED_ROWS):
-        piece = rows[: length + 1, start : start + _DERIVED_ROWS]
-        *tokens, count = piece[:, piece[length] > 0]
-        as_suffix, as_context = np.zeros((2, CONTEXT_COUNTS, len(count)), np.uint64)
-        as_suffix[0] = 1
-        as_context[1:] = count, count == 1, count == 2, count > 2
-        yield np.vstack([*tokens[:-1], as_suffix])
-        yield np.vstack([*tokens[1:], as_context])
+    *tokens, count = (column[rows[length] > 0] for column in rows[: length + 1])
+    zero = np.zeros(len(count), np.uint8)
+    as_suffix = [*tokens[:-1], zero + 1, *[zero] * (CONTEXT_COUNTS - 1)]
+    as_context = [*tokens[1:], zero, count, count == 1, count == 2, count > 2]
+    for end in (as_suffix, as_context):
+        yield from scatter([end], length - 1, shards)
+
+
+def _numbered(words: Rows, shard: int, shards: int) -> Rows:
+    """Add a number to a shard's words. Frequent ones get small numbers, which compress well."""
+    order = np.argsort(~words[1], kind="stable")
+    numbers = narrowed(FIRST_WORD + shard + shards * np.arange(len(order)))
+    return [*(column[order] for column in words), numbers]
 
 
 def _store(
-    blocks: DataFrame, table: HashArrays, length: int, shorter_shards: int, save: Save
+    blocks: DataFrame,
+    table: HashArrays,
+    save: Save,
+    length: int = 1,
+    shorter_shards: int = 0,
+    is_vocabulary: bool = False,
 ) -> tuple[Level, DataFrame]:
     """Write the n-grams of one length. Returns their totals and the blocks for the next length."""
 
     def store_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = gather(batches, length, length + table.width)
-        table.write_shard(TaskContext.get().partitionId(), key_hashes(rows, length), rows[length:])
+        shard = TaskContext.get().partitionId()
+        if is_vocabulary:
+            rows = _numbered(gather(batches, keys=1, columns=2), shard, table.shards)
+        else:
+            rows = gather(batches, length, length + table.width)
+        table.write_shard(shard, hash_tuples(rows[:length]), rows[length:])
         count = rows[length].astype(np.int64)
         rare = np.bincount(np.minimum(count, 5), minlength=5)[1:5]
         totals = pa.array([[np.count_nonzero(count), count.sum(), *rare]], pa.list_(pa.int64()))
         nothing = [pa.nulls(1, kind) for kind in (pa.int32(), pa.int32(), pa.binary())]
         yield pa.record_batch([*nothing, totals], ["shard", "rows", "block", "totals"])
         if length > 1:
-            for batch in scatter(_shorter(rows, length), length - 1, shorter_shards):
+            for batch in _shorter(rows, length, shorter_shards):
                 yield batch.append_column("totals", pa.nulls(len(batch), totals.type))
 
     sharded = blocks.repartitionById(table.shards, "shard")
@@ -107,7 +122,7 @@ def train_ngram_model(
 
     with workspace(spark, "ngrams") as save:
         blocks = _occurrences(texts, lambda t: token_hashes(t).values[None], 1, vocabulary.shards)
-        words, _ = _store(blocks, vocabulary, 1, 0, save)
+        words, _ = _store(blocks, vocabulary, save, is_vocabulary=True)
 
         many = max(math.ceil(words.total / shard_tokens), spark.sparkContext.defaultParallelism)
         shards = [0, vocabulary.shards, *[many] * (order - 1)]
@@ -115,7 +130,7 @@ def train_ngram_model(
         levels: list[Level] = []
         for length in range(order, 0, -1):
             table = ngram_table(folder, shards[length], length, order)
-            level, blocks = _store(blocks, table, length, shards[length - 1], save)
+            level, blocks = _store(blocks, table, save, length, shards[length - 1])
             levels.insert(0, level)
 
     model = NgramModel(folder, words, levels)

@@ -65,7 +65,7 @@ class OrderMinHash:
                 picked.append(np.minimum(smallest.astype(np.int64), lasts))
                 ranked[picked[-1]] = np.iinfo(np.uint64).max
             in_text_order = shingles.values[np.sort(picked, axis=0)]
-            signatures.append(hash_tuples(in_text_order, len(texts)) ^ permutation)
+            signatures.append(hash_tuples(in_text_order) ^ permutation)
         values = np.column_stack(signatures).view(np.int64).ravel()
         return Ragged(values, np.arange(len(texts) + 1) * self.signatures).to_arrow()
 

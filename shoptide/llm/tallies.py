@@ -4,7 +4,7 @@ A corpus has nearly as many distinct n-grams as words. As rows of a DataFrame th
 shuffle several times its size. Here a task adds up equal keys first and sends each shard one
 compressed block, which takes a few bytes a row.
 
-Rows are held column by column in one ``uint64`` matrix; its first ``keys`` columns are the key.
+Rows are held as a list of unsigned columns, of which the first ``keys`` are the key.
 """
 
 from collections.abc import Iterable, Iterator
@@ -12,7 +12,9 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from shoptide.llm.arrays import hash_tuples, run_starts
+from shoptide.llm.arrays import bounds_of, hash_order, hash_tuples, narrowed, run_starts
+
+Rows = list[np.ndarray]
 
 BLOCKS = "shard int, rows int, block binary"
 
@@ -20,60 +22,59 @@ BLOCKS = "shard int, rows int, block binary"
 _BUFFER_ROWS = 1 << 20
 
 
-def key_hashes(rows: np.ndarray, keys: int) -> np.ndarray:
-    return hash_tuples(rows[:keys], rows.shape[1])
-
-
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     return (hashes % np.uint64(shards)).astype(np.min_scalar_type(shards))
 
 
-def _summed(pieces: list[np.ndarray], keys: int) -> np.ndarray:
+def _summed(pieces: list[Rows], keys: int) -> Rows:
     """One row per key. The list is emptied, so that its memory is free as early as can be."""
-    rows = np.hstack(pieces)
+    columns = [np.concatenate(parts) for parts in zip(*pieces)]
     pieces.clear()
-    order = np.argsort(key_hashes(rows, keys))
-    for column in rows:
-        column[:] = column[order]
-    starts = run_starts(*rows[:keys])
-    summed = rows.take(starts, axis=1)
-    summed[keys:] = np.add.reduceat(rows[keys:], starts, axis=1)
-    return summed
+    order = hash_order(hash_tuples(columns[:keys]))
+    columns = [column[order] for column in columns]
+    starts = run_starts(*columns[:keys])
+    edges = np.append(starts, len(order))
+    sums = [narrowed(np.diff(bounds_of(column)[edges])) for column in columns[keys:]]
+    return [column[starts] for column in columns[:keys]] + sums
 
 
-def _pack(rows: np.ndarray) -> bytes:
-    """Bytes of the same significance are put side by side, where small numbers compress well."""
-    planes = np.ascontiguousarray(rows).view(np.uint8).reshape(-1, 8).T
-    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+def _pack(rows: Rows) -> bytes:
+    """The columns' widths, then their bytes: those of like significance together, to compress."""
+    planes = [plane for each in rows for plane in each.view(np.uint8).reshape(len(each), -1).T]
+    packed = pa.compress(np.concatenate(planes), "zstd", asbytes=True)
+    return bytes(column.itemsize for column in rows) + packed
 
 
-def _unpack(block: pa.Buffer, columns: int, rows: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(block, 8 * columns * rows, "zstd"), np.uint8)
-    return planes.reshape(8, -1).T.copy().view(np.uint64).reshape(columns, rows)
+def _unpack(block: pa.Buffer, columns: int, size: int) -> Rows:
+    widths = list(block[:columns].to_pybytes())
+    data = pa.decompress(block[columns:], sum(widths) * size, "zstd")
+    planes = np.split(np.frombuffer(data, np.uint8).reshape(-1, size), np.cumsum(widths)[:-1])
+    return [np.stack(list(own), axis=1).view(f"<u{len(own)}")[:, 0] for own in planes]
 
 
-def _blocks(rows: np.ndarray, keys: int, shards: int) -> pa.RecordBatch:
-    shard = shard_of(key_hashes(rows, keys), shards)
+def _blocks(rows: Rows, keys: int, shards: int) -> pa.RecordBatch:
+    shard = shard_of(hash_tuples(rows[:keys]), shards)
     # In order of the first column within a shard, which then costs little to store.
-    order = np.argsort(rows[0])
+    order = hash_order(rows[0].astype(np.uint64) << np.uint64(64 - 8 * rows[0].itemsize))
     order = order[np.argsort(shard[order], kind="stable")]
     starts = run_starts(shard[order])
     groups = np.split(order, starts)[1:]
+    blocks = [_pack([column[group] for column in rows]) for group in groups]
     return pa.record_batch(
         {
             "shard": shard[order[starts]].astype(np.int32),
-            "rows": pa.array([len(group) for group in groups], pa.int32()),
-            "block": pa.array([_pack(rows.take(group, axis=1)) for group in groups], pa.binary()),
+            "rows": pa.array(map(len, groups), pa.int32()),
+            "block": pa.array(blocks, pa.binary()),
         }
     )
 
 
-def scatter(pieces: Iterable[np.ndarray], keys: int, shards: int) -> Iterator[pa.RecordBatch]:
+def scatter(pieces: Iterable[Rows], keys: int, shards: int) -> Iterator[pa.RecordBatch]:
     """Turn rows into ``BLOCKS``. A frequent key leaves the task once per buffer, not per row."""
     buffer, size = [], 0
     for piece in pieces:
-        buffer.append(piece)
-        size += piece.shape[1]
+        buffer.append([narrowed(column) for column in piece])
+        size += len(piece[0])
         if size >= _BUFFER_ROWS:
             yield _blocks(_summed(buffer, keys), keys, shards)
             size = 0
@@ -81,15 +82,15 @@ def scatter(pieces: Iterable[np.ndarray], keys: int, shards: int) -> Iterator[pa
         yield _blocks(_summed(buffer, keys), keys, shards)
 
 
-def gather(batches: Iterable[pa.RecordBatch], keys: int, columns: int) -> np.ndarray:
+def gather(batches: Iterable[pa.RecordBatch], keys: int, columns: int) -> Rows:
     """Add up the blocks of one shard, holding little more than twice its distinct keys."""
-    buffer, size, limit = [np.empty((columns, 0), np.uint64)], 0, _BUFFER_ROWS
+    buffer, size, limit = [[np.empty(0, np.uint8)] * columns], 0, _BUFFER_ROWS
     for batch in batches:
         for rows, block in zip(batch["rows"].to_pylist(), batch["block"]):
             buffer.append(_unpack(block.as_buffer(), columns, rows))
             size += rows
             if size >= limit:
                 buffer = [_summed(buffer, keys)]
-                size = buffer[0].shape[1]
+                size = len(buffer[0][0])
                 limit = max(limit, 2 * size)
     return _summed(buffer, keys)

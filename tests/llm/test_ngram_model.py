@@ -96,8 +96,8 @@ def test_hashes_that_share_their_upper_bits_are_told_apart(tmp_path):
     table = HashArrays(str(tmp_path), shards=1, width=1, exact=True)
     hashes = np.array([7 << 32 | 5, 7 << 32 | 1, 7 << 32 | 3, 2], np.uint64)
     for _ in range(2):
-        table.write_shard(0, hashes, np.array([[50, 10, 30, 2**40]], np.uint64))
-    _, counts = table.find(np.append(hashes, np.array([7 << 32 | 9, 2**64 - 1], np.uint64)))
+        table.write_shard(0, hashes, [np.array([50, 10, 30, 2**40], np.uint64)])
+    counts = table.find(np.append(hashes, np.array([7 << 32 | 9, 2**64 - 1], np.uint64)))
     assert counts.tolist() == [[50, 10, 30, 2**40, 0, 0]]
 
 
@@ -108,4 +108,4 @@ def test_tallies_add_up_across_full_buffers(monkeypatch):
     expected = Counter()
     for a, b, count in rows.T.tolist():
         expected[a, b] += count
-    assert sorted(summed.T.tolist()) == sorted([*key, count] for key, count in expected.items())
+    assert sorted(zip(*summed)) == sorted((*key, count) for key, count in expected.items())

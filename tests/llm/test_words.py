@@ -3,7 +3,7 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from shoptide.llm.arrays import portions
+from shoptide.llm.arrays import hash_order, portions
 from shoptide.llm.words import find_words
 from tests.llm.corpus import words_of
 
@@ -29,3 +29,9 @@ def test_shingles_stay_inside_their_text_and_notice_order():
 def test_an_item_over_the_limit_is_a_portion_of_its_own():
     found = list(portions(np.array([4, 4, 30, 1, 9, 1]), limit=10))
     assert found == [slice(0, 2), slice(2, 3), slice(3, 5), slice(5, 6)]
+
+
+@given(st.lists(st.integers(0, 40) | st.integers(0, 2**64 - 1)))
+def test_hashes_are_ordered_exactly_even_if_only_their_low_bits_differ(values):
+    hashes = np.array(values, np.uint64)
+    assert hash_order(hashes).tolist() == np.argsort(hashes, kind="stable").tolist()
