@@ -186,7 +186,7 @@ def fit_stored_labels(spark: SparkSession, sf_dir: str) -> QualityModel:
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's quality score and verdict, and whether its label was held out."""
+    """Every document's quality score and prediction, and whether its label was held out."""
     documents = read_table(spark, sf_dir, "documents")
     return score_quality(documents, fit_stored_labels(spark, sf_dir)).select(
         "doc_id",
