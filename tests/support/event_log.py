@@ -1,13 +1,17 @@
 """Measuring what jobs read, from Spark's event log."""
 
+import io
 import json
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
+_ONE_SMALL_FILE = {"rolling.enabled": "false", "compress": "true", "compression.codec": "zstd"}
+
 
 @contextmanager
 def rows_read_by_job_group(spark: SparkSession, folder: Path) -> Iterator[Counter]:
@@ -15,8 +19,8 @@ def rows_read_by_job_group(spark: SparkSession, folder: Path) -> Iterator[Counte
     folder.mkdir()
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     settings = context.getConf()
-    for option in ("compress", "rolling.enabled"):
-        settings.set(f"spark.eventLog.{option}", "false")
+    for option, value in _ONE_SMALL_FILE.items():
+        settings.set(f"spark.eventLog.{option}", value)
     listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
         "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
     )
@@ -30,7 +34,7 @@ def rows_read_by_job_group(spark: SparkSession, folder: Path) -> Iterator[Counte
         context.removeSparkListener(listener)
         listener.stop()
 
-    with open(folder / "events", encoding="utf-8") as lines:
+    with io.TextIOWrapper(pa.input_stream(folder / "events.zstd", "zstd"), "utf-8") as lines:
         for event in map(json.loads, lines):
             if event["Event"] == "SparkListenerStageSubmitted":
                 group = event["Properties"].get("spark.jobGroup.id")

@@ -202,7 +202,9 @@ def send_customers(inbox, numbers):
 
 
 @pytest.mark.slow
-def test_a_small_batch_reads_no_more_when_the_history_is_ten_times_longer(spark, tmp_path):
+def test_a_small_batch_reads_no_more_of_files_that_are_ten_times_longer(spark, setting, tmp_path):
+    # A range costs a page in each file of a folder, so both histories get the same number of files.
+    setting("shuffle.partitions", "1")
     names = ("log_split", "bounces", "login_window", "key_page_window", "wide_orders")
     names += ("placed_lines", "paid_lines", "sku_window", "order_user_window", "line_enrichment")
 
