@@ -33,7 +33,9 @@ from shoptide.sources.tables import read_table
 from shoptide.storage import materialize
 
 _SOURCE = ("source_doc", "source_version")
-_WINDOWS = "doc long, version int, signature long, centre int, first int, last int"
+# Windows are by far the most rows, so one number holds a window's centre, how far before that it
+# begins, and for how long it goes on. The last two are below the width of a passage.
+_WINDOWS = "doc long, version int, signature long, place long"
 # A verified range of words has no hash; a passage that failed has one.
 _FINDINGS = "doc long, version int, start int, end int, hash long, first_word int"
 _SPANS = "array<struct<start:int,end:int>>"
@@ -42,10 +44,10 @@ _VERIFIED_WORDS = 1 << 17
 
 def _windows(batches: Iterator[pa.RecordBatch], method: CompactWindows) -> Iterator[pa.RecordBatch]:
     for portion in batch_portions(batches):
-        row, signature, *places = method.windows(find_words(portion["text"]).hashes)
-        keys = [portion[name].take(row) for name in KEY]
-        columns = [*keys, signature.view(np.int64), *[place.astype(np.int32) for place in places]]
-        yield pa.record_batch(columns, [*KEY, "signature", "centre", "first", "last"])
+        row, signature, centre, first, last = method.windows(find_words(portion["text"]).hashes)
+        place = (centre * method.width + centre - first) * method.width + last - first
+        columns = [*[portion[name].take(row) for name in KEY], signature.view(np.int64), place]
+        yield pa.record_batch(columns, [*KEY, "signature", "place"])
 
 
 def _with_earliest(rows: DataFrame, keys: Sequence[str], places: Sequence[str]) -> DataFrame:
@@ -74,14 +76,16 @@ def _intervals(texts: DataFrame, method: CompactWindows, save: Save) -> DataFram
     Those that the first band has linked begin in ``[hashed_start, hashed_end)``.
     """
     source = [F.col("earliest")[part].alias(name) for part, name in zip(KEY, _SOURCE)]
+    width, square = method.width, method.width**2
+    start = f"place div {square} - place div {width} % {width}"
     with workspace(texts.sparkSession, "windows") as save_briefly:
         windows = save_briefly(texts.mapInArrow(partial(_windows, method=method), _WINDOWS))
-        links = _with_earliest(windows, ["signature"], ["centre", "first"]).select(
+        links = _with_earliest(windows, ["signature"], ["place"]).select(
             *KEY,
             *source,
-            F.expr("earliest.centre - centre AS shift"),
-            F.expr("first AS start"),
-            F.expr("last + 1 AS end"),
+            F.expr(f"int(earliest.place div {square} - place div {square}) AS shift"),
+            F.expr(f"int({start}) AS start"),
+            F.expr(f"int({start} + place % {width} + 1) AS end"),
             F.expr("signature % 2 = 0 AS is_first_band"),
         )
         hashed = (
