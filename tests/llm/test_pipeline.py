@@ -42,8 +42,10 @@ def test_each_stage_removes_what_was_planted_for_it(spark, small_dir):
         [None, 1, 4, 5],
         [None, 1, 4],
     ]
-    taken = {(row.doc_id, row.text, row.n_chars) for row in mixed.where("epoch = 2").collect()}
-    assert taken >= {(1, a, len(a)), (4, b, len(b))}
+    taken = {(row.doc_id, row.text, row.n_chars) for row in mixed.collect()}
+    assert taken == {(1, a, len(a)), (4, b, len(b)), (None, d, len(d))}
+    # The weights 3 and 1 share 900 words, so the first source is due 675: 3.375 documents.
+    assert mixed.where("source = 'one'").count() in (3, 4)
     assert set(CLASHING) < set(mixed.columns)
 
 
