@@ -5,11 +5,19 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Split a skewed join even where that costs the next stage a shuffle of its own.
-SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+# What the jobs run with, unless their session says otherwise.
+JOB_SETTINGS = {
+    # Split a skewed join even where that costs the next stage a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # This is also the least that a task reads. A megabyte of compressed messages is a second of
+    # parsing, so with Spark's four a micro-batch leaves most cores idle.
+    "spark.sql.files.openCostInBytes": "1m",
+    # Cached batches are mostly JSON text, which the cache's encodings spend time on in vain.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
 
 SESSION_SETTINGS = {
-    **SKEW_SETTINGS,
+    **JOB_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording a Python call site per column costs more than planning a small micro-batch.

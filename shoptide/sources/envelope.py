@@ -19,6 +19,8 @@ _OPTIONS = {"columnNameOfCorruptRecord": _DAMAGE, "allowSingleQuotes": "false"}
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _NUMBER = r"-?\d++(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
 _FRACTION = rf'\G((?:[^"\d-]++|{_STRING}|(?!-0)-?\d++(?![.eE]))*+)({_NUMBER})(?=\s*+[,}}\]])'
+# How every such number ends. Looking for that costs a third of stepping through the strings.
+_FRACTION_END = r"[.eE+-]\d++\s*+[,}\]]"
 
 
 def quote_fractions(payload: Column) -> Column:
@@ -27,7 +29,8 @@ def quote_fractions(payload: Column) -> Column:
     Spark's JSON reader takes them through a double, which turns ``395.90`` into ``395.9`` and
     loses cents of very large amounts.
     """
-    return F.regexp_replace(payload, _FRACTION, '$1"$2"')
+    quoted = F.regexp_replace(payload, _FRACTION, '$1"$2"')
+    return F.when(payload.rlike(_FRACTION_END), quoted).otherwise(payload)
 
 
 def with_document(messages: DataFrame, schema: str, text: Column | str = "payload") -> DataFrame:
@@ -89,6 +92,9 @@ def other_members(text: Column, left_out: Sequence[str], reserved: Sequence[str]
 
 def compact_members(text: Column, left_out: Sequence[str], reserved: Sequence[str]) -> Column:
     """:func:`other_members` of an object that Spark wrote; it is only parsed if it must change."""
+    # A member just ahead of the last brace is the object's own, so it can be cut off unparsed.
+    shortened = F.regexp_replace(text, rf',"(?:{"|".join(left_out)})":\d++}}\z', "}")
+    text = shortened if left_out else text
     must_change = text.rlike(f'"_*(?:{"|".join([*left_out, *reserved])})":')
     changed = other_members(text, left_out, reserved)
     return F.when(must_change, changed).otherwise(_inside_braces(text))

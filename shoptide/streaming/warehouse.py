@@ -9,7 +9,7 @@ from zlib import crc32
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shoptide.session import SKEW_SETTINGS, default_settings
+from shoptide.session import JOB_SETTINGS, default_settings
 from shoptide.sources import jdbc, kafka, tables
 from shoptide.sources.changes import valid_changes
 from shoptide.storage import child_names, is_mounted, make_folder, scratch_folder, temporary_scratch
@@ -197,7 +197,7 @@ def jobs_of(stage: Stage) -> Sequence[Job]:
 def run_together(warehouse: Warehouse, jobs: Sequence[Job]) -> None:
     """Run jobs side by side until all have ended. If one fails, the others are stopped."""
     started: list[StreamingQuery] = []
-    with default_settings(warehouse.spark, SKEW_SETTINGS):
+    with default_settings(warehouse.spark, JOB_SETTINGS):
         try:
             for job in jobs:
                 started.append(job(warehouse))
