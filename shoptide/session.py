@@ -22,6 +22,11 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording a Python call site per column costs more than planning a small micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every stream runs in a session of its own. Isolated, each would also get its own class loader
+    # and Python workers, and compile all generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Micro-batches repeat their plans, but the jobs together need more than Spark's 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
 
