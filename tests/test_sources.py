@@ -13,7 +13,7 @@ from shoptide.plans.feeds import attributes
 from shoptide.plans.members import interactions, registrations
 from shoptide.plans.trade import order_tracking
 from shoptide.sources import app_log, changes, jdbc, kafka, tables
-from shoptide.sources.envelope import quote_fractions
+from shoptide.sources.envelope import compact_members, json_object, quote_fractions
 from shoptide.streaming.export import start_export
 from shoptide.streaming.warehouse import catch_up
 from tests.support.compare import assert_same_rows, final_plan
@@ -85,6 +85,29 @@ def test_numbers_of_any_length_and_form_are_read_as_written(spark):
     assert [found[str(n)] for n in range(len(numbers))] == numbers
 
 
+def test_a_lone_number_of_any_form_is_quoted_wherever_it_stands(spark):
+    places = ['{"a":%s}', '{"a":%s,"b":1}', '{"a":[%s]}', '{"a": %s \n}']
+    cases = [(place, n) for place in places for n in ("2.10", "-0", "1e3", "1E+3", "-1.5e-3")]
+    topic = messages(spark, [place % number for place, number in cases])
+    quoted = [row[0] for row in topic.select(quote_fractions(F.col("payload"))).collect()]
+    assert quoted == [place % f'"{number}"' for place, number in cases]
+
+
+def test_only_an_objects_own_members_are_left_out(spark):
+    remains = {
+        '{"a":1,"ts":2}': {"a": 1},
+        '{"ts":2,"a":1}': {"a": 1},
+        '{"ts":2}': {},
+        '{"a":1,"ts":"2"}': {"a": 1},
+        '{"a":{"b":1,"ts":2}}': {"a": {"b": 1, "ts": 2}},
+        r'{"a,\"ts":2}': {'a,"ts': 2},
+        '{"pos":1,"ts":2}': {"_pos": 1},
+    }
+    rebuilt = json_object(compact_members(F.col("payload"), ["ts"], ["pos"]))
+    found = messages(spark, remains).select("payload", rebuilt).collect()
+    assert {payload: json.loads(text) for payload, text in found} == remains
+
+
 @pytest.mark.parametrize("separators", [(",", ":"), (", ", ": ")])
 def test_quoting_leaves_strings_alone(spark, separators):
     texts = [":1.50,", '":1.50,', 'a":1.50}', "a:1.50,", '\\":1.50,', '{"nested":1.50}']
