@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptide import codes
 from shoptide.functions.clock import millis_of_text
-from shoptide.operators.joins import with_code_name
+from shoptide.operators.joins import broadcast_if_small, with_code_name
 from shoptide.operators.latest import latest_per_key
+from shoptide.operators.scopes import everything, sharing_keys
 from shoptide.operators.skew import salted_lookup
-from shoptide.plans.trade.order_join import VERSION_ORDER, OrderParts, latest_wide_rows
+from shoptide.plans.trade.order_join import MESSAGE_IDS, VERSION_ORDER, OrderParts, latest_wide_rows
 from shoptide.plans.trade.orders import JOIN_COLUMNS, TIMED_ROW, start_wide_orders, wide_log
 from shoptide.sources.changes import field, updates
 from shoptide.storage import materialize
@@ -57,6 +58,14 @@ def paid_lines(parts: OrderParts, payments: DataFrame) -> DataFrame:
     return latest_per_key(paid, ["id"], ["pay_msg_id"])
 
 
+def _with_wide_row(paid: DataFrame, wide_rows: DataFrame) -> DataFrame:
+    """Fill in the wide row that each paid line names by its message ids, which no two share."""
+    # Structs are equal even where their fields are null.
+    version = F.struct(*MESSAGE_IDS).alias("_version")
+    payments = broadcast_if_small(paid.select(version, *_PAYMENT))
+    return wide_rows.select("*", version).join(payments, "_version").drop("_version")
+
+
 def paid_table(warehouse: Warehouse) -> RevisedTable:
     schema = f"{TIMED_ROW}, pay_msg_id bigint, payment_type string, pay_time string"
     return warehouse.layer(RevisedTable, "dwd_trade_pay_detail_suc", schema, keys=["id"])
@@ -65,24 +74,29 @@ def paid_table(warehouse: Warehouse) -> RevisedTable:
 def start_paid_lines(warehouse: Warehouse, retention: int | None = None) -> StreamingQuery:
     """Upsert paid lines from ``topic_db`` and the wide log; either side may come first.
 
-    Per order, the job remembers each line's latest wide row and, as a row without a line id, the
-    last payment. It does so for ever, unless a live run is given a ``retention`` in seconds.
+    Per order, the job remembers which wide row is each line's latest and, as a row without a line
+    id, the last payment. It does so for ever, unless a live run is given a ``retention`` in
+    seconds. The wide rows themselves are looked up in the log once they are paid. One that the log
+    has taken back meanwhile is passed over, since its replacement is still to come.
     """
-    table = paid_table(warehouse)
+    log, table = wide_log(warehouse), paid_table(warehouse)
 
     def condense(rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, ["order_id", "id"], PAYMENT_ORDER)
 
     def update(step: Step) -> None:
         orders = step.recall(step.touching("order_id"))
-        lines = orders.where("id IS NOT NULL").drop(*_PAYMENT, "ts")
-        paid = _with_last_payment(lines, orders.where("id IS NULL"))
-        table.upsert_timed(paid, step.batch_id, PAYMENT_ORDER, payment_millis())
+        lines = orders.where("id IS NOT NULL").select("order_id", *MESSAGE_IDS)
+        paid = materialize(_with_last_payment(lines, orders.where("id IS NULL")), "paid-lines")
+        named = everything if step.is_first else sharing_keys(paid, ["od_msg_id"])
+        rows = _with_wide_row(paid, log.read(scope=named))
+        table.upsert_timed(rows, step.batch_id, PAYMENT_ORDER, payment_millis())
 
     def retain(rows: DataFrame) -> DataFrame:
         return condense(still_needed("ts", warehouse.limit(retention), 0, tick_ms=1000)(rows))
 
-    lines = wide_log(warehouse).additions().where("id IS NOT NULL").selectExpr("*", "oi_ts AS ts")
+    versions = log.additions().where("id IS NOT NULL")
+    lines = versions.selectExpr("order_id", "id", *VERSION_ORDER, "oi_ts AS ts")
     payments = successful_payments(warehouse.changes(), warehouse.lookup("base_dic"))
     both = lines.unionByName(payments, allowMissingColumns=True)
     return start_with_history(warehouse, "paid_lines", both, update, ["order_id"], condense, retain)

@@ -13,7 +13,7 @@ from shoptide.plans.dimensions import routing, store
 from shoptide.plans.quality import partitions
 from shoptide.plans.quality.intake import quarantine_log, start_quarantine
 from shoptide.plans.reports import baskets, conversion, turnaround
-from shoptide.plans.trade import order_tracking, orders, stock
+from shoptide.plans.trade import order_tracking, orders, payments, stock
 from shoptide.plans.traffic import backfill, log_split, windows
 from shoptide.plans.traffic.bounces import start_bounces
 from shoptide.plans.traffic.unique_visitors import start_unique_visitors
@@ -78,6 +78,21 @@ def test_orders_are_cancelled_or_paid_however_late_but_only_if_placed(spark, sho
     assert_same_rows(outcomes, [(4, 15, 1, 4, 2, 3)])
 
 
+def test_a_late_payment_gets_the_latest_wide_row_from_the_log(spark, warehouse, shop):
+    def deliver(*changes):
+        shop.send("topic_db", *changes)
+        catch_up(warehouse, orders.start_wide_orders, payments.start_paid_lines)
+        return payments.paid_table(warehouse).read().select("sku_name", "activity_id", "coupon_id")
+
+    activity = insert("order_detail_activity", 1, order_detail_id="a", activity_id="sale")
+    coupon = insert("order_detail_coupon", 2, order_detail_id="a", coupon_id="gift")
+    paid = update("payment_info", DAY, {}, order_id="a", payment_status="1602", payment_type="2401")
+    assert_same_rows(deliver(*placed_order("a", sku_name="tea"), *placed_order("unpaid")), [])
+    assert_same_rows(deliver(activity, paid), [("tea", "sale", None)])
+    assert_same_rows(deliver(coupon), [("tea", "sale", "gift")])
+    assert "sku_name" not in spark.read.parquet(warehouse.state("paid_lines", "history")).columns
+
+
 def test_a_cart_addition_is_not_abandoned_while_its_day_lasts(spark, shop):
     added = partial(insert, "cart_info", user_id=1, source_type="2401")
     shop.send("topic_db", added(0, sku_id=1), added(1, sku_id=2), added(2, sku_id=3))
