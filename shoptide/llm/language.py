@@ -11,7 +11,7 @@ nothing to learn from. Rows with a null language or without letters teach nothin
 are sampled once, and of equally near centroids the first language in order wins.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -24,6 +24,7 @@ from shoptide.llm.arrays import permutations, run_starts
 from shoptide.llm.columns import in_fold, unused_name
 from shoptide.llm.scratch import workspace
 from shoptide.llm.words import batch_portions, text_portions, text_udf
+from shoptide.operators.joins import LONG_MAX, LONG_MIN
 from shoptide.sources.tables import read_table
 
 UNDETERMINED = "und"
@@ -33,6 +34,8 @@ MAX_LANGUAGES = 256
 _BUCKET_BITS = 16
 _BUCKETS = 1 << _BUCKET_BITS
 _KMEANS_STEPS = 10
+# With so many more candidates, even the smallest sample does not fall short by chance.
+_SPARE_CANDIDATES = 100
 # The share of a centroid's own texts that lie within its radius, and the room added to that.
 _RADIUS_QUANTILE = 0.99
 _RADIUS_MARGIN = 0.1
@@ -141,13 +144,24 @@ def _inverse_frequencies(labelled: DataFrame, total: int) -> np.ndarray:
     return 1 + np.log((1 + total) / (1 + counts))
 
 
-def _sample(labelled: DataFrame, size: int) -> DataFrame:
-    """Of each language, the ``size`` distinct texts with the smallest hash, numbered by it."""
-    drawn = labelled.withColumn("lot", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
-    lots = drawn.select("lang", "lot").distinct().withColumn("place", place)
-    chosen = F.broadcast(lots.where(F.col("place") <= size))
-    return drawn.join(chosen, ["lang", "lot"]).select("lang", "place", "text").distinct()
+def _candidates(drawn: DataFrame, distinct: Mapping[str, int], size: int) -> DataFrame:
+    """The texts whose ``lot`` is low enough to be among the ``size`` lowest of their language.
+
+    Lots are uniform, so the number of ``distinct`` ones tells below which limit about twice as many
+    lie. The rest are dropped where they are read, and what is shuffled does not grow with them.
+    """
+    wanted = 2 * size + _SPARE_CANDIDATES
+    limits = [min(LONG_MIN + 2**64 * wanted // count, LONG_MAX) for count in distinct.values()]
+    languages = F.lit(list(distinct)).cast("array<string>")
+    limit_of = F.map_from_arrays(languages, F.lit(limits).cast("array<long>"))
+    return drawn.where(F.col("lot") <= limit_of[F.col("lang")]).distinct()
+
+
+def _sample(drawn: DataFrame, distinct: Mapping[str, int], size: int) -> DataFrame:
+    """Of each language, the ``size`` distinct texts with the lowest ``lot``, numbered by it."""
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("lot")).alias("place")
+    numbered = _candidates(drawn, distinct, size).select("lang", place, "text")
+    return numbered.where(F.col("place") <= size)
 
 
 def _cluster(sample: pa.Table, idf: np.ndarray, count: int) -> pa.Table:
@@ -187,16 +201,19 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from ``(lang, text)``; ``sample_per_language`` bounds the texts that are clustered."""
     labelled = documents.select("lang", "text").dropna()
-    sizes = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
+    drawn = labelled.withColumn("lot", F.xxhash64("text"))
+    counts = F.count("*"), F.approx_count_distinct("lot")
+    sizes = drawn.groupBy("lang").agg(*counts).take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values; is it a language label?")
-    idf = _inverse_frequencies(labelled, sum(count for _, count in sizes))
+    idf = _inverse_frequencies(labelled, sum(count for _, count, _ in sizes))
+    distinct = {lang: count for lang, _, count in sizes}
 
     def cluster(texts: pa.Table) -> pa.Table:
         return _cluster(texts, idf, centroids_per_language)
 
     with workspace(documents.sparkSession, "languages") as save:
-        sample = save(_sample(labelled, sample_per_language))
+        sample = save(_sample(drawn, distinct, sample_per_language))
         fields = "lang string, number long, centroid binary, radius double"
         found = sorted(sample.groupBy("lang").applyInArrow(cluster, fields).collect())
         centroids = np.frombuffer(b"".join(row.centroid for row in found), np.float32)

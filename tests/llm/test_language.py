@@ -63,3 +63,15 @@ def test_empty_tables(spark, model):
     ignorant = language.fit_languages(table(spark, [], LABELLED))
     row = language.identify_languages(documents(spark, [(1, "ka")]), ignorant).first()
     assert (row.nearest_language, row.language, row.score) == ("und", "und", 0)
+
+
+def test_the_sample_is_exact_though_few_rows_of_a_large_language_are_shuffled(spark):
+    drawn = spark.range(200_000).selectExpr(
+        "if(id < 7, 'rare', 'common') AS lang", "if(id % 3 = 0, 'copy', string(id)) AS text"
+    ).selectExpr("*", "xxhash64(text) AS lot")
+    distinct = {"rare": 5, "common": 133_000}
+    assert language._candidates(drawn, distinct, 50).count() < 300
+    sample = language._sample(drawn, distinct, 50).orderBy("place").collect()
+    for lang in distinct:
+        lowest = drawn.where(drawn.lang == lang).distinct().orderBy("lot").take(50)
+        assert [row.text for row in sample if row.lang == lang] == [row.text for row in lowest]
