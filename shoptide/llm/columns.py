@@ -37,11 +37,14 @@ def document_key(*more: str) -> list[Column]:
     """Two non-null integers that identify and order documents, even if ids are null or repeated.
 
     Rows are the same document if they agree in ``doc_id``, ``text`` and the columns ``more``.
-    Documents without an id come last.
+    A 32-bit hash tells apart the few texts under one id. Any number of documents may have no id,
+    so they get 48 more bits in its place, which also spreads them over tasks. They come last.
     """
+    content = [or_empty("text"), *more]
+    stand_in = LONG_MAX - F.shiftrightunsigned(F.xxhash64(*content), 16)
     return [
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(LONG_MAX)).alias("doc"),
-        F.hash(or_empty("text"), *more).alias("version"),
+        F.coalesce(F.col("doc_id").cast("long"), stand_in).alias("doc"),
+        F.hash(*content).alias("version"),
     ]
 
 

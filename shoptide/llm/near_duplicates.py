@@ -10,7 +10,7 @@
 
 Words are compared without the case of A-Z and whatever white space lies between them. So all null
 and blank texts are one class. Repeated rows are copies like any other. A class keeps its smallest
-``doc_id``, with null last, and among equal ids the text with the smallest digest. No rows give no
+``doc_id``, with null last; among equal or null ids a hash of the text decides. No rows give no
 rows.
 """
 
