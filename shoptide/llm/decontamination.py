@@ -3,7 +3,8 @@
 Texts are normalised to words: A-Z are lower-cased, and all other ASCII but a-z and 0-9 separates
 words. A benchmark item's windows are its runs of ``window_words`` words, or the whole of a shorter
 item. Their hashes are broadcast, every position of every document is probed, and each hit is
-verified word by word.
+verified word by word. Of a benchmark too large for that, a Bloom filter of fixed size is broadcast,
+and only the positions that pass it are shuffled to be verified.
 
 A null text has no words, and an item without words no windows. An item without an id counts under
 the id "". An empty benchmark hits nothing, and no documents give no rows.
@@ -13,13 +14,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.llm.columns import KEY, attach, document_key, let, or_empty
+from shoptide.operators.skew import Sides, salted_join
 from shoptide.sources.tables import read_table
 from shoptide.storage import materialize
 
 WINDOW_WORDS = 10
-# Windows that take more memory than this are joined by a shuffle instead.
+# The most memory that the broadcast windows may take, or the Bloom filter in their place.
 MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 
+# A block of the filter is one long. This is what it takes as a row of a broadcast table.
+_BLOCK_BYTES = 64
+_BITS_PER_WINDOW = 4
+
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # All of ASCII except letters and digits.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
@@ -53,21 +59,45 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     )
 
 
+def _is_first_position() -> Column:
+    """It is kept whether it is hit or not, so that clean documents need no second scan."""
+    return F.coalesce("start", F.lit(0)) == 0
+
+
+def _block_bits(hashed: str) -> Column:
+    """The bits that a hash sets in its block, each chosen by six of its top bits."""
+    distances = [f"int(({hashed} >> {58 - 6 * n}) & 63)" for n in range(_BITS_PER_WINDOW)]
+    return F.expr(" | ".join(f"shiftleft(1L, {distance})" for distance in distances))
+
+
+def _suspects(probes: DataFrame, windows: DataFrame, blocks: int) -> DataFrame:
+    """The probes that pass a Bloom filter of the windows: every hit, and a few others."""
+    bloom = windows.groupBy(F.pmod("window_hash", F.lit(blocks)).alias("block")).agg(
+        F.bit_or(_block_bits("window_hash")).alias("bits")
+    )
+    met = probes.join(F.broadcast(bloom), F.pmod("hash", F.lit(blocks)) == bloom.block, "left")
+    own = _block_bits("hash")
+    return met.where((own.bitwiseAND(F.col("bits")) == own) | _is_first_position())
+
+
 def _probe(positions: DataFrame, windows: DataFrame, max_broadcast_bytes: int) -> DataFrame:
-    """Left-join each ``start`` in ``words`` to the windows that begin there."""
+    """Join each ``start`` in ``words`` to the windows that begin there, with their ``item_id``."""
     row_bytes = 96 + 16 * F.size("window") + F.octet_length(F.concat_ws("", "item_id", "window"))
     lengths, size = windows.agg(F.collect_set(F.size("window")), F.sum(row_bytes)).first()
     start, lengths = F.col("start"), sorted(lengths) or [1]
     hashes = F.array(*[_hash_from(start, length) for length in lengths])
     probes = positions.select("*", F.posexplode(hashes).alias("kind", "hash"))
-    same_hash = F.col("hash") == F.col("window_hash")
     seen = F.slice("words", start + 1, F.lit(lengths)[F.col("kind")])
     if (size or 0) <= max_broadcast_bytes:
+        same_hash = F.col("hash") == F.col("window_hash")
         # Written against both sides, the comparison is no join key and runs on hash hits only.
         verified = F.slice(seen, 1, F.size("window")) == F.col("window")
-        return probes.join(F.broadcast(windows), same_hash & verified, "left")
-    narrow = probes.withColumn("seen", seen).drop("words")
-    return narrow.join(windows, same_hash & (F.col("seen") == F.col("window")), "left")
+        joined = probes.join(F.broadcast(windows), same_hash & verified, "left")
+    else:
+        suspects = _suspects(probes, windows, max(max_broadcast_bytes // _BLOCK_BYTES, 1))
+        narrow = suspects.select(*KEY, "doc_id", "n_words", "start", seen.alias("window"))
+        joined = salted_join(Sides(materialize(narrow, "suspects"), windows, ["window"]), "left")
+    return joined.where(F.col("item_id").isNotNull() | _is_first_position())
 
 
 def find_overlap(
@@ -89,24 +119,21 @@ def find_overlap(
     )
     probed = _probe(positions, _windows(benchmark, window_words), max_broadcast_bytes)
 
-    is_hit = F.col("window_hash").isNotNull()
+    is_hit = F.col("item_id").isNotNull()
     span = F.when(is_hit, F.struct("start", (F.col("start") + F.size("window") - 1).alias("last")))
     covered = F.flatten(F.transform(F.collect_set(span), lambda s: F.sequence(s.start, s.last)))
-    # A document's first position passes as well, so that clean ones need no second scan.
-    return (
-        probed.where(is_hit | (F.coalesce("start", F.lit(0)) == 0))
-        .groupBy(*KEY, "doc_id", "n_words")
-        .agg(
-            F.sort_array(F.array_distinct(covered)).alias("hit_words"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        )
+    return probed.groupBy(*KEY, "doc_id", "n_words").agg(
+        F.sort_array(F.array_distinct(covered)).alias("hit_words"),
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
 
 
 def _with_hits(
     documents: DataFrame, benchmark: DataFrame, window_words: int
 ) -> tuple[DataFrame, Column]:
-    found = find_overlap(documents, benchmark, window_words).where(F.size("item_ids") > 0)
+    # Without the ids, a prompt that all items share is one window and not one for each of them.
+    unnamed = benchmark.withColumn("item_id", F.lit(""))
+    found = find_overlap(documents, unnamed, window_words).where(F.size("item_ids") > 0)
     return attach(documents, materialize(found.select(*KEY, "hit_words"), "contaminated"))
 
 

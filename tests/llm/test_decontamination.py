@@ -29,7 +29,7 @@ def brute_force(text, items, size):
     return len(words), sorted(hit), sorted(found)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, decontamination.MAX_BROADCAST_BYTES])
+@pytest.mark.parametrize("broadcast_bytes", [0, 2048, decontamination.MAX_BROADCAST_BYTES])
 def test_hits_are_those_of_a_brute_force_scan(spark, broadcast_bytes):
     chance = random.Random(1)
 
@@ -47,6 +47,20 @@ def test_hits_are_those_of_a_brute_force_scan(spark, broadcast_bytes):
     }
 
 
+def test_a_large_benchmark_shuffles_little_more_than_its_hits(spark, tiny_slices):
+    prompt = prose(10, "prompt")
+    items = [(number, f"{prompt} {prose(30, number)}") for number in range(100)]
+    texts = [f"{prose(500, f'text {number}')} {prompt}" for number in range(100)]
+    found = decontamination.find_overlap(
+        documents(spark, enumerate(texts)), table(spark, items, ITEMS), max_broadcast_bytes=200_000
+    )
+    assert {row.doc_id: (row.n_words, row.hit_words, row.item_ids) for row in found.collect()} == {
+        number: (510, list(range(500, 510)), sorted(map(str, range(100)))) for number in range(100)
+    }
+    suspects = spark.read.parquet(*found.inputFiles())
+    assert suspects.count() < 0.01 * 510 * len(texts)
+
+
 def test_documents_are_dropped_or_cut(spark):
     nine_words = " ".join(ITEM.split()[:9])
     rows = [(1, f"-- Before: {ITEM.replace('a', 'A')}! After."), (1, "clean"), (None, ITEM)]
