@@ -14,11 +14,11 @@ broken by a seeded hash, so reruns agree however the input is divided. No rows g
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.llm.columns import KEY, attach, document_key, or_empty
-from shoptide.llm.scratch import workspace
+from shoptide.llm.scratch import Save, workspace
 from shoptide.operators.ordered import scan, sum_before
 from shoptide.operators.skew import salted_lookup
 from shoptide.sources.tables import read_table
@@ -26,6 +26,8 @@ from shoptide.storage import materialize
 
 # Copies are counted in fixed point, so that sums do not depend on the order of addition.
 _ONE_COPY = 1 << 24
+# A relative change this small comes from adding fractions in another order.
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -39,9 +41,12 @@ class Mixture:
 
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float] = (3, 1, 2)) -> DataFrame:
     """``(source, weight)``, dealing ``cycle`` out to the sources in order, with null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit([float(weight) for weight in cycle])[place % len(cycle)]
-    return documents.select("source").distinct().withColumn("weight", weight)
+    in_order = documents.select("source").distinct().orderBy(F.asc_nulls_last("source"))
+    # These positions have gaps, which depend on how the sort was divided. The scan closes them.
+    sources = materialize(in_order.withColumn("at", F.monotonically_increasing_id()), "sources")
+    placed = scan(sources, [], ["at"], place=sum_before(F.lit(1)))
+    weight = F.lit([float(weight) for weight in cycle])[F.zeroifnull("place") % len(cycle)]
+    return placed.select("source", weight.alias("weight"))
 
 
 def _source() -> Column:
@@ -49,26 +54,31 @@ def _source() -> Column:
     return F.struct(F.col("source").alias("name")).alias("source")
 
 
-def _targets(sizes: DataFrame, weights: DataFrame, mixture: Mixture) -> DataFrame:
-    """Give each ``(source, source_size)`` its ``target``, resharing what exceeds a source's cap.
+def _words_per_weight(sources: DataFrame, budget: float) -> float:
+    """The level at which sources of a ``weight`` and a ``cap`` use up the budget, or are all full.
 
-    Sources fill up in the order of cap over weight. Supposing that all before one are full gives
-    the words per weight that the others would get; the highest such level is the true one.
+    Each pass shares among the others what the full sources leave. That is Newton's method on a
+    concave function, so even millions of sources take only a few passes.
     """
+    level = 0.0
+    while True:
+        is_open = F.col("weight") * level < F.col("cap")
+        words_left = budget * F.sum("source_size") - F.sum(F.col("cap") * (~is_open).cast("int"))
+        weight_left = F.sum(F.when(is_open, F.col("weight")))
+        raised = sources.agg(words_left / weight_left).first()[0]
+        if raised is None or raised <= level * (1 + _ROUNDING):
+            return level
+        level = raised
+
+
+def _targets(sizes: DataFrame, weights: DataFrame, mixture: Mixture, save: Save) -> DataFrame:
+    """Give each ``(source, source_size)`` its ``target``, resharing what exceeds a source's cap."""
     given = weights.groupBy(_source()).agg(F.max("weight").alias("weight"))
     weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
-    cap = F.col("source_size") * mixture.max_epochs
-    filling = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "source")
-    before = filling.rowsBetween(Window.unboundedPreceding, -1)
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    words_left = mixture.budget * F.sum("source_size").over(everything)
-    words_left -= F.zeroifnull(F.sum(cap).over(before))
-    weight_left = F.sum(weight).over(everything) - F.zeroifnull(F.sum(weight).over(before))
-    level = F.when(weight > 0, F.try_divide(words_left, weight_left))
-    target = F.least(cap, weight * F.zeroifnull(F.max("level").over(everything)))
-    levels = sizes.join(given, "source", "left").withColumn("level", level)
-    return levels.select("source", "source_size", target.alias("target"))
+    cap = F.when(weight > 0, F.col("source_size") * mixture.max_epochs).otherwise(0.0)
+    sources = save(sizes.join(given, "source", "left").withColumns({"weight": weight, "cap": cap}))
+    target = F.least("cap", F.col("weight") * _words_per_weight(sources, mixture.budget))
+    return sources.select("source", "source_size", target.alias("target"))
 
 
 def _draw(documents: DataFrame, weights: DataFrame, mixture: Mixture) -> DataFrame:
@@ -80,7 +90,7 @@ def _draw(documents: DataFrame, weights: DataFrame, mixture: Mixture) -> DataFra
         narrow = documents.select(*document_key("source"), _source(), size.alias("size"))
         sized = save(narrow.groupBy(*narrow.columns).agg(F.sum("size").alias("with_repeats")))
         sizes = sized.groupBy("source").agg(F.sum("with_repeats").alias("source_size"))
-        targets = save(_targets(sizes, weights, mixture))
+        targets = _targets(sizes, weights, mixture, save)
         expecting = salted_lookup(sized, targets, ["source"]).withColumns(
             {"due": F.round(due * _ONE_COPY).cast("long"), "lot": F.xxhash64(seed, *KEY)}
         )

@@ -6,6 +6,7 @@ import pytest
 
 from shoptide.llm.mixing import Mixture, cyclic_weights, mix_sources, plan_mix
 from tests.llm.corpus import assert_extras_untouched, table, words_of
+from tests.support.compare import final_plan
 
 DOCUMENTS = "doc_id long, source string, text string"
 WEIGHTS = {"B": 3, "a": 1, "b": 2, "empty": 3, "é": 1, None: 2}
@@ -16,7 +17,8 @@ def reshared(sizes, weights, budget=1.5, max_epochs=2):
     targets, left = {}, budget * sum(sizes.values())
     while True:
         open_sources = [source for source in sizes if source not in targets]
-        shares = {s: left * weights[s] / sum(map(weights.get, open_sources)) for s in open_sources}
+        weight_left = sum(map(weights.get, open_sources))
+        shares = {source: left * weights[source] / weight_left for source in open_sources}
         full = {s: max_epochs * sizes[s] for s in shares if shares[s] > max_epochs * sizes[s]}
         if not full:
             return targets | shares
@@ -53,6 +55,18 @@ def test_sources_meet_their_targets_however_the_rows_are_divided(spark, rows, re
     assert plan_mix(docs.repartition(5), cyclic_weights(docs)).orderBy("doc_id").collect() == plan
 
 
+def test_very_many_sources_are_weighted_and_reshared_in_slices(spark, tiny_slices):
+    chance = random.Random(4)
+    sizes = {f"host {n}": int(chance.paretovariate(1.2)) for n in range(3000)}
+    weights = {source: (3, 1, 2)[place % 3] for place, source in enumerate(sorted(sizes))}
+    docs = table(spark, [(None, source, "w " * size) for source, size in sizes.items()], DOCUMENTS)
+    dealt = cyclic_weights(docs)
+    assert dict(dealt.collect()) == weights
+    assert "SinglePartition" not in final_plan(dealt).partition("BroadcastQueryStage")[0]
+    targets = dict(plan_mix(docs, dealt).select("source", "target").collect())
+    assert targets == pytest.approx(reshared(sizes, weights))
+
+
 def test_the_mix_repeats_odd_rows_and_leaves_out_sources_without_weight(spark):
     rows = [(None, "a", "x y"), (None, "a", "z"), (1, "a", "r"), (1, "a", "r"), (2, "a", " ")]
     docs = table(spark, [*rows, (1, "unlisted", "r"), (3, "zero", "q")], DOCUMENTS)
