@@ -11,7 +11,7 @@ from shoptide.plans.models import risks
 from shoptide.plans.quality import app_health, audits, intake
 from shoptide.plans.reports import baskets, conversion, customers, engagement, statuses, turnaround
 from shoptide.plans.reports import sales as sales_reports
-from shoptide.plans.search import keywords, word_cuts
+from shoptide.plans.search import keywords, outcomes, word_cuts
 from shoptide.plans.trade import (
     buyers,
     carts,
@@ -126,6 +126,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         keywords.top_keywords_daily,
         word_cuts.keyword_dictionary_split,
         word_cuts.keyword_natural_segmentation,
+        outcomes.search_conversion,
         engagement.keyword_source_counts,
         engagement.user_funnel_daily,
         engagement.sku_engagement_report,
@@ -137,6 +138,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         baskets.cart_daily_snapshot,
         baskets.sku_bought_together,
         turnaround.refund_turnaround,
+        stock.stock_count_drift,
         registrations.register_retention,
         sales_reports.province_daily_ranking,
         sales_reports.category_sales_rollup,

@@ -1,4 +1,4 @@
-"""Stock alerts: each SKU's last count, less what has been sold since, against its rate of sale."""
+"""Stock counts against sales: what is left and for how long, and what sales do not explain."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,11 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptide.functions.clock import DAY_SECONDS
 from shoptide.functions.values import sum_or_zero, whole_number
 from shoptide.operators.joins import stack
+from shoptide.operators.ordered import max_before, scan, sum_before
 from shoptide.operators.scopes import clock, near
 from shoptide.operators.skew import salted_lookup
+from shoptide.plans.trade.order_join import read_placed_lines
 from shoptide.plans.trade.orders import placed_table, start_placed_lines, start_wide_orders
-from shoptide.sources.changes import field, of_tables, valid_changes
-from shoptide.storage import cached
+from shoptide.sources.changes import field, of_tables, read_changes, valid_changes
+from shoptide.sources.tables import read_table
+from shoptide.storage import cached, materialize
 from shoptide.streaming.history import Step, start_with_history
 from shoptide.streaming.tables import RebuiltTable, RevisedTable, sign_of
 from shoptide.streaming.warehouse import Warehouse, replay
@@ -116,3 +119,42 @@ def stock_level_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every counted SKU's stock left, how long that will last, and its alert."""
     jobs = (start_wide_orders, start_placed_lines, start_stock_alerts)
     return level_table(replay(spark, data_dir, *jobs)).read()
+
+
+def count_drift(events: DataFrame) -> DataFrame:
+    """Per SKU and two counts in a row, the ``drift``: the change that sales do not explain.
+
+    A gain is a delivery or a return, and a loss is breakage or a sale whose message was lost. Of
+    the counts in one second the last stands, and it has seen that second's sales. A delete or an
+    unreadable count ends one run of counts, and the next readable one begins another.
+    """
+    timed = events.where("sku_id IS NOT NULL").withColumn("ts", F.coalesce("ts", "count.ts"))
+    seconds = materialize(_per_second(timed), "shelf-seconds")
+    running = scan(seconds, ["sku_id"], ["ts"], before=sum_before(F.col("units")))
+    counts = running.where("count IS NOT NULL").selectExpr(
+        "sku_id", "ts", "count.stock", "zeroifnull(before) + units AS sold"
+    )
+    previous = max_before(F.struct("ts", "stock", "sold"))
+    return (
+        scan(materialize(counts, "counts"), ["sku_id"], ["ts"], previous=previous)
+        .selectExpr(
+            "sku_id",
+            "previous.ts AS from_ts",
+            "ts AS to_ts",
+            "previous.stock AS from_stock",
+            "stock AS to_stock",
+            "sold - previous.sold AS units_sold",
+        )
+        .withColumn("drift", F.expr("to_stock - from_stock + units_sold"))
+        .where("drift IS NOT NULL")
+    )
+
+
+def stock_count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each shelf gained or lost between two counts, beyond what was sold from it."""
+    events = stack(
+        stock_counts(read_changes(spark, data_dir), precedence=0),
+        stock_counts(valid_changes(read_table(spark, data_dir, "topic_stock")), precedence=1),
+        units_sold(read_placed_lines(spark, data_dir)),
+    )
+    return count_drift(events)

@@ -7,10 +7,12 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from shoptide.operators.joins import stack
 from shoptide.plans.dimensions import routing, rules, sku_changes, store
 from shoptide.plans.reports import conversion
 from shoptide.plans.search import keywords
-from shoptide.plans.trade import carts, orders, refunds, sales
+from shoptide.plans.search.outcomes import search_conversion
+from shoptide.plans.trade import carts, orders, refunds, sales, stock
 from shoptide.plans.trade.order_join import order_events, order_parts, wide_rows
 from shoptide.plans.traffic import bounces, log_split, new_visitors, unique_visitors, windows
 from shoptide.sources.app_log import read_views
@@ -21,7 +23,9 @@ from tests.support.compare import assert_same_rows
 from tests.support.topics import (
     DAY,
     DAY_MS,
+    T0,
     Inbox,
+    delete,
     insert,
     record,
     rule,
@@ -244,3 +248,36 @@ def test_merging_the_same_sku_changes_again_changes_nothing(warehouse, inbox):
         merged = sku_changes.merge_sku_changes(warehouse)
         assert_same_rows(merged.select("spu_id", "price", "merge_action"), expected)
     assert sku_changes.merged_sku_table(warehouse).batch(1).isEmpty()
+
+
+def test_a_step_is_credited_to_the_last_search_of_its_session(spark, inbox):
+    product = {"page_id": "good_detail", "last_page_id": "good_list", "item_type": "sku_id"}
+    inbox.send(
+        "topic_log",
+        view("searcher", 5, "trade", "cart"),
+        search("red Tea tea", 1),
+        record("searcher", 2, page=product),
+        search("tea", 3),
+        record("searcher", 4, page=product, actions=[None, {"action_id": "cart_add"}]),
+        search("cup", 6),
+        view("another", 7, "trade", "cart"),
+        view("searcher", 8, "trade"),
+    )
+    expected = [("red", 1, 1, 0, 0, 0.0), ("tea", 2, 2, 1, 1, 0.5), ("cup", 1, 0, 0, 0, 0.0)]
+    assert_same_rows(search_conversion(spark, inbox.path).drop("dt"), expected)
+
+
+def test_drift_is_what_the_sales_between_two_counts_leave_unexplained(spark, changes):
+    levels = [(0, 50), (10, 1), (10, 44), (20, 100), (40, 7), (50, "n/a"), (60, 5), (70, 5)]
+    counts = [update("sku_stock", second, {}, sku_id="s", stock=n) for second, n in levels]
+    counted = stock.stock_counts(changes(*counts, delete("sku_stock", 30, sku_id="s")), 0)
+    lines = [("s", T0, 9), ("s", T0 + 1, 1), ("s", T0 + 10, 3), ("other", T0 + 5, 2)]
+    placed = spark.createDataFrame(lines, "sku_id string, od_ts long, sku_num long")
+    assert_same_rows(
+        stock.count_drift(stack(counted, stock.units_sold(placed))),
+        [
+            ("s", T0, T0 + 10, 50, 44, 4, -2),
+            ("s", T0 + 10, T0 + 20, 44, 100, 0, 56),
+            ("s", T0 + 60, T0 + 70, 5, 5, 0, 0),
+        ],
+    )
