@@ -11,9 +11,10 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from shoptide.llm.alignment import required_overlap
-from shoptide.llm.arrays import Ragged, bounds_of, hash_tuples, permutations, run_starts
+from shoptide.llm.arrays import Ragged, bounds_of, hash_tuples, permutations, ranges, run_starts
 
 _PLACE_BITS = np.uint64(2**32 - 1)
 
@@ -33,11 +34,23 @@ def covering_nodes(hashes: np.ndarray, width: int) -> np.ndarray:
     return (minima & _PLACE_BITS).astype(np.int64)
 
 
+def _slices(lists: Ragged, rows: np.ndarray, begin: np.ndarray, end: np.ndarray) -> Ragged:
+    lengths = end - begin
+    return Ragged(lists.values[ranges(lists.bounds[rows] + begin, lengths)], bounds_of(lengths))
+
+
+class Stretches(NamedTuple):
+    """The words ``[start, end)`` of text ``row``."""
+
+    row: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+
+
 class Windows(NamedTuple):
     """In text ``row``, the passages that start at words ``first`` to ``last`` share ``signature``.
 
-    ``centre`` is the word at which their first min-hash begins. The signatures of the first band
-    are even, and all others odd.
+    ``centre`` is the word at which their first min-hash begins.
     """
 
     row: np.ndarray
@@ -91,24 +104,59 @@ class CompactWindows:
             found.append((rows[firsts], signature, centre, starts[firsts], starts[lasts]))
         return Windows(*map(np.concatenate, zip(*found)))
 
-    def verify(self, own: Ragged, other: Ragged, shifts: np.ndarray) -> Ragged:
-        """For each passage of ``own``, whether ``other`` repeats it about ``shift`` words later.
+    def stretches(self, matched: Ragged) -> Stretches:
+        """The passages with enough ``matched`` shingles, joined where they touch.
 
-        Its first and last shingle must be among those that match, so a repeated passage does not
+        The first and last shingle must be among those that match, so a repeated passage does not
         draw in the words around it.
         """
-        own, other = own.shingles(self.shingle_words), other.shingles(self.shingle_words)
-        rows = own.rows()
-        begin, end = other.bounds[rows], other.bounds[rows + 1]
-        opposite = begin + own.positions() + shifts[rows]
-        matched = np.zeros(len(rows), bool)
-        for drift in range(-self.slack, self.slack + 1):
-            at = opposite + drift
-            inside = (at >= begin) & (at < end)
-            matched |= inside & (other.values.take(at, mode="clip") == own.values)
-
-        passages = own.run_indexes(self.width)
-        first, stop = passages.values, passages.values + self.width
-        matched_before = bounds_of(matched)
-        enough = matched_before[stop] - matched_before[first] >= self.width - self.slack
-        return passages.with_values(enough & matched[first] & matched[stop - 1])
+        at = np.flatnonzero(matched.values)
+        rows = np.searchsorted(matched.bounds, at, "right") - 1
+        last = np.searchsorted(at, at + self.width) - 1
+        enough = (rows[last] == rows) & (last - np.arange(len(at)) + 1 >= self.width - self.slack)
+        passed = enough & (at[last] - at + 1 >= self.width)
+        rows, starts = rows[passed], at[passed]
+        ends = np.maximum.accumulate(at[last[passed]]) + self.shingle_words
+        firsts = run_starts(rows, np.cumsum(starts > np.roll(ends, 1)))
+        lasts = firsts + np.diff(firsts, append=len(rows)) - 1
+        origins = matched.bounds[rows[firsts]]
+        return Stretches(rows[firsts], starts[firsts] - origins, ends[lasts] - origins)
+
+    def verify(self, own: Ragged, other: Ragged, rows: np.ndarray, shifts: np.ndarray) -> Stretches:
+        """The passages in ``rows`` of ``own`` that ``other`` repeats about ``shifts`` words later.
+
+        Both sides are shingles, and each diagonal is followed as far as both go.
+        """
+        slack, sizes = self.slack, other.lengths()[rows]
+        begin = np.maximum(-shifts - slack, 0)
+        end = np.minimum(sizes - shifts + slack, own.lengths()[rows])
+        low, high = begin + shifts - slack, end + shifts + slack
+        before, after = np.maximum(-low, 0), np.maximum(high - sizes, 0)
+        # Padded with different fillers, the two sides lie opposite each other.
+        mine = _slices(own, rows, begin, end).padded(slack, slack, 0)
+        theirs = _slices(other, rows, low + before, high - after).padded(before, after, 1)
+        size = len(mine.values) - 2 * slack
+        matched, inner = np.zeros(len(mine.values), bool), slice(slack, slack + size)
+        for drift in range(2 * slack + 1):
+            matched[inner] |= mine.values[inner] == theirs.values[drift : drift + size]
+        diagonal, start, stop = self.stretches(mine.with_values(matched))
+        origins = begin[diagonal] - slack
+        return Stretches(rows[diagonal], start + origins, stop + origins)
+
+    def probes(self, holders: np.ndarray, is_cut: np.ndarray) -> np.ndarray:
+        """Shingles of a stretch, one of which any source has that would cut more of its words.
+
+        ``holders`` counts the earlier occurrences of each shingle. A source cannot lack all the
+        rarest shingles of a passage. Unless it bridges two cuts, it also has a shingle with an
+        uncut word. Of these two sets, the one with fewer holders is taken.
+        """
+        size, spare = len(holders), min(self.slack, self.width - 1)
+        # Ties go by a fixed pattern, so that overlapping passages choose the same shingles.
+        order = np.lexsort((np.arange(size) % self.width, holders))
+        ranks = sliding_window_view(order.argsort().astype(np.int32), self.width)
+        choices = [order[np.unique(np.partition(ranks, spare)[:, : spare + 1])]]
+        if is_cut[run_starts(is_cut)].sum() < 2:
+            uncut = ~sliding_window_view(is_cut, self.shingle_words).all(axis=1)
+            choices.append(np.flatnonzero(uncut))
+        chosen = min(choices, key=lambda choice: holders[choice].sum())
+        return chosen[holders[chosen] > 0]

@@ -3,10 +3,12 @@
 1. Every text becomes compact windows, and each window is linked to the earliest one with its
    signature. A passage that a million documents share gives a million links, not their pairs.
 2. The links from one document to another that touch on one diagonal are joined into an interval.
-3. The words of both sides are fetched and every passage in the interval is verified.
-4. A passage that fails may still repeat another that failed, so these are compared with each other
-   by hash. Equal passages agree in every band, so doing this for the first band's links is enough
-   for no exact repeat to be missed.
+3. The words of both sides are fetched and verified along the interval's whole diagonal.
+4. What stays uncut may repeat any other holder of its signature. So the shingles of all linked
+   passages are indexed, and a passage is open if earlier documents have enough of its shingles
+   between them. That settles boilerplate amid new text without forming a pair.
+5. A prefix filter picks shingles of each open passage, one of which its source must have. Their
+   earliest holders are verified first, and all their holders for what is open after that.
 
 The document with the smallest ``doc_id`` keeps a passage; null ids come last, and texts under one
 id go by their hash. Repeats inside one document stay. Rows that repeat both id and text are one
@@ -19,16 +21,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoptide.llm.arrays import Ragged, portions, run_starts
+from shoptide.llm.arrays import Ragged, bounds_of, portions, run_starts
 from shoptide.llm.columns import KEY, attach, document_key, unused_name
 from shoptide.llm.compact_windows import CompactWindows
 from shoptide.llm.scratch import Save, workspace
 from shoptide.llm.words import batch_portions, find_words, text_portions, text_udf, utf8_bytes
-from shoptide.operators.ordered import min_before, scan
-from shoptide.operators.skew import salted_lookup, shuffled_lookup
+from shoptide.operators.ordered import Scan, min_before, scan, sum_before
+from shoptide.operators.skew import Sides, find_hot_keys, salted_join, salted_lookup
 from shoptide.sources.tables import read_table
 from shoptide.storage import materialize
 
@@ -36,10 +38,13 @@ _SOURCE = ("source_doc", "source_version")
 # Windows are by far the most rows, so one number holds a window's centre, how far before that it
 # begins, and for how long it goes on. The last two are below the width of a passage.
 _WINDOWS = "doc long, version int, signature long, place long"
-# A verified range of words has no hash; a passage that failed has one.
-_FINDINGS = "doc long, version int, start int, end int, hash long, first_word int"
+_RANGES = "doc long, version int, start int, end int"
+_SHINGLES = "doc long, version int, is_open boolean, position int, shingle long, run int"
+_PROBES = "doc long, version int, position int, needed long"
 _SPANS = "array<struct<start:int,end:int>>"
 _VERIFIED_WORDS = 1 << 17
+_LINK = (*KEY, *_SOURCE, "source_position - position AS shift")
+_SOURCE_IS_EARLIER = "source_doc < doc OR source_doc = doc AND source_version < version"
 
 
 def _windows(batches: Iterator[pa.RecordBatch], method: CompactWindows) -> Iterator[pa.RecordBatch]:
@@ -50,49 +55,47 @@ def _windows(batches: Iterator[pa.RecordBatch], method: CompactWindows) -> Itera
         yield pa.record_batch(columns, [*KEY, "signature", "place"])
 
 
-def _with_earliest(rows: DataFrame, keys: Sequence[str], places: Sequence[str]) -> DataFrame:
-    """The rows that are not the first of their ``keys``, with the ``earliest`` as a struct."""
-    order = [*KEY, *places]
-    scanned = scan(rows, keys, order, earliest=min_before(F.struct(*order)))
-    return scanned.where(F.col("earliest").isNotNull())
+def _with_earliest(rows: DataFrame, key: str, place: str, **more: Scan) -> DataFrame:
+    """The rows that are not the first of their ``key``, with that one's source and its place."""
+    order = [*KEY, place]
+    scanned = scan(rows, [key], order, earliest=min_before(F.struct(*order)), **more)
+    source = {f"source_{part}": F.col("earliest")[part] for part in order}
+    return scanned.where(F.col("earliest").isNotNull()).withColumns(source).drop("earliest")
 
 
-def _join_touching(ranges: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
-    """Join the ranges ``[start, end)`` of the same ``keys`` that touch, aggregating ``more``."""
+def _join_touching(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join the ranges ``[start, end)`` of the same ``keys`` that touch."""
     in_order = Window.partitionBy(*keys).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         ranges.withColumn("is_apart", F.col("start") > reached)
         .withColumn("number", F.count_if("is_apart").over(in_order))
         .groupBy(*keys, "number")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), *more)
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .drop("number")
     )
 
 
-def _intervals(texts: DataFrame, method: CompactWindows, save: Save) -> DataFrame:
-    """Passages that begin in ``[start, end)`` and that a source may have ``shift`` words later.
+def _listed(ranges: DataFrame, name: str) -> DataFrame:
+    """One row for each document, with its ranges joined and in order."""
+    in_order = F.sort_array(F.collect_list(F.struct("start", "end"))).alias(name)
+    return _join_touching(ranges, KEY).groupBy(*KEY).agg(in_order)
 
-    Those that the first band has linked begin in ``[hashed_start, hashed_end)``.
-    """
-    source = [F.col("earliest")[part].alias(name) for part, name in zip(KEY, _SOURCE)]
+
+def _intervals(texts: DataFrame, method: CompactWindows, save: Save) -> DataFrame:
+    """Passages that begin in ``[start, end)`` and that a source may have ``shift`` words later."""
     width, square = method.width, method.width**2
     start = f"place div {square} - place div {width} % {width}"
     with workspace(texts.sparkSession, "windows") as save_briefly:
         windows = save_briefly(texts.mapInArrow(partial(_windows, method=method), _WINDOWS))
-        links = _with_earliest(windows, ["signature"], ["place"]).select(
+        links = _with_earliest(windows, "signature", "place").select(
             *KEY,
-            *source,
-            F.expr(f"int(earliest.place div {square} - place div {square}) AS shift"),
+            *_SOURCE,
+            F.expr(f"int(source_place div {square} - place div {square}) AS shift"),
             F.expr(f"int({start}) AS start"),
             F.expr(f"int({start} + place % {width} + 1) AS end"),
-            F.expr("signature % 2 = 0 AS is_first_band"),
         )
-        hashed = (
-            F.expr("min(start) FILTER (WHERE is_first_band) AS hashed_start"),
-            F.expr("max(end) FILTER (WHERE is_first_band) AS hashed_end"),
-        )
-        return save(_join_touching(links, [*KEY, *_SOURCE, "shift"], *hashed).fillna(0))
+        return save(_join_touching(links, [*KEY, *_SOURCE, "shift"]))
 
 
 def _word_lists(texts: pa.Array) -> pa.Array:
@@ -100,77 +103,204 @@ def _word_lists(texts: pa.Array) -> pa.Array:
     return hashes.with_values(hashes.values.astype(np.int32)).to_arrow()
 
 
-def _with_words(
-    intervals: DataFrame, texts: DataFrame, method: CompactWindows, save: Save
-) -> DataFrame:
-    """Each interval with its ``own`` words, the source's ``other`` words, and their ``shift``."""
+def _words(intervals: DataFrame, texts: DataFrame, save: Save) -> DataFrame:
+    """The ``words`` of the documents on either side of an interval, and their number, ``size``."""
     wanted = save(intervals.select(*KEY).union(intervals.select(*_SOURCE)).distinct())
     involved = salted_lookup(texts, wanted, KEY, "left_semi").dropDuplicates(list(KEY))
-    words = save(involved.select(*KEY, text_udf(_word_lists, "array<int>")("text").alias("words")))
+    words = involved.select(*KEY, text_udf(_word_lists, "array<int>")("text").alias("words"))
+    return save(words.withColumn("size", F.size("words")))
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in portions(batch["size"].to_numpy(), _VERIFIED_WORDS):
+            yield batch[rows]
+
+
+def _verify(batches: Iterator[pa.RecordBatch], method: CompactWindows) -> Iterator[pa.RecordBatch]:
+    for pairs in _portions(batches):
+        own, other, shifts = (Ragged.from_arrow(pairs[name]) for name in ("own", "other", "shifts"))
+        own, other = own.shingles(method.shingle_words), other.shingles(method.shingle_words)
+        rows, origins = shifts.rows(), pairs["own_start"].to_numpy()
+        diagonals = shifts.values + (origins - pairs["other_start"].to_numpy())[rows]
+        for part in portions(np.minimum(own.lengths(), other.lengths())[rows], _VERIFIED_WORDS):
+            row, *edges = method.verify(own, other, rows[part], diagonals[part])
+            keys = [pairs[name].take(row) for name in KEY]
+            edges = [(edge + origins[row]).astype(np.int32) for edge in edges]
+            yield pa.record_batch([*keys, *edges], [*KEY, "start", "end"])
+
+
+def _verified(links: DataFrame, words: DataFrame, method: CompactWindows, save: Save) -> DataFrame:
+    """The ranges of words that an earlier source repeats, about a link's ``shift`` words later."""
+    shifts = F.collect_set("shift").alias("shifts")
+    grouped = links.where(_SOURCE_IS_EARLIER).groupBy(*KEY, *_SOURCE).agg(shifts)
+    pairs = save(grouped.join(words.select(*KEY, "size"), list(KEY)))
+    owners = words.drop("size").hint("merge")
+    sources = owners.toDF(*_SOURCE, "words")
+    by_source, by_owner = find_hot_keys(Sides(pairs, sources, _SOURCE), Sides(pairs, owners, KEY))
+
+    # A pair travels once, with the words that any of its diagonals can reach.
+    low, high = F.array_min("shifts") - method.slack, F.array_max("shifts") + method.slack
+    own_start, other_start = F.greatest(-high, F.lit(0)), F.greatest(low, F.lit(0))
+    other = F.slice("words", other_start + 1, F.col("size") + high - other_start)
+    own = F.slice("words", own_start + 1, other_start + F.size("other") - low - own_start)
+    sourced = salted_join(Sides(pairs, sources, _SOURCE), hot=by_source)
+    half = sourced.select(*KEY, "shifts", other.alias("other"), *_SOURCE)
+    whole = salted_join(Sides(half, owners, KEY), hot=by_owner).select(
+        *KEY,
+        "shifts",
+        own.alias("own"),
+        "other",
+        own_start.alias("own_start"),
+        other_start.alias("other_start"),
+    )
+    sized = whole.withColumn("size", F.size("own") + F.size("other"))
+    return save(sized.mapInArrow(partial(_verify, method=method), _RANGES))
+
 
-    start, shift, end = F.col("start"), F.col("shift"), F.col("end") + method.min_words - 1
-    other_start = F.greatest(start + shift - method.slack, F.lit(0))
-    other = F.slice("words", other_start + 1, end + shift + method.slack - other_start)
-    sourced = shuffled_lookup(intervals, words.toDF(*_SOURCE, "words"), _SOURCE, "inner")
+def _index(batches: Iterator[pa.RecordBatch], method: CompactWindows) -> Iterator[pa.RecordBatch]:
+    for portion in _portions(batches):
+        shingles = Ragged.from_arrow(portion["words"]).shingles(method.shingle_words)
+        rows, carried = shingles.rows(), [*KEY, "is_open"]
+        positions = (shingles.positions() + portion["start"].to_numpy()[rows]).astype(np.int32)
+        columns = [portion[name].take(rows) for name in carried]
+        firsts, runs = run_starts(rows, shingles.values), np.zeros(len(rows), np.int32)
+        runs[firsts] = np.diff(firsts, append=len(rows))
+        columns += [positions, shingles.values.view(np.int64), runs]
+        yield pa.record_batch(columns, [*carried, "position", "shingle", "run"])
+
+
+def _linked_shingles(
+    intervals: DataFrame, words: DataFrame, cuts: DataFrame, method: CompactWindows
+) -> DataFrame:
+    """The shingles of all linked passages. A document ``is_open`` unless one cut holds them all."""
+    passages = intervals.withColumn("end", F.col("end") + method.min_words - 1)
+    settled = "exists(spans, s -> s.start <= linked[0].start AND s.end >= array_max(linked.end))"
     return (
-        sourced.withColumn("other", other)
-        .drop("words")
+        _listed(passages, "linked")
+        .join(_listed(cuts, "spans"), list(KEY), "left")
+        .withColumn("is_open", F.expr(f"{settled} IS NOT TRUE"))
         .join(words.hint("merge"), list(KEY))
-        .select(
-            *KEY,
-            "start",
-            "hashed_start",
-            "hashed_end",
-            F.slice("words", start + 1, end - start).alias("own"),
-            "other",
-            (start + shift - other_start).alias("shift"),
-            F.expr("doc != source_doc OR version != source_version").alias("foreign"),
-        )
+        .select(*KEY, "is_open", "words", F.inline("linked"))
+        .withColumn("size", F.expr("end - start"))
+        .withColumn("words", F.expr("slice(words, start + 1, size)"))
+        .mapInArrow(partial(_index, method=method), _SHINGLES)
     )
 
 
-def _judge(intervals: pa.RecordBatch, method: CompactWindows) -> Iterator[pa.RecordBatch]:
-    own, other = Ragged.from_arrow(intervals["own"]), Ragged.from_arrow(intervals["other"])
-    passed = method.verify(own, other, intervals["shift"].to_numpy())
-    rows = passed.rows()
-    starts = (passed.positions() + intervals["start"].to_numpy()[rows]).astype(np.int32)
+def _needed(
+    shingles: np.ndarray, is_seen: np.ndarray, is_cut: np.ndarray, method: CompactWindows
+) -> int | None:
+    """The shingle that a stretch repeats most, if no source without it could cut more words."""
+    values, counts = np.unique(shingles[is_seen], return_counts=True)
+    if counts.max() == 1:
+        return None
+    commonest = values[counts.argmax()]
+    rest = Ragged(is_seen & (shingles != commonest), bounds_of([len(shingles)]))
+    is_needed = all(is_cut[start:end].all() for _, start, end in zip(*method.stretches(rest)))
+    return int(commonest) if is_needed else None
+
+
+def _probe(batches: Iterator[pa.RecordBatch], method: CompactWindows) -> Iterator[pa.RecordBatch]:
+    for portion in _portions(batches):
+        bounds, seen = bounds_of(portion["size"].to_numpy()), portion["seen"].flatten()
+        origins = np.repeat(bounds[:-1], portion["seen"].value_lengths().to_numpy())
+        at = origins + seen.field("position").to_numpy()
+        holders, shingles = np.zeros((2, bounds[-1]), np.int64)
+        holders[at], shingles[at] = (seen.field(name).to_numpy() for name in ("holders", "shingle"))
+        is_cut = np.zeros(bounds[-1], bool)
+        for origin, stop, spans in zip(bounds, bounds[1:], portion["spans"].to_pylist()):
+            for span in spans or ():
+                is_cut[origin:stop][span["start"] : span["end"]] = True
+
+        rows, positions, needed = [], [], []
+        for row, start, end in zip(*method.stretches(Ragged(holders > 0, bounds))):
+            low, high = bounds[row] + start, bounds[row] + end
+            if not is_cut[low:high].all():
+                part, cut = slice(low, high - method.shingle_words + 1), is_cut[low:high]
+                chosen = start + method.probes(holders[part], cut)
+                needed += [_needed(shingles[part], holders[part] > 0, cut, method)] * len(chosen)
+                rows += [row] * len(chosen)
+                positions += chosen.tolist()
+        keys = [portion[name].take(np.array(rows, np.int64)) for name in KEY]
+        columns = [*keys, pa.array(positions, pa.int32()), pa.array(needed, pa.int64())]
+        yield pa.record_batch(columns, [*KEY, "position", "needed"])
+
+
+def _probes(seen: DataFrame, cuts: DataFrame, method: CompactWindows, save: Save) -> DataFrame:
+    """Those of the ``seen`` shingles whose holders include every source that could cut more."""
+    listed = seen.groupBy(*KEY).agg(
+        F.collect_list(F.struct("position", "shingle", "holders")).alias("seen"),
+        (F.max("position") + method.shingle_words).alias("size"),
+    )
+    hopeful = listed.where(F.size("seen") >= method.width - method.slack)
+    known = hopeful.join(_listed(cuts, "spans"), list(KEY), "left")
+    chosen = save(known.mapInArrow(partial(_probe, method=method), _PROBES))
+    probes = salted_lookup(seen, chosen, [*KEY, "position"], "inner")
+    return save(probes.withColumn("needed", F.coalesce("needed", "shingle")))
+
+
+def _longest_runs(probes: DataFrame, offered: DataFrame, save: Save) -> DataFrame:
+    """Link a word said over and over to its longest earlier run; the earliest may be too short."""
+    first = F.min(F.struct(*_SOURCE, "source_position")).alias("source")
+    longer = Window.partitionBy("shingle").orderBy(F.desc("run"))
+    runs = offered.where("run > 1").groupBy("shingle", "run").agg(first)
+    records = runs.withColumn("record", F.min("source").over(longer)).where("source = record")
+    return (
+        probes.select(*KEY, "position", "shingle")
+        .join(save(records.select("shingle", "run", "source", "source.*")), "shingle")
+        .where(_SOURCE_IS_EARLIER)
+        .groupBy(*KEY, "position")
+        .agg(F.max_by("source", "run").alias("source"))
+        .select(*KEY, "position", "source.*")
+        .selectExpr(*_LINK)
+    )
 
-    def findings(firsts: np.ndarray, lasts: np.ndarray, *content: pa.Array) -> pa.RecordBatch:
-        keys = [intervals[name].take(rows[firsts]) for name in KEY]
-        columns = [*keys, starts[firsts], starts[lasts] + method.min_words, *content]
-        return pa.record_batch(columns, [*KEY, "start", "end", "hash", "first_word"])
 
-    firsts = run_starts(rows, passed.values)
-    lasts = firsts + np.diff(firsts, append=len(rows)) - 1
-    cut = passed.values[firsts] & np.asarray(intervals["foreign"])[rows[firsts]]
-    nothing = [pa.nulls(cut.sum(), kind) for kind in (pa.int64(), pa.int32())]
-    yield findings(firsts[cut], lasts[cut], *nothing)
+def _all_holders(probes: DataFrame, offered: DataFrame, save: Save) -> DataFrame:
+    """Link each probe to every holder of its shingle that also has the ``needed`` one."""
+    both = ["shingle", "needed"]
+    asked = probes.select(*both).distinct()
+    wanted = save(probes.select(F.explode(F.array(*both)).alias("shingle")).distinct())
+    offers = save(salted_lookup(offered.drop("run"), wanted, ["shingle"], "left_semi"))
+    able = offers.selectExpr("shingle AS needed", *_SOURCE).distinct().join(asked, "needed")
+    fitting = save(offers.join(able, ["shingle", *_SOURCE]))
+    met = salted_join(Sides(fitting, probes.select(*both, *KEY, "position"), both))
+    return met.selectExpr(*_LINK)
 
-    low, high = (intervals[name].to_numpy()[rows] for name in ("hashed_start", "hashed_end"))
-    failed = np.flatnonzero(~passed.values & (starts >= low) & (starts < high))
-    hashes = own.shingles(method.min_words).values[failed].view(np.int64)
-    first_words = own.values[own.run_indexes(method.min_words).values[failed]]
-    yield findings(failed, failed, pa.array(hashes), pa.array(first_words))
 
+def _with_other_holders(
+    intervals: DataFrame, words: DataFrame, cuts: DataFrame, method: CompactWindows, save: Save
+) -> DataFrame:
+    """The ``cuts``, and what repeats a holder of its signature other than the earliest."""
+    shingles = save(_linked_shingles(intervals, words, cuts, method))
+    offered = shingles.drop("is_open").toDF(*_SOURCE, "source_position", "shingle", "run")
+    seen = save(
+        _with_earliest(shingles, "shingle", "position", holders=sum_before(F.lit(1)))
+        .where(F.col("is_open") & F.expr(_SOURCE_IS_EARLIER))
+        .selectExpr(*_LINK, "position", "shingle", "holders")
+    )
+    probes = _probes(seen, cuts, method, save)
+    if probes.isEmpty():
+        return cuts
+    likeliest = probes.select(*KEY, *_SOURCE, "shift").union(_longest_runs(probes, offered, save))
+    cuts = cuts.union(_verified(likeliest, words, method, save))
 
-def _verify(batches: Iterator[pa.RecordBatch], method: CompactWindows) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in portions(batch["own"].value_lengths().to_numpy(), _VERIFIED_WORDS):
-            yield from _judge(batch[rows], method)
+    doubted = save(probes.where("holders > 1").select(*KEY).distinct())
+    probes = _probes(salted_lookup(seen, doubted, KEY, "left_semi"), cuts, method, save)
+    if probes.isEmpty():
+        return cuts
+    return cuts.union(_verified(_all_holders(probes, offered, save), words, method, save))
 
 
 def _repeated_spans(documents: DataFrame, method: CompactWindows) -> DataFrame:
     texts = documents.select(*document_key(), F.col("text").alias("text"))
     with workspace(documents.sparkSession, "passages") as save:
-        worded = _with_words(_intervals(texts, method, save), texts, method, save)
-        findings = save(worded.mapInArrow(partial(_verify, method=method), _FINDINGS))
-        failed = findings.where("hash IS NOT NULL")
-        repeats = _with_earliest(failed, ["hash", "first_word"], ["start"]).where(
-            "earliest.doc != doc OR earliest.version != version"
-        )
-        ranges = findings.where("hash IS NULL").union(repeats.select(findings.columns))
-        spans = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
-        return materialize(_join_touching(ranges, KEY).groupBy(*KEY).agg(spans), "spans")
+        intervals = _intervals(texts, method, save)
+        words = _words(intervals, texts, save)
+        cuts = _verified(intervals, words, method, save)
+        cuts = _with_other_holders(intervals, words, cuts, method, save)
+        return materialize(_listed(cuts, "spans"), "spans")
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:

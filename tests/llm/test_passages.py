@@ -1,4 +1,6 @@
 import random
+from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -52,6 +54,47 @@ def test_exact_repeats_are_those_of_a_brute_force_search(spark, tiny_slices):
         assert row.text.split() == [w for at, w in enumerate(text.split()) if at not in expected]
 
 
+def similar_words(texts, longest):
+    """For each text, the words in a passage that is 0.8 similar to an earlier one of its length."""
+    holders = defaultdict(list)
+    for number, words in enumerate(map(words_of, texts)):
+        shingles = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+        diagonals, found = defaultdict(list), set()
+        for at, shingle in enumerate(shingles):
+            for source, place in holders[shingle]:
+                diagonals[source, place - at].append(at)
+        for matches in set(map(tuple, diagonals.values())):
+            for (i, first), (j, last) in combinations(enumerate(matches), 2):
+                size, shared = last - first + 1, j - i + 1
+                if 50 <= size + 4 <= longest and 5 * shared >= 4 * (2 * size - shared):
+                    found.update(range(first, last + 5))
+        yield found
+        for at, shingle in enumerate(shingles):
+            holders[shingle].append((number, at))
+
+
+def cut_words(spark, texts):
+    rows = sorted(cut_repeated_passages(documents(spark, enumerate(texts))).collect())
+    return [{at for start, end in row.removed_spans for at in range(start, end)} for row in rows]
+
+
+@pytest.mark.slow
+def test_earlier_decoys_do_not_hide_the_source_of_a_near_repeat(spark, tiny_slices):
+    # Made up for the test: each shingle of a passage is first seen in texts that do not repeat it.
+    decoys, sources, copies = [], [], []
+    for case in range(12):
+        words = prose(55, case).split()
+        for number, part in enumerate([words[:45], words[10:]] * 8):
+            decoys.append(" ".join([prose(30, (case, number)), *part, prose(30, [case, number])]))
+        decoys += [edited(" ".join(words), at, at + 5, at + 10) for at in range(8, 36, 3)]
+        sources.append(" ".join(words))
+        copies.append(edited(sources[-1], 25))
+    texts = [*decoys, *sources, *copies]
+    expected = list(similar_words(texts, longest=50))
+    assert expected[-12:] == [set(range(55))] * 12
+    assert cut_words(spark, texts)[-24:] == expected[-24:]
+
+
 @pytest.mark.slow
 def test_near_repeats_and_odd_rows(spark):
     shared, short, long = prose(150, "shared"), prose(49, "short"), prose(120_000, "long")
