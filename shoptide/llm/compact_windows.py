@@ -8,6 +8,7 @@ that share a whole band of min-hashes.
 """
 
 from dataclasses import dataclass
+from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
@@ -62,11 +63,11 @@ class Windows(NamedTuple):
 
 @dataclass(frozen=True)
 class CompactWindows:
-    """Passages of ``min_words`` are duplicates if their shingles' similarity is ``threshold``.
+    """Passages of ``min_words`` or more are duplicates at a shingle similarity of ``threshold``.
 
-    They are candidates if they agree in all ``hashes_per_band`` min-hashes of one of the ``bands``.
-    With the defaults that finds 95% of the shortest passages at the threshold, and more of all
-    that are longer or closer.
+    They are candidates if ``min_words`` of each agree in all ``hashes_per_band`` min-hashes of one
+    of the ``bands``. With the defaults that finds 95% of the shortest passages at the threshold,
+    and more of all that are longer or closer.
     """
 
     min_words: int = 50
@@ -105,16 +106,21 @@ class CompactWindows:
         return Windows(*map(np.concatenate, zip(*found)))
 
     def stretches(self, matched: Ragged) -> Stretches:
-        """The passages with enough ``matched`` shingles, joined where they touch.
+        """The passages of any length with enough ``matched`` shingles, joined where they touch.
 
         The first and last shingle must be among those that match, so a repeated passage does not
         draw in the words around it.
         """
         at = np.flatnonzero(matched.values)
         rows = np.searchsorted(matched.bounds, at, "right") - 1
-        last = np.searchsorted(at, at + self.width) - 1
-        enough = (rows[last] == rows) & (last - np.arange(len(at)) + 1 >= self.width - self.slack)
-        passed = enough & (at[last] - at + 1 >= self.width)
+        # With m matches in n shingles, m / (2n - m) reaches the threshold if m * gain >= n * cost.
+        part, whole = Fraction(self.threshold).limit_denominator().as_integer_ratio()
+        gain, cost = part + whole, 2 * part
+        # Each row begins too low for a passage to reach it from the row before.
+        balance = (np.arange(len(at)) - rows * (len(at) + 1)) * gain - at * cost
+        best_from_end = np.maximum.accumulate(balance[::-1])
+        last = len(at) - 1 - np.searchsorted(best_from_end, balance - gain + cost)
+        passed = at[last] - at + 1 >= self.width
         rows, starts = rows[passed], at[passed]
         ends = np.maximum.accumulate(at[last[passed]]) + self.shingle_words
         firsts = run_starts(rows, np.cumsum(starts > np.roll(ends, 1)))
@@ -150,7 +156,9 @@ class CompactWindows:
         rarest shingles of a passage. Unless it bridges two cuts, it also has a shingle with an
         uncut word. Of these two sets, the one with fewer holders is taken.
         """
-        size, spare = len(holders), min(self.slack, self.width - 1)
+        # Any similar passage has ``width`` shingles in a row with at most ``spare`` unmatched.
+        size, longest = len(holders), 2 * self.width - 1
+        spare = min(longest - required_overlap(self.threshold, 2 * longest), self.width - 1)
         # Ties go by a fixed pattern, so that overlapping passages choose the same shingles.
         order = np.lexsort((np.arange(size) % self.width, holders))
         ranks = sliding_window_view(order.argsort().astype(np.int32), self.width)

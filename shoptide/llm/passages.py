@@ -3,7 +3,8 @@
 1. Every text becomes compact windows, and each window is linked to the earliest one with its
    signature. A passage that a million documents share gives a million links, not their pairs.
 2. The links from one document to another that touch on one diagonal are joined into an interval.
-3. The words of both sides are fetched and verified along the interval's whole diagonal.
+3. The words of both sides are fetched and verified along the interval's whole diagonal. Every
+   stretch of it that is long enough counts by its own similarity.
 4. What stays uncut may repeat any other holder of its signature. So the shingles of all linked
    passages are indexed, and a passage is open if earlier documents have enough of its shingles
    between them. That settles boilerplate amid new text without forming a pair.

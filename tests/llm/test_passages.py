@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from shoptide.llm.arrays import Ragged, bounds_of
 from shoptide.llm.compact_windows import CompactWindows, covering_nodes
 from shoptide.llm.passages import cut_repeated_passages, drop_repeated_passages
 from tests.llm.corpus import assert_extras_untouched, documents, edited, prose, words_of
@@ -54,7 +55,7 @@ def test_exact_repeats_are_those_of_a_brute_force_search(spark, tiny_slices):
         assert row.text.split() == [w for at, w in enumerate(text.split()) if at not in expected]
 
 
-def similar_words(texts, longest):
+def similar_words(texts):
     """For each text, the words in a passage that is 0.8 similar to an earlier one of its length."""
     holders = defaultdict(list)
     for number, words in enumerate(map(words_of, texts)):
@@ -66,7 +67,7 @@ def similar_words(texts, longest):
         for matches in set(map(tuple, diagonals.values())):
             for (i, first), (j, last) in combinations(enumerate(matches), 2):
                 size, shared = last - first + 1, j - i + 1
-                if 50 <= size + 4 <= longest and 5 * shared >= 4 * (2 * size - shared):
+                if size + 4 >= 50 and 5 * shared >= 4 * (2 * size - shared):
                     found.update(range(first, last + 5))
         yield found
         for at, shingle in enumerate(shingles):
@@ -90,11 +91,47 @@ def test_earlier_decoys_do_not_hide_the_source_of_a_near_repeat(spark, tiny_slic
         sources.append(" ".join(words))
         copies.append(edited(sources[-1], 25))
     texts = [*decoys, *sources, *copies]
-    expected = list(similar_words(texts, longest=50))
+    expected = list(similar_words(texts))
     assert expected[-12:] == [set(range(55))] * 12
     assert cut_words(spark, texts)[-24:] == expected[-24:]
 
 
+@pytest.mark.slow
+def test_edits_of_several_words_count_against_the_whole_passage(spark):
+    # Made up for the test: copies with a run of words replaced, the last three too far gone.
+    cases = [(100, 49, 2), (58, 28, 2), (100, 47, 6), (160, 20, 4)]
+    cases += [(57, 28, 2), (100, 46, 7), (70, 30, 5)]
+    sources = [prose(case[0], case) for case in cases]
+    copies = [edited(text, *range(at, at + run)) for text, (_, at, run) in zip(sources, cases)]
+    texts = [*sources, *[f"{prose(9, n)} {text} {prose(9, [n])}" for n, text in enumerate(copies)]]
+    expected = list(similar_words(texts))
+    assert [len(words) for words in expected[-7:]] == [100, 58, 100, 160, 0, 0, 0]
+    assert cut_words(spark, texts) == expected
+
+
+@pytest.mark.slow
+def test_a_line_before_a_repeated_word_is_cut_only_if_one_text_has_both(spark):
+    # Made up for the test: junk that says one word over and over.
+    line, junk = prose(13, "line"), "again " * 120
+    texts = ["again " * 8 + prose(60, "short"), junk, f"{line} one {junk}", f"{line} two {junk}"]
+    assert cut_words(spark, texts) == [set(), set(), set(range(14, 134)), set(range(134))]
+
+
+@given(st.lists(st.lists(st.tuples(st.integers(0, 14), st.integers(0, 4)), max_size=5), max_size=4))
+def test_stretches_are_those_of_a_brute_force_search(runs):
+    rows = [[flag for hit, miss in row for flag in [True] * hit + [False] * miss] for row in runs]
+    expected = {
+        (number, word)
+        for number, row in enumerate(rows)
+        for first, last in combinations(np.flatnonzero(row), 2)
+        if last - first >= 9 and 9 * sum(row[first : last + 1]) >= 8 * (last - first + 1)
+        for word in range(first, last + 5)
+    }
+    matched = Ragged(np.array(sum(rows, []), bool), bounds_of([len(row) for row in rows]))
+    found = zip(*CompactWindows(min_words=14).stretches(matched))
+    assert {(row, word) for row, start, end in found for word in range(start, end)} == expected
+
+
 @pytest.mark.slow
 def test_near_repeats_and_odd_rows(spark):
     shared, short, long = prose(150, "shared"), prose(49, "short"), prose(120_000, "long")
