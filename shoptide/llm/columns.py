@@ -48,15 +48,20 @@ def document_key(*more: str) -> list[Column]:
     ]
 
 
-def attach(documents: DataFrame, facts: DataFrame, *more: str) -> tuple[DataFrame, Column]:
+def attach(
+    documents: DataFrame,
+    facts: DataFrame,
+    *more: str,
+    fits: Callable[[DataFrame], bool] = is_small,
+) -> tuple[DataFrame, Column]:
     """Join a written table with at most one row per ``document_key(*more)`` to the documents.
 
     The facts arrive as one struct column, null where there are none. It is returned as well, to
-    be read and then dropped.
+    be read and then dropped. The table is broadcast if it ``fits``.
     """
     key, name = unused_name(documents, "key"), unused_name(documents, "facts")
     keyed = documents.withColumn(key, F.struct(*document_key(*more)))
     packed = facts.select(F.struct("*").alias(name))
     same = [F.col(key)[part] == F.col(name)[part] for part in KEY]
-    joined = keyed.join(F.broadcast(packed) if is_small(facts) else packed, same, "left")
+    joined = keyed.join(F.broadcast(packed) if fits(facts) else packed, same, "left")
     return joined.drop(key), F.col(name)

@@ -7,14 +7,16 @@ width of text. Intersecting the windows of several hash functions gives the inte
 that share a whole band of min-hashes.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from shoptide.llm.alignment import required_overlap
+from shoptide.llm.alignment import TOLERANCE, required_overlap
 from shoptide.llm.arrays import Ragged, bounds_of, hash_tuples, permutations, ranges, run_starts
 
 _PLACE_BITS = np.uint64(2**32 - 1)
@@ -61,6 +63,18 @@ class Windows(NamedTuple):
     last: np.ndarray
 
 
+class ProbePair(NamedTuple):
+    """The run of equal shingles that begins at ``probe``, and a shingle that is needed with it.
+
+    That one lies at ``first`` to ``last``, and at most ``reach`` shingles part the two matches.
+    """
+
+    probe: int
+    first: int
+    last: int
+    reach: int
+
+
 @dataclass(frozen=True)
 class CompactWindows:
     """Passages of ``min_words`` or more are duplicates at a shingle similarity of ``threshold``.
@@ -86,6 +100,12 @@ class CompactWindows:
         """How many of them may go unmatched, and so how far insertions may shift the others."""
         return self.width - required_overlap(self.threshold, 2 * self.width)
 
+    @cached_property
+    def _rates(self) -> tuple[int, int]:
+        """With m matches in n shingles, m / (2n - m) is enough if m * gain >= n * cost."""
+        part, whole = Fraction(self.threshold).limit_denominator().as_integer_ratio()
+        return part + whole, 2 * part
+
     def windows(self, words: Ragged) -> Windows:
         shingles = words.shingles(self.shingle_words)
         passages = shingles.run_indexes(self.width)
@@ -113,9 +133,7 @@ class CompactWindows:
         """
         at = np.flatnonzero(matched.values)
         rows = np.searchsorted(matched.bounds, at, "right") - 1
-        # With m matches in n shingles, m / (2n - m) reaches the threshold if m * gain >= n * cost.
-        part, whole = Fraction(self.threshold).limit_denominator().as_integer_ratio()
-        gain, cost = part + whole, 2 * part
+        gain, cost = self._rates
         # Each row begins too low for a passage to reach it from the row before.
         balance = (np.arange(len(at)) - rows * (len(at) + 1)) * gain - at * cost
         best_from_end = np.maximum.accumulate(balance[::-1])
@@ -168,3 +186,60 @@ class CompactWindows:
             choices.append(np.flatnonzero(uncut))
         chosen = min(choices, key=lambda choice: holders[choice].sum())
         return chosen[holders[chosen] > 0]
+
+    def _could_cut(self, matched: np.ndarray, is_cut: np.ndarray) -> np.ndarray:
+        """Which of the ``matched`` shingles make a passage that has an uncut word."""
+        inside = np.zeros(len(is_cut), bool)
+        if matched.sum() >= self.width - self.slack:
+            for _, start, end in zip(*self.stretches(Ragged(matched, bounds_of([len(matched)])))):
+                inside[start:end] = not is_cut[start:end].all()
+        return matched & inside[: len(matched)]
+
+    def _surplus(self, matched: np.ndarray) -> float:
+        """How many more unmatched shingles the best piece of ``matched`` could make up for."""
+        gain, cost = self._rates
+        balance = bounds_of(matched * gain - cost)
+        return (balance - np.minimum.accumulate(balance)).max() / cost
+
+    def probe_pairs(
+        self, shingles: np.ndarray, holders: np.ndarray, is_cut: np.ndarray
+    ) -> Iterator[ProbePair]:
+        """The :meth:`probes`, as pairs of which a source must match one whole to cut more words.
+
+        A probe that needs no other shingle is paired with itself. The run of one word has very many
+        holders, so it only stands alone where it makes a passage by itself. Any other passage goes
+        from such a run to another shingle, and somewhere it does so over a gap that the surplus of
+        the two sides makes up for. So the run is paired with each shingle within that reach.
+        """
+        is_seen, firsts = holders > 0, run_starts(shingles)
+        sizes = np.diff(firsts, append=len(shingles))
+        lasts, values = firsts + sizes - 1, shingles[firsts]
+        is_probe = np.zeros(len(firsts), bool)
+        is_probe[np.searchsorted(lasts, self.probes(holders, is_cut))] = True
+        repeated = np.unique(values[is_probe & (sizes > 1)])
+        is_repeated = np.isin(values, repeated)
+        is_single = is_probe & ~is_repeated
+
+        # The shingle that the stretch repeats most is needed, if nothing more is cut without it.
+        distinct, counts = np.unique(shingles[is_seen], return_counts=True)
+        is_commonest = shingles == distinct[counts.argmax()]
+        is_needed = counts.max() > 1 and not self._could_cut(is_seen & ~is_commonest, is_cut).any()
+        needed = (*np.flatnonzero(is_commonest)[[0, -1]], len(shingles))
+        for probe in firsts[is_single]:
+            yield ProbePair(probe, *needed) if is_needed else ProbePair(probe, probe, probe, 0)
+
+        is_neighbour = is_seen[firsts] & ~is_single
+        unprobed = self._surplus(np.repeat(is_neighbour & ~is_repeated, sizes))
+        for value in repeated:
+            is_own = shingles == value
+            is_alone, surplus = self._could_cut(is_own, is_cut), self._surplus(is_own)
+            # Of two runs, the one with the greater surplus reaches the other.
+            reach = int(surplus + max(surplus, unprobed) + TOLERANCE)
+            for first, last in zip(firsts[values == value], lasts[values == value]):
+                if is_alone[first]:
+                    yield ProbePair(first, first, last, 0)
+                    continue
+                low = np.searchsorted(lasts, first - reach - 1)
+                for other in range(low, np.searchsorted(firsts, last + reach + 1, "right")):
+                    if is_neighbour[other] and values[other] != value:
+                        yield ProbePair(first, firsts[other], lasts[other], reach)

@@ -7,11 +7,14 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from shoptide.llm import passages
 from shoptide.llm.arrays import Ragged, bounds_of
 from shoptide.llm.compact_windows import CompactWindows, covering_nodes
 from shoptide.llm.passages import cut_repeated_passages, drop_repeated_passages
+from shoptide.operators import joins
+from shoptide.storage import materialize
 from tests.llm.corpus import assert_extras_untouched, documents, edited, prose, words_of
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, final_plan
 
 
 def tree_windows(values, left, right, width):
@@ -162,3 +165,61 @@ def test_near_repeats_and_odd_rows(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert cut_repeated_passages(documents(spark, [])).collect() == []
+
+
+@pytest.mark.slow
+def test_runs_of_a_frequent_word_do_not_meet_all_its_holders(spark, monkeypatch):
+    # Made up for the test: junk whose two words occur in many texts, but together only in the last.
+    texts = [f"{word} " * 55 + prose(5, (word, n)) for n in range(40) for word in ("on", "off")]
+    texts += [f"lone{n} " * 55 for n in range(2)]
+    texts += [f"lone{n} " * 60 + "on " * 30 + "off " * 60 for n in range(2)]
+    verify, pair_counts = passages._verified, []
+
+    def counted(paired, *rest):
+        pair_counts.append(paired.select("doc", "source_doc").distinct().count())
+        return verify(paired, *rest)
+
+    monkeypatch.setattr(passages, "_verified", counted)
+    assert cut_words(spark, texts) == list(similar_words(texts))
+    assert max(pair_counts[1:]) < 10
+
+
+_RUNS = st.lists(st.tuples(st.integers(1, 5), st.sampled_from([1, 1, 2, 4, 9, 30])), max_size=8)
+
+
+@given(_RUNS, st.lists(st.integers(0, 9), min_size=6, max_size=6), st.randoms(use_true_random=True))
+def test_any_source_that_cuts_more_matches_a_whole_probe_pair(runs, rarity, chance):
+    method = CompactWindows(min_words=14)
+    own = np.array([shingle for shingle, size in runs for _ in range(size)], np.int64)
+
+    def stretches(matched):
+        return zip(*method.stretches(Ragged(matched, bounds_of([len(matched)])))[1:])
+
+    for start, end in stretches(np.array(rarity)[own] > 0):
+        shingles, is_cut = own[start : end - 4], np.zeros(end - start, bool)
+        holders = np.array(rarity)[shingles]
+        for at in chance.sample(range(len(is_cut)), chance.randint(0, 2)):
+            is_cut[at : at + 20] = True
+        pairs = [] if is_cut.all() else list(method.probe_pairs(shingles, holders, is_cut))
+        for _ in range(20):
+            matched = holders > 0
+            for at in chance.sample(range(len(shingles)), 3):
+                matched[at : at + chance.choice([0, 1, 3, 30])] = False
+            if any(not is_cut[low:high].all() for low, high in stretches(matched)):
+                places = np.flatnonzero(matched)
+                assert any(
+                    (abs(places[(places >= first) & (places <= last)] - at) <= reach + 1).any()
+                    for probe, first, last, reach in pairs
+                    for at in places[places >= probe]
+                    if (shingles[probe : at + 1] == shingles[probe]).all()
+                )
+
+
+def test_many_keys_are_not_broadcast_however_well_they_compress(spark):
+    wanted = materialize(spark.range(joins.MAX_BROADCAST_ROWS + 1), "keys")
+    assert joins.is_small(wanted) and not joins.has_few_rows(wanted)
+
+
+def test_dropping_emptied_texts_takes_one_python_worker(spark):
+    kept = drop_repeated_passages(documents(spark, [(n, prose(60, "same")) for n in range(2)]))
+    assert final_plan(kept).count("ArrowEvalPython") == 1
