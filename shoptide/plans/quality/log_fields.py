@@ -10,9 +10,11 @@ from shoptide.storage import materialize
 from shoptide.streaming.warehouse import Warehouse, replay
 
 _FIELD = ("dest", "vc", "field_path")
+_VALUE = (*_FIELD, "kind", "text")
 _MEMBERS = "map<string,variant>"
-# How many levels of objects one pass over the records opens.
-_LEVELS_PER_PASS = 2
+# Finding a value's type is dear, so it is only asked where the text could be an object or a list.
+_KIND = """CASE WHEN startswith(text, '{') OR startswith(text, '[')
+    THEN substring_index(schema_of_variant(value), '<', 1) ELSE 'STRING' END"""
 
 
 def _top_fields(warehouse: Warehouse, dest: str) -> DataFrame:
@@ -44,6 +46,15 @@ def _opened(fields: DataFrame) -> DataFrame:
     )
 
 
+def _described(fields: DataFrame) -> DataFrame:
+    """Add each value's ``kind`` and ``text``. All lists count as one text, and a null has none."""
+    return (
+        fields.withColumn("text", F.col("value").cast("string"))
+        .withColumn("kind", F.expr(_KIND))
+        .withColumn("text", F.expr("if(kind = 'ARRAY', '', text)"))
+    )
+
+
 def _summed(fields: DataFrame, *keys: str, **more: str) -> DataFrame:
     measures = {"record_ct": "sum(record_ct)", **more}
     measures |= {"first_ts": "min(first_ts)", "last_ts": "max(last_ts)"}
@@ -53,21 +64,20 @@ def _summed(fields: DataFrame, *keys: str, **more: str) -> DataFrame:
 def field_inventory(warehouse: Warehouse) -> DataFrame:
     """Per log, app version and field at any depth: its records, distinct values and time span.
 
-    One pass counts each distinct value. Objects that lie deeper than it looks are counted like
-    values, and further passes open just those.
+    One pass counts each distinct value of the records and their parts. Objects that lie deeper are
+    counted like values, and further passes open just those.
     """
     fields = reduce(DataFrame.union, [_top_fields(warehouse, dest) for dest in OUTPUTS])
-    kind = F.regexp_extract(F.schema_of_variant("value"), r"^\w+", 0)
     passes = []
     while not passes or not fields.isEmpty():
-        for _ in range(_LEVELS_PER_PASS):
-            fields = _opened(fields)
-        described = fields.withColumns({"kind": kind, "text": F.col("value").cast("string")})
-        passes.append(materialize(_summed(described, *_FIELD, "kind", "text"), "field-values"))
+        passes.append(materialize(_summed(_described(_opened(fields)), *_VALUE), "field-values"))
         objects = passes[-1].where("kind = 'OBJECT'")
         fields = objects.withColumn("value", F.parse_json("text")).select(fields.columns)
-    values = reduce(DataFrame.union, passes).where("kind NOT IN ('OBJECT', 'VOID')")
-    return _summed(values, *_FIELD, value_ct="count(DISTINCT if(kind = 'ARRAY', NULL, text))")
+    values = reduce(DataFrame.union, passes).where("kind != 'OBJECT' AND text IS NOT NULL")
+    if len(passes) > 1:
+        # A key with a dot in it can spell the path of a deeper field.
+        values = _summed(values, *_VALUE)
+    return _summed(values, *_FIELD, value_ct="count_if(kind != 'ARRAY')")
 
 
 def log_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
