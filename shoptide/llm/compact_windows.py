@@ -125,6 +125,14 @@ class CompactWindows:
             found.append((rows[firsts], signature, centre, starts[firsts], starts[lasts]))
         return Windows(*map(np.concatenate, zip(*found)))
 
+    def _furthest(self, at: np.ndarray, rows: np.ndarray | int) -> np.ndarray:
+        """For each of the matches ``at``, the last one up to which there are enough of them."""
+        gain, cost = self._rates
+        # Each row begins too low for a passage to reach it from the row before.
+        balance = (np.arange(len(at)) - rows * (len(at) + 1)) * gain - at * cost
+        best_from_end = np.maximum.accumulate(balance[::-1])
+        return len(at) - 1 - np.searchsorted(best_from_end, balance - gain + cost)
+
     def stretches(self, matched: Ragged) -> Stretches:
         """The passages of any length with enough ``matched`` shingles, joined where they touch.
 
@@ -133,11 +141,7 @@ class CompactWindows:
         """
         at = np.flatnonzero(matched.values)
         rows = np.searchsorted(matched.bounds, at, "right") - 1
-        gain, cost = self._rates
-        # Each row begins too low for a passage to reach it from the row before.
-        balance = (np.arange(len(at)) - rows * (len(at) + 1)) * gain - at * cost
-        best_from_end = np.maximum.accumulate(balance[::-1])
-        last = len(at) - 1 - np.searchsorted(best_from_end, balance - gain + cost)
+        last = self._furthest(at, rows)
         passed = at[last] - at + 1 >= self.width
         rows, starts = rows[passed], at[passed]
         ends = np.maximum.accumulate(at[last[passed]]) + self.shingle_words
@@ -146,11 +150,10 @@ class CompactWindows:
         origins = matched.bounds[rows[firsts]]
         return Stretches(rows[firsts], starts[firsts] - origins, ends[lasts] - origins)
 
-    def verify(self, own: Ragged, other: Ragged, rows: np.ndarray, shifts: np.ndarray) -> Stretches:
-        """The passages in ``rows`` of ``own`` that ``other`` repeats about ``shifts`` words later.
-
-        Both sides are shingles, and each diagonal is followed as far as both go.
-        """
+    def _opposite(
+        self, own: Ragged, other: Ragged, rows: np.ndarray, shifts: np.ndarray
+    ) -> tuple[Ragged, np.ndarray, np.ndarray]:
+        """The own side of each diagonal, the other side at every drift, and where they begin."""
         slack, sizes = self.slack, other.lengths()[rows]
         begin = np.maximum(-shifts - slack, 0)
         end = np.minimum(sizes - shifts + slack, own.lengths()[rows])
@@ -159,41 +162,62 @@ class CompactWindows:
         # Padded with different fillers, the two sides lie opposite each other.
         mine = _slices(own, rows, begin, end).padded(slack, slack, 0)
         theirs = _slices(other, rows, low + before, high - after).padded(before, after, 1)
-        size = len(mine.values) - 2 * slack
-        matched, inner = np.zeros(len(mine.values), bool), slice(slack, slack + size)
-        for drift in range(2 * slack + 1):
-            matched[inner] |= mine.values[inner] == theirs.values[drift : drift + size]
-        diagonal, start, stop = self.stretches(mine.with_values(matched))
-        origins = begin[diagonal] - slack
-        return Stretches(rows[diagonal], start + origins, stop + origins)
+        drifted = sliding_window_view(np.pad(theirs.values, slack, "edge"), len(mine.values))
+        return mine, drifted, begin - slack
 
-    def probes(self, holders: np.ndarray, is_cut: np.ndarray) -> np.ndarray:
-        """Shingles of a stretch, one of which any source has that would cut more of its words.
+    def verify(self, own: Ragged, other: Ragged, rows: np.ndarray, shifts: np.ndarray) -> Stretches:
+        """The passages in ``rows`` of ``own`` that ``other`` repeats about ``shifts`` words later.
 
-        ``holders`` counts the earlier occurrences of each shingle. A source cannot lack all the
-        rarest shingles of a passage. Unless it bridges two cuts, it also has a shingle with an
-        uncut word. Of these two sets, the one with fewer holders is taken.
+        Both sides are shingles, and each diagonal is followed as far as both go.
         """
-        # Any similar passage has ``width`` shingles in a row with at most ``spare`` unmatched.
-        size, longest = len(holders), 2 * self.width - 1
-        spare = min(longest - required_overlap(self.threshold, 2 * longest), self.width - 1)
+        mine, drifted, origins = self._opposite(own, other, rows, shifts)
+        matched = np.zeros(len(mine.values), bool)
+        for theirs in drifted:
+            matched |= mine.values == theirs
+        diagonal, start, stop = self.stretches(mine.with_values(matched))
+        return Stretches(rows[diagonal], start + origins[diagonal], stop + origins[diagonal])
+
+    def shifts_near(
+        self, own: Ragged, other: Ragged, rows: np.ndarray, shifts: np.ndarray
+    ) -> np.ndarray:
+        """The rows and shifts within the slack of these, at which some shingle matches exactly."""
+        mine, drifted, _ = self._opposite(own, other, rows, shifts)
+        hits = [np.logical_or.reduceat(mine.values == each, mine.bounds[:-1]) for each in drifted]
+        drift, diagonal = np.nonzero(hits)
+        return np.stack([rows[diagonal], shifts[diagonal] + drift - self.slack])
+
+    def probes(self, runs: np.ndarray, holders: np.ndarray, is_cut: np.ndarray) -> np.ndarray:
+        """Runs of a stretch, one of which any source has that would cut more of its words.
+
+        For each shingle, ``runs`` numbers its run and ``holders`` counts its earlier occurrences.
+        The rarest are taken first, or those with an uncut word, whichever has fewer holders.
+        """
+
+        def take_until_settled(order: np.ndarray) -> np.ndarray:
+            taken, others, is_left = order[:0], holders > 0, np.ones(len(runs), bool)
+            while (others := self._could_cut(others & is_left[runs], is_cut)).any():
+                order = order[others[order]]
+                # A step takes one shingle, or as many as add half to the holders so far.
+                count = holders[order].cumsum().searchsorted(holders[taken].sum() // 2, "right")
+                taken = np.append(taken, order[: max(count, 1)])
+                is_left[runs[taken]] = False
+            return taken
+
         # Ties go by a fixed pattern, so that overlapping passages choose the same shingles.
-        order = np.lexsort((np.arange(size) % self.width, holders))
-        ranks = sliding_window_view(order.argsort().astype(np.int32), self.width)
-        choices = [order[np.unique(np.partition(ranks, spare)[:, : spare + 1])]]
-        if is_cut[run_starts(is_cut)].sum() < 2:
-            uncut = ~sliding_window_view(is_cut, self.shingle_words).all(axis=1)
-            choices.append(np.flatnonzero(uncut))
-        chosen = min(choices, key=lambda choice: holders[choice].sum())
-        return chosen[holders[chosen] > 0]
+        rarity = (np.arange(len(holders)) % self.width, holders)
+        is_covered = sliding_window_view(is_cut, self.shingle_words).all(axis=1)
+        choices = map(take_until_settled, [np.lexsort(rarity), np.lexsort((*rarity, is_covered))])
+        return runs[min(choices, key=lambda choice: holders[choice].sum())]
 
     def _could_cut(self, matched: np.ndarray, is_cut: np.ndarray) -> np.ndarray:
         """Which of the ``matched`` shingles make a passage that has an uncut word."""
-        inside = np.zeros(len(is_cut), bool)
-        if matched.sum() >= self.width - self.slack:
-            for _, start, end in zip(*self.stretches(Ragged(matched, bounds_of([len(matched)])))):
-                inside[start:end] = not is_cut[start:end].all()
-        return matched & inside[: len(matched)]
+        at, uncut_before = np.flatnonzero(matched), bounds_of(~is_cut)
+        last = at[self._furthest(at, 0)]
+        has_uncut = uncut_before[last + self.shingle_words] > uncut_before[at]
+        passed = has_uncut & (last - at + 1 >= self.width)
+        inside = np.zeros(len(matched), bool)
+        inside[at] = at <= np.maximum.accumulate(np.where(passed, last, -1))
+        return inside
 
     def _surplus(self, matched: np.ndarray) -> float:
         """How many more unmatched shingles the best piece of ``matched`` could make up for."""
@@ -201,6 +225,32 @@ class CompactWindows:
         balance = bounds_of(matched * gain - cost)
         return (balance - np.minimum.accumulate(balance)).max() / cost
 
+    def _with_needed(
+        self,
+        probes: np.ndarray,
+        shingles: np.ndarray,
+        is_seen: np.ndarray,
+        is_refrain: np.ndarray,
+        is_cut: np.ndarray,
+    ) -> Iterator[ProbePair]:
+        """Pair the probes that only make a passage together with a refrain.
+
+        They get the nearest refrains, until no passage through them can do without all of those.
+        """
+        is_free = (is_refrain | self._could_cut(is_seen & ~is_refrain, is_cut))[probes]
+        yield from (ProbePair(probe, probe, probe, 0) for probe in probes[is_free])
+        probes = probes[~is_free]
+        while len(probes):
+            others, needed = is_seen, []
+            while (others := self._could_cut(others, is_cut))[probes[0]]:
+                places = np.flatnonzero(others & is_refrain)
+                nearest = places[abs(places - probes[0]).argmin()]
+                needed.append(np.flatnonzero(is_seen & (shingles == shingles[nearest])))
+                others[needed[-1]] = False
+            for probe in probes[~others[probes]]:
+                yield from (ProbePair(probe, at[0], at[-1], len(shingles)) for at in needed)
+            probes = probes[others[probes]]
+
     def probe_pairs(
         self, shingles: np.ndarray, holders: np.ndarray, is_cut: np.ndarray
     ) -> Iterator[ProbePair]:
@@ -210,25 +260,26 @@ class CompactWindows:
         holders, so it only stands alone where it makes a passage by itself. Any other passage goes
         from such a run to another shingle, and somewhere it does so over a gap that the surplus of
         the two sides makes up for. So the run is paired with each shingle within that reach.
+
+        A refrain is a shingle said over and over. Those of a repeated phrase are few but would
+        reach far, so they are paired with the run wherever they lie and count for no surplus.
         """
         is_seen, firsts = holders > 0, run_starts(shingles)
         sizes = np.diff(firsts, append=len(shingles))
         lasts, values = firsts + sizes - 1, shingles[firsts]
         is_probe = np.zeros(len(firsts), bool)
-        is_probe[np.searchsorted(lasts, self.probes(holders, is_cut))] = True
+        is_probe[self.probes(np.repeat(np.arange(len(firsts)), sizes), holders, is_cut)] = True
         repeated = np.unique(values[is_probe & (sizes > 1)])
         is_repeated = np.isin(values, repeated)
         is_single = is_probe & ~is_repeated
-
-        # The shingle that the stretch repeats most is needed, if nothing more is cut without it.
-        distinct, counts = np.unique(shingles[is_seen], return_counts=True)
-        is_commonest = shingles == distinct[counts.argmax()]
-        is_needed = counts.max() > 1 and not self._could_cut(is_seen & ~is_commonest, is_cut).any()
-        needed = (*np.flatnonzero(is_commonest)[[0, -1]], len(shingles))
-        for probe in firsts[is_single]:
-            yield ProbePair(probe, *needed) if is_needed else ProbePair(probe, probe, probe, 0)
+        _, which, counts = np.unique(shingles, return_inverse=True, return_counts=True)
+        is_refrain = is_seen & (counts[which] > self.shingle_words)
+        yield from self._with_needed(firsts[is_single], shingles, is_seen, is_refrain, is_cut)
 
         is_neighbour = is_seen[firsts] & ~is_single
+        phrases = np.setdiff1d(values[is_neighbour & is_refrain[firsts]], values[sizes > 1])
+        spreads = [np.flatnonzero(is_seen & (shingles == value))[[0, -1]] for value in phrases]
+        is_neighbour &= ~np.isin(values, phrases)
         unprobed = self._surplus(np.repeat(is_neighbour & ~is_repeated, sizes))
         for value in repeated:
             is_own = shingles == value
@@ -239,6 +290,7 @@ class CompactWindows:
                 if is_alone[first]:
                     yield ProbePair(first, first, last, 0)
                     continue
+                yield from (ProbePair(first, *spread, len(shingles)) for spread in spreads)
                 low = np.searchsorted(lasts, first - reach - 1)
                 for other in range(low, np.searchsorted(firsts, last + reach + 1, "right")):
                     if is_neighbour[other] and values[other] != value:

@@ -184,6 +184,51 @@ def test_runs_of_a_frequent_word_do_not_meet_all_its_holders(spark, monkeypatch)
     assert max(pair_counts[1:]) < 10
 
 
+def pairs_of_last_search(spark, monkeypatch, texts):
+    """How many pairs the search among all holders verifies. The cuts must be brute force's."""
+    search, counts = passages._all_holders, [0]
+
+    def counted(*arguments):
+        paired = search(*arguments)
+        counts.append(paired.count())
+        return paired
+
+    monkeypatch.setattr(passages, "_all_holders", counted)
+    assert cut_words(spark, texts) == list(similar_words(texts))
+    return counts[-1]
+
+
+@pytest.mark.slow
+def test_frequent_passages_and_phrases_do_not_pair_all_their_holders(spark, monkeypatch):
+    # Made up for the test: a notice, a rare word, and junk that repeats a phrase. Earlier texts
+    # have each rare word beside the notice or beside the junk, but never beside both.
+    notice, junk = prose(60, "notice"), "buy now " * 60
+    texts = [text for n in range(20) for text in (f"{notice} rare{n}", f"rare{n} {junk}")]
+    texts += [f"{notice} rare{n} new{n} rare{n} {junk}" for n in range(20)]
+    assert pairs_of_last_search(spark, monkeypatch, texts) <= 40
+
+
+def test_a_line_beside_runs_of_several_words_needs_the_nearest_run():
+    shingles = np.concatenate([np.arange(9), np.repeat([100, 101], [80, 90])])
+    holders, is_cut = np.repeat([5000, 900_000], [9, 170]), np.arange(183) >= 9
+    pairs = CompactWindows().probe_pairs(shingles, holders, is_cut)
+    assert sorted(pair[:3] for pair in pairs) == [(probe, 9, 88) for probe in range(9)]
+
+
+def test_frequent_shingles_are_not_probed_where_rare_ones_decide():
+    holders = np.repeat([1, 5000, 0, 1, 5000], [2, 56, 12, 8, 56])
+    is_cut = np.repeat([False, True, False, True], [2, 60, 16, 60])
+    pairs = list(CompactWindows().probe_pairs(np.arange(len(holders)), holders, is_cut))
+    assert {holders[pair.probe] for pair in pairs} == {1}
+
+
+def test_a_match_beyond_an_insertion_leads_to_the_passage_before_it():
+    own, other = np.arange(10, 80), np.insert(np.arange(10, 80), [30, 60, 60], [97, 98, 99])
+    sides = [Ragged(each, bounds_of([len(each)])) for each in (own, other)]
+    near = CompactWindows().shifts_near(*sides, np.array([0]), np.array([3]))
+    assert near.tolist() == [[0, 0, 0], [0, 1, 3]]
+
+
 _RUNS = st.lists(st.tuples(st.integers(1, 5), st.sampled_from([1, 1, 2, 4, 9, 30])), max_size=8)
 
 
