@@ -12,7 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shoptide.operators.skew import SAMPLES_PER_SLICE, has_key_hash, key_hash, sample_hot_rows
+from shoptide.operators.skew import (
+    SAMPLES_PER_SLICE,
+    Bulk,
+    has_key_hash,
+    key_hash,
+    partition_count,
+    sample_hot_rows,
+)
 
 _SLICE = "_slice"
 _GROUP = "_group"
@@ -72,21 +79,26 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Sc
     """Add one column per entry of ``scans``. Without ``keys`` the whole table is one sequence.
 
     ``order`` names non-null integer columns that identify a row within its key. The rows are read
-    more than once, so pass written or cached ones.
+    more than once, so pass written or cached ones. A larger table gets more tasks, not larger ones.
     """
-    hot_rows = sample_hot_rows(rows, keys, order)
+    bulk = Bulk.of(rows)
+    hot_rows = sample_hot_rows(rows, keys, order, bulk)
     groups = [*keys, _SLICE] if hot_rows else keys
     inside = {
         name: step.aggregate(step.value).over(step.frame(groups, order))
         for name, step in scans.items()
     }
+    # Left to itself, Spark keeps to the session's partitions and merges those that compress well.
+    is_large, tasks = bulk.tasks > 1, partition_count(rows, bulk.tasks)
     if not hot_rows:
-        return rows.withColumns(inside)
+        return (rows.repartition(tasks, *keys) if is_large and keys else rows).withColumns(inside)
 
     cuts = hot_rows[::SAMPLES_PER_SLICE]
     is_hot = has_key_hash(keys, {cut[0] for cut in cuts})
     own_slice = cuts_passed(F.array(key_hash(keys), *order), cuts)
-    sliced = rows.withColumn(_SLICE, F.when(is_hot, own_slice).otherwise(0))
+    # Slices go to the tasks in turn. Any other key is one slice, numbered by its hash.
+    only_slice = F.pmod(key_hash(keys), F.lit(tasks)).cast("int")
+    sliced = rows.withColumn(_SLICE, F.when(is_hot, own_slice).otherwise(only_slice))
     totals = (
         sliced.where(is_hot)
         .groupBy(*groups)
@@ -103,12 +115,9 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Sc
     merged = {
         name: step.merge(inside[name], F.col(f"_outside.{name}")) for name, step in scans.items()
     }
-    return (
-        sliced.withColumn(_GROUP, F.struct(*groups))
-        .join(carried, _GROUP, "left")
-        .withColumns(merged)
-        .drop(_GROUP, _SLICE, "_outside")
-    )
+    informed = sliced.withColumn(_GROUP, F.struct(*groups)).join(carried, _GROUP, "left")
+    dealt = informed.repartitionById(tasks, _SLICE) if is_large else informed
+    return dealt.withColumns(merged).drop(_GROUP, _SLICE, "_outside")
 
 
 def as_of(

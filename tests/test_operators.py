@@ -65,6 +65,22 @@ def test_scan(spark, either_way, keys):
     assert_same_rows(scanned, map(expected, rows))
 
 
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_a_larger_scan_gets_more_tasks_not_larger_ones(spark, tiny_slices, monkeypatch, keys):
+    monkeypatch.setattr(skew, "TASK_BYTES", 100_000, raising=False)
+
+    def rows_of_largest_task(count):
+        rows = spark.range(count).selectExpr("id", "id % 4 AS key", "repeat('x', 1000) AS text")
+        scanned = ordered.scan(rows, keys, ["id"], ahead=ordered.sum_before(F.lit(1)))
+        found = scanned.select("id", "ahead", F.spark_partition_id().alias("task")).collect()
+        assert sorted((row.id, row.ahead or 0) for row in found) == [
+            (n, n // 4 if keys else n) for n in range(count)
+        ]
+        return max(Counter(row.task for row in found).values())
+
+    assert max(rows_of_largest_task(1000), rows_of_largest_task(6000)) < 450
+
+
 def test_as_of(spark, either_way):
     rows = list(zip(skewed_keys(3, 400), range(400)))
     events = [row for row in rows if row[1] % 7]
