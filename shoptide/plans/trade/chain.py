@@ -1,12 +1,13 @@
 """The order jobs as one chain, from raw changes to the summary tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.clock import day_of_seconds, day_of_text
 from shoptide.functions.values import TOTAL
 from shoptide.plans.trade import buyers, orders, payments, sales
 from shoptide.streaming.drill import layer_totals, replay_with_restart
+from shoptide.streaming.tables import AppendTable
 from shoptide.streaming.warehouse import Warehouse
 
 TRADE_CHAIN = (
@@ -18,24 +19,23 @@ TRADE_CHAIN = (
 
 def trade_layer_totals(warehouse: Warehouse) -> DataFrame:
     """Daily control totals of the written order layers, to check them against each other."""
-    by_line = (day_of_seconds("od_ts"), F.col("split_total_amount"))
-    window_day = day_of_text("stt")
+
+    def lines(table: AppendTable) -> tuple[DataFrame, Column, Column]:
+        amount = "split_total_amount"
+        return table.read_columns("od_ts", amount), day_of_seconds("od_ts"), F.col(amount)
+
+    def windows(table: AppendTable, measure: str) -> tuple[DataFrame, Column, Column]:
+        return table.read_columns("stt", measure), day_of_text("stt"), F.col(measure)
+
+    ordering, paying = buyers.order_user_table(warehouse), buyers.payment_user_table(warehouse)
     totals = layer_totals(
-        order_pre_process=(orders.wide_log(warehouse).read(), *by_line),
-        order_placed_detail=(orders.placed_table(warehouse).read(), *by_line),
-        order_cancel_detail=(orders.cancelled_table(warehouse).read(), *by_line),
-        payment_success_detail=(payments.paid_table(warehouse).read(), *by_line),
-        sku_order_window=(sales.sku_table(warehouse).read(), window_day, F.col("order_amount")),
-        order_user_window=(
-            buyers.order_user_table(warehouse).read(),
-            window_day,
-            F.col("order_unique_user_count"),
-        ),
-        payment_user_window=(
-            buyers.payment_user_table(warehouse).read(),
-            window_day,
-            F.col("payment_suc_unique_user_count"),
-        ),
+        order_pre_process=lines(orders.wide_log(warehouse)),
+        order_placed_detail=lines(orders.placed_table(warehouse)),
+        order_cancel_detail=lines(orders.cancelled_table(warehouse)),
+        payment_success_detail=lines(payments.paid_table(warehouse)),
+        sku_order_window=windows(sales.sku_table(warehouse), "order_amount"),
+        order_user_window=windows(ordering, "order_unique_user_count"),
+        payment_user_window=windows(paying, "payment_suc_unique_user_count"),
     )
     return totals.withColumn("total", F.col("total").cast(TOTAL))
 

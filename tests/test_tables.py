@@ -11,7 +11,7 @@ from shoptide import storage
 from shoptide.operators.scopes import everything
 from shoptide.streaming import tables
 from shoptide.streaming.tables import AppendTable, RebuiltTable, RevisedTable, SummaryTable
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, final_plan
 
 SCHEMA = "key string, n bigint"
 
@@ -110,3 +110,18 @@ def test_scratch_space_lies_in_the_clusters_shared_folder():
 def test_a_cluster_never_falls_back_on_a_local_folder():
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         storage.scratch_folder(cluster_session(), "rows")
+
+
+def test_some_columns_are_resolved_without_reading_the_others(spark, tmp_path):
+    schema = "id string, day int, remark string, amount long"
+    first = [("a", 1, "x", 5), ("b", 1, "x", 5), (None, 1, "x", 5), ("c", 2, "x", 7)]
+    second = [("a", 1, "y", 5), ("b", 1, "x", 5), (None, 3, "x", 6)]
+    revised = RevisedTable(spark, str(tmp_path / "revised"), schema, keys=["id"])
+    summary = SummaryTable(spark, str(tmp_path / "summary"), schema, keys=["id"])
+    for batch_id, (rows, gone) in enumerate([(first, []), (second, [("c", 2, "x", None)])]):
+        revised.replace(everything, spark.createDataFrame(rows, schema), batch_id)
+        summary.write(spark.createDataFrame(rows + gone, schema), batch_id)
+    for table in (revised, summary):
+        days = table.read_columns("day")
+        assert_same_rows(days, [(1,), (1,), (3,)])
+        assert "remark" not in final_plan(days)
